@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, IM
@@ -26,6 +26,17 @@ def archived_prices(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("sku").isNotNull()).groupBy("sku", "calc_date").agg(*greatest)
 
 
+def weekly_price_steps(archive: DataFrame) -> DataFrame:
+    """A SKU's positive IM price at a run, ``new_price``, where it had one a week before too."""
+    day_no = F.unix_date("calc_date")
+    week_before = Window.partitionBy("sku").orderBy(day_no).rangeBetween(-7, -7)
+    price = F.col(IM.archived_price)
+    steps = archived_prices(archive.where(price > 0)).select(
+        "sku", "calc_date", F.max(price).over(week_before).alias("old_price"), price.alias("new_price")
+    )
+    return steps.where(F.col("old_price").isNotNull())
+
+
 def previous_run(archive: DataFrame, run_date: date) -> DataFrame:
     """The archive's rows from its latest run before ``run_date``."""
     earlier = archive.where(F.col("calc_date") < run_date)

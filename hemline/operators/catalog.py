@@ -37,11 +37,15 @@ def calculation_group(calendar: SeasonCalendar) -> Column:
     )
 
 
+def listed_articles(prices: DataFrame) -> DataFrame:
+    """The priced stock that belongs in the catalogue: on sale today and in no promotion."""
+    return outside_promotions(prices).where(F.col("pb_im") > 0)
+
+
 def to_catalog(prices: DataFrame, brand_exclusions: DataFrame, rules: Rules) -> DataFrame:
-    """Priced stock that is on sale today and in no promotion, with barred channels zeroed."""
+    """The listed articles with their calculation group, and with barred channels zeroed."""
     return (
-        outside_promotions(prices)
-        .where(F.col("pb_im") > 0)
+        listed_articles(prices)
         .transform(with_exclusion_flags, brand_exclusions, rules.calendar)
         .transform(zero_excluded_prices)
         .withColumn("calculation_group", calculation_group(rules.calendar))

@@ -9,7 +9,7 @@ from hemline.layouts import catalog_layout, cohort_summary, reseller_summary_col
 from hemline.operators.catalog import has_usable_margin, price_stock
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.exclusions import with_exclusion_flags
-from hemline.operators.promotions import outside_promotions, promotion_terms, with_promotions
+from hemline.operators.promotions import outside_promotions
 from hemline.operators.resellers import is_offered, with_market_price, with_wide_prices
 from hemline.operators.stock import with_protection
 from hemline.plans import repricing
@@ -31,7 +31,8 @@ def price_catalog(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
 
 def price_cohort(tables: Tables, rules: Rules, cohort: str) -> DataFrame:
     """One cohort's summary: its prices outside promotions, before brand exclusions."""
-    prices = price_stock(repricing.annotated_margins(tables, rules, [cohort]), rules)
+    margins = repricing.annotated_margins(tables, rules, [cohort])
+    prices = price_stock(repricing.with_promotion_lists(margins, tables), rules)
     return cohort_summary(outside_promotions(prices), cohort)
 
 
@@ -69,8 +70,8 @@ def price_carryover(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 def channel_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel prices of every article in scope, with promotion SKUs priced from their discount."""
     tables = Tables(spark, data_dir)
-    terms = promotion_terms(tables["promos"], tables["promo_exclusions"])
-    return price_stock(with_promotions(repricing.margins(tables, rules), terms), rules).select(
+    margins = repricing.with_promotion_lists(repricing.margins(tables, rules), tables)
+    return price_stock(margins, rules).select(
         "cohort", "sku", "in_promo", "promo_exc", "max_disc_b2b", "eur_cost_price", "pb_row1",
         "pb_im", "new_tm", *NEW_PRICES, "im_change",
     )
@@ -80,8 +81,7 @@ def promo_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed SKU's number of promotion and promotion-exclusion entries, and its discount."""
     tables = Tables(spark, data_dir)
     skus = tables.feeds().where(F.col("sku").isNotNull()).select("sku").distinct()
-    terms = promotion_terms(tables["promos"], tables["promo_exclusions"])
-    return with_promotions(skus, terms).select(
+    return repricing.with_promotion_lists(skus, tables).select(
         "sku", "n_promo", "n_promo_exc", "in_promo", "promo_exc", "max_disc_b2b"
     )
 

@@ -78,16 +78,21 @@ def promoted_margins(
 def annotated_margins(
     tables: Tables, rules: Rules, cohorts: Collection[str] = COHORTS
 ) -> DataFrame:
-    """``promoted_margins`` with the columns that reports show but no price depends on."""
+    """``margins`` with the brand labels that reports show but no price depends on."""
     revised = with_brand_cluster(margins(tables, rules, cohorts), rules.reduced_brands)
     if any(cohort in cohorts for cohort in IN_SEASON):
         revised = with_protection(revised, tables["protected_subcats"], rules)
-    return with_promotions(revised, promotion_terms(tables["promos"], tables["promo_exclusions"]))
+    return revised
 
 
-def prices(tables: Tables, rules: Rules) -> DataFrame:
+def with_promotion_lists(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add each SKU's promotion and whether it is barred from promotions."""
+    return with_promotions(rows, promotion_terms(tables["promos"], tables["promo_exclusions"]))
+
+
+def prices(tables: Tables, rules: Rules, step_percents: Sequence[int] = ()) -> DataFrame:
     """Channel prices of all cohorts, promotion SKUs included."""
-    return price_stock(promoted_margins(tables, rules), rules)
+    return price_stock(promoted_margins(tables, rules, COHORTS, step_percents), rules)
 
 
 def catalog(tables: Tables, rules: Rules) -> DataFrame:

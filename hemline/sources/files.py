@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from os import PathLike
 
@@ -25,13 +26,21 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def escaped(self) -> Location:
+        """This location as a glob pattern that matches nothing else."""
+        return Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
 
-    def folders_with(self, marker: str) -> list[str]:
-        """The sorted names of the subfolders that hold a file called ``marker``."""
-        system, pattern = (self / "*" / marker)._resolve()
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isDirectory()
+
+    def folders_with(self, marker: str, prefix: str) -> list[str]:
+        """The sorted names of the subfolders that start with ``prefix`` and hold ``marker``."""
+        system, pattern = (self.escaped() / f"{prefix}*" / marker)._resolve()
         return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern))
 
     def stamp(self) -> tuple[int, int]:

@@ -7,7 +7,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS, conform
+from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS, SchemaError, conform
 from hemline.sources.csv_files import read_csv
 from hemline.sources.files import Location
 
@@ -38,6 +38,17 @@ class Tables:
     def __contains__(self, name: str) -> bool:
         return name in self._given or self._locate(name) is not None
 
+    def check(self, *names: str) -> None:
+        """Raise one ``SchemaError`` for everything that is missing or mistyped in these tables."""
+        problems = []
+        for name in names:
+            try:
+                self[name]
+            except (FileNotFoundError, SchemaError) as error:
+                problems.append(str(error))
+        if problems:
+            raise SchemaError("\n".join(problems))
+
     def verbatim(self, name: str) -> DataFrame:
         """A table with NaN left as it is, for copying rather than calculating."""
         return conform(self._open(name), name, keep_nan=True)

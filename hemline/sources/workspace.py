@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.sources.files import Location
 
 _SETTING = "spark.checkpoint.dir"
+_MAX_CONCURRENT_JOBS = 8
+
+Key = TypeVar("Key")
+Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -31,7 +39,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return shared_folder(spark) / f"hemline-output-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     """Compute ``rows`` now and return them from a table that survives the loss of any executor.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the optimizer its
@@ -41,5 +49,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark) / f"hemline-work-{uuid4().hex}"
     folder.make_temporary()
     table = (folder / "rows").path
-    rows.write.parquet(table)
+    rows.write.partitionBy(*partitions).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
+
+
+def concurrently(
+    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
+) -> dict[Key, Result]:
+    """Run independent Spark actions side by side, so that one's last tasks don't idle the rest.
+
+    If one fails, those not yet started are dropped and the error is raised once the others end.
+    """
+    pool = ThreadPoolExecutor(_MAX_CONCURRENT_JOBS)
+    try:
+        futures = {
+            key: pool.submit(inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
+        }
+        return {key: future.result() for key, future in futures.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
