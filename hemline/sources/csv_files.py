@@ -20,7 +20,10 @@ _DIALECT = {
 
 # For files of our own. A fixed line ending keeps line breaks within a field as they are. Such
 # files can't be split between tasks, so they are kept small.
-CSV_OPTIONS = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
+CSV_WRITING = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
+
+# A bare empty field is always null. Naming a null that is never written keeps "" as empty text.
+CSV_READING = {**CSV_WRITING, "nullValue": "\0null\0"}
 
 
 def read_csv(source: Location, schema: T.StructType, multi_line: bool = False) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hemline.operators.relational import lookup_join, no_rows
-from hemline.sources.csv_files import CSV_OPTIONS
+from hemline.sources.csv_files import CSV_READING, CSV_WRITING
 from hemline.sources.files import SUCCESS, Location
 
-FILE_FORMATS = {"parquet": {}, "csv": CSV_OPTIONS}
+FILE_FORMATS = ("parquet", "csv")
 
+_READ_OPTIONS = {"parquet": {}, "csv": CSV_READING}
+_WRITE_OPTIONS = {"parquet": {}, "csv": CSV_WRITING}
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -27,13 +29,13 @@ class _Folder:
 
     def _reader(self, schema: StructType) -> DataFrameReader:
         reader = self.location.spark.read.format(self.file_format).schema(schema)
-        return reader.options(**FILE_FORMATS[self.file_format])
+        return reader.options(**_READ_OPTIONS[self.file_format])
 
     def _writer(self, rows: DataFrame, partitions: Sequence[str], dynamic: bool) -> DataFrameWriter:
         """A writer that replaces the folder or, if ``dynamic``, only the partitions it fills."""
         return (
             rows.write.format(self.file_format)
-            .options(**FILE_FORMATS[self.file_format])
+            .options(**_WRITE_OPTIONS[self.file_format])
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
             .partitionBy(*partitions)
             .mode("overwrite")

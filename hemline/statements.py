@@ -1,7 +1,8 @@
 """What the jobs return, stated independently in DuckDB SQL. The tests hold the jobs to it.
 
 Each package keeps the statements of its jobs in its ``sql`` folder, one file per result. A file
-reads the input tables by name, and the results of other files that its ``-- uses:`` line lists.
+reads the input tables by name, and the results of the files that its ``-- uses: a, b`` line lists.
+A line ``-- reads a from b`` gives the steps below it another input, such as another calendar.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_READS = re.compile(r"^-- reads (\w+) from (\w+)$", re.MULTILINE)
 
 
 def statement_files() -> dict[str, Path]:
@@ -21,10 +23,11 @@ def statement_files() -> dict[str, Path]:
 def statement(name: str) -> str:
     """One self-contained query, with the statements it uses as common table expressions."""
     files = statement_files()
+    sources = dict(_READS.findall(files[name].read_text(encoding="utf-8")))
     texts, uses, pending = {}, {}, [name]
     while pending:
         part = pending.pop()
-        texts[part] = files[part].read_text(encoding="utf-8")
+        texts[part] = files[sources.get(part, part)].read_text(encoding="utf-8")
         uses[part] = [used for line in _USES.findall(texts[part]) for used in line.split(", ")]
         pending.extend(used for used in uses[part] if used not in texts)
     parts = (f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order())
