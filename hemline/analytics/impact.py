@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hemline.functions.choices import by_value, record
 from hemline.functions.numeric import defined, divide_or_null, is_finite, sum_where
-from hemline.operators.relational import keep_where, lookup_join
+from hemline.operators.barriers import keep_where
+from hemline.operators.relational import lookup_join
 from hemline.operators.resellers import with_wide_prices
 from hemline.operators.running_totals import with_totals_before
 from hemline.plans import repricing

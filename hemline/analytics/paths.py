@@ -17,8 +17,8 @@ from hemline.functions.iteration import pipe, settle
 from hemline.functions.numeric import divide, round_whole
 from hemline.operators import pacing
 from hemline.operators.bands import banded_margin, with_band
+from hemline.operators.barriers import keep_where
 from hemline.operators.channels import im_price, price_at_margin
-from hemline.operators.relational import keep_where
 from hemline.operators.resellers import Quote, with_market_price
 from hemline.operators.stock import gross_margin, seasonal_stock
 from hemline.plans import repricing

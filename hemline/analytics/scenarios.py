@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.numeric import defined
+from hemline.operators.barriers import keep_where
 from hemline.operators.catalog import listed_articles
-from hemline.operators.relational import keep_where, literal_rows, union_all
+from hemline.operators.relational import literal_rows, union_all
 from hemline.operators.resellers import Quote, with_market_price
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -43,6 +44,15 @@ def record(**fields: object) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
 
 
+def constant(table: object, schema: str) -> Column:
+    """Nested dictionaries and lists as one literal of type ``schema``, to be indexed by columns.
+
+    The optimizer parses it once. It makes far less code than a chain of conditions.
+    """
+    text = F.lit(json.dumps(table, default=str))
+    return F.from_json(text, schema, {"mode": "FAILFAST"})
+
+
 def names_that_hold(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds."""
     return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.numeric import round_cents
+from hemline.operators.barriers import with_many_columns
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.pricebooks import book_columns
 from hemline.rules import Market
@@ -110,4 +111,4 @@ def reseller_detail_columns(markets: Sequence[Market]) -> list[str]:
 def to_two_decimals(rows: DataFrame) -> DataFrame:
     """Round every double for publication. Nothing is calculated from the result."""
     doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
-    return rows.withColumns({name: round_cents(F.col(name)) for name in doubles})
+    return with_many_columns(rows, {name: round_cents(F.col(name)) for name in doubles})

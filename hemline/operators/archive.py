@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemline.operators.barriers import keep_where
 from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, IM
-from hemline.operators.relational import keep_where
 
 
 def to_archive(catalog: DataFrame) -> DataFrame:

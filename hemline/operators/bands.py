@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.choices import by_value, first_match, record
+from hemline.functions.choices import constant, first_match
 from hemline.functions.numeric import at_most
-from hemline.rules import Band, Ladder
+from hemline.rules import Ladder
+
+_BAND = "struct<below: double, margin: double, step: double>"
+
+# Every ladder ends in a band that takes any sell-through up to and including 100%.
+_SOLD_OUT = {"below": math.nextafter(1.0, math.inf), "margin": None, "step": 0.0}
+_NO_BAND = {"margin": 0.0, "step": 0.0}
 
 
 def with_band(stock: DataFrame, ladders: Mapping[str, Ladder]) -> DataFrame:
-    """Add ``band``: the ``margin`` and ``step`` for a row's sell-through and whether it ``lifts``.
+    """Add ``band``, the ``margin`` and ``step`` for a row's sell-through, and ``band_lifts``.
 
     The margin is null for nearly sold-out stock, which holds whatever it has. Stock in no band,
     by its group or an impossible sell-through, has a margin of 0 and no step down.
     """
-    sold = F.col("actual_st")
-
-    def place(ladder: Ladder) -> Column:
-        def terms(margin: float | None, step: float) -> Column:
-            return record(margin=margin, step=step, lifts=ladder.lifts)
-
-        def climb(bands: tuple[Band, ...]) -> Column:
-            cases = [(sold < band.below, terms(band.margin, band.step)) for band in bands]
-            return first_match([*cases, (sold <= 1, held)], default=unplaced)
-
-        held, unplaced = terms(None, 0.0), terms(0.0, 0.0)
-        groups = {group: climb(bands) for group, bands in ladder.bands.items()}
-        return by_value("season_group", groups, default=unplaced)
-
-    bands = {cohort: place(ladder) for cohort, ladder in ladders.items()}
-    return stock.withColumn("band", by_value("cohort", bands))
+    table = {
+        cohort: {group: [*map(asdict, bands), _SOLD_OUT] for group, bands in ladder.bands.items()}
+        for cohort, ladder in ladders.items()
+    }
+    height = max((len(bands) for groups in table.values() for bands in groups.values()), default=0)
+    by_cohort = constant(table, f"map<string, map<string, array<{_BAND}>>>")
+    sold, ladder = F.col("actual_st"), F.col("_ladder")
+    rungs = (F.get(ladder, index) for index in range(height))
+    band = first_match(((sold < rung["below"], rung) for rung in rungs), constant(_NO_BAND, _BAND))
+    lifting = [cohort for cohort in ladders if ladders[cohort].lifts]
+    return (
+        stock.withColumn("_ladder", by_cohort[F.col("cohort")][F.col("season_group")])
+        .withColumns({"band": band, "band_lifts": F.col("cohort").isin(lifting)})
+        .drop("_ladder")
+    )
 
 
 def band_target(margin: Column) -> Column:
@@ -45,7 +52,7 @@ def banded_margin(price: Column, margin: Column, step: Column) -> Column:
     """``margin`` moved one ``step`` towards the band. An unpriced article starts at the band."""
     target = band_target(margin)
     stepped = F.greatest(target, margin + step)
-    lifted = F.col("band.lifts") & (margin < target)
+    lifted = F.col("band_lifts") & (margin < target)
     moved = F.when(lifted, stepped).otherwise(at_most(margin, stepped))
     return F.when(price > 0, moved).otherwise(target)
 
@@ -60,5 +67,5 @@ def with_banded_margin(
         with_band(stock, ladders)
         .withColumns(terms)
         .withColumn("new_tm", banded_margin(F.col("pb_im"), margin, F.col("max_reduction")))
-        .drop("band")
+        .drop("band", "band_lifts")
     )

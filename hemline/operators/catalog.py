@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline.operators.barriers import keep_where
 from hemline.operators.channels import with_channel_prices, with_price_change
 from hemline.operators.exclusions import with_exclusion_flags, zero_excluded_prices
 from hemline.operators.optional import override_restricted_prices
 from hemline.operators.promotions import outside_promotions
-from hemline.operators.relational import keep_where
 from hemline.rules import CARRYOVER_GROUP, Rules
 from hemline.seasons import AGED, SeasonCalendar
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.choices import first_match, record
+from hemline.functions.choices import constant, first_match
 from hemline.functions.dates import leading_date
 from hemline.functions.numeric import at_most, divide
 from hemline.rules import CoverRule, Rules
@@ -14,6 +17,8 @@ from hemline.rules import CoverRule, Rules
 MOVEMENTS = ("received_lm", "returned_lm", "sold_lm")
 MOVEMENT_DAYS = 30
 
+_OUTCOME = "struct<margin: double, step: double, may_raise: boolean>"
+
 
 def with_coverage(stock: DataFrame) -> DataFrame:
     """Add ``coverage``, the weeks of cover, and the figures that lead to it.
@@ -41,11 +46,8 @@ def with_cover_margin(covered: DataFrame, rules: Rules, step_scale: Column | flo
 
     ``covered`` comes from ``with_coverage``. A row that matches no rule keeps its margin.
     """
-    cases = [
-        (_applies(rule), record(margin=rule.margin, step=rule.step, may_raise=rule.may_raise))
-        for rule in rules.cover_rules
-    ]
-    hold = record(margin=F.lit(None).cast("double"), step=0.0, may_raise=False)
+    hold = CoverRule(status="", step=0.0)
+    outcomes = constant([*map(asdict, rules.cover_rules), asdict(hold)], f"array<{_OUTCOME}>")
     margin, step = F.col("actual_gm_im"), F.col("_rule.step")
     terms = {
         "calculated_tm": F.coalesce(F.col("_rule.margin"), margin + step),
@@ -55,19 +57,24 @@ def with_cover_margin(covered: DataFrame, rules: Rules, step_scale: Column | flo
     stepped = F.greatest("calculated_tm", margin + F.col("max_reduction"), floor)
     revised = F.when(F.col("_rule.may_raise"), stepped).otherwise(at_most(margin, stepped))
     return (
-        covered.withColumn("_rule", first_match(cases, default=hold))
+        covered.withColumn("_rule", outcomes[_first_applying(rules.cover_rules)])
         .withColumns(terms)
         .withColumn("new_tm", revised)
         .drop("_rule")
     )
 
 
-def _applies(rule: CoverRule) -> Column:
-    condition = F.col("co_status") == rule.status
-    if rule.qty_above is not None:
-        condition &= F.col("available_qty") > rule.qty_above
-    if rule.cover_above is not None:
-        condition &= F.col("coverage") > rule.cover_above
-    if rule.cover_below is not None:
-        condition &= F.col("coverage") < rule.cover_below
-    return condition
+def _first_applying(rules: Sequence[CoverRule]) -> Column:
+    """The position of the first rule that a row matches; one past the last if there is none."""
+    status, units, cover = F.col("co_status"), F.col("available_qty"), F.col("coverage")
+    cases = []
+    for position, rule in enumerate(rules):
+        applies = status == rule.status
+        if rule.qty_above is not None:
+            applies &= units > rule.qty_above
+        if rule.cover_above is not None:
+            applies &= cover > rule.cover_above
+        if rule.cover_below is not None:
+            applies &= cover < rule.cover_below
+        cases.append((applies, position))
+    return first_match(cases, default=len(rules))

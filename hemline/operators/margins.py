@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.numeric import defined
 from hemline.operators.bands import with_banded_margin
+from hemline.operators.barriers import compile_apart
 from hemline.operators.cover import with_cover_margin, with_coverage
 from hemline.operators.optional import reset_nearly_sold_out, unshielded
 from hemline.operators.pacing import with_paced_margin
@@ -33,6 +34,7 @@ def revise_seasonal(
     keeps the policies of the others out of the plan.
     """
     ladders = {cohort: rules.ladders[cohort] for cohort in AGED if cohort in cohorts}
+    stock = compile_apart(stock)
     if not ladders:
         revised = with_paced_margin(stock, rules, step_scale)
     elif not any(cohort in cohorts for cohort in IN_SEASON):
@@ -47,6 +49,7 @@ def revise_seasonal(
         revised = (
             with_paced_margin(stock, rules, step_scale)
             .withColumnsRenamed(paced)
+            .transform(compile_apart)
             .transform(with_banded_margin, ladders, step_scale)
             .withColumns(own_policy)
             .drop(*paced.values())
@@ -58,7 +61,7 @@ def revise_seasonal(
 
 def revise_carryover(stock: DataFrame, rules: Rules, step_scale: Column | float = 1.0) -> DataFrame:
     """Add ``new_tm`` and its working to carry-over stock."""
-    covered = with_coverage(stock)
+    covered = with_coverage(compile_apart(stock))
     if rules.optional.carryover_shield is not None:
         covered = covered.where(unshielded(rules.optional.carryover_shield))
     return with_margin_change(pin_restricted(with_cover_margin(covered, rules, step_scale), rules))

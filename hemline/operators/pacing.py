@@ -7,11 +7,14 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemline.functions.choices import by_value, first_match, record
+from hemline.functions.choices import constant
 from hemline.functions.dates import weeks_between
 from hemline.functions.numeric import at_most, defined, divide, round_half_even
-from hemline.rules import PacingPolicy, Rules
-from hemline.seasons import Season, SeasonCalendar
+from hemline.rules import Rules
+from hemline.seasons import SeasonCalendar
+
+_GOAL = "struct<sell_through: double, margin_floor: double, step: double>"
+_POLICY = f"struct<goals: map<string, {_GOAL}>, other_groups: {_GOAL}, ends: date, horizon: date>"
 
 
 def with_start_date(stock: DataFrame, calendar: SeasonCalendar) -> DataFrame:
@@ -20,40 +23,33 @@ def with_start_date(stock: DataFrame, calendar: SeasonCalendar) -> DataFrame:
     Swimwear published in January is not behind plan in February, so the clock waits for the
     subcategory's start month.
     """
-    subcat = F.col("_subcat")
-
-    def start(season: Season) -> Column:
-        opens = first_match((subcat.isin(*names), day) for day, names in season.start_dates().items())
-        return F.greatest("publishing_date", opens)
-
-    starts = {cohort: start(season) for cohort, season in calendar.in_season().items()}
-    return (
-        stock.withColumn("_subcat", F.lower("subcat"))
-        .withColumn("adjusted_date", by_value("cohort", starts))
-        .drop("_subcat")
-    )
+    starts = {cohort: season.start_dates() for cohort, season in calendar.in_season().items()}
+    of_season = constant(starts, "map<string, map<string, date>>")[F.col("cohort")]
+    start = F.greatest("publishing_date", of_season[F.lower("subcat")])
+    return stock.withColumn("adjusted_date", F.when(of_season.isNotNull(), start))
 
 
 def with_season_goals(stock: DataFrame, rules: Rules) -> DataFrame:
     """Add the sell-through goal, margin floor (``eos_tm``), step and dates of a row's season."""
     seasons = rules.calendar.in_season()
-
-    def goal_by_group(policy: PacingPolicy) -> Column:
-        goals = {group: record(**asdict(goal)) for group, goal in policy.goals.items()}
-        return by_value("season_group", goals, default=record(**asdict(policy.other_groups)))
-
-    policies = rules.pacing.items()
-    goal = by_value("cohort", {cohort: goal_by_group(policy) for cohort, policy in policies})
-    ends = {cohort: season.ends for cohort, season in seasons.items()}
-    horizons = {cohort: ends[policy.horizon] for cohort, policy in policies}
+    policies = {
+        cohort: asdict(policy) | {"ends": seasons[cohort].ends, "horizon": seasons[policy.horizon].ends}
+        for cohort, policy in rules.pacing.items()
+    }
+    policy, goal = F.col("_policy"), F.col("_goal")
     columns = {
-        "eos_st_goal": F.col("_goal.sell_through").cast("double"),
-        "eos_tm": F.col("_goal.margin_floor").cast("double"),
-        "max_reduction": F.col("_goal.step").cast("double"),
-        "eos_date": by_value("cohort", ends),
-        "horizon_date": by_value("cohort", horizons),
+        "eos_st_goal": goal["sell_through"],
+        "eos_tm": goal["margin_floor"],
+        "max_reduction": goal["step"],
+        "eos_date": policy["ends"],
+        "horizon_date": policy["horizon"],
     }
-    return stock.withColumn("_goal", goal).withColumns(columns).drop("_goal")
+    return (
+        stock.withColumn("_policy", constant(policies, f"map<string, {_POLICY}>")[F.col("cohort")])
+        .withColumn("_goal", F.coalesce(policy["goals"][F.col("season_group")], policy["other_groups"]))
+        .withColumns(columns)
+        .drop("_policy", "_goal")
+    )
 
 
 def weeks_online(run_date: Column) -> Column:

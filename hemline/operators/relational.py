@@ -1,11 +1,11 @@
-"""Joins, filters and unions shaped so that their plans hold up on large, skewed tables."""
+"""Joins and unions shaped so that their plans hold up on large, skewed tables."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,28 +24,17 @@ def lookup_join(
 
     The keys must have the same types on both sides.
     """
-    key_hash = F.xxhash64(*keys)
-    renamed = {key: f"_lookup_{key}" for key in ("_key_hash", *keys)}
-    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    others = {key: f"_lookup_{key}" for key in keys}
+    pairs = [(F.col(key), F.col(other)) for key, other in others.items()]
     matches = [left.eqNullSafe(right) if nulls_match else left == right for left, right in pairs]
+    same_hash = F.col("_key_hash") == F.xxhash64(*others.values())
     return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(lookup.withColumn("_key_hash", key_hash).withColumnsRenamed(renamed), matches, how)
-        .drop("_key_hash", *renamed.values())
+        rows.withColumn("_key_hash", F.xxhash64(*keys))
+        .join(lookup.withColumnsRenamed(others), [same_hash, *matches], how)
+        .drop("_key_hash", *others.values())
     )
 
 
-def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that take many steps to compute, after they have been computed.
-
-    The optimizer moves a plain ``where`` towards the scan by pasting each step's formula into
-    every use of it, which grows exponentially along the margin rules. Exploding an array that
-    exists only for the wanted rows selects the same rows and stays where it is written.
-    """
-    marker = F.explode(F.when(condition, F.array(F.lit(True))))
-    return rows.withColumn("_kept", marker).drop("_kept")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hemline.functions.choices import holds
 from hemline.functions.numeric import divide_or_null, round_cents, round_whole
+from hemline.operators.barriers import with_many_columns
 from hemline.operators.channels import price_at_margin
 from hemline.operators.pricebooks import market_record
 from hemline.operators.relational import lookup_join
@@ -122,20 +124,21 @@ class Quote:
 
 def with_market_price(market_rows: DataFrame, terms: ResellerTerms) -> DataFrame:
     """Add ``ab_new``, ``ab_diff``, ``ab_disc`` and their working to rows of ``per_market``."""
-    return _with_quotes(market_rows, {"ab": Quote.of_market_row(terms)})
+    for step in _quote_steps("ab", Quote.of_market_row(terms)):
+        market_rows = market_rows.withColumns(step)
+    return market_rows
 
 
 def with_wide_prices(inputs: DataFrame, terms: ResellerTerms) -> DataFrame:
     """Add the columns of ``with_market_price`` once per market, prefixed with its name."""
-    quotes = {market.reseller_column: Quote.of_wide_row(market, terms) for market in terms.markets}
-    return _with_quotes(inputs, quotes).withColumn("lnbx_new", F.col(f"{terms.lnbx_market}_ab_new"))
-
-
-def _with_quotes(rows: DataFrame, quotes: Mapping[str, Quote]) -> DataFrame:
-    """Work out all quotes side by side, one projection per step."""
-    for step in zip(*(_quote_steps(prefix, quote) for prefix, quote in quotes.items())):
-        rows = rows.withColumns({name: value for part in step for name, value in part.items()})
-    return rows
+    steps_by_market = [
+        _quote_steps(market.reseller_column, Quote.of_wide_row(market, terms))
+        for market in terms.markets
+    ]
+    prices = inputs
+    for same_step in zip(*steps_by_market):
+        prices = with_many_columns(prices, ChainMap(*same_step))
+    return prices.withColumn("lnbx_new", F.col(f"{terms.lnbx_market}_ab_new"))
 
 
 def _quote_steps(prefix: str, quote: Quote) -> list[dict[str, Column]]:

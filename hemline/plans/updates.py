@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hemline.functions.choices import first_match
 from hemline.functions.numeric import defined
 from hemline.operators.archive import previous_run, to_archive
+from hemline.operators.barriers import keep_where
 from hemline.operators.changes import (
     VERSION_COLUMNS,
     apply_versions,
@@ -22,7 +23,7 @@ from hemline.operators.changes import (
 )
 from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, NEW_PRICES
 from hemline.operators.promotions import promotion_terms
-from hemline.operators.relational import keep_where, lookup_join, union_all
+from hemline.operators.relational import lookup_join, union_all
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import SCHEMAS

@@ -63,11 +63,11 @@ class Season:
         if not re.fullmatch(r"(SS|AW)[0-9]{2}", self.code):
             raise ValueError(f"season code {self.code!r} is not of the form SS26 or AW26")
 
-    def start_dates(self) -> dict[date, tuple[str, ...]]:
-        """The lower-case subcategories that start to sell on each date."""
+    def start_dates(self) -> dict[str, date]:
+        """The day on which each listed subcategory, in lower case, starts to sell."""
         half, year = self.code[:2], 2000 + int(self.code[2:])
         months = START_MONTHS[half] if self.start_months is None else self.start_months
-        return {date(year, month, 1): subcats for month, subcats in months.items()}
+        return {name.lower(): date(year, month, 1) for month in months for name in months[month]}
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from hemline.functions.choices import first_match
 from hemline.functions.text import csv_fields, unquote
+from hemline.operators.barriers import with_many_columns
 from hemline.operators.relational import lookup_join
 from hemline.schemas import DOUBLE, LONG, SCHEMAS
 
@@ -45,7 +46,7 @@ def parse_exports(lines: DataFrame) -> DataFrame:
         lookup_join(records, _headers(lines), "file_id")
         .withColumn("_fields", csv_fields(F.col("line")))
         .withColumns(raw)
-        .withColumns({name: unquote(F.col(name)) for name in raw})
+        .transform(with_many_columns, {name: unquote(F.col(name)) for name in raw})
         .withColumn("status", first_match(faults, default=ACCEPTED))
         .select("file_id", "line_no", "export_date", "status", *typed, "line")
     )

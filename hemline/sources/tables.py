@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS, SchemaError, conform
 from hemline.sources.csv_files import read_csv
 from hemline.sources.files import Location
+from hemline.sources.workspace import concurrently
 
 
 class Tables:
@@ -40,13 +42,16 @@ class Tables:
 
     def check(self, *names: str) -> None:
         """Raise one ``SchemaError`` for everything that is missing or mistyped in these tables."""
-        problems = []
-        for name in names:
+
+        def problem_with(name: str) -> str | None:
             try:
                 self[name]
             except (FileNotFoundError, SchemaError) as error:
-                problems.append(str(error))
-        if problems:
+                return str(error)
+            return None
+
+        checks = {name: partial(problem_with, name) for name in names if name not in self._opened}
+        if problems := list(filter(None, concurrently(self.spark, checks).values())):
             raise SchemaError("\n".join(problems))
 
     def verbatim(self, name: str) -> DataFrame:
