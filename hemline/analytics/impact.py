@@ -11,7 +11,6 @@ from hemline.functions.choices import by_value, record
 from hemline.functions.numeric import defined, divide_or_null, is_finite, sum_where
 from hemline.operators.barriers import keep_where
 from hemline.operators.relational import lookup_join
-from hemline.operators.resellers import with_wide_prices
 from hemline.operators.running_totals import with_totals_before
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Market, Rules
@@ -156,6 +155,5 @@ def cross_market_price_spread(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How far new reseller prices differ between markets; a wide spread invites grey imports."""
-    terms = rules.resellers
-    prices = with_wide_prices(repricing.reseller_inputs(Tables(spark, data_dir), rules), terms)
-    return market_spread(prices, terms.markets)
+    prices = repricing.reseller_prices(Tables(spark, data_dir), rules)
+    return market_spread(prices, rules.resellers.markets)

@@ -140,5 +140,5 @@ def reseller_price_convergence(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Where the step-limited reseller prices settle, and which of them never do."""
-    market_rows = repricing.market_rows(Tables(spark, data_dir), rules)
+    market_rows = repricing.market_rows(Tables(spark, data_dir), rules, rules.resellers.markets)
     return settle_reseller_prices(market_rows, rules.resellers)

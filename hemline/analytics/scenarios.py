@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +46,13 @@ def reseller_fx_scenarios(
     fx_percents: Sequence[int] = (90, 95, 100, 105, 110),
 ) -> DataFrame:
     """How reseller prices in the foreign-currency markets respond when exchange rates move."""
-    foreign = tuple(market for market in rules.resellers.markets if market.fx != 1)
-    terms = replace(rules.resellers, markets=foreign)
+    terms = rules.resellers
+    foreign = [market for market in terms.markets if market.fx != 1]
     old, new = F.col("ab_price"), F.col("ab_new")
     repriced = (old > 0) & new.isNotNull()
     capped = Quote.of_market_row(terms).ceiling() < F.greatest("ab_wanted", "ab_lowest")
     prices = (
-        repricing.market_rows(Tables(spark, data_dir), replace(rules, resellers=terms))
+        repricing.market_rows(Tables(spark, data_dir), rules, foreign)
         .withColumn("fx_percent", F.explode(F.lit(list(fx_percents))))
         .withColumn("fx", F.col("fx") * (F.col("fx_percent") / 100.0))
         .transform(with_market_price, terms)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.dates import utc_midnight, weeks_between
@@ -50,6 +50,8 @@ def plannable_articles(margins: DataFrame, rules: Rules) -> DataFrame:
     calendar = rules.calendar
     cost, stock, sold = F.col("eur_cost_price"), F.col("available_qty"), F.col("actual_st")
     ends = F.coalesce("eos_date", F.lit(calendar.current.ends))
+    weeks_left = F.ceil(weeks_between(F.col("calc_date"), ends)).cast("int")
+    retail_cap = F.when(F.col("pb_row1") > 0, net_retail(rules.channels))
     units_to_goal = F.try_divide(stock * (F.col("eos_st_goal") - sold), 1.0 - sold)
     limits = F.struct(
         stock,
@@ -58,8 +60,8 @@ def plannable_articles(margins: DataFrame, rules: Rules) -> DataFrame:
         "pb_im",
         markdown_effect.category().alias("category"),
         F.datediff("calc_date", "publishing_date").alias("days_online"),
-        F.greatest(F.ceil(weeks_between(F.col("calc_date"), ends)), F.lit(1)).alias("n_weeks"),
-        F.least("pb_im", F.when(F.col("pb_row1") > 0, net_retail(rules.channels))).alias("top_price"),
+        F.greatest(weeks_left, F.lit(1)).alias("n_weeks"),
+        F.least("pb_im", retail_cap).alias("top_price"),
         price_at_margin(cost, F.coalesce("eos_tm", "calculated_tm")).alias("floor_price"),
         F.abs("max_reduction").alias("step"),
         F.greatest(F.when(sold.between(0, 1), units_to_goal), F.lit(0.0)).alias("units_to_goal"),
@@ -100,7 +102,7 @@ def with_demand(
     return (
         lookup_join(articles.join(sales, "sku", "left"), categories, "category")
         .withColumns({"weekly_units": rate, "elasticity": elasticity})
-        .drop("recent")
+        .drop("recent", "category", "days_online")
     )
 
 
@@ -109,65 +111,71 @@ def best_plans(articles: DataFrame, run_date: date, write_down: float = WRITE_DO
 
     The articles are spread by SKU once; trying, choosing and replaying plans then needs no shuffle.
     """
-    top, cost, stock = F.col("top_price"), F.col("eur_cost_price"), F.col("available_qty")
+    chosen = _with_best_target(articles.repartition("sku"), write_down)
     price, demand = F.col("price"), F.col("demand")
-    rung = F.explode(F.sequence(F.lit(0), F.when(F.col("floor_price") < top, LADDER_STEPS).otherwise(0)))
-    target = top - (top - F.least("floor_price", top)) * F.col("rung") / LADDER_STEPS
-
-    # If a plan runs out of stock, it is taken to sell at its mean price.
-    sold = F.least(demand, stock)
-    missed = F.greatest(F.col("units_to_goal") - sold, F.lit(0.0))
-    earnings = F.col("margin") * sold / demand - write_down * cost * missed
-    spread = articles.drop("category", "days_online").repartition("sku")
-    chosen = (
-        spread.withColumn("rung", rung)
-        .withColumn("target_price", target)
-        .transform(_weekly_demand)
-        .groupBy(*spread.columns, "target_price")
-        .agg(F.sum(demand).alias("demand"), F.sum(demand * (price - cost)).alias("margin"))
-        .groupBy(*spread.columns)
-        .agg(F.max(F.struct(earnings.alias("earnings"), "target_price")).alias("best"))
-        .withColumn("target_price", F.col("best.target_price"))
-    )
-
     earlier = Window.partitionBy("sku").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    opening_stock = F.greatest(stock - F.zeroifnull(F.sum(demand).over(earlier)), F.lit(0.0))
+    unsold = F.col("available_qty") - F.zeroifnull(F.sum(demand).over(earlier))
     units = F.least(demand, "opening_stock")
     return (
-        _weekly_demand(chosen)
-        .withColumn("opening_stock", opening_stock)
+        _with_price_and_demand(_weeks(chosen))
+        .withColumn("opening_stock", F.greatest(unsold, F.lit(0.0)))
         .select(
             "cohort",
             "sku",
-            F.date_add(F.lit(run_date), (F.col("week") - 1).cast("int") * 7).alias("calc_date"),
+            F.date_add(F.lit(run_date), F.col("week") * 7).alias("calc_date"),
             "pb_im",
             "elasticity",
             price.alias("planned_price"),
             gross_margin(price).alias("planned_tm"),
             units.alias("expected_units"),
-            (units * (price - cost)).alias("expected_margin"),
+            (units * (price - F.col("eur_cost_price"))).alias("expected_margin"),
             (F.col("opening_stock") - units).alias("expected_stock"),
         )
     )
 
 
-def _weekly_demand(plans: DataFrame) -> DataFrame:
-    """Each plan's weeks, with the price on the way to its target and the demand at that price.
-
-    Prices are rounded up to whole amounts, so that rounding never breaks the floor.
-    """
-    top = F.col("top_price")
-    reachable_margin = gross_margin(top) - F.col("week") * F.col("step")
-    reachable = price_at_margin(F.col("eur_cost_price"), reachable_margin)
-    price = F.least(top, F.ceil(F.greatest("target_price", reachable)))
-    demand = F.col("weekly_units") * F.pow(F.col("price") / F.col("pb_im"), F.col("elasticity"))
+def _with_best_target(articles: DataFrame, write_down: float) -> DataFrame:
+    """Add the ``target_price`` whose plan earns most; of equally good ones, the highest."""
+    top, cost, demand = F.col("top_price"), F.col("eur_cost_price"), F.col("demand")
+    room = top - F.least("floor_price", top)
+    rungs = F.sequence(F.lit(0), F.when(room > 0, LADDER_STEPS).otherwise(0))
+    # A plan that runs out of stock is taken to sell it at its mean price.
+    sold = F.least(demand, "available_qty")
+    missed = F.greatest(F.col("units_to_goal") - sold, F.lit(0.0))
+    earnings = F.col("margin") * sold / demand - write_down * cost * missed
     return (
-        plans.withColumn("week", F.explode(F.sequence(F.lit(1), "n_weeks")))
-        .withColumn("price", price)
-        .withColumn("demand", demand)
+        _weeks(articles)
+        .withColumn("rung", F.explode(rungs))
+        .withColumn("target_price", top - room * F.col("rung") / LADDER_STEPS)
+        .transform(_with_price_and_demand)
+        .groupBy(*articles.columns, "rung", "target_price")
+        .agg(F.sum(demand).alias("demand"), F.sum(demand * (F.col("price") - cost)).alias("margin"))
+        .groupBy(*articles.columns)
+        .agg(F.max_by("target_price", F.struct(earnings, "target_price")).alias("target_price"))
     )
 
 
+def _weeks(articles: DataFrame) -> DataFrame:
+    """One row per ``week``, from 0, with the lowest whole price that full steps can have reached."""
+    cost = F.col("eur_cost_price")
+
+    def step_down(prices: Column, _: Column) -> Column:
+        price = F.element_at(prices, -1)
+        stepped = F.ceil(cost / (cost / price + F.col("step")))
+        return F.array_append(prices, F.least(price, stepped))
+
+    prices = F.aggregate(F.array_repeat(F.lit(0), "n_weeks"), F.array("top_price"), step_down)
+    weekly = F.slice(prices, 2, "n_weeks")
+    return articles.select("*", F.posexplode(weekly).alias("week", "reachable_price"))
+
+
+def _with_price_and_demand(weeks: DataFrame) -> DataFrame:
+    """Prices are rounded up to whole amounts, so that rounding never breaks the floor."""
+    price = F.least("top_price", F.greatest(F.ceil("target_price"), "reachable_price"))
+    response = F.pow(F.col("price") / F.col("pb_im"), F.col("elasticity"))
+    return weeks.withColumn("price", price).withColumn("demand", F.col("weekly_units") * response)
+
+
 def optimal_markdown_plan(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, write_down: float = WRITE_DOWN
 ) -> DataFrame:
@@ -175,6 +183,7 @@ def optimal_markdown_plan(
     tables, run_date = Tables(spark, data_dir), rules.calendar.run_date
     ledger = tables["stock_moves"].where(F.col("moved_at") < utc_midnight(run_date))
     complete = tables["price_archive"].where(F.col("calc_date") <= run_date - timedelta(weeks=1))
-    cuts = markdown_effect.matched_cuts(markdown_effect.weekly_panel(complete, ledger, tables.feeds()))
+    panel = markdown_effect.weekly_panel(complete, ledger, tables.feeds())
+    cuts = markdown_effect.matched_cuts(panel)
     articles = plannable_articles(repricing.promoted_margins(tables, rules), rules)
     return best_plans(with_demand(articles, cuts, ledger, run_date), run_date, write_down)

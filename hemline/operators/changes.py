@@ -22,19 +22,20 @@ def untouched(rows: DataFrame) -> DataFrame:
     )
 
 
-def winning_changes(changes: DataFrame) -> DataFrame:
-    """The latest upsert or delete of each SKU, as a versioned feed row."""
+def as_versions(changes: DataFrame) -> DataFrame:
+    """The upserts and deletes that name a SKU, as versioned feed rows."""
     edits = changes.where(F.col("sku").isNotNull() & F.col("op").isin("upsert", "delete"))
-    return latest_per_sku(edits.withColumn("deleted", F.col("op") == "delete").drop("op"))
+    return edits.withColumn("deleted", F.col("op") == "delete").drop("op")
 
 
 def latest_per_sku(changed: DataFrame) -> DataFrame:
     """The row with the latest ``changed_at``, then the greatest ``change_id``, of each SKU.
 
-    An aggregate rather than a window, so that a much-edited SKU shrinks before the shuffle.
+    Of two rows from one change, the one that isn't ``deleted`` wins. This is an aggregate rather
+    than a window, so that a much-edited SKU shrinks before the shuffle.
     """
     values = F.struct(*(name for name in changed.columns if name != "sku"))
-    latest = F.max_by(values, F.struct("changed_at", "change_id"))
+    latest = F.max_by(values, F.struct("changed_at", "change_id", ~F.col("deleted")))
     return changed.groupBy("sku").agg(latest.alias("latest")).select("sku", "latest.*")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hemline.operators.relational import lookup_join
@@ -23,9 +23,10 @@ def with_totals_before(
     size, so a large group spans many; each range is summed on its own and starts from the total of
     the ranges before it. Range bounds are sampled, so the rows are stored to fix them.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    if not keys:
+        ranges, keys = ranges.withColumn("_group", F.lit(0)), ["_group"]
+    ranged = materialize(ranges)
     earlier_ranges = _preceding(keys, [F.col("_range")])
     carried = {name: f"_carried_{name}" for name in totals}
     # Only the first group of a range can have begun before it, so this has one row per range.
@@ -49,9 +50,9 @@ def with_totals_before(
     return (
         lookup_join(ranged, F.broadcast(carry), "_range", *keys, nulls_match=True)
         .withColumns(sums)
-        .drop("_range", *carried.values())
+        .drop("_range", "_group", *carried.values())
     )
 
 
-def _preceding(keys: Sequence[str], order: Sequence[Column]):
+def _preceding(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -40,10 +40,10 @@ class Attempt:
         The write is skipped if this attempt has made it and nothing has touched the dataset since.
         """
         note, target = self.folder / f"{step}.written", dataset.location
-        if note.exists() and target.exists() and note.read_text() == str(target.stamp()):
+        if note.exists() and target.exists() and note.read_text() == target.stamp():
             return dataset.read(rows.schema)
         stored = dataset.replace(rows)
-        note.write_text(str(target.stamp()))
+        note.write_text(target.stamp())
         return stored
 
     def finish(self, report: str) -> None:

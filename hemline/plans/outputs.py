@@ -57,6 +57,9 @@ class Outputs:
     def upload(self, name: str) -> Dataset:
         return Dataset(self.root / UPLOAD / name, self.report_format)
 
+    def result(self, job: str) -> Dataset:
+        return Dataset(self.root / "results" / job, self.report_format)
+
     def quarantine(self, name: str) -> Dataset:
         return Dataset(self.root / "quarantine" / name)
 

@@ -10,10 +10,11 @@ from hemline.operators.catalog import has_usable_margin, price_stock
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.exclusions import with_exclusion_flags
 from hemline.operators.promotions import outside_promotions
-from hemline.operators.resellers import is_offered, with_market_price, with_wide_prices
+from hemline.operators.resellers import is_offered, with_market_price
 from hemline.operators.stock import with_protection
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
+from hemline.schemas import FEEDS
 from hemline.seasons import CARRYOVER, COHORTS, CURRENT, LAST, NEW, OLD
 from hemline.sources.tables import Tables
 
@@ -25,12 +26,14 @@ def price_catalog(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     brand is barred gets a price of 0.
     """
     tables = Tables(spark, data_dir)
+    tables.check(*FEEDS, "promos", "brand_exclusions", "protected_subcats")
     catalog = repricing.catalog(tables, rules)
     return catalog_layout(with_protection(catalog, tables["protected_subcats"], rules))
 
 
 def price_cohort(tables: Tables, rules: Rules, cohort: str) -> DataFrame:
     """One cohort's summary: its prices outside promotions, before brand exclusions."""
+    tables.check(*repricing.feeds_of([cohort]), "promos", "promo_exclusions")
     margins = repricing.annotated_margins(tables, rules, [cohort])
     prices = price_stock(repricing.with_promotion_lists(margins, tables), rules)
     return cohort_summary(outside_promotions(prices), cohort)
@@ -109,7 +112,7 @@ def reseller_market_prices(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The new reseller price of each article in each market, beside the inputs that made it."""
-    rows = repricing.market_rows(Tables(spark, data_dir), rules)
+    rows = repricing.market_rows(Tables(spark, data_dir), rules, rules.resellers.markets)
     return with_market_price(rows, rules.resellers).select(
         "sku", "market", "eur_cost_price", "target_cm", "max_reduction", "total", "ab_price",
         "retail_price", F.col("ab_tgm_cap").alias("tgm_cap"), "ab_new", "ab_diff", "ab_disc",
@@ -122,9 +125,8 @@ def price_resellers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
     Each market has its price (``_new``), the cut from today's price (``_diff``) and the discount
     on retail (``_disc``).
     """
-    terms = rules.resellers
-    prices = with_wide_prices(repricing.reseller_inputs(Tables(spark, data_dir), rules), terms)
-    return prices.select(*reseller_summary_columns(terms.markets))
+    prices = repricing.reseller_prices(Tables(spark, data_dir), rules)
+    return prices.select(*reseller_summary_columns(rules.resellers.markets))
 
 
 def count_priced_skus(margins: DataFrame, rules: Rules) -> DataFrame:

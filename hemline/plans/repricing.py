@@ -17,20 +17,32 @@ from hemline.operators.optional import ratchet_price
 from hemline.operators.pricebooks import wide_pricebook
 from hemline.operators.promotions import promotion_terms, with_promotions
 from hemline.operators.relational import union_all
-from hemline.operators.resellers import per_market, select_candidates, with_market_inputs
+from hemline.operators.resellers import (
+    per_market,
+    select_candidates,
+    with_market_inputs,
+    with_wide_prices,
+)
 from hemline.operators.stock import (
     carryover_stock,
     seasonal_stock,
     with_brand_cluster,
     with_protection,
 )
-from hemline.rules import Rules
-from hemline.seasons import CARRYOVER, COHORTS, IN_SEASON, SEASONAL
+from hemline.rules import Market, Rules
+from hemline.schemas import FEEDS
+from hemline.seasons import CARRYOVER, COHORTS, IN_SEASON
 from hemline.sources.tables import Tables
 
 
+def feeds_of(cohorts: Collection[str]) -> set[str]:
+    """The feeds that hold ``cohorts``."""
+    return {"carryover" if cohort == CARRYOVER else "products" for cohort in cohorts}
+
+
 def stock(tables: Tables, rules: Rules) -> DataFrame:
     """The priceable rows of both feeds."""
+    tables.check(*FEEDS)
     return union_all(
         [seasonal_stock(tables["products"], rules), carryover_stock(tables["carryover"], rules)]
     )
@@ -52,7 +64,7 @@ def margins(
         scenarios = {"step_percent": F.explode(F.lit(list(step_percents)))}
         step_scale = F.col("step_percent") / 100.0
     parts = []
-    if any(cohort in cohorts for cohort in SEASONAL):
+    if "products" in feeds_of(cohorts):
         seasonal = seasonal_stock(tables["products"], rules, cohorts)
         parts.append(revise_seasonal(seasonal.withColumns(scenarios), rules, cohorts, step_scale))
     if CARRYOVER in cohorts:
@@ -71,6 +83,7 @@ def promoted_margins(
     step_percents: Sequence[int] = (),
 ) -> DataFrame:
     """``margins`` with each SKU's promotion: all that prices are calculated from."""
+    tables.check(*feeds_of(cohorts), "promos")
     revised = margins(tables, rules, cohorts, step_percents)
     return with_promotions(revised, promotion_terms(tables["promos"]))
 
@@ -97,6 +110,7 @@ def prices(tables: Tables, rules: Rules, step_percents: Sequence[int] = ()) -> D
 
 def catalog(tables: Tables, rules: Rules) -> DataFrame:
     """The rows of the catalogue, without its annotations."""
+    tables.check(*FEEDS, "promos", "brand_exclusions")
     return to_catalog(prices(tables, rules), tables["brand_exclusions"], rules)
 
 
@@ -117,13 +131,19 @@ def candidates(tables: Tables, rules: Rules) -> DataFrame:
     return select_candidates(promoted_margins(tables, rules, terms.cohorts), terms)
 
 
-def reseller_inputs(tables: Tables, rules: Rules) -> DataFrame:
-    """The candidates with their pricebook amounts and the markets' cost rates."""
-    markets = rules.resellers.markets
+def reseller_inputs(tables: Tables, rules: Rules, markets: Sequence[Market]) -> DataFrame:
+    """The candidates with their pricebook amounts in ``markets`` and those markets' cost rates."""
+    tables.check(*feeds_of(rules.resellers.cohorts), "promos", "pricebooks", "variable_costs")
     wide = wide_pricebook(tables["pricebooks"], markets)
     return with_market_inputs(candidates(tables, rules), wide, tables["variable_costs"], markets)
 
 
-def market_rows(tables: Tables, rules: Rules) -> DataFrame:
+def reseller_prices(tables: Tables, rules: Rules) -> DataFrame:
+    """The candidates priced in every market, one wide row each."""
+    terms = rules.resellers
+    return with_wide_prices(reseller_inputs(tables, rules, terms.markets), terms)
+
+
+def market_rows(tables: Tables, rules: Rules, markets: Sequence[Market]) -> DataFrame:
     """``reseller_inputs`` as one row per candidate and market."""
-    return per_market(reseller_inputs(tables, rules), rules.resellers.markets)
+    return per_market(reseller_inputs(tables, rules, markets), markets)

@@ -2,9 +2,9 @@
 SELECT
     sku,
     calc_date,
-    max(nullif(pb_im_arc, 'NaN')) AS pb_im_arc,
-    max(nullif(pb_ce_arc, 'NaN')) AS pb_ce_arc,
-    max(nullif(pb_xsln1_arc, 'NaN')) AS pb_xsln1_arc
+    max(if(isnan(pb_im_arc), NULL, pb_im_arc)) AS pb_im_arc,
+    max(if(isnan(pb_ce_arc), NULL, pb_ce_arc)) AS pb_ce_arc,
+    max(if(isnan(pb_xsln1_arc), NULL, pb_xsln1_arc)) AS pb_xsln1_arc
 FROM price_archive
 WHERE sku IS NOT NULL
 GROUP BY sku, calc_date

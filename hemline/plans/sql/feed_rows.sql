@@ -2,13 +2,13 @@
 -- uses: raw_rows
 SELECT
     * REPLACE (
-        nullif(eur_cost_price, 'NaN') AS eur_cost_price,
-        nullif(net_whs_value, 'NaN') AS net_whs_value,
-        nullif(pb_row1, 'NaN') AS pb_row1,
-        nullif(pb_im, 'NaN') AS pb_im,
-        nullif(pb_ce, 'NaN') AS pb_ce,
-        nullif(pb_xsln1, 'NaN') AS pb_xsln1,
-        nullif(pb_gb, 'NaN') AS pb_gb
+        if(isnan(eur_cost_price), NULL, eur_cost_price) AS eur_cost_price,
+        if(isnan(net_whs_value), NULL, net_whs_value) AS net_whs_value,
+        if(isnan(pb_row1), NULL, pb_row1) AS pb_row1,
+        if(isnan(pb_im), NULL, pb_im) AS pb_im,
+        if(isnan(pb_ce), NULL, pb_ce) AS pb_ce,
+        if(isnan(pb_xsln1), NULL, pb_xsln1) AS pb_xsln1,
+        if(isnan(pb_gb), NULL, pb_gb) AS pb_gb
     ),
     CASE WHEN publishing_date NOT LIKE '0000%'
         THEN try_cast(regexp_extract(publishing_date, '^\d{4}-\d\d-\d\d') AS DATE)

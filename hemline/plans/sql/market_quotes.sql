@@ -30,7 +30,7 @@ FROM (
     LEFT JOIN book_amounts reseller ON reseller.sku = offer.sku AND reseller.book = reseller_book
     LEFT JOIN book_amounts retail ON retail.sku = offer.sku AND retail.book = retail_book
     LEFT JOIN (
-        SELECT price_column, max(nullif(total, 'NaN')) AS total
+        SELECT price_column, max(if(isnan(total), NULL, total)) AS total
         FROM variable_costs
         GROUP BY price_column
     ) USING (price_column)

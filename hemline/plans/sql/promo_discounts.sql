@@ -1,4 +1,4 @@
 -- One row per SKU in a promotion.
-SELECT sku, count(*) AS n_promo, max(nullif(max_disc_b2b, 'NaN')) AS max_disc_b2b
+SELECT sku, count(*) AS n_promo, max(if(isnan(max_disc_b2b), NULL, max_disc_b2b)) AS max_disc_b2b
 FROM promos
 GROUP BY sku

@@ -1,10 +1,10 @@
 -- The rows of all five lookups.
 SELECT
     lookup, lookup_key, season_rank, tier,
-    nullif(max_disc_b2b, 'NaN') AS max_disc_b2b,
-    nullif(max_disc_private, 'NaN') AS max_disc_private,
+    if(isnan(max_disc_b2b), NULL, max_disc_b2b) AS max_disc_b2b,
+    if(isnan(max_disc_private), NULL, max_disc_private) AS max_disc_private,
     chameleon_flag,
-    nullif(total, 'NaN') AS total,
+    if(isnan(total), NULL, total) AS total,
     protected
 FROM (
     SELECT 'promos' AS lookup, sku AS lookup_key, * FROM promos WHERE sku IS NOT NULL

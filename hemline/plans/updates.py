@@ -17,13 +17,14 @@ from hemline.operators.barriers import keep_where
 from hemline.operators.changes import (
     VERSION_COLUMNS,
     apply_versions,
+    as_versions,
+    latest_per_sku,
     live,
     untouched,
-    winning_changes,
 )
 from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, NEW_PRICES
 from hemline.operators.promotions import promotion_terms
-from hemline.operators.relational import lookup_join, union_all
+from hemline.operators.relational import union_all
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import SCHEMAS
@@ -48,7 +49,7 @@ def merge_product_changes(
     a row comes from, if any.
     """
     tables = Tables(spark, data_dir)
-    changes = winning_changes(tables["product_changes"])
+    changes = latest_per_sku(as_versions(tables["product_changes"]))
     location = output_folder(spark, output_dir) / "product_feed"
     # The feed is read far more often than it is merged into, so every merge rewrites it whole.
     feed = MergedTable(location, changes.schema, apply_versions, max_batches=0)
@@ -58,16 +59,16 @@ def merge_product_changes(
     return live(feed.read()).select(*SCHEMAS["products"].names, "change_id")
 
 
-def price_changes(winners: DataFrame, terms: DataFrame, rules: Rules) -> DataFrame:
-    """One versioned price row for each of ``winning_changes``.
+def price_changes(changes: DataFrame, terms: DataFrame, rules: Rules) -> DataFrame:
+    """One versioned price row for each SKU that ``changes`` edit.
 
-    An edit that takes an article out of scope withdraws its price just as a delete does, so both
-    give a ``deleted`` row.
+    Every edit withdraws the SKU's price, and an upsert that the rules keep puts a new one in its
+    place. So an edit that takes an article out of scope leaves a ``deleted`` row, as a delete does.
     """
-    prices = repricing.price_products(live(winners), terms, rules).select(*PRICE_COLUMNS)
-    versions = lookup_join(winners.select("sku", "change_id", "changed_at"), prices, "sku")
-    withdrawn = versions.withColumn("deleted", F.col("cohort").isNull())
-    return withdrawn.select(*PRICE_COLUMNS, *VERSION_COLUMNS)
+    edits = as_versions(changes)
+    priced = repricing.price_products(edits.where(~F.col("deleted")), terms, rules)
+    withdrawn = edits.withColumn("deleted", F.lit(True)).select("sku", *VERSION_COLUMNS)
+    return latest_per_sku(union_all([priced.select(*PRICE_COLUMNS, *VERSION_COLUMNS), withdrawn]))
 
 
 def incremental_reprice(
@@ -79,7 +80,7 @@ def incremental_reprice(
     """
     tables = Tables(spark, data_dir)
     terms = promotion_terms(tables["promos"])
-    repriced = price_changes(materialize(winning_changes(tables["product_changes"])), terms, rules)
+    repriced = price_changes(tables["product_changes"], terms, rules)
     location = output_folder(spark, output_dir) / "prices"
     stored = MergedTable(location, repriced.schema, apply_versions)
     if not stored.exists():

@@ -1,7 +1,7 @@
 """The business rules of a pricing run, as immutable values.
 
 Margins are fractions of the price. A *step* is the furthest a margin may move in one run.
-Derive other rules with ``dataclasses.replace`` or load them with ``hemline.rules_file``.
+Derive other rules with ``dataclasses.replace`` or load them with ``hemline.settings``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,17 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
 
-from hemline.seasons import CARRYOVER, CURRENT, LAST, NEW, OLD, SPRING_2026, SeasonCalendar
+from hemline.seasons import (
+    CARRYOVER,
+    COHORTS,
+    CURRENT,
+    IN_SEASON,
+    LAST,
+    NEW,
+    OLD,
+    SPRING_2026,
+    SeasonCalendar,
+)
 
 # The values of ``season_group`` in the feeds.
 CARRYOVER_GROUP = "1. Carry-Overs"
@@ -56,6 +66,10 @@ class PacingPolicy:
     other_groups: SeasonGoal
     horizon: str = CURRENT
 
+    def __post_init__(self) -> None:
+        if self.horizon not in IN_SEASON:
+            raise ValueError(f"horizon must be one of {', '.join(IN_SEASON)}")
+
 
 @dataclass(frozen=True)
 class Band:
@@ -222,6 +236,12 @@ class ResellerTerms:
     retail_share: float = 0.85
     lnbx_market: str = "hk"
 
+    def __post_init__(self) -> None:
+        if unknown := set(self.cohorts) - set(COHORTS):
+            raise ValueError(f"unknown cohorts: {', '.join(sorted(unknown))}")
+        if self.lnbx_market not in (market.name for market in self.markets):
+            raise ValueError(f"lnbx_market {self.lnbx_market!r} is not one of the markets")
+
 
 class CarryoverShield(StrEnum):
     """Ways to keep continuing carry-over lines out of a run."""

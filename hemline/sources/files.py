@@ -43,11 +43,16 @@ class Location:
         system, pattern = (self.escaped() / f"{prefix}*" / marker)._resolve()
         return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern))
 
-    def stamp(self) -> tuple[int, int]:
-        """The modification time and total size, which change when the content is replaced."""
+    def stamp(self) -> str:
+        """Total size, number of files and time of writing, which change when the content does.
+
+        Object stores keep no time for a folder, so that of its success marker is used, if any.
+        """
         system, path = self._resolve()
-        modified = system.getFileStatus(path).getModificationTime()
-        return modified, system.getContentSummary(path).getLength()
+        content = system.getContentSummary(path)
+        dated = (self / SUCCESS)._resolve()[1] if self.is_folder() else path
+        written = system.getFileStatus(dated).getModificationTime() if system.exists(dated) else 0
+        return f"{content.getLength()} bytes in {content.getFileCount()} files at {written}"
 
     def read_text(self) -> str:
         """The content of a small control file."""

@@ -6,10 +6,12 @@ result doesn't depend on the order or the boundaries of the batches.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.operators.changes import latest_per_sku, live, winning_changes
+from hemline.operators.changes import latest_per_sku, live
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.pricebooks import market_entries
 from hemline.operators.promotions import promotion_terms
@@ -32,10 +34,7 @@ def stream_reprice_changes(
     Promotions are those when the stream starts.
     """
     terms = materialize(promotion_terms(Tables(spark, data_dir)["promos"]))
-
-    def reprice(batch: DataFrame) -> DataFrame:
-        return price_changes(winning_changes(batch), terms, rules)
-
+    reprice = partial(price_changes, terms=terms, rules=rules)
     changes = open_stream(spark, data_dir, "product_changes", pace)
     folder = output_folder(spark, output_dir) / "live_prices"
     return live(keep_merged(changes, reprice, latest_per_sku, folder, pace)).select(

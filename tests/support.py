@@ -1,8 +1,10 @@
 """Building small input tables, and comparing results whatever their row order."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from hemline.schemas import SCHEMAS
 from hemline.statements import statement
@@ -67,16 +70,35 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, rows: list[dict]) -> None:
+    """Write rows as a spreadsheet exports them, with a byte-order mark and Windows line ends."""
+    with path.open("w", newline="", encoding="utf-8-sig") as file:
+        writer = csv.DictWriter(file, rows[0])
+        writer.writeheader()
+        writer.writerows(rows)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
+    table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(DataType.fromDDL(schema)))
+    return spark.createDataFrame(table)
+
+
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def table_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def rows_of(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
 
 
-def only(frame: DataFrame) -> dict:
-    (row,) = rows_of(frame)
+def only(rows: DataFrame) -> dict:
+    (row,) = rows_of(rows)
     return row
 
 
