@@ -6,7 +6,7 @@ than there have been runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.choices import by_value, first_match, holds
@@ -27,7 +27,7 @@ def price_periods(archive: DataFrame) -> DataFrame:
     history = Window.partitionBy("sku").orderBy("run_no")
     price, run_no = F.col("pb_im_arc"), F.col("run_no")
 
-    def continues(offset: int):
+    def continues(offset: int) -> Column:
         same_price = F.lag(price, -offset).over(history).eqNullSafe(price)
         return holds(same_price & (F.lag(run_no, -offset).over(history) == run_no + offset))
 
@@ -50,7 +50,7 @@ def price_periods(archive: DataFrame) -> DataFrame:
 
 
 def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive condensed into IM price periods. ``valid_to`` is exclusive, null if still open."""
+    """The archive condensed into IM price periods. ``valid_to`` is exclusive; null is open."""
     return price_periods(Tables(spark, data_dir)["price_archive"])
 
 

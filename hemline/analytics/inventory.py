@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.choices import first_match, record
@@ -56,7 +56,7 @@ def cover_on(ledger: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """
     day = F.col("day")
 
-    def position(run_date: date):
+    def position(run_date: date) -> Column:
         earlier = day < run_date
         recent = earlier & (day >= run_date - timedelta(days=MOVEMENT_DAYS))
         return record(

@@ -31,7 +31,7 @@ MAX_RUNS = 52
 
 
 def _fully_priced(stock: DataFrame) -> DataFrame:
-    return stock.where((F.col("pb_im") > 0) & (F.col("pb_row1") > 0) & (F.col("eur_cost_price") > 0))
+    return stock.where("pb_im > 0 AND pb_row1 > 0 AND eur_cost_price > 0")
 
 
 def _im_price_at(margin: Column, rules: Rules) -> Column:
@@ -69,11 +69,12 @@ def aged_markdown_path(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How low the weekly runs take last season's and older stock, and in how many weeks."""
-    return settle_aged_prices(seasonal_stock(Tables(spark, data_dir)["products"], rules, AGED), rules)
+    stock = seasonal_stock(Tables(spark, data_dir)["products"], rules, AGED)
+    return settle_aged_prices(stock, rules)
 
 
 def project_in_season_prices(stock: DataFrame, rules: Rules) -> DataFrame:
-    """One row per in-season article and weekly run, from the run date to the current season's end."""
+    """One row per in-season article and weekly run, up to the current season's end."""
     first, last = rules.calendar.run_date, rules.calendar.current.ends
     run_dates = [first + timedelta(days) for days in range(0, max((last - first).days, 1), 7)]
 
@@ -90,7 +91,8 @@ def project_in_season_prices(stock: DataFrame, rules: Rules) -> DataFrame:
             return pacing.paced_margin(margin, cut)
 
         def result(new_tm: Column) -> Column:
-            return outcome(week["calc_date"], price, week["lag"], new_tm, _im_price_at(new_tm, rules))
+            new_price = _im_price_at(new_tm, rules)
+            return outcome(week["calc_date"], price, week["lag"], new_tm, new_price)
 
         return F.array_append(runs, pipe(gross_margin(price), revise, result))
 

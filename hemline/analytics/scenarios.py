@@ -1,4 +1,4 @@
-"""What-if runs. Each row is repeated per scenario, so all scenarios share one read of the inputs."""
+"""What-if runs. Each row is repeated per scenario, so the inputs are read once for all."""
 
 from __future__ import annotations
 

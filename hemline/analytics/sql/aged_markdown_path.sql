@@ -1,8 +1,8 @@
 -- uses: aged_stock
 WITH RECURSIVE runs AS (
     SELECT
-        cohort, sku, band, eur_cost_price, pb_row1, pb_im AS start_price, pb_im AS price, 0 AS n_runs,
-        false AS converged
+        cohort, sku, band, eur_cost_price, pb_row1, pb_im AS start_price, pb_im AS price,
+        0 AS n_runs, false AS converged
     FROM aged_stock
     WHERE pb_im > 0 AND pb_row1 > 0 AND eur_cost_price > 0
     UNION ALL

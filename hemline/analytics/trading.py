@@ -5,6 +5,8 @@ Moves are summed per SKU before they meet any other table, so a best seller is a
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,7 +121,8 @@ def approx_selling_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_sellers(ledger: DataFrame, brands: DataFrame, min_percent: float) -> DataFrame:
     """The SKUs with at least ``min_percent`` of their brand's sales.
 
-    Finding a sale's brand takes a count per SKU anyway, so ``est_sales`` is exact for free.
+    Finding a sale's brand takes a count per SKU anyway, so ``est_sales`` is exact for free. Only
+    ``100 / min_percent`` SKUs of a brand can qualify, so every task passes on just its top ones.
     """
     per_sku = materialize(
         counted_sales(ledger, "sku")
@@ -128,8 +131,10 @@ def best_sellers(ledger: DataFrame, brands: DataFrame, min_percent: float) -> Da
         .join(brands, "sku", "left")
     )
     per_brand = per_sku.groupBy("brand").agg(F.sum("est_sales").alias("brand_sales"))
+    place = F.row_number().over(Window.partitionBy("brand").orderBy(F.desc("est_sales"), "sku"))
+    leaders = per_sku.withColumn("place", place).where(F.col("place") <= ceil(100 / min_percent))
     return (
-        lookup_join(per_sku, per_brand, "brand", nulls_match=True)
+        lookup_join(leaders, per_brand, "brand", nulls_match=True)
         .where(F.col("est_sales") * 100 >= F.col("brand_sales") * min_percent)
         .select("brand", "sku", "brand_sales", "est_sales")
     )

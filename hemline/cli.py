@@ -1,4 +1,4 @@
-"""The command line: ``run`` for the weekly run, ``job`` for any single job, ``jobs`` to list them."""
+"""The command line: ``run`` for the weekly run, ``job`` for any one job, ``jobs`` to list them."""
 
 from __future__ import annotations
 
@@ -42,6 +42,10 @@ def _run(options: argparse.Namespace) -> None:
     tables = Tables(spark, options.input, **(read_lookups(spark, database) if database else {}))
     outputs = Outputs.at(spark, options.output, options.format)
     result = run_weekly(tables, outputs, rules, options.restart)
+    if options.preview:
+        for name, rows in result.previews().items():
+            print(name)
+            rows.show(truncate=False)
     result.row_counts(spark).orderBy("bundle", "dataset").show(len(result.datasets), truncate=False)
 
 
@@ -66,7 +70,8 @@ def _rules(options: argparse.Namespace) -> Rules:
     """The rules file, or the default rules, with the calendar options laid over them."""
     rules = load_rules(options.rules) if options.rules else DEFAULT_RULES
     given = {name: getattr(options, name) for name in vars(rules.calendar)}
-    return with_settings(rules, {"calendar": {name: value for name, value in given.items() if value}})
+    calendar = {name: value for name, value in given.items() if value}
+    return with_settings(rules, {"calendar": calendar})
 
 
 def _season(text: str) -> dict[str, object]:
@@ -75,13 +80,14 @@ def _season(text: str) -> dict[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="hemline", description="Weekly markdown pricing on Spark.")
+    parser = argparse.ArgumentParser(prog="hemline", description="Weekly markdown pricing.")
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="reprice the stock and publish every dataset")
     _add_common_options(run, publishes=True)
     run.add_argument("--database", help="TOML file that says which lookups to read over JDBC")
     run.add_argument("--restart", action="store_true", help="do not resume a stopped run")
+    run.add_argument("--preview", action="store_true", help="show the top of each summary")
     run.set_defaults(command=_run)
 
     job = commands.add_parser("job", help="run one job; store its result, or show the first rows")

@@ -19,9 +19,10 @@ def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, quality, analytics, models, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
-                    jobs[name] = member
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and _is_job(function):
+                    jobs[name] = function
     return jobs
 
 

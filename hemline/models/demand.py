@@ -38,7 +38,8 @@ def forecast_units(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Score
         predicted = current.withColumn("prediction", F.col("unit_rate"))
     else:
         labelled = training.withColumn("label", F.log1p("actual_units"))
-        predicted = LinearRegression(solver="normal", regParam=1e-3).fit(labelled).transform(current)
+        model = LinearRegression(solver="normal", regParam=1e-3).fit(labelled)
+        predicted = model.transform(current)
     forecast = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), _DECIMALS)
     forecasts = predicted.select(
         "sku", "previous_units", "actual_units", forecast.alias("forecast_units")

@@ -35,9 +35,8 @@ def training_and_current_views(
     horizon = timedelta(days=horizon_days)
     as_of = F.explode(F.lit([cutoff - horizon, cutoff]))
     needed = ledger.where(F.col("moved_at") < utc_midnight(cutoff + horizon))
-    history = materialize(
-        _trading(needed, as_of, horizon_days).join(_pricing(archive, as_of), ["sku", "as_of"], "left")
-    )
+    trading = _trading(needed, as_of, horizon_days)
+    history = materialize(trading.join(_pricing(archive, as_of), ["sku", "as_of"], "left"))
     features = _features(horizon_days)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     views = assembler.transform(history.withColumns(features))

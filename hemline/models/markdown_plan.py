@@ -156,7 +156,7 @@ def _with_best_target(articles: DataFrame, write_down: float) -> DataFrame:
 
 
 def _weeks(articles: DataFrame) -> DataFrame:
-    """One row per ``week``, from 0, with the lowest whole price that full steps can have reached."""
+    """One row per ``week``, from 0, with the lowest whole price that full steps can reach."""
     cost = F.col("eur_cost_price")
 
     def step_down(prices: Column, _: Column) -> Column:

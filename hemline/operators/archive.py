@@ -31,10 +31,12 @@ def weekly_price_steps(archive: DataFrame) -> DataFrame:
     day_no = F.unix_date("calc_date")
     week_before = Window.partitionBy("sku").orderBy(day_no).rangeBetween(-7, -7)
     price = F.col(IM.archived_price)
-    steps = archived_prices(archive.where(price > 0)).select(
-        "sku", "calc_date", F.max(price).over(week_before).alias("old_price"), price.alias("new_price")
+    return (
+        archived_prices(archive.where(price > 0))
+        .withColumn("old_price", F.max(price).over(week_before))
+        .where(F.col("old_price").isNotNull())
+        .select("sku", "calc_date", "old_price", price.alias("new_price"))
     )
-    return steps.where(F.col("old_price").isNotNull())
 
 
 def previous_run(archive: DataFrame, run_date: date) -> DataFrame:

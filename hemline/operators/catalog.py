@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline.functions.numeric import is_finite
 from hemline.operators.barriers import keep_where
 from hemline.operators.channels import with_channel_prices, with_price_change
 from hemline.operators.exclusions import with_exclusion_flags, zero_excluded_prices
@@ -14,14 +15,16 @@ from hemline.rules import CARRYOVER_GROUP, Rules
 from hemline.seasons import AGED, SeasonCalendar
 
 
-def has_usable_margin() -> Column:
+def has_usable_margin(rules: Rules) -> Column:
     """Whether a row gets channel prices. Only aged stock is left out for an unknown margin."""
-    return F.col("new_tm").isNotNull() | ~F.col("cohort").isin(*AGED)
+    margin = F.col("new_tm")
+    usable = is_finite(margin) if rules.optional.drop_infinite_margins else margin.isNotNull()
+    return usable | ~F.col("cohort").isin(*AGED)
 
 
 def price_stock(margins: DataFrame, rules: Rules) -> DataFrame:
     """Channel prices for rows that have their margins and promotion terms."""
-    prices = with_channel_prices(keep_where(margins, has_usable_margin()), rules.channels)
+    prices = with_channel_prices(keep_where(margins, has_usable_margin(rules)), rules.channels)
     if rules.optional.restricted_override is not None:
         prices = override_restricted_prices(prices, rules.optional.restricted_override)
     return with_price_change(prices)

@@ -41,6 +41,11 @@ def net_retail(terms: ChannelTerms) -> Column:
     return F.col("pb_row1") / terms.gross_to_net
 
 
+def promotion_price(terms: ChannelTerms) -> Column:
+    """Net retail less the discount of a row's promotion."""
+    return defined(net_retail(terms) * (1.0 - F.col("max_disc_b2b")))
+
+
 def im_price(base: Column, terms: ChannelTerms) -> Column:
     """Net retail, marked down to the whole base price where that is known and lower."""
     return at_most(net_retail(terms), round_whole(base))
@@ -58,7 +63,6 @@ def with_channel_prices(margins: DataFrame, terms: ChannelTerms) -> DataFrame:
 
     A promotion SKU is priced from its discount on net retail, any other from its margin.
     """
-    discounted = defined(net_retail(terms) * (1.0 - F.col("max_disc_b2b")))
     at_margin = price_at_margin(F.col("eur_cost_price"), F.col("new_tm"))
     base = F.col("_base")
     prices = {
@@ -66,7 +70,7 @@ def with_channel_prices(margins: DataFrame, terms: ChannelTerms) -> DataFrame:
         CE.new_price: ce_price(base, terms),
         XSLN1.new_price: round_whole(base),
     }
-    base_price = F.when(F.col("in_promo") == "Y", discounted).otherwise(at_margin)
+    base_price = F.when(F.col("in_promo") == "Y", promotion_price(terms)).otherwise(at_margin)
     return margins.withColumn("_base", base_price).withColumns(prices).drop("_base")
 
 

@@ -31,12 +31,13 @@ def with_start_date(stock: DataFrame, calendar: SeasonCalendar) -> DataFrame:
 
 def with_season_goals(stock: DataFrame, rules: Rules) -> DataFrame:
     """Add the sell-through goal, margin floor (``eos_tm``), step and dates of a row's season."""
-    seasons = rules.calendar.in_season()
+    ends = {cohort: season.ends for cohort, season in rules.calendar.in_season().items()}
     policies = {
-        cohort: asdict(policy) | {"ends": seasons[cohort].ends, "horizon": seasons[policy.horizon].ends}
+        cohort: asdict(policy) | {"ends": ends[cohort], "horizon": ends[policy.horizon]}
         for cohort, policy in rules.pacing.items()
     }
     policy, goal = F.col("_policy"), F.col("_goal")
+    goal_of_group = F.coalesce(policy["goals"][F.col("season_group")], policy["other_groups"])
     columns = {
         "eos_st_goal": goal["sell_through"],
         "eos_tm": goal["margin_floor"],
@@ -46,7 +47,7 @@ def with_season_goals(stock: DataFrame, rules: Rules) -> DataFrame:
     }
     return (
         stock.withColumn("_policy", constant(policies, f"map<string, {_POLICY}>")[F.col("cohort")])
-        .withColumn("_goal", F.coalesce(policy["goals"][F.col("season_group")], policy["other_groups"]))
+        .withColumn("_goal", goal_of_group)
         .withColumns(columns)
         .drop("_policy", "_goal")
     )

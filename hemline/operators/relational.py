@@ -42,9 +42,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """A few constant rows, built in the plan so that no Python worker has to start for them."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*(record(**row) for row in rows))))
+    records = F.array(*(record(**row) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)

@@ -27,10 +27,11 @@ def seasonal_stock(
     """
     calendar = rules.calendar
     cohort_of = {code: cohort for cohort, code in calendar.season_codes().items()}
+    calc_date = F.lit(calendar.run_date) if run_date is None else run_date
     return (
         products.where(_in_cohorts(calendar, cohorts))
         .withColumn("cohort", by_value("season", cohort_of, default=OLD))
-        .transform(in_scope, rules.scope, F.lit(calendar.run_date if run_date is None else run_date))
+        .transform(in_scope, rules.scope, calc_date)
         .transform(with_measures)
     )
 

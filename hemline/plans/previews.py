@@ -1,4 +1,4 @@
-"""Jobs that show what an optional rule or the next calendar would do before a run adopts it."""
+"""Jobs that show what an optional rule, other figures or the next calendar would do to a run."""
 
 from __future__ import annotations
 
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from hemline.functions.choices import names_that_hold
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.cover import with_coverage
+from hemline.operators.ledger import recent_movements
 from hemline.operators.optional import reset_nearly_sold_out, unshielded
 from hemline.operators.promotions import outside_promotions, promotion_terms
+from hemline.operators.relational import lookup_join
 from hemline.operators.stock import carryover_stock
 from hemline.plans import repricing
 from hemline.rules import (
@@ -84,6 +86,32 @@ def restricted_price_override(
     )
 
 
+def ledger_carryover_margins(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Carry-over margins from the ledger's thirty-day figures, beside those from the feed's.
+
+    Where the two differ, a discrepancy in the feed is changing a price.
+    """
+    tables = Tables(spark, data_dir)
+    booked = recent_movements(tables["stock_moves"], rules.calendar.run_date)
+    from_ledger = {
+        "feed_coverage": F.col("coverage"),
+        "feed_tm": F.col("new_tm"),
+        "received_lm": F.col("received"),
+        "returned_lm": F.col("returned"),
+        "sold_lm": F.col("sold"),
+        # Without receipts the date has no weight, but a missing one would leave cover unknown.
+        "avg_ops_date": F.coalesce("mean_receipt_date", "calc_date").cast("string"),
+    }
+    return (
+        lookup_join(repricing.margins(tables, rules, [CARRYOVER]), booked, "sku")
+        .withColumns(from_ledger)
+        .transform(revise_carryover, rules)
+        .select("sku", "co_status", "feed_coverage", "coverage", "feed_tm", "new_tm")
+    )
+
+
 def season_rollover_reprice(
     spark: SparkSession,
     data_dir: str,

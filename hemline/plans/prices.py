@@ -131,7 +131,7 @@ def price_resellers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 
 def count_priced_skus(margins: DataFrame, rules: Rules) -> DataFrame:
     """``n_skus`` per cohort and for resellers, in one pass over margins with promotion terms."""
-    priced = has_usable_margin() & (F.col("in_promo") == "N")
+    priced = has_usable_margin(rules) & (F.col("in_promo") == "N")
     outcomes = margins.where(F.col("sku").isNotNull()).select(
         F.when(priced, F.col("cohort")).alias("priced_in"),
         is_offered(rules.resellers).alias("offered"),

@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.functions.choices import first_match
-from hemline.functions.numeric import defined
+from hemline.functions.choices import first_match, record
+from hemline.functions.numeric import defined, is_positive
 from hemline.operators.archive import previous_run, to_archive
 from hemline.operators.barriers import keep_where
 from hemline.operators.changes import (
@@ -154,3 +154,27 @@ def price_upload_delta(
     tables = Tables(spark, data_dir)
     before = previous_run(tables["price_archive"], rules.calendar.run_date)
     return price_delta(before, to_archive(repricing.catalog(tables, rules)))
+
+
+def reseller_pricebook_updates(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The rows to load into the reseller pricebooks: each usable new price that isn't there yet.
+
+    A SKU that the feeds repeat gets the greatest of its prices.
+    """
+    books = {market.reseller_column: market.reseller_book for market in rules.resellers.markets}
+    entries = [
+        record(book=book, amount=F.max(column), new_amount=F.max(f"{column}_new"))
+        for column, book in books.items()
+    ]
+    new_amount = F.col("new_amount")
+    return (
+        repricing.reseller_prices(Tables(spark, data_dir), rules)
+        .where(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(F.array(*entries).alias("entries"))
+        .select("sku", F.inline_outer("entries"))
+        .where(is_positive(new_amount) & ~new_amount.eqNullSafe(F.col("amount")))
+        .select("book", "sku", "amount", "new_amount")
+    )

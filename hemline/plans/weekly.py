@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hemline.operators.archive import to_archive
 from hemline.operators.catalog import price_stock, to_catalog
+from hemline.operators.channels import NEW_PRICES
 from hemline.operators.pricebooks import wide_pricebook
 from hemline.operators.relational import literal_rows, union_all
 from hemline.plans import publishing, repricing
@@ -23,6 +24,7 @@ from hemline.plans.outputs import DETAIL, SUMMARY, UPLOAD, Outputs
 from hemline.plans.prices import count_priced_skus
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS
+from hemline.seasons import COHORTS
 from hemline.sources.datasets import Dataset
 from hemline.sources.tables import Tables
 from hemline.sources.workspace import concurrently, materialize
@@ -53,6 +55,18 @@ class RunResult:
         everything = union_all([*marks, literal_rows(spark, labels)])
         return everything.groupBy("bundle", "dataset").agg(F.count("stored").alias("n_rows"))
 
+    def previews(self, size: int = 5) -> dict[str, DataFrame]:
+        """The articles with the most stock value in each cohort, and the first reseller prices."""
+        previews = {
+            cohort: self.datasets[SUMMARY, cohort]
+            .orderBy(F.desc("stock_on_hand"), "sku")
+            .select("sku", "brand", "stock_on_hand", "pb_im", "new_tm", *NEW_PRICES)
+            for cohort in COHORTS
+        }
+        resellers = self.datasets[SUMMARY, publishing.RESELLERS].orderBy(F.asc_nulls_last("sku"))
+        previews[publishing.RESELLERS] = resellers.select("sku", resellers.colRegex("`.*_new`"))
+        return {name: rows.limit(size) for name, rows in previews.items()}
+
 
 def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = False) -> RunResult:
     """Reprice the stock for ``rules.calendar.run_date`` and publish the results.

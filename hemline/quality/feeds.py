@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.choices import first_match, flag, holds, names_that_hold, none_of
-from hemline.functions.dates import leading_date, utc_day, utc_midnight
-from hemline.functions.numeric import sum_where
-from hemline.operators.cover import MOVEMENT_DAYS
-from hemline.operators.ledger import RECEIPT, counted_moves, is_kind, units_by_kind
+from hemline.functions.dates import leading_date
+from hemline.operators.ledger import recent_movements
 from hemline.operators.promotions import promotion_terms, with_promotions
 from hemline.operators.relational import lookup_join, union_all
 from hemline.operators.stock import gross_margin, old_enough, stock_value
@@ -112,26 +109,6 @@ def unpriced_sku_reasons(
     )
 
 
-def recent_movements(ledger: DataFrame, run_date: date) -> DataFrame:
-    """Per SKU, the units moved in the days that the carry-over feed reports on.
-
-    ``mean_receipt_date`` is weighted by units and rounded down.
-    """
-    start = run_date - timedelta(days=MOVEMENT_DAYS)
-    moved_at = F.col("moved_at")
-    recent = ledger.where((moved_at >= utc_midnight(start)) & (moved_at < utc_midnight(run_date)))
-    day_no = F.datediff(utc_day(moved_at), F.lit(start)).alias("day_no")
-    unit_days = sum_where(is_kind(RECEIPT), F.col("qty") * F.col("day_no")).alias("unit_days")
-    mean_day_no = F.floor(F.try_divide("unit_days", "received")).cast("int")
-    return (
-        counted_moves(recent, "sku", "kind", "qty", day_no)
-        .groupBy("sku")
-        .agg(*units_by_kind(), unit_days)
-        .withColumn("mean_receipt_date", F.date_add(F.lit(start), mean_day_no))
-        .drop("unit_days")
-    )
-
-
 def reconcile_carryover_movements(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

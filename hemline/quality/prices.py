@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.choices import holds, names_that_hold, record
 from hemline.functions.numeric import defined
 from hemline.operators.catalog import calculation_group, listed_articles
-from hemline.operators.channels import CHANNELS, net_retail
+from hemline.operators.channels import CHANNELS, im_price, net_retail, promotion_price
 from hemline.operators.promotions import outside_promotions
 from hemline.operators.relational import lookup_join
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, ChannelTerms, Rules
+from hemline.seasons import CARRYOVER, IN_SEASON
 from hemline.sources.tables import Tables
 
 
@@ -39,7 +40,7 @@ def price_issues(catalog: DataFrame, terms: ChannelTerms, max_jump: float) -> Da
         catalog.select("sku", "eur_cost_price", "pb_row1", F.inline(F.array(*offers)))
         .where(F.col("excluded") == "n")
         .withColumn("issue", F.explode(names_that_hold(issues)))
-        .select("sku", "channel", "issue", "current_price", "new_price", "eur_cost_price", "pb_row1")
+        .select("sku", "channel", "issue", current, new, "eur_cost_price", "pb_row1")
     )
 
 
@@ -50,6 +51,62 @@ def price_guardrail_audit(
     return price_issues(repricing.catalog(Tables(spark, data_dir), rules), rules.channels, max_jump)
 
 
+def deciding_rule(rules: Rules) -> Column:
+    """The name of the rule that had the last word on a priced row's IM price."""
+    margin, new_margin = F.col("actual_gm_im"), F.col("new_tm")
+    carryover_floor = F.when(F.col("cohort") == CARRYOVER, rules.carryover_floor)
+    paced_step = F.col("tm_reduction") == F.col("max_reduction")
+    return first_match(
+        [
+            (F.col("pb_row1").isNull(), "no_retail_price"),
+            (F.col("new_pb_im") == net_retail(rules.channels), "retail_cap"),
+            (new_margin == F.coalesce("eos_tm", carryover_floor), "margin_floor"),
+            ((new_margin == margin) | (F.col("tm_reduction") <= 0), "held"),
+            (paced_step | (new_margin != F.col("calculated_tm")), "step_limit"),
+            (F.col("cohort").isin(*IN_SEASON), "pacing"),
+        ],
+        default="band",
+    )
+
+
+def price_explanations(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Which rule decided each catalogue article's new IM price, before brand exclusions.
+
+    A price at its ``step_limit`` will move again next week; one at its ``band`` or
+    ``margin_floor`` has nowhere left to go.
+    """
+    return listed_articles(repricing.prices(Tables(spark, data_dir), rules)).select(
+        "cohort", "sku", "pb_im", "new_pb_im", "tm_diff", deciding_rule(rules).alias("decided_by")
+    )
+
+
+def promotion_conflicts(
+    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Promotions that are barred, lack a usable discount, lose money or undercut no price.
+
+    A promotion takes its SKU out of the run, so nothing else would catch these.
+    """
+    tables = Tables(spark, data_dir)
+    stock = repricing.with_promotion_lists(repricing.stock(tables, rules), tables)
+    discount, price = F.col("max_disc_b2b"), F.col("promo_price")
+    usable = holds((discount >= 0) & (discount < 1))
+    issues = {
+        "barred": F.col("promo_exc") == "Y",
+        "bad_discount": ~usable,
+        "below_cost": usable & (price < F.col("eur_cost_price")),
+        "no_saving": usable & (F.col("pb_im") > 0) & (price >= F.col("pb_im")),
+    }
+    return (
+        stock.where(F.col("in_promo") == "Y")
+        .withColumn("promo_price", im_price(promotion_price(rules.channels), rules.channels))
+        .withColumn("issue", F.explode(names_that_hold(issues)))
+        .select("cohort", "sku", "issue", discount, price, "pb_im", "eur_cost_price")
+    )
+
+
 def top_stock_preview(
     spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, size: int = 5
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH entries(lookup, book, lookup_key, value) AS (
     SELECT 'pricebooks', book, sku, if(isnan(amount), NULL, amount) FROM pricebooks
     UNION ALL SELECT 'promos', NULL, sku, if(isnan(max_disc_b2b), NULL, max_disc_b2b) FROM promos
-    UNION ALL SELECT 'variable_costs', NULL, price_column, if(isnan(total), NULL, total) FROM variable_costs
+    UNION ALL
+    SELECT 'variable_costs', NULL, price_column, if(isnan(total), NULL, total) FROM variable_costs
     UNION ALL SELECT 'protected_subcats', NULL, brand_subcat, protected::INT FROM protected_subcats
 )
 SELECT

@@ -261,8 +261,13 @@ class PriceOverride:
 
 @dataclass(frozen=True)
 class OptionalRules:
-    """Rules that are off unless asked for; ``hemline.operators.optional`` describes each."""
+    """Rules that are off unless asked for; ``hemline.operators.optional`` describes them.
 
+    ``drop_infinite_margins`` leaves aged stock with an infinite margin unpriced. That comes from
+    a current price of 0, so it shows in the cohort summaries but never in the catalogue.
+    """
+
+    drop_infinite_margins: bool = False
     price_ratchet: bool = False
     carryover_shield: CarryoverShield | None = None
     reset_from_sell_through: float | None = None

@@ -101,7 +101,7 @@ def conform(rows: DataFrame, table: str, keep_nan: bool = False) -> DataFrame:
     """Select the declared columns of ``table`` by name, in their declared types.
 
     NaN becomes null unless ``keep_nan`` is set. Spark orders NaN above every number, so it would
-    pass the thresholds that a missing value has to fail.
+    pass the thresholds that a missing value has to fail. Timestamps without a zone are UTC.
 
     Raises ``SchemaError`` naming every column that is missing or mistyped.
     """
@@ -115,6 +115,9 @@ def conform(rows: DataFrame, table: str, keep_nan: bool = False) -> DataFrame:
             problems.append(f"{name} is {found[name].simpleString()}, not {declared}")
         elif field.dataType == DOUBLE and not keep_nan:
             columns.append(f"nanvl(CAST({name} AS double), NULL) AS {name}")
+        elif isinstance(found[name], T.TimestampNTZType):
+            since_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name})"
+            columns.append(f"timestamp_micros({since_epoch}) AS {name}")
         else:
             columns.append(f"CAST({name} AS {declared}) AS {name}")
     if problems:
@@ -129,4 +132,6 @@ def _converts(found: T.DataType, field: T.StructField) -> bool:
         return isinstance(found, T.NumericType)
     if isinstance(field.dataType, T.IntegralType):
         return isinstance(found, T.IntegralType)
+    if field.dataType == TIMESTAMP:
+        return isinstance(found, T.TimestampNTZType)
     return found == DATE and field.name in _TEXT_DATES

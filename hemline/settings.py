@@ -37,8 +37,9 @@ def with_settings(rules: Rules, settings: Mapping[str, Any]) -> Rules:
 def load_database(path: str | Path) -> Database:
     """A connection from a TOML file. ``${NAME}`` in a property is read from the environment."""
     database = _build(Database, _read(path), None, "database")
+    templates = {key: Template(text) for key, text in database.properties.items()}
     try:
-        filled = {key: Template(text).substitute(os.environ) for key, text in database.properties.items()}
+        filled = {key: template.substitute(os.environ) for key, template in templates.items()}
     except KeyError as variable:
         raise SettingsError(f"database.properties: variable {variable} is not set") from None
     return replace(database, properties=filled)

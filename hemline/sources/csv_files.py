@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hemline.schemas import TEXT
 from hemline.sources.files import Location
 
 _DIALECT = {
@@ -34,8 +35,8 @@ def read_csv(source: Location, schema: T.StructType, multi_line: bool = False) -
     """
     reader = source.spark.read.options(**_DIALECT)
     text = reader.csv(source.path, multiLine=multi_line, mode="FAILFAST")
-    present = {field.name.lower() for field in text.schema if field.dataType == T.StringType()}
-    typed = [field for field in schema if field.name in present and field.dataType != T.StringType()]
+    present = {field.name.lower() for field in text.schema if field.dataType == TEXT}
+    typed = [field for field in schema if field.name in present and field.dataType != TEXT]
     return text.withColumns({field.name: _parse(field) for field in typed})
 
 

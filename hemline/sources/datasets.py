@@ -19,7 +19,6 @@ FILE_FORMATS = ("parquet", "csv")
 
 _READ_OPTIONS = {"parquet": {}, "csv": CSV_READING}
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_WRITING}
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -94,12 +93,10 @@ class DatedDataset(_Folder):
         if not days:
             return
         dated = rows.where(F.col("calc_date").isin(*days))
-        # A date whose rows have all gone must not keep its old ones, so stored dates are emptied
-        # first. They stay unmarked meanwhile, and count as missing if the job stops.
-        emptier = self._writer(dated.limit(0), ["calc_date"], dynamic=False)
-        for day in set(days).intersection(self.dates()):
-            emptier.option(_MARK_SUCCESS, "false").save(self.on(day).location.path)
         self._writer(dated, ["calc_date"], dynamic=True).save(self.location.path)
+        # A date that is still marked complete got no rows, so the write passed it by.
+        for day in set(days).intersection(self.dates()):
+            self.on(day).replace(dated.drop("calc_date").limit(0))
         for day in days:
             (self.on(day).location / SUCCESS).write_text()
 

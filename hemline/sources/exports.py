@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -14,14 +14,38 @@ from hemline.functions.text import csv_fields, unquote
 from hemline.operators.barriers import with_many_columns
 from hemline.operators.relational import lookup_join
 from hemline.schemas import DOUBLE, LONG, SCHEMAS
+from hemline.sources.files import Location
 
 ACCEPTED = "ok"
 
 _FEED = SCHEMAS["products"]
-_BYTE_ORDER_MARK = "^﻿"
+_BYTE_ORDER_MARK = "^\N{BOM}"
 _NUMBER_FORMS = {LONG: r"\A-?\d++\z", DOUBLE: r"\A-?(?:\d++\.?+\d*+|\.\d++)\z"}
 
 
+def read_export_lines(folder: Location) -> DataFrame:
+    """The numbered lines of the files under ``folder/export_date=yyyy-MM-dd/``.
+
+    A long file is read in several splits. Each numbers its own lines, and continues from the count
+    of the splits before it. A file's date and name decide its id, so it keeps it on a reload.
+    """
+    lines = materialize(
+        folder.spark.read.text(folder.path).select(
+            F.xxhash64("export_date", "_metadata.file_name").alias("file_id"),
+            "export_date",
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("file_id").orderBy("split"))
+    shift = lines_so_far - F.max("position")
+    shifts = lines.groupBy("file_id", "split").agg(shift.alias("shift"))
+    line_no = (F.col("position") + F.col("shift")).cast("int").alias("line_no")
+    numbered = lookup_join(lines, shifts, "file_id", "split")
+    return numbered.select("file_id", "export_date", line_no, "line")
+
+
 def parse_exports(lines: DataFrame) -> DataFrame:
     """Type each record of ``export_lines`` by its own file's header, and give it a ``status``.
 

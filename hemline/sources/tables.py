@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS, SchemaError, conform
 from hemline.sources.csv_files import read_csv
+from hemline.sources.exports import read_export_lines
 from hemline.sources.files import Location
 from hemline.sources.workspace import concurrently
 
@@ -18,8 +19,9 @@ class Tables:
     """Input tables, held to their declared schemas and opened when they are first asked for.
 
     Table ``name`` is ``name.parquet`` or else ``name.csv`` in ``folder``. Either can be a file or
-    a folder of files, partitioned or not. A DataFrame passed by keyword takes the place of the
-    table of that name, so inputs can equally come from a catalog or a database.
+    a folder of files, partitioned or not; ``export_lines.csv`` is the folder of the raw exports.
+    A DataFrame passed by keyword takes the place of the table of that name, so inputs can equally
+    come from a catalog or a database.
     """
 
     def __init__(
@@ -85,9 +87,11 @@ class Tables:
         source = self._locate(name)
         if source is None:
             raise FileNotFoundError(f"no {name}.parquet or {name}.csv in {self._folder}")
-        if source.path.endswith(".csv"):
-            return read_csv(source, SCHEMAS[name])
-        return self.spark.read.parquet(source.path)
+        if source.path.endswith(".parquet"):
+            return self.spark.read.parquet(source.path)
+        if name == "export_lines":
+            return read_export_lines(source)
+        return read_csv(source, SCHEMAS[name])
 
     def _locate(self, name: str) -> Location | None:
         if self._folder is None:

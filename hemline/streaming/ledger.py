@@ -7,6 +7,8 @@ recognised, so there are no watermarks.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from hemline.operators.ledger import (
     counted_moves,
     is_kind,
     move_value,
+    timely_returns,
     units_by_kind,
     valid_moves,
 )
@@ -29,12 +32,6 @@ from hemline.sources.tables import Tables
 from hemline.sources.workspace import materialize, output_folder
 from hemline.streaming.runner import CATCH_UP, Pace, keep_merged, open_stream, run_stream
 
-# A return is timely for this long after its sale.
-RETURN_HOURS = 720
-
-_TRADING_KEYS = ("trade_date", "brand", "channel")
-_TRADING_FIGURES = ("sold", "returned", "revenue", "refunds")
-
 
 def balances(moves: DataFrame) -> DataFrame:
     """The stock balance of each SKU in ``moves``."""
@@ -84,7 +81,8 @@ def daily_trading(moves: DataFrame, brands: DataFrame) -> DataFrame:
 
 def merge_trading(parts: DataFrame) -> DataFrame:
     """Add up ``daily_trading`` of separate sets of moves."""
-    return parts.groupBy(*_TRADING_KEYS).agg(*(F.sum(name).alias(name) for name in _TRADING_FIGURES))
+    totals = [F.sum(name).alias(name) for name in ("sold", "returned", "revenue", "refunds")]
+    return parts.groupBy("trade_date", "brand", "channel").agg(*totals)
 
 
 def stream_daily_trading(
@@ -100,7 +98,7 @@ def stream_daily_trading(
     columns = ("sku", "kind", "channel", "qty", "unit_price", day)
     moves = counted_moves(ledger, *columns, kinds=[SALE, RETURN])
     folder = output_folder(spark, output_dir) / "daily_trading"
-    return keep_merged(moves, lambda batch: daily_trading(batch, brands), merge_trading, folder, pace)
+    return keep_merged(moves, partial(daily_trading, brands=brands), merge_trading, folder, pace)
 
 
 def guarded_costs(feeds: DataFrame, promos: DataFrame) -> DataFrame:
@@ -141,30 +139,6 @@ def stream_below_cost_alerts(
     return alerts.read(below_cost_sales(no_rows(spark, ledger.schema), costs).schema)
 
 
-def timely_returns(ledger: DataFrame, hours: int = RETURN_HOURS) -> DataFrame:
-    """Each return made within ``hours`` of its sale, with that sale. Works on a batch or a stream.
-
-    The join is keyed by the sale, so a best seller's moves are spread like any others.
-    """
-    moved_at = F.col("moved_at")
-    sales = counted_moves(
-        ledger, "sku", "channel", "unit_price", moved_at.alias("sold_at"), kinds=[SALE]
-    ).withColumnRenamed("move_id", "sale_id")
-    referring = ledger.where(F.col("sale_id").isNotNull())
-    returns = counted_moves(
-        referring, "sale_id", "sku", "qty", moved_at.alias("returned_at"), kinds=[RETURN]
-    ).withColumnRenamed("move_id", "return_id")
-    micros_later = F.unix_micros("returned_at") - F.unix_micros("sold_at")
-    return (
-        returns.join(sales, ["sale_id", "sku"])
-        .where(micros_later.between(0, hours * 3_600_000_000))
-        .select(
-            "return_id", "sale_id", "sku", "channel", "sold_at", "returned_at", "qty",
-            move_value().alias("refund"),
-        )
-    )
-
-
 def stream_return_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -68,7 +68,7 @@ def run_stream(writer: DataStreamWriter, folder: Location, pace: Pace) -> None:
 def keep_merged(
     stream: DataFrame, summarize: Transform, merge: Transform, folder: Location, pace: Pace
 ) -> DataFrame:
-    """Merge each batch's summary into the table in ``folder``, exactly once, and return the table."""
+    """Merge each batch's summary into the table in ``folder``, exactly once, and return it."""
     schema = summarize(no_rows(folder.spark, stream.schema)).schema
     table = MergedTable(folder / "table", schema, merge)
 

@@ -9,12 +9,16 @@ import random
 from datetime import date, timedelta
 from pathlib import Path
 
+from hemline.operators.channels import ARCHIVED_PRICES
 from hemline.rules import MARKETS, SEASON_GROUPS
 from hemline.schemas import SCHEMAS
 from tests.support import add_file, at
 
 NAN = float("nan")
 
+PRICE_COLUMNS = ("pb_row1", "pb_im", "pb_ce", "pb_xsln1", "pb_gb")
+TAG_COLUMNS = ("private_high", "private_medium", "public_high", "public_medium")
+
 SKUS = [f"s{n:03d}" for n in range(300)]
 ODD_SKUS = [None, None, "", " ", "S001", "s002 ", " s003", "é-1", "É-1", "𝒜", "ｚ", 'q"1,', "a\nb"]
 BRANDS = [
@@ -31,12 +35,11 @@ BAD_DATES = [
 ]
 PRICES = [0.0, -5.0, NAN, None, 0.4, 70.0, 100.0, 105.0, 122.0, 200.0, 250.5, 599.99, 600.0, 2e5]
 TAGS = ["No"] * 12 + [None, "Added", "added 30%", "Not added", "ADDED", 'see "note", ' * 800]
-STATUSES = ["Existing CO", "New CO", "LS Existing CO", "LS New CO", "Discontinued CO", "new co", None]
+STATUSES = ["Existing CO", "New CO", "LS Existing CO", "LS New CO", "Discontinued CO", "co", None]
 BOOKS = [book for market in MARKETS for book in (market.reseller_book, market.retail_book)]
-RUNS = [
-    date(2025, 11, 11), date(2025, 12, 2), date(2025, 12, 9), date(2025, 12, 12), date(2025, 12, 16),
-    date(2026, 1, 6), date(2026, 1, 13), date(2026, 1, 29), date(2026, 2, 3), date(2026, 2, 10),
-]
+
+# Runs with gaps, on other days than Tuesday, and on and after the run date.
+RUNS = [date(2025, 11, 11) + timedelta(days) for days in (0, 21, 28, 31, 35, 56, 63, 79, 84, 91)]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
@@ -85,8 +88,8 @@ def _article(draw: random.Random) -> dict:
         "available_qty": draw.choice([20 - sold] * 8 + [0, 2, 3, None]),
         "eur_cost_price": cost,
         "net_whs_value": draw.choice([-sold * (cost or 0.0)] * 8 + [200.0, 300.0, NAN, None]),
-        **{name: draw.choice(PRICES) for name in ("pb_row1", "pb_im", "pb_ce", "pb_xsln1", "pb_gb")},
-        **{name: draw.choice(TAGS) for name in SCHEMAS["products"].names[13:17]},
+        **{name: draw.choice(PRICES) for name in PRICE_COLUMNS},
+        **{name: draw.choice(TAGS) for name in TAG_COLUMNS},
         "online_com": draw.choice(["Y", "N", None]),
         "online_im": draw.choice(["Y", "N", None]),
     }
@@ -116,7 +119,7 @@ def _carried(draw: random.Random) -> dict:
 
 def _change(draw: random.Random, change_id: int) -> dict:
     op = draw.choice(["upsert"] * 5 + ["delete", "noop", "UPSERT"])
-    row = {"sku": _outside_sku(draw)} if op == "delete" else {**_product(draw), "sku": _outside_sku(draw)}
+    row = ({} if op == "delete" else _product(draw)) | {"sku": _outside_sku(draw)}
     changed_at = at("2026-02-03") + timedelta(hours=draw.randrange(3))
     return {"change_id": change_id, "changed_at": changed_at, "op": op, **row}
 
@@ -127,7 +130,7 @@ def _book_entry(draw: random.Random) -> dict:
 
 
 def _archived(draw: random.Random) -> dict:
-    prices = {name: draw.choice([200.0] * 8 + PRICES) for name in SCHEMAS["price_archive"].names[2:]}
+    prices = {name: draw.choice([200.0] * 8 + PRICES) for name in ARCHIVED_PRICES}
     return {"sku": _outside_sku(draw), "calc_date": draw.choice(RUNS), **prices}
 
 
@@ -203,7 +206,7 @@ def _export_lines(draw: random.Random) -> list[dict]:
         names = draw.sample(SCHEMAS["products"].names, 21 - file_id % 3) + ["note"] * (file_id % 2)
         quoting = csv.QUOTE_ALL if file_id % 4 == 0 else csv.QUOTE_MINIMAL
         header = line(names, quoting)
-        lines = [draw.choice(["", "﻿"]) + header.replace("sku", "SKU" if file_id == 5 else "sku")]
+        lines = [draw.choice(["", "\N{BOM}"]) + header.replace("sku", "SKU" if file_id == 5 else "sku")]
         for _ in range(60):
             record = _product(draw)
             if draw.random() < 0.15:
@@ -211,9 +214,11 @@ def _export_lines(draw: random.Random) -> list[dict]:
             fields = [record.get(name) for name in names]
             fields = [None if value != value else value for value in fields]
             whole = line(fields, quoting)
-            lines.append(draw.choice([whole] * 20 + ["", " ", header, whole + ",", line(fields[:-1])]))
+            damaged = ["", " ", header, whole + ",", line(fields[:-1])]
+            lines.append(draw.choice([whole] * 20 + damaged))
         export_date = date(2026, 1, 13) + timedelta(weeks=(0, 1, 11)[file_id % 3], days=file_id % 2)
+        origin = {"file_id": file_id, "export_date": export_date}
         # One file has lost its first line.
         for line_no, text in list(enumerate(lines, start=1))[file_id == 7 :]:
-            rows.append({"file_id": file_id, "export_date": export_date, "line_no": line_no, "line": text})
+            rows.append({**origin, "line_no": line_no, "line": text})
     return rows

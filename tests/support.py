@@ -107,7 +107,8 @@ def query(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

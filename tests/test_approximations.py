@@ -44,7 +44,7 @@ def test_distinct_sku_estimates_are_within_five_percent(spark, data_dir):
     for sale in sales_in(data_dir):
         sold[sale["week_start"], sale["channel"]].append(sale["sku"])
     estimates = rows_of(approx_selling_skus(spark, data_dir))
-    assert Counter((row["week_start"], row["channel"]) for row in estimates) == dict.fromkeys(sold, 1)
+    assert Counter((row["week_start"], row["channel"]) for row in estimates) == Counter(list(sold))
     for row in estimates:
         weeks = [sold[row["week_start"] - timedelta(weeks=n), row["channel"]] for n in range(4)]
         assert row["n_sales"] == len(weeks[0])

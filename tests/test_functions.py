@@ -36,7 +36,8 @@ def apply(spark, function, kind, *arguments):
     names = [X, Y][: len(arguments)]
     rows = [dict(zip(names, values)) for values in zip(*arguments)]
     source = frame(spark, ", ".join(f"{name} {kind}" for name in names), rows)
-    return [row["result"] for row in rows_of(source.select(function(*map(F.col, names)).alias("result")))]
+    results = source.select(function(*map(F.col, names)).alias("result"))
+    return [row["result"] for row in rows_of(results)]
 
 
 def test_division_by_zero_is_infinite_with_the_sign_of_the_zero(spark):
@@ -61,7 +62,8 @@ def test_round_whole_equals_exact_decimal_rounding(spark, values):
 def test_rounding_scales_first_and_keeps_infinities(spark):
     values = [0.285, 0.125, -0.125, INF, -INF, None]
     assert apply(spark, round_cents, "double", values) == [0.28, 0.13, -0.13, INF, -INF, None]
-    assert apply(spark, lambda x: round_half_even(x, 3), "double", [0.5015, 0.0625]) == [0.501, 0.062]
+    thousandths = apply(spark, lambda x: round_half_even(x, 3), "double", [0.5015, 0.0625])
+    assert thousandths == [0.501, 0.062]
 
 
 def test_a_null_limit_holds_nothing_down(spark):
@@ -71,7 +73,9 @@ def test_a_null_limit_holds_nothing_down(spark):
 
 def test_only_a_real_leading_date_is_read(spark):
     valid = ["2024-02-29", "2024-02-29T23:59:59.000Z", "2024-02-291"]
-    invalid = ["2025-02-29", "2024-2-29", " 2024-02-29", "2024-02-2", "29/02/2024", "0000-01-01", ""]
+    invalid = [
+        "2025-02-29", "2024-2-29", " 2024-02-29", "2024-02-2", "29/02/2024", "0000-01-01", "",
+    ]
     expected = [date(2024, 2, 29)] * len(valid) + [None] * len(invalid)
     assert apply(spark, leading_date, "string", valid + invalid) == expected
 
@@ -113,13 +117,15 @@ def test_the_first_case_that_holds_wins(spark):
 
 
 def test_a_constant_table_gives_null_for_other_keys(spark):
-    table = constant({"it's \"é\"": 0.1}, "map<string, double>")
-    assert apply(spark, lambda x: table[x], "string", ["it's \"é\"", "b", None]) == [0.1, None, None]
+    key = "it's \"é\""
+    table = constant({key: 0.1}, "map<string, double>")
+    assert apply(spark, lambda x: table[x], "string", [key, "b", None]) == [0.1, None, None]
 
 
 def test_settling_counts_changes_and_gives_up_at_the_limit(spark):
     def count_down(x):
         return settle(x, lambda value: F.greatest(value - 1, F.lit(0.0)), max_runs=3)
 
-    outcomes = [tuple(path.values()) for path in apply(spark, count_down, "double", [0.0, 2.0, 3.0])]
+    paths = apply(spark, count_down, "double", [0.0, 2.0, 3.0])
+    outcomes = [tuple(path.values()) for path in paths]
     assert outcomes == [(0.0, 0, True), (0.0, 2, True), (0.0, 3, False)]

@@ -121,7 +121,8 @@ def test_plans_keep_to_the_rules_and_the_stock(spark, request, tables):
 
     for sku, plan in plans.items():
         n_weeks = 13 if plan[0]["cohort"] == "new" else 9
-        assert [row["calc_date"] for row in plan] == [RUN_DATE + timedelta(7 * n) for n in range(n_weeks)]
+        run_dates = [RUN_DATE + timedelta(weeks=n) for n in range(n_weeks)]
+        assert [row["calc_date"] for row in plan] == run_dates
         assert all(row["expected_units"] >= 0 and row["expected_stock"] >= 0 for row in plan)
         assert any(keeps_to_its_rule(plan, article) for article in feed_rows[sku])
 

@@ -131,8 +131,9 @@ def test_brand_markups_beat_one_markup_for_all(spark, typical_dir, output_dir):
         return np.median(np.abs(estimate / known.pb_row1 - 1))
 
     baseline = error(known.eur_cost_price * np.median(known.pb_row1 / known.eur_cost_price))
-    assert error(known.est_retail) <= 0.6 * baseline
-    expected = {"n_rows": len(known), "model_error": error(known.est_retail), "baseline_error": baseline}
+    model = error(known.est_retail)
+    assert model <= 0.6 * baseline
+    expected = {"n_rows": len(known), "model_error": model, "baseline_error": baseline}
     assert stored_scores(output_dir, "retail_price_imputation") == pytest.approx(expected, rel=0.01)
 
 

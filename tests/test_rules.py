@@ -98,10 +98,17 @@ def test_optional_rules_reach_the_catalogue(spark, inputs):
         "restricted_override": {"threshold": 0.2, "factor": 0.8},
     }
     rules = with_settings(DEFAULT_RULES, {"optional": optional})
-    prices = {row["sku"]: row["new_pb_im"] for row in rows_of(price_catalog(spark, data_dir, rules))}
+    prices = dict(price_catalog(spark, data_dir, rules).select("sku", "new_pb_im").collect())
     assert prices == {"reset": 100, "overridden": 240, "ordinary": 167, "ratcheted": 160}
 
 
+def test_infinite_margins_of_aged_stock_can_be_left_unpriced(spark, inputs):
+    tables = Tables(spark, inputs(products=[product(season="SS25", available_qty=0, pb_im=0.0)]))
+    assert only(price_cohort(tables, DEFAULT_RULES, "last"))["new_pb_im"] == 0
+    dropping = with_settings(DEFAULT_RULES, {"optional": {"drop_infinite_margins": True}})
+    assert price_cohort(tables, dropping, "last").isEmpty()
+
+
 def test_bands_cover_rules_and_scope_are_settings(spark, inputs):
     settings = {
         "scope": {"excluded_brands": [], "min_age_days": 0},

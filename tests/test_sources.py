@@ -8,6 +8,7 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hemline import Tables
 from hemline.operators.pricebooks import wide_pricebook
@@ -19,7 +20,9 @@ from hemline.schemas import FEEDS, LOOKUP_KEYS, SchemaError, conform
 from hemline.sources.database import Database, SourceTable, read_lookups
 from tests.support import (
     assert_same_rows,
+    configured,
     frame,
+    move,
     only,
     plan_of,
     product,
@@ -51,7 +54,8 @@ def test_csv_inputs_give_the_same_prices_as_tables(spark, small_dir, tmp_path):
     for name in (*FEEDS, *LOOKUP_KEYS):
         rows = [{"note": "x", **dict(reversed(row.items()))} for row in table_rows(small_dir, name)]
         write_csv(tmp_path / f"{name}.csv", rows)
-    assert_same_rows(rows_of(price_catalog(spark, str(tmp_path))), stated(small_dir, "price_catalog"))
+    catalog = rows_of(price_catalog(spark, str(tmp_path)))
+    assert_same_rows(catalog, stated(small_dir, "price_catalog"))
 
 
 def test_whole_numbers_in_csv_may_end_in_point_zero(spark, tmp_path):
@@ -85,9 +89,30 @@ def test_only_the_markets_books_are_read_from_partitioned_pricebooks(spark, smal
     assert len(rows_of(wide)) == len(stated(small_dir, "snapshot_pricebooks"))
 
 
+def test_lines_of_raw_exports_are_numbered_across_splits(spark, tmp_path):
+    folder = tmp_path / "export_lines.csv" / "export_date=2026-01-13"
+    folder.mkdir(parents=True)
+    for name in ("a", "b"):
+        (folder / name).write_text("".join(f"{name} {n}\r\n" for n in range(1, 3001)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        lines = rows_of(Tables(spark, tmp_path)["export_lines"])
+    assert len(lines) == 6000
+    assert all(row["line"][2:] == str(row["line_no"]) for row in lines)
+    assert len({(row["file_id"], row["export_date"], row["line"][0]) for row in lines}) == 2
+    assert len({row["file_id"] for row in lines}) == 2
+
+
+def test_timestamps_without_a_zone_are_utc(spark, inputs):
+    # A clock time that doesn't exist in the session's zone.
+    moment = "2025-09-28 02:30:00.000001"
+    moves = Tables(spark, inputs(stock_moves=[move(1, "sale", moment)]))["stock_moves"]
+    zoneless = moves.withColumn("moved_at", F.lit(moment).cast("timestamp_ntz"))
+    assert only(conform(zoneless, "stock_moves")) == only(moves)
+
+
 def test_snapshots_keep_text_and_numbers_exactly(spark, inputs, output_dir):
     # Keys made up to be awkward in CSV.
-    keys = [" a ", 'say "b", twice', "c\nd", "e\r\nf", "g\r", "\\", '"', "#h", "﻿i", "null", "\t"]
+    keys = [" a ", 'say "b", twice', "c\nd", "e\r\nf", "g\r", "\\", '"', "#h", "\N{BOM}i", "null", "\t"]
     numbers = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, -math.inf, math.inf, -0.0]
     data_dir = inputs(
         promo_exclusions=[{"sku": key} for key in keys],

@@ -58,11 +58,13 @@ def test_a_date_replaced_by_no_rows_is_complete_and_empty(spark, location):
     assert content(stored.read(rows.schema)) == [(1, MONDAY)]
 
 
-def test_a_date_whose_write_stopped_counts_as_missing(spark, location):
+def test_a_stopped_write_keeps_stored_dates_and_leaves_new_ones_missing(spark, location):
     stored, rows = DatedDataset(location), dated(spark, (1, MONDAY), (2, TUESDAY))
-    stored.replace_dates(rows, [MONDAY, TUESDAY])
+    stored.replace_dates(rows, [MONDAY])
+    with pytest.raises(Exception, match="stopped"):
+        stored.replace_dates(failing(rows), [MONDAY, TUESDAY])
     with pytest.raises(Exception, match="stopped"):
-        stored.replace_dates(failing(rows), [TUESDAY])
+        stored.on(TUESDAY).replace(failing(rows.select("n")))
     assert content(stored.read(rows.schema)) == [(1, MONDAY)]
     assert stored.missing_dates(rows.select("calc_date")) == [TUESDAY]
 

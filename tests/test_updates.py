@@ -22,7 +22,8 @@ def test_changes_may_come_in_any_batches_and_twice(spark, awkward_dir, inputs, o
 
 @pytest.mark.parametrize("job", [merge_product_changes, incremental_reprice])
 def test_an_older_upsert_does_not_undo_a_delete(spark, inputs, output_dir, job):
-    job(spark, inputs(products=[product()], product_changes=[change(1, "12:00", "delete")]), output_dir)
+    deletion = change(1, "12:00", "delete")
+    job(spark, inputs(products=[product()], product_changes=[deletion]), output_dir)
     assert job(spark, inputs(product_changes=[change(2, "11:00")]), output_dir).isEmpty()
 
 

@@ -131,13 +131,13 @@ def test_the_next_week_builds_on_the_archive_and_replaces_the_upload(spark, inpu
     earlier = [{"sku": "gone", "calc_date": date(2026, 1, 27), "pb_im_arc": 5.0}]
     slow = carried(sku="slow", sold_lm=0)
     first = inputs(carryover=[slow], products=[product(sku="sold out")], price_archive=earlier)
-    options = ["--output", output_dir, "--run-date", "2026-02-03"]
+    options = ["--output", output_dir, "--run-date", "2026-02-03", "--preview"]
     assert main(["run", "--input", first, *options]) == 0
 
     # The feed still shows 200, but the ratchet cuts on from the 167 that was archived.
     settings = {"calendar": {"run_date": date(2026, 2, 10)}, "optional": {"price_ratchet": True}}
-    outputs = Outputs.at(spark, output_dir)
-    run_weekly(Tables(spark, inputs(carryover=[slow])), outputs, with_settings(DEFAULT_RULES, settings))
+    rules = with_settings(DEFAULT_RULES, settings)
+    run_weekly(Tables(spark, inputs(carryover=[slow])), Outputs.at(spark, output_dir), rules)
 
     archive = rows_of(spark.read.parquet(f"{output_dir}/archive/prices"))
     assert sorted((row["calc_date"].day, row["sku"], row["pb_im_arc"]) for row in archive) == [

@@ -75,7 +75,9 @@ def reseller_results(spark, tmp_path_factory):
     data_dir = write_tables(
         tmp_path_factory.mktemp("resellers"),
         products=[product(sku=name) for name in RESELLER_EXAMPLES],
-        pricebooks=[row for sku, case in RESELLER_EXAMPLES.items() for row in books(sku, *case[:3])],
+        pricebooks=[
+            row for sku, example in RESELLER_EXAMPLES.items() for row in books(sku, *example[:3])
+        ],
         variable_costs=COST_RATES,
     )
     return {row["sku"]: row for row in rows_of(price_resellers(spark, data_dir))}
