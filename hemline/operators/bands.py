@@ -17,29 +17,32 @@ _BAND = "struct<below: double, margin: double, step: double>"
 
 # Every ladder ends in a band that takes any sell-through up to and including 100%.
 _SOLD_OUT = {"below": math.nextafter(1.0, math.inf), "margin": None, "step": 0.0}
-_NO_BAND = {"margin": 0.0, "step": 0.0}
+_UNPLACED = {"margin": 0.0, "step": 0.0}
 
 
 def with_band(stock: DataFrame, ladders: Mapping[str, Ladder]) -> DataFrame:
     """Add ``band``, the ``margin`` and ``step`` for a row's sell-through, and ``band_lifts``.
 
-    The margin is null for nearly sold-out stock, which holds whatever it has. Stock in no band,
-    by its group or an impossible sell-through, has a margin of 0 and no step down.
+    The margin is null for nearly sold-out stock, which holds whatever it has. Stock that has no
+    place on its ladder, by its group or an impossible sell-through, has a margin of 0 and no step
+    down. Cohorts without a ladder have no band.
     """
     table = {
         cohort: {group: [*map(asdict, bands), _SOLD_OUT] for group, bands in ladder.bands.items()}
         for cohort, ladder in ladders.items()
     }
     height = max((len(bands) for groups in table.values() for bands in groups.values()), default=0)
-    by_cohort = constant(table, f"map<string, map<string, array<{_BAND}>>>")
-    sold, ladder = F.col("actual_st"), F.col("_ladder")
-    rungs = (F.get(ladder, index) for index in range(height))
-    band = first_match(((sold < rung["below"], rung) for rung in rungs), constant(_NO_BAND, _BAND))
-    lifting = [cohort for cohort in ladders if ladders[cohort].lifts]
+    lifting = [cohort for cohort, ladder in ladders.items() if ladder.lifts]
+
+    cohort = F.col("cohort")
+    bands = constant(table, f"map<string, map<string, array<{_BAND}>>>")
+    rungs = [F.get("_bands", index) for index in range(height)]
+    cases = [(F.col("actual_st") < rung["below"], rung) for rung in rungs]
+    unplaced = (cohort.isin(*ladders), constant(_UNPLACED, _BAND))
     return (
-        stock.withColumn("_ladder", by_cohort[F.col("cohort")][F.col("season_group")])
-        .withColumns({"band": band, "band_lifts": F.col("cohort").isin(lifting)})
-        .drop("_ladder")
+        stock.withColumn("_bands", bands[cohort][F.col("season_group")])
+        .withColumns({"band": first_match([*cases, unplaced]), "band_lifts": cohort.isin(lifting)})
+        .drop("_bands")
     )
 
 
@@ -62,7 +65,10 @@ def with_banded_margin(
 ) -> DataFrame:
     """Add the band's margin (``calculated_tm``), its step and the resulting ``new_tm``."""
     margin = F.col("actual_gm_im")
-    terms = {"calculated_tm": band_target(margin), "max_reduction": F.col("band.step") * step_scale}
+    terms = {
+        "calculated_tm": F.when(F.col("band").isNotNull(), band_target(margin)),
+        "max_reduction": F.col("band.step") * step_scale,
+    }
     return (
         with_band(stock, ladders)
         .withColumns(terms)

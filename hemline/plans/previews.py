@@ -11,6 +11,7 @@ from hemline.functions.choices import names_that_hold
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.cover import with_coverage
 from hemline.operators.ledger import recent_movements
+from hemline.operators.margins import revise_carryover
 from hemline.operators.optional import reset_nearly_sold_out, unshielded
 from hemline.operators.promotions import outside_promotions, promotion_terms
 from hemline.operators.relational import lookup_join

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemline.functions.choices import holds, names_that_hold, record
+from hemline.functions.choices import first_match, holds, names_that_hold, record
 from hemline.functions.numeric import defined
 from hemline.operators.catalog import calculation_group, listed_articles
 from hemline.operators.channels import CHANNELS, im_price, net_retail, promotion_price

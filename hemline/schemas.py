@@ -116,8 +116,7 @@ def conform(rows: DataFrame, table: str, keep_nan: bool = False) -> DataFrame:
         elif field.dataType == DOUBLE and not keep_nan:
             columns.append(f"nanvl(CAST({name} AS double), NULL) AS {name}")
         elif isinstance(found[name], T.TimestampNTZType):
-            since_epoch = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name})"
-            columns.append(f"timestamp_micros({since_epoch}) AS {name}")
+            columns.append(f"CAST(concat({name}, 'Z') AS timestamp) AS {name}")
         else:
             columns.append(f"CAST({name} AS {declared}) AS {name}")
     if problems:

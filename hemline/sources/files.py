@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 from os import PathLike
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Spark leaves this file in a folder once a write to it has been committed.
@@ -72,14 +73,22 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        system, path = self._resolve()
-        if system.exists(path):
-            raise FileExistsError(self.path)
-        system.mkdirs(path)
-        system.deleteOnExit(path)
-
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder:
+    """A folder that this run has made itself. Nothing else is ever removed."""
+
+    def __init__(self, location: Location) -> None:
+        if location.exists():
+            raise FileExistsError(location.path)
+        self._system, self._path = location._resolve()
+        self._system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)

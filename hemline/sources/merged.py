@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from hemline.operators.relational import no_rows
 from hemline.sources.datasets import Dataset
-from hemline.sources.files import Location
+from hemline.sources.files import Location, OwnFolder
 
 _COMMITTED = "_COMMITTED"
 
@@ -46,6 +46,7 @@ class MergedTable:
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
     max_batches: int = 16
+    _own: dict[_Part, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         return bool(self._parts())
@@ -72,8 +73,10 @@ class MergedTable:
         part = _Part(version, whole=not parts or len(parts) > self.max_batches)
         if parts and part.whole:
             batch = self.merge(self._scan(parts).unionByName(batch))
-        Dataset(self.location / part.folder).replace(batch)
-        (self.location / part.folder / _COMMITTED).write_text()
+        self._commit(part, batch)
+        if parts and part.whole:
+            # What was live until now stays for the readers that are still at it.
+            self._remove_own_before(parts[0])
 
     def superseded(self) -> list[str]:
         """The paths that new readers no longer need, for a retention job to clear."""
@@ -81,6 +84,18 @@ class MergedTable:
         unused = parts[: len(parts) - len(self._live(parts))]
         return [(self.location / part.folder).path for part in unused]
 
+    def _commit(self, part: _Part, rows: DataFrame) -> None:
+        folder = self.location / part.folder
+        if not folder.exists():
+            self._own[part] = OwnFolder(folder)
+        Dataset(folder).replace(rows)
+        (folder / _COMMITTED).write_text()
+
+    def _remove_own_before(self, oldest_kept: _Part) -> None:
+        """Keep a long-running stream from filling the disk with the versions that it wrote."""
+        for part in [part for part in self._own if part < oldest_kept]:
+            self._own.pop(part).remove()
+
     def _parts(self) -> list[_Part]:
         return [_Part.parse(name) for name in self.location.folders_with(_COMMITTED, "version-")]
 

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.sources.files import Location
+from hemline.sources.files import Location, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_JOBS = 8
@@ -47,7 +47,7 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = shared_folder(spark) / f"hemline-work-{uuid4().hex}"
-    folder.make_temporary()
+    OwnFolder(folder).remove_at_exit()
     table = (folder / "rows").path
     rows.write.partitionBy(*partitions).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

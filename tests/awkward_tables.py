@@ -36,6 +36,7 @@ BAD_DATES = [
 PRICES = [0.0, -5.0, NAN, None, 0.4, 70.0, 100.0, 105.0, 122.0, 200.0, 250.5, 599.99, 600.0, 2e5]
 TAGS = ["No"] * 12 + [None, "Added", "added 30%", "Not added", "ADDED", 'see "note", ' * 800]
 STATUSES = ["Existing CO", "New CO", "LS Existing CO", "LS New CO", "Discontinued CO", "co", None]
+SUBCATS = ["Coats", "JACKETS", "dresses", "T-Shirts", "Swimwear", "Coats ", "Bags", "Bags", None]
 BOOKS = [book for market in MARKETS for book in (market.reseller_book, market.retail_book)]
 
 # Runs with gaps, on other days than Tuesday, and on and after the run date.
@@ -96,9 +97,8 @@ def _article(draw: random.Random) -> dict:
 
 
 def _product(draw: random.Random) -> dict:
-    subcats = ["Coats", "JACKETS", "dresses", "T-Shirts", "Swimwear", "Coats ", "Bags", "Bags", None]
     classes = ["Jersey", "Knits", "", None]
-    return {**_article(draw), "subcat": draw.choice(subcats), "subcat_merch": draw.choice(classes)}
+    return {**_article(draw), "subcat": draw.choice(SUBCATS), "subcat_merch": draw.choice(classes)}
 
 
 def _carried(draw: random.Random) -> dict:
@@ -206,7 +206,8 @@ def _export_lines(draw: random.Random) -> list[dict]:
         names = draw.sample(SCHEMAS["products"].names, 21 - file_id % 3) + ["note"] * (file_id % 2)
         quoting = csv.QUOTE_ALL if file_id % 4 == 0 else csv.QUOTE_MINIMAL
         header = line(names, quoting)
-        lines = [draw.choice(["", "\N{BOM}"]) + header.replace("sku", "SKU" if file_id == 5 else "sku")]
+        first_line = header.replace("sku", "SKU") if file_id == 5 else header
+        lines = [draw.choice(["", "\N{BOM}"]) + first_line]
         for _ in range(60):
             record = _product(draw)
             if draw.random() < 0.15:

@@ -112,7 +112,8 @@ def test_timestamps_without_a_zone_are_utc(spark, inputs):
 
 def test_snapshots_keep_text_and_numbers_exactly(spark, inputs, output_dir):
     # Keys made up to be awkward in CSV.
-    keys = [" a ", 'say "b", twice', "c\nd", "e\r\nf", "g\r", "\\", '"', "#h", "\N{BOM}i", "null", "\t"]
+    keys = [" a ", 'say "b", twice', "c\nd", "e\r\nf", "g\r", "\\", '"', "#h", "null", "\t"]
+    keys.append("\N{BOM}i")
     numbers = [0.1 + 0.2, 1e-320, 1.7976931348623157e308, -math.inf, math.inf, -0.0]
     data_dir = inputs(
         promo_exclusions=[{"sku": key} for key in keys],

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemline.sources.datasets import Dataset, DatedDataset, within_range_of
-from hemline.sources.files import Location
+from hemline.sources.files import Location, OwnFolder
 from hemline.sources.merged import MergedTable
 from hemline.sources.workspace import concurrently, materialize, shared_folder
 from tests.support import frame
@@ -87,6 +87,17 @@ def test_a_merged_table_folds_its_batches_together(spark, location):
     assert not any(name in path for path in table.read().inputFiles() for name in superseded)
 
 
+def test_a_merged_table_clears_only_the_old_versions_of_its_own_run(spark, location):
+    batch = counts(spark, a=1)
+    MergedTable(location, batch.schema, add_up).add(batch)
+    table = MergedTable(location, batch.schema, add_up, max_batches=0)
+    for _ in range(4):
+        table.add(batch)
+    versions = sorted(int(path.name.split("-")[1]) for path in Path(location.path).iterdir())
+    assert versions == [0, 3, 4]
+    assert content(table.read()) == [("a", 5)]
+
+
 @pytest.mark.parametrize("max_batches", [0, 5])
 def test_a_stopped_or_repeated_batch_changes_nothing(spark, location, max_batches):
     batch = counts(spark, a=1)
@@ -114,9 +125,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_folder_that_exists_is_never_taken_as_temporary(spark, tmp_path):
+def test_a_folder_that_exists_is_never_taken_as_our_own(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        Location.of(spark, tmp_path).make_temporary()
+        OwnFolder(Location.of(spark, tmp_path))
 
 
 def test_a_failure_among_concurrent_actions_is_raised(spark):
