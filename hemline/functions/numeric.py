@@ -50,9 +50,14 @@ def round_whole(value: Column) -> Column:
     return F.when(F.abs(value - nearest) == 0.5, value + F.signum(value) * 0.5).otherwise(nearest)
 
 
-def round_cents(value: Column) -> Column:
-    """Scale to two decimals, then round halves away from zero."""
-    return round_whole(value * 100.0) / 100.0
+def round_cents(column: str) -> Column:
+    """``round_whole`` for two decimals of a named column.
+
+    A run rounds hundreds of columns, and as text each reaches the JVM in one call, not dozens.
+    """
+    cents = f"`{column}` * 100"
+    tie = f"abs({cents} - rint({cents})) = 0.5"
+    return F.expr(f"if({tie}, {cents} + sign({cents}) * 0.5, rint({cents})) / 100")
 
 
 def at_most(value: Column, limit: Column) -> Column:

@@ -77,19 +77,17 @@ CATALOG = (
 
 def cohort_summary(prices: DataFrame, cohort: str) -> DataFrame:
     """One cohort's prices as buyers read them, the most valuable stock first."""
-    return prices.select(*SUMMARY[cohort]).orderBy(F.desc_nulls_last("stock_on_hand"), "sku")
+    return prices.selectExpr(*SUMMARY[cohort]).orderBy(F.desc_nulls_last("stock_on_hand"), "sku")
 
 
 def catalog_layout(catalog: DataFrame) -> DataFrame:
     """The catalogue's columns. One that a cohort's summary doesn't show is null for that cohort."""
-    columns = []
+    partial = {}
     for name in CATALOG:
         shown_for = [cohort for cohort in COHORTS if name in SUMMARY[cohort]]
         if 0 < len(shown_for) < len(COHORTS):
-            columns.append(F.when(F.col("cohort").isin(shown_for), F.col(name)).alias(name))
-        else:
-            columns.append(name)
-    return catalog.select(*columns)
+            partial[name] = F.when(F.col("cohort").isin(shown_for), F.col(name))
+    return catalog.withColumns(partial).selectExpr(*CATALOG)
 
 
 def reseller_summary_columns(markets: Sequence[Market]) -> list[str]:
@@ -111,4 +109,4 @@ def reseller_detail_columns(markets: Sequence[Market]) -> list[str]:
 def to_two_decimals(rows: DataFrame) -> DataFrame:
     """Round every double for publication. Nothing is calculated from the result."""
     doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
-    return with_many_columns(rows, {name: round_cents(F.col(name)) for name in doubles})
+    return with_many_columns(rows, {name: round_cents(name) for name in doubles})

@@ -155,5 +155,5 @@ def _quote_steps(prefix: str, quote: Quote) -> list[dict[str, Column]]:
             diff: 1.0 - divide_or_null(F.col(new), quote.price),
             disc: 1.0 - divide_or_null(F.col(new), quote.retail),
         },
-        {diff: round_cents(F.col(diff)), disc: round_cents(F.col(disc))},
+        {diff: round_cents(diff), disc: round_cents(disc)},
     ]

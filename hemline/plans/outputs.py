@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from hemline.layouts import to_two_decimals
 from hemline.sources.datasets import FILE_FORMATS, Dataset, DatedDataset
 from hemline.sources.files import Location
 from hemline.sources.workspace import output_folder
@@ -19,6 +20,13 @@ SUMMARY = "summary"
 UPLOAD = "upload"
 
 
+class Report(Dataset):
+    """A dataset for people and shops, whose numbers are rounded as they are written."""
+
+    def replace(self, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
+        return super().replace(to_two_decimals(rows), partitions)
+
+
 @dataclass(frozen=True)
 class Outputs:
     """The layout of an output folder. ``report_format`` applies to the reports and the upload."""
@@ -51,11 +59,12 @@ class Outputs:
     def lookup(self, name: str) -> Dataset:
         return Dataset(self.root / "lookups" / name, "csv")
 
-    def report(self, bundle: str, name: str) -> DatedDataset:
-        return DatedDataset(self.root / bundle / name, self.report_format)
+    def report(self, bundle: str, run_date: date, name: str) -> Report:
+        dated = DatedDataset(self.root / bundle / name)
+        return Report(dated.on(run_date).location, self.report_format)
 
-    def upload(self, name: str) -> Dataset:
-        return Dataset(self.root / UPLOAD / name, self.report_format)
+    def upload(self, name: str) -> Report:
+        return Report(self.root / UPLOAD / name, self.report_format)
 
     def result(self, job: str) -> Dataset:
         return Dataset(self.root / "results" / job, self.report_format)

@@ -19,7 +19,7 @@ from hemline.operators.resellers import select_candidates, with_market_inputs, w
 from hemline.plans import repricing
 from hemline.plans.outputs import DETAIL, SUMMARY, Outputs
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.schemas import SCHEMAS
+from hemline.schemas import FEEDS, SCHEMAS
 from hemline.seasons import COHORTS
 from hemline.sources.datasets import Dataset, DatedDataset
 from hemline.sources.tables import Tables
@@ -36,35 +36,32 @@ def reseller_detail(
     terms = rules.resellers
     candidates = select_candidates(margins, terms)
     inputs = with_market_inputs(candidates, wide, variable_costs, terms.markets)
-    return with_wide_prices(inputs, terms).select(*layouts.reseller_detail_columns(terms.markets))
+    columns = layouts.reseller_detail_columns(terms.markets)
+    return with_wide_prices(inputs, terms).selectExpr(*columns)
 
 
 def detail_bundle(margins: DataFrame, resellers: DataFrame) -> dict[str, DataFrame]:
     """The audit datasets: every input and working column per cohort, promotion SKUs included."""
-    datasets = {cohort: _of(margins, cohort).select(*layouts.DETAIL[cohort]) for cohort in COHORTS}
-    return _rounded({**datasets, RESELLERS: resellers})
+    cohorts = {name: _of(margins, name).selectExpr(*layouts.DETAIL[name]) for name in COHORTS}
+    return {**cohorts, RESELLERS: resellers}
 
 
 def upload_bundle(catalog: DataFrame, resellers: DataFrame, rules: Rules) -> dict[str, DataFrame]:
     """The datasets that the shops upload: the catalogue and the reseller summary."""
-    summary = resellers.select(*layouts.reseller_summary_columns(rules.resellers.markets))
-    return _rounded({CATALOG: layouts.catalog_layout(catalog), RESELLERS: summary})
+    summary = resellers.selectExpr(*layouts.reseller_summary_columns(rules.resellers.markets))
+    return {CATALOG: layouts.catalog_layout(catalog), RESELLERS: summary}
 
 
 def cohort_summaries(prices: DataFrame) -> dict[str, DataFrame]:
     """Each cohort's summary. Together with the upload's datasets they are the summary bundle."""
     listed = outside_promotions(prices)
-    return _rounded({name: layouts.cohort_summary(_of(listed, name), name) for name in COHORTS})
+    return {name: layouts.cohort_summary(_of(listed, name), name) for name in COHORTS}
 
 
 def _of(rows: DataFrame, cohort: str) -> DataFrame:
     return rows.where(F.col("cohort") == cohort)
 
 
-def _rounded(datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: layouts.to_two_decimals(rows) for name, rows in datasets.items()}
-
-
 def seed_archive(archive: DatedDataset, tables: Tables) -> None:
     """Copy in, as they are, the runs of the input archive that the stored one lacks."""
     if "price_archive" in tables:
@@ -91,7 +88,7 @@ def publish_detail_report(
     run_date = rules.calendar.run_date
     margins, resellers = _calculate(tables, rules, promotion_terms(tables["promos"]))
     bundle = detail_bundle(margins, resellers)
-    stored = _write(spark, bundle, lambda name: outputs.report(DETAIL, name).on(run_date))
+    stored = _write(spark, bundle, partial(outputs.report, DETAIL, run_date))
     return union_all(stored[cohort] for cohort in COHORTS).select(
         F.lit(run_date).alias("calc_date"), "cohort", "sku", "adjusted_date", "stock_on_hand",
         "actual_st", "actual_gm_im", "weeks_behind_st", "ideal_tm", "tm_reduction", "coverage",
@@ -110,7 +107,7 @@ def publish_summary_report(
     prices = price_stock(margins, rules)
     catalog = to_catalog(prices, tables["brand_exclusions"], rules)
     bundle = upload_bundle(catalog, resellers, rules) | cohort_summaries(prices)
-    stored = _write(spark, bundle, lambda name: outputs.report(SUMMARY, name).on(run_date))
+    stored = _write(spark, bundle, partial(outputs.report, SUMMARY, run_date))
     named = (rows.withColumn("dataset", F.lit(name)) for name, rows in stored.items())
     return union_all(named).select(
         F.lit(run_date).alias("calc_date"), "dataset", "sku", "season", "eur_cost_price",
@@ -139,6 +136,7 @@ def publish_upload_feed(
 
 def _calculate(tables: Tables, rules: Rules, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The margins, computed once for all of a bundle's datasets, and the reseller detail."""
+    tables.check(*FEEDS, "protected_subcats", "pricebooks", "variable_costs")
     annotated = with_promotions(repricing.annotated_margins(tables, rules), terms)
     margins = materialize(annotated, "cohort")
     wide = wide_pricebook(tables["pricebooks"], rules.resellers.markets)

@@ -87,8 +87,11 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
         result.datasets.update(concurrently(spark, steps))
         log.info("run %s: published %s", run_date, ", ".join("/".join(name) for name in writes))
 
-    publish(_snapshots(tables, outputs, rules))
-    publishing.seed_archive(outputs.archive, tables)
+    intake = {
+        "snapshots": lambda: publish(_snapshots(tables, outputs, rules)),
+        "earlier runs": lambda: publishing.seed_archive(outputs.archive, tables),
+    }
+    concurrently(spark, intake)
     fixed = tables.replacing(
         price_archive=outputs.archive.read(SCHEMAS["price_archive"]),
         **{name: result.datasets["lookups", name] for name in LOOKUP_KEYS},
@@ -108,7 +111,7 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
         SUMMARY: upload | publishing.cohort_summaries(prices),
     }
     reports = {
-        (bundle, name): (outputs.report(bundle, name).on(run_date), rows)
+        (bundle, name): (outputs.report(bundle, run_date, name), rows)
         for bundle, datasets in bundles.items()
         for name, rows in datasets.items()
     }

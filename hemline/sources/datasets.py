@@ -45,10 +45,10 @@ class Dataset(_Folder):
     """A folder of files that holds one table."""
 
     def read(self, schema: StructType) -> DataFrame:
-        """The stored rows; none if nothing has been written yet."""
+        """The stored rows, partition columns last; none if nothing has been written yet."""
         if not self.location.exists():
             return no_rows(self.location.spark, schema)
-        return self._reader(schema).load(self.location.path).select(*schema.names)
+        return self._reader(schema).load(self.location.path).drop("load_id")
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of any earlier content, and return them as read back."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from os import PathLike
 
 from py4j.java_gateway import JavaObject
@@ -32,16 +33,16 @@ class Location:
         return Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.exists(path)
 
     def is_folder(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.getFileStatus(path).isDirectory()
 
     def folders_with(self, marker: str, prefix: str) -> list[str]:
         """The sorted names of the subfolders that start with ``prefix`` and hold ``marker``."""
-        system, pattern = (self.escaped() / f"{prefix}*" / marker)._resolve()
+        system, pattern = (self.escaped() / f"{prefix}*" / marker)._hadoop
         return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern))
 
     def stamp(self) -> str:
@@ -49,15 +50,15 @@ class Location:
 
         Object stores keep no time for a folder, so that of its success marker is used, if any.
         """
-        system, path = self._resolve()
+        system, path = self._hadoop
         content = system.getContentSummary(path)
-        dated = (self / SUCCESS)._resolve()[1] if self.is_folder() else path
+        dated = (self / SUCCESS)._hadoop[1] if self.is_folder() else path
         written = system.getFileStatus(dated).getModificationTime() if system.exists(dated) else 0
         return f"{content.getLength()} bytes in {content.getFileCount()} files at {written}"
 
     def read_text(self) -> str:
         """The content of a small control file."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -66,15 +67,17 @@ class Location:
 
     def write_text(self, text: str = "") -> None:
         """Write a small control file, and any folders above it."""
-        system, path = self._resolve()
+        system, path = self._hadoop
         stream = system.create(path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
-    def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _hadoop(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system for this location, and its path object."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -84,7 +87,7 @@ class OwnFolder:
     def __init__(self, location: Location) -> None:
         if location.exists():
             raise FileExistsError(location.path)
-        self._system, self._path = location._resolve()
+        self._system, self._path = location._hadoop
         self._system.mkdirs(self._path)
 
     def remove(self) -> None:

@@ -54,14 +54,17 @@ def test_division_for_prices_is_null_on_zero(spark):
 @batches
 @given(st.lists(st.floats(-1e17, 1e17) | st.integers(-99, 99).map(lambda n: n / 2), min_size=40))
 @example([0.49999999999999994, -0.5, 2.5, 4503599627370495.5, 4503599627370497.0])
-def test_round_whole_equals_exact_decimal_rounding(spark, values):
+def test_rounding_equals_exact_decimal_rounding(spark, values):
     expected = [float(Decimal(value).to_integral_value(ROUND_HALF_UP)) for value in values]
     assert apply(spark, round_whole, "double", values) == expected
+    cents = [float(Decimal(value * 100).to_integral_value(ROUND_HALF_UP)) / 100 for value in values]
+    assert apply(spark, lambda _: round_cents(X), "double", values) == cents
 
 
 def test_rounding_scales_first_and_keeps_infinities(spark):
     values = [0.285, 0.125, -0.125, INF, -INF, None]
-    assert apply(spark, round_cents, "double", values) == [0.28, 0.13, -0.13, INF, -INF, None]
+    cents = apply(spark, lambda _: round_cents(X), "double", values)
+    assert cents == [0.28, 0.13, -0.13, INF, -INF, None]
     thousandths = apply(spark, lambda x: round_half_even(x, 3), "double", [0.5015, 0.0625])
     assert thousandths == [0.501, 0.062]
 
