@@ -7,13 +7,17 @@ from hemline.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
+# The tests run hundreds of short jobs, for which the optimizing compiler costs more than it saves.
+JVM_FOR_SMALL_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_FOR_SMALL_JOBS,
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
