@@ -24,6 +24,6 @@ WITH RECURSIVE runs AS (
 )
 SELECT
     cohort, sku, start_price, price AS final_price, n_runs - converged::INT AS n_changes, converged,
-    price / start_price - 1 AS total_change
+    nullif(price / start_price - 1, 'NaN') AS total_change
 FROM runs
 WHERE converged OR n_runs = 52

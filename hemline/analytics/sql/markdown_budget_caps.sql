@@ -19,7 +19,7 @@ SELECT
     sum(n)::BIGINT AS n_rows,
     sum(weight * cut) AS markdown_spend,
     max(allowed) AS budget,
-    arg_min((allowed - uncapped_spend) / capped_weight, cut)
+    arg_min(nullif((allowed - uncapped_spend) / capped_weight, 'NaN'), cut)
         FILTER (uncapped_spend + cut * capped_weight >= allowed) AS cut_cap
 FROM levels
 GROUP BY brand

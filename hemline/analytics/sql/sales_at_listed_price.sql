@@ -8,7 +8,7 @@ SELECT
     CASE channel
         WHEN 'IM' THEN pb_im_arc WHEN 'CE' THEN pb_ce_arc WHEN 'XSLN1' THEN pb_xsln1_arc
     END AS listed_price,
-    unit_price - listed_price AS gap,
+    nullif(unit_price - listed_price, 'NaN') AS gap,
     CASE
         WHEN listed_price IS NULL THEN 'unlisted'
         WHEN listed_price = 0 THEN 'excluded'

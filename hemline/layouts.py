@@ -77,7 +77,9 @@ CATALOG = (
 
 def cohort_summary(prices: DataFrame, cohort: str) -> DataFrame:
     """One cohort's prices as buyers read them, the most valuable stock first."""
-    return prices.selectExpr(*SUMMARY[cohort]).orderBy(F.desc_nulls_last("stock_on_hand"), "sku")
+    # Rows that tie on every key sort in one task, so the last key tells copies of a row apart.
+    order = [F.desc_nulls_last("stock_on_hand"), F.col("sku"), F.spark_partition_id()]
+    return prices.selectExpr(*SUMMARY[cohort]).orderBy(*order)
 
 
 def catalog_layout(catalog: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What past markdowns caused, judged against comparable SKUs whose price was held.
+"""What past markdowns caused, measured against comparable SKUs whose price was held.
 
 Comparing a SKU's week after a cut with its week before would credit the cut with the calendar,
 and with the recovery that follows any unlucky week. SKUs that sold as much, in the same weeks and

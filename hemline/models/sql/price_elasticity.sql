@@ -14,7 +14,8 @@ centred AS (
     QUALIFY count(DISTINCT pb_im_arc) OVER own > 1
 )
 SELECT
-    subcat, count(DISTINCT sku) AS n_skus, count(*) AS n_obs, sum(x * y) / sum(x * x) AS elasticity
+    subcat, count(DISTINCT sku) AS n_skus, count(*) AS n_obs,
+    nullif(sum(x * y) / sum(x * x), 'NaN') AS elasticity
 FROM centred JOIN (SELECT sku, max(lower(subcat)) AS subcat FROM products GROUP BY sku) USING (sku)
 WHERE subcat IS NOT NULL
 GROUP BY subcat

@@ -19,7 +19,7 @@ bad_numbers AS (
         ) THEN NOT regexp_full_match(cell, '-?(\d+\.?\d*|\.\d+)')
     END
 ),
-judged AS (
+checked AS (
     SELECT
         file_id,
         line_no,
@@ -33,7 +33,7 @@ judged AS (
     FROM records LEFT JOIN bad_numbers USING (file_id, line_no)
 ),
 accepted AS (
-    PIVOT (FROM cells JOIN judged USING (file_id, line_no) WHERE status = 'ok' AND cell <> '')
+    PIVOT (FROM cells JOIN checked USING (file_id, line_no) WHERE status = 'ok' AND cell <> '')
     ON name IN (
         'sku', 'brand', 'season', 'season_group', 'publishing_date', 'available_qty',
         'eur_cost_price', 'net_whs_value', 'pb_row1', 'pb_im', 'pb_ce', 'pb_xsln1', 'pb_gb',
@@ -54,4 +54,4 @@ SELECT
         pb_xsln1::DOUBLE AS pb_xsln1,
         pb_gb::DOUBLE AS pb_gb
     )
-FROM judged LEFT JOIN accepted USING (file_id, line_no)
+FROM checked LEFT JOIN accepted USING (file_id, line_no)

@@ -18,7 +18,7 @@ from hemline.schemas import FEEDS, SCHEMAS
 from hemline.seasons import CARRYOVER_SEASON
 from hemline.sources.datasets import Dataset
 from hemline.sources.tables import Tables
-from hemline.sources.workspace import concurrently, output_folder
+from hemline.sources.workspace import concurrently, materialize, output_folder
 
 CLEAN = "clean"
 QUARANTINED = "quarantined"
@@ -29,7 +29,7 @@ def with_broken_rules(feeds: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("feed") == feed).alias(f"_in_{feed}") for feed in FEEDS]
     in_products, in_carryover = F.col("_in_products"), F.col("_in_carryover")
     # Only SKUs that occur twice are joined back, which as a rule is few enough to broadcast.
-    recurring = feeds.groupBy("sku").agg(*counts).where(in_products + in_carryover > 1)
+    recurring = materialize(feeds.groupBy("sku").agg(*counts).where(in_products + in_carryover > 1))
     in_own_feed = F.when(F.col("feed") == "products", in_products).otherwise(in_carryover)
     receipt_date = F.col("avg_ops_date")
     checks = {

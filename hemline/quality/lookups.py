@@ -15,6 +15,7 @@ from hemline.operators.relational import lookup_join, union_all
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.sources.tables import Tables
+from hemline.sources.workspace import materialize
 
 # The key and the looked-up value of each table in which a repeated key could change a result.
 KEYED_VALUES = {
@@ -81,9 +82,8 @@ def orphan_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_reach(brand_exclusions: DataFrame, keyed_stock: DataFrame) -> DataFrame:
     """How many articles each exclusion matches as written, and if case and spaces were ignored."""
     brand, rank = F.col("brand"), F.col("season_rank")
-    articles = keyed_stock.groupBy(
-        F.col("exc_tier_season").alias("season_rank"), F.lower(brand).alias("brand")
-    ).count()
+    keys = [F.col("exc_tier_season").alias("season_rank"), F.lower(brand).alias("brand")]
+    articles = materialize(keyed_stock.groupBy(*keys).count())
 
     def with_matches(rules: DataFrame, name: str, spelling: Column) -> DataFrame:
         key = exclusion_key(rank, spelling)

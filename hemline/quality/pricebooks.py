@@ -45,30 +45,25 @@ def pricebook_gaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 def outlying_amounts(wide: DataFrame, markets: Sequence[Market], factor: float) -> DataFrame:
     """Amounts more than ``factor`` times above or below the SKU's median across markets, in euros.
 
-    Reseller and retail books are judged apart. A SKU's amounts are one row of ``wide``, so the
-    median needs no further shuffle.
+    Reseller books are compared with each other, and retail books with each other. A SKU's amounts
+    are one row of ``wide``, so the median needs no further shuffle.
     """
 
     def entry(book: str, column: str, fx: float) -> Column:
-        amount = F.col(column)
-        return F.when(amount > 0, record(eur_amount=amount / fx, book=book, amount=amount))
+        amount = F.when(F.col(column) > 0, F.col(column))
+        return record(book=book, amount=amount, eur_amount=amount / fx)
 
     reseller = [entry(each.reseller_book, each.reseller_column, each.fx) for each in markets]
     retail = [entry(each.retail_book, each.retail_column, each.fx) for each in markets]
-    # Descending, the absent amounts come last.
-    sets = F.array(*(F.sort_array(F.array(*books), asc=False) for books in (reseller, retail)))
-    euros = F.col("entries.eur_amount")
-    count = sum(euros[index].isNotNull().cast("int") for index in range(len(markets)))
-    lower, upper = (F.get(euros, F.shiftright(F.col("n") - step, 1)) for step in (1, 0))
-    judged, ratio = F.when(F.col("n") >= MIN_AMOUNTS, F.col("entries")), F.col("ratio")
+    count, ratio = F.size("euros"), F.col("ratio")
+    lower, upper = (F.get("euros", (place / 2).cast("int")) for place in (count - 1, count))
     return (
-        wide.select("sku", F.explode(sets).alias("entries"))
-        .withColumn("n", count)
-        .withColumn("median_eur", (lower + upper) / 2.0)
-        .select("sku", "median_eur", F.inline(judged))
+        wide.select("sku", F.explode(F.array(F.array(*reseller), F.array(*retail))).alias("books"))
+        .withColumn("euros", F.sort_array(F.array_compact("books.eur_amount")))
+        .withColumn("median_eur", F.when(count >= MIN_AMOUNTS, (lower + upper) / 2.0))
+        .select("sku", F.inline("books"), "median_eur")
         .withColumn("ratio", divide_or_null(F.col("eur_amount"), F.col("median_eur")))
         .where((ratio > factor) | (ratio < 1.0 / factor))
-        .select("sku", "book", "amount", "eur_amount", "median_eur", "ratio")
     )
 
 

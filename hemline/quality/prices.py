@@ -15,6 +15,7 @@ from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, ChannelTerms, Rules
 from hemline.seasons import CARRYOVER, IN_SEASON
 from hemline.sources.tables import Tables
+from hemline.sources.workspace import materialize
 
 
 def price_issues(catalog: DataFrame, terms: ChannelTerms, max_jump: float) -> DataFrame:
@@ -130,7 +131,7 @@ def sample_skus(rows: DataFrame, group: str, size: int, seed: int) -> DataFrame:
     The SKUs with the lowest seeded hashes are drawn, which no input order or retry can change.
     Every task passes on only its own lowest.
     """
-    population = rows.where(F.col("sku").isNotNull()).select(group, "sku").distinct()
+    population = materialize(rows.where(F.col("sku").isNotNull()).select(group, "sku").distinct())
     lot = Window.partitionBy(group).orderBy(F.xxhash64(F.lit(seed), group, "sku"), "sku")
     drawn = population.withColumn("draw", F.row_number().over(lot)).where(F.col("draw") <= size)
     sizes = population.groupBy(group).agg(F.count("*").alias("n_skus"))

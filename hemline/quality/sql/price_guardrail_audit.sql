@@ -16,7 +16,8 @@ findings AS (
         unnest(CASE WHEN new_price > 0 THEN [
             if(new_price < eur_cost_price, 'below_cost', NULL),
             if(new_price > pb_row1 / 1.22, 'above_retail', NULL),
-            CASE WHEN current_price > 0 AND abs(new_price - current_price) > 0.25 * current_price
+            CASE WHEN current_price > 0
+                AND nullif(abs(new_price - current_price), 'NaN') > 0.25 * current_price
                 THEN 'big_jump'
             END
         ] ELSE ['no_price'] END) AS issue

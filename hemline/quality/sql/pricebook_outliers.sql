@@ -1,5 +1,5 @@
 -- uses: markets, book_amounts
-SELECT *, eur_amount / median_eur AS ratio
+SELECT *, nullif(eur_amount / median_eur, 'NaN') AS ratio
 FROM (
     SELECT
         sku, book, amount, amount / fx AS eur_amount, median(amount / fx) OVER peers AS median_eur

@@ -27,19 +27,24 @@ CSV_WRITING = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 CSV_READING = {**CSV_WRITING, "nullValue": "\0null\0"}
 
 
-def read_csv(source: Location, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+def read_csv(source: Location, schema: T.StructType) -> DataFrame:
     """Read CSV files by header name, typing the columns that ``schema`` declares.
 
     A value that isn't of its column's type fails the job instead of being priced as missing.
-    Set ``multi_line`` if fields may hold line breaks; a file is then read by a single task.
     """
     reader = source.spark.read.options(**_DIALECT)
-    text = reader.csv(source.path, multiLine=multi_line, mode="FAILFAST")
+    text = reader.csv(source.path, multiLine=_has_line_breaks_in_fields(source), mode="FAILFAST")
     present = {field.name.lower() for field in text.schema if field.dataType == TEXT}
     typed = [field for field in schema if field.name in present and field.dataType != TEXT]
     return text.withColumns({field.name: _parse(field) for field in typed})
 
 
+def _has_line_breaks_in_fields(source: Location) -> bool:
+    """Whether a line ends within quotes. If none does, large files can be split between tasks."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return not source.spark.read.text(source.path).where(quotes % 2 == 1).isEmpty()
+
+
 def _parse(field: T.StructField) -> Column:
     text = F.col(field.name)
     # Spreadsheets and data frames export whole numbers as 3.0 in a column that has gaps.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,6 +14,7 @@ from hemline.operators.relational import no_rows
 from hemline.schemas import SCHEMAS, conform
 from hemline.sources.files import Location
 from hemline.sources.merged import MergedTable
+from hemline.sources.workspace import is_local
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -26,6 +28,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies its session's settings as it starts, so streams take turns to start.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -57,7 +62,7 @@ def run_stream(writer: DataStreamWriter, folder: Location, pace: Pace) -> None:
     """Run a stream until it stops, from and with a checkpoint in its output ``folder``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", (folder / "checkpoint").path)
-    with _defaults(folder.spark, _STATE_SETTINGS):
+    with _STARTING, _defaults(folder.spark, _stream_settings(folder.spark)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -79,6 +84,12 @@ def keep_merged(
     return table.read()
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition opens state stores of its own, so one machine gets one per core."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | (one_per_core if is_local(spark) else {})
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a while those ``settings`` on which the session has no opinion of its own."""

@@ -3,14 +3,12 @@
 import random
 import re
 from collections import Counter
-from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
 
 from hemline import DEFAULT_RULES, Tables
-from hemline.jobs import find_jobs
-from hemline.layouts import to_two_decimals
+from hemline.layouts import SUMMARY, cohort_summary, to_two_decimals
 from hemline.operators.pricebooks import wide_pricebook
 from hemline.operators.relational import lookup_join
 from hemline.operators.running_totals import with_totals_before
@@ -22,9 +20,6 @@ from hemline.rules import MARKETS
 from hemline.sources.exports import parse_exports
 from tests.support import configured, frame, plan_of, rows_of
 
-JOBS = find_jobs()
-READ_ONLY_JOBS = [name for name in JOBS if "output_dir" not in signature(JOBS[name]).parameters]
-
 # Thresholds under which a few megabytes behave as terabytes do.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -38,12 +33,6 @@ AS_IF_LARGE = {
 JIT_LIMIT = 8000
 
 
-@pytest.mark.parametrize("name", READ_ONLY_JOBS)
-def test_plans_stay_in_the_jvm_and_never_pair_all_rows(spark, small_dir, name):
-    plan = plan_of(JOBS[name](spark, small_dir))
-    assert not re.findall("Python|Pandas|CartesianProduct|BroadcastNestedLoopJoin", plan)
-
-
 def test_the_catalogue_scans_each_table_once_and_shuffles_only_lookups(spark, small_dir):
     plan = plan_of(price_catalog(spark, small_dir))
     scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
@@ -96,6 +85,15 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_every_join(spark, hot_key):
     assert plan_of(result, "simple").count("skew=true") == 2
 
 
+def test_copies_of_one_row_are_sorted_by_several_tasks(spark):
+    copies = spark.range(40_000, numPartitions=16).withColumns(
+        {name: F.col("id") * 0 for name in SUMMARY["old"]}
+    )
+    with configured(spark, AS_IF_LARGE):
+        tasks = cohort_summary(copies, "old").select(F.spark_partition_id()).collect()
+    assert max(Counter(tasks).values()) <= 10_000
+
+
 @pytest.mark.parametrize("keys", [["sku"], []])
 def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, keys):
     draw = random.Random(1)

@@ -64,6 +64,19 @@ def test_whole_numbers_in_csv_may_end_in_point_zero(spark, tmp_path):
     assert row == {"brand": " a ", "season_rank": None, "tier": 3}
 
 
+def test_csv_fields_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "promo_exclusions.csv").write_text('sku\n"a\nb"\n')
+    assert only(Tables(spark, tmp_path)["promo_exclusions"]) == {"sku": "a\nb"}
+
+
+def test_a_large_csv_file_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "promo_exclusions.csv").write_text("sku\n" + '"a, ""b"""\n' * 3000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = Tables(spark, tmp_path)["promo_exclusions"]
+        assert rows.rdd.getNumPartitions() > 4
+        assert rows_of(rows) == [{"sku": 'a, "b"'}] * 3000
+
+
 def test_an_unreadable_number_in_csv_stops_the_job(spark, tmp_path):
     (tmp_path / "variable_costs.csv").write_text('price_column,total\nGB,"0,12"\n')
     with pytest.raises(PySparkException, match="total is not a double: 0,12"):
