@@ -15,7 +15,7 @@ from hemline.plans.weekly import run_weekly
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import SchemaError
 from hemline.session import build_session
-from hemline.settings import SettingsError, load_database, load_rules, with_settings
+from hemline.settings import SettingsError, load_database, load_rules, parse_settings, with_settings
 from hemline.sources.database import read_lookups
 from hemline.sources.datasets import FILE_FORMATS
 from hemline.sources.tables import Tables
@@ -51,10 +51,14 @@ def _run(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     job = find_jobs()[options.name]
-    offered = {"rules": _rules(options), "output_dir": options.output, "pace": Pace(options.every)}
-    accepted = offered.keys() & inspect.signature(job).parameters.keys()
+    parameters = inspect.signature(job).parameters
+    arguments = parse_settings(options.set)
+    if unknown := arguments.keys() - parameters.keys():
+        raise SettingsError(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
+    common = {"rules": _rules(options), "output_dir": options.output, "pace": Pace(options.every)}
+    arguments |= {name: value for name, value in common.items() if name in parameters}
     spark = build_session(options.master)
-    rows = job(spark, options.input, **{name: offered[name] for name in accepted})
+    rows = job(spark, options.input, **arguments)
     if options.output is None:
         rows.show(truncate=False)
     else:
@@ -94,6 +98,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=find_jobs(), metavar="name")
     _add_common_options(job, publishes=False)
     job.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
+    job.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a further parameter of the job, in TOML, such as size=20 or dates=[2026-01-13]",
+    )
     job.set_defaults(command=_job)
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)

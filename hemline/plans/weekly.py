@@ -96,29 +96,13 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
         price_archive=outputs.archive.read(SCHEMAS["price_archive"]),
         **{name: result.datasets["lookups", name] for name in LOOKUP_KEYS},
     )
-
     annotated = repricing.with_promotion_lists(repricing.annotated_margins(fixed, rules), fixed)
     margins = materialize(annotated, "cohort")
-    wide = result.datasets[_WIDE_PRICEBOOK]
-    resellers = materialize(
-        publishing.reseller_detail(margins, wide, fixed["variable_costs"], rules)
-    )
-    prices = price_stock(margins, rules)
-    catalog = to_catalog(prices, fixed["brand_exclusions"], rules)
-    upload = publishing.upload_bundle(catalog, resellers, rules)
-    bundles = {
-        DETAIL: publishing.detail_bundle(margins, resellers),
-        SUMMARY: upload | publishing.cohort_summaries(prices),
-    }
-    reports = {
-        (bundle, name): (outputs.report(bundle, run_date, name), rows)
-        for bundle, datasets in bundles.items()
-        for name, rows in datasets.items()
-    }
 
-    publish({("archive", "prices"): (outputs.archive.on(run_date), to_archive(catalog)), **reports})
+    dated, upload = _publications(margins, result.datasets[_WIDE_PRICEBOOK], fixed, outputs, rules)
+    publish(dated)
     with outputs.uploading(run_date):
-        publish({(UPLOAD, name): (outputs.upload(name), rows) for name, rows in upload.items()})
+        publish(upload)
 
     result.sku_counts = dict(count_priced_skus(margins, rules).collect())
     log.info("run %s: SKU prices calculated: %s", run_date, result.sku_counts)
@@ -137,7 +121,9 @@ def weekly_pricing_run(
 def _check_inputs(tables: Tables, rules: Rules) -> str:
     """Hold every input to its schema, and return a fingerprint of the inputs and the rules."""
     names = [*FEEDS, "pricebooks", *LOOKUP_KEYS]
-    tables.check(*names, *(["price_archive"] if "price_archive" in tables else []))
+    if "price_archive" in tables:
+        names.append("price_archive")
+    tables.check_values(*names)
     versions = {name: tables.version(name) for name in names}
     # Feeds have no snapshot, so one that isn't made of files can't be trusted to be unchanged.
     versions |= {name: uuid4() for name in FEEDS if not versions[name]}
@@ -150,3 +136,24 @@ def _snapshots(tables: Tables, outputs: Outputs, rules: Rules) -> Writes:
         **{("lookups", name): (outputs.lookup(name), tables.lookup(name)) for name in LOOKUP_KEYS},
         _WIDE_PRICEBOOK: (outputs.pricebooks.on(rules.calendar.run_date), wide),
     }
+
+
+def _publications(
+    margins: DataFrame, wide: DataFrame, lookups: Tables, outputs: Outputs, rules: Rules
+) -> tuple[Writes, Writes]:
+    """What is written under the run date, and the upload."""
+    run_date = rules.calendar.run_date
+    reseller_detail = publishing.reseller_detail(margins, wide, lookups["variable_costs"], rules)
+    resellers = materialize(reseller_detail)
+    prices = price_stock(margins, rules)
+    catalog = to_catalog(prices, lookups["brand_exclusions"], rules)
+    upload = publishing.upload_bundle(catalog, resellers, rules)
+    bundles = {
+        DETAIL: publishing.detail_bundle(margins, resellers),
+        SUMMARY: upload | publishing.cohort_summaries(prices),
+    }
+    dated = {("archive", "prices"): (outputs.archive.on(run_date), to_archive(catalog))}
+    for bundle, datasets in bundles.items():
+        for name, rows in datasets.items():
+            dated[bundle, name] = (outputs.report(bundle, run_date, name), rows)
+    return dated, {(UPLOAD, name): (outputs.upload(name), rows) for name, rows in upload.items()}

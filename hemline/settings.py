@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import is_dataclass, replace
 from enum import Enum
 from pathlib import Path
@@ -45,11 +45,16 @@ def load_database(path: str | Path) -> Database:
     return replace(database, properties=filled)
 
 
-def _read(path: str | Path) -> dict[str, Any]:
+def parse_settings(lines: Iterable[str], origin: object = "setting") -> dict[str, Any]:
+    """The values that lines of TOML assign."""
     try:
-        return tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        return tomllib.loads("\n".join(lines))
     except tomllib.TOMLDecodeError as error:
-        raise SettingsError(f"{path}: {error}") from None
+        raise SettingsError(f"{origin}: {error}") from None
+
+
+def _read(path: str | Path) -> dict[str, Any]:
+    return parse_settings([Path(path).read_text(encoding="utf-8")], origin=path)
 
 
 def _build(kind: Any, given: Any, default: Any, name: str) -> Any:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 from os import PathLike
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS, SchemaError, conform
 from hemline.sources.csv_files import read_csv
 from hemline.sources.exports import read_export_lines
 from hemline.sources.files import Location
-from hemline.sources.workspace import concurrently
+from hemline.sources.workspace import concurrently, materialize
 
 
 class Tables:
@@ -56,6 +57,19 @@ class Tables:
         if problems := list(filter(None, concurrently(self.spark, checks).values())):
             raise SchemaError("\n".join(problems))
 
+    def check_values(self, *names: str) -> None:
+        """``check``, and parse CSV tables now, since only their values can show a wrong type.
+
+        The parsed rows are kept, so they aren't parsed again.
+        """
+        self.check(*names)
+        for name in names:
+            if name not in self._given and self._locate(name).path.endswith(".csv"):
+                try:
+                    self._opened[name] = materialize(self[name])
+                except SparkRuntimeException as error:
+                    raise SchemaError(f"{name}: {error}") from error
+
     def verbatim(self, name: str) -> DataFrame:
         """A table with NaN left as it is, for copying rather than calculating."""
         return conform(self._open(name), name, keep_nan=True)

@@ -14,7 +14,16 @@ from hemline.schemas import SCHEMAS, SchemaError
 from hemline.settings import with_settings
 from hemline.sources.datasets import Dataset
 from hemline.statements import statement
-from tests.support import add_file, assert_same_rows, carried, only, product, query, rows_of
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    carried,
+    only,
+    product,
+    query,
+    rows_of,
+    write_csv,
+)
 
 # The statement whose rows and columns each report holds, to two decimals.
 REPORTS = {
@@ -101,6 +110,15 @@ def test_nothing_is_written_if_an_input_is_unusable(spark, small_dir, output_dir
     assert not Path(output_dir).exists()
 
 
+def test_nothing_is_written_if_a_csv_value_is_mistyped(spark, small_dir, tmp_path, output_dir):
+    row = dict.fromkeys(SCHEMAS["products"].names) | product(pb_im="tbc")
+    write_csv(tmp_path / "products.csv", [row])
+    others = {name: Tables(spark, small_dir)[name] for name in SCHEMAS.keys() - {"products"}}
+    with pytest.raises(SchemaError, match="products: .*pb_im is not a double: tbc"):
+        run_weekly(Tables(spark, tmp_path, **others), Outputs.at(spark, output_dir), DEFAULT_RULES)
+    assert not Path(output_dir).exists()
+
+
 def test_a_stopped_run_resumes_unless_its_inputs_changed(spark, inputs, output_dir, writes):
     data_dir = inputs(products=[product(sku="a")])
 
@@ -158,6 +176,15 @@ def test_the_command_line_runs_a_job_under_another_calendar(spark, inputs, outpu
     assert (row["cohort"], row["new_pb_im"]) == ("last", 154)
 
 
+def test_the_command_line_sets_the_parameters_of_a_job(spark, small_dir, output_dir, capsys):
+    options = ["job", "rolling_stock_cover", "--input", small_dir, "--output", output_dir]
+    assert main([*options, "--set", "n_runs=2"]) == 0
+    stored = spark.read.parquet(f"{output_dir}/results/rolling_stock_cover")
+    assert stored.select("calc_date").distinct().count() == 2
+    assert main([*options, "--set", "weeks=2"]) == 2
+    assert "has no parameter weeks" in capsys.readouterr().err
+
+
 def test_the_command_line_explains_missing_inputs(spark, tmp_path, capsys):
     assert main(["job", "price_catalog", "--input", str(tmp_path)]) == 2
     assert "no products.parquet or products.csv" in capsys.readouterr().err
