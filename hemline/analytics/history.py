@@ -1,7 +1,7 @@
 """The prices that were in force, and the sales that were made at them.
 
 Windows here run over the archive after it has one row per SKU and run, so none holds more rows
-than there have been runs.
+than there have been runs. What is broadcast has one row per run or per calendar day.
 """
 
 from __future__ import annotations

@@ -12,8 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemline.functions.choices import record
-from hemline.functions.iteration import pipe, settle
+from hemline.functions.iteration import pipe, settle, successive
 from hemline.functions.numeric import divide, round_whole
 from hemline.operators import pacing
 from hemline.operators.bands import banded_margin, with_band
@@ -78,33 +77,26 @@ def project_in_season_prices(stock: DataFrame, rules: Rules) -> DataFrame:
     first, last = rules.calendar.run_date, rules.calendar.current.ends
     run_dates = [first + timedelta(days) for days in range(0, max((last - first).days, 1), 7)]
 
-    def position(day: Column) -> Column:
+    def next_price(price: Column, day: Column) -> Column:
         lag = pipe(pacing.planned_sell_through(pacing.weeks_online(day)), pacing.weeks_behind)
-        return record(calc_date=day, lag=lag)
-
-    def run(runs: Column, week: Column) -> Column:
-        price = F.element_at(runs, -1)["new_pb_im"]
 
         def revise(margin: Column) -> Column:
-            allowance = pacing.weekly_allowance(pacing.spare_margin(margin), week["calc_date"])
-            cut = pacing.margin_cut(week["lag"], allowance)
-            return pacing.paced_margin(margin, cut)
-
-        def result(new_tm: Column) -> Column:
-            new_price = _im_price_at(new_tm, rules)
-            return outcome(week["calc_date"], price, week["lag"], new_tm, new_price)
+            allowance = pacing.weekly_allowance(pacing.spare_margin(margin), day)
+            return pacing.paced_margin(margin, pacing.margin_cut(lag, allowance))
 
-        return F.array_append(runs, pipe(gross_margin(price), revise, result))
+        return _im_price_at(pipe(gross_margin(price), revise), rules)
 
-    def outcome(day: Column, old: Column, lag: Column, new_tm: Column, new: Column) -> Column:
-        return record(calc_date=day, pb_im=old, weeks_behind_st=lag, new_tm=new_tm, new_pb_im=new)
-
-    # The fold starts from a run that only hands on the feed's price, and is cut off afterwards.
-    nothing = F.lit(None).cast("double")
-    start = F.array(outcome(F.lit(first), nothing, nothing, nothing, F.col("pb_im")))
-    runs = F.aggregate(F.transform(F.lit(run_dates), position), start, run)
-    return pacing.with_pacing(_fully_priced(stock), rules).select(
-        "cohort", "sku", F.inline(F.slice(runs, 2, len(run_dates)))
+    # Only each run's opening price is carried along; the run itself then shows its working.
+    prices = successive(F.col("pb_im"), F.lit(run_dates), next_price)
+    return (
+        pacing.with_pacing(_fully_priced(stock), rules)
+        .select("*", F.posexplode(F.slice(prices, 1, len(run_dates))).alias("week", "price"))
+        .withColumns({"calc_date": F.lit(run_dates)[F.col("week")], "pb_im": F.col("price")})
+        .withColumn("actual_gm_im", gross_margin(F.col("pb_im")))
+        .transform(pacing.with_paced_margin, rules, step_scale=1.0)
+        .withColumn("base", price_at_margin(F.col("eur_cost_price"), F.col("new_tm")))
+        .withColumn("new_pb_im", im_price(F.col("base"), rules.channels))
+        .select("cohort", "sku", "calc_date", "pb_im", "weeks_behind_st", "new_tm", "new_pb_im")
     )
 
 

@@ -5,16 +5,28 @@ Moves are summed per SKU before they meet any other table, so a best seller is a
 
 from __future__ import annotations
 
-from math import ceil
+from datetime import timedelta
+from math import ceil, inf
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemline.functions.dates import pricing_week, utc_day
-from hemline.functions.numeric import sum_where
-from hemline.operators.ledger import UNIT_COLUMNS, counted_moves, counted_sales, units_by_kind
-from hemline.operators.relational import lookup_join
+from hemline.functions.choices import first_match
+from hemline.functions.dates import pricing_week, utc_day, utc_midnight
+from hemline.functions.numeric import divide_or_null, sum_where
+from hemline.operators.channels import net_retail
+from hemline.operators.ledger import (
+    RETURN_HOURS,
+    UNIT_COLUMNS,
+    counted_moves,
+    counted_sales,
+    move_value,
+    timely_returns,
+    units_by_kind,
+)
+from hemline.operators.relational import lookup_join, union_all
 from hemline.operators.stock import sku_brands
+from hemline.rules import DEFAULT_RULES, Rules
 from hemline.sources.tables import Tables
 from hemline.sources.workspace import materialize
 
@@ -22,6 +34,9 @@ from hemline.sources.workspace import materialize
 _SKETCH_BITS = 15
 _TRAILING_WEEKS = 4
 
+# A sale is reported under the first band whose discount it reaches.
+DISCOUNT_BANDS = {"50% or more": 0.5, "30% to 50%": 0.3, "10% to 30%": 0.1, "under 10%": -inf}
+
 
 def sell_through_curves(ledger: DataFrame, brands: DataFrame) -> DataFrame:
     """Each brand's weekly and cumulative units, from its first week to the ledger's last."""
@@ -90,6 +105,46 @@ def late_move_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_bookings(Tables(spark, data_dir)["stock_moves"])
 
 
+def returns_by_discount(ledger: DataFrame, feeds: DataFrame, rules: Rules) -> DataFrame:
+    """Units sold and returned in time, by channel and by the discount on net retail at the sale.
+
+    Only sales whose time for a return ran out before the run date count, or recent weeks would
+    look better than they are.
+    """
+    closed_before = utc_midnight(rules.calendar.run_date - timedelta(hours=RETURN_HOURS))
+    sales = counted_sales(
+        ledger.where(F.col("moved_at") < closed_before), "sku", "channel", "qty", "unit_price"
+    )
+    returns = timely_returns(ledger).where(F.col("sold_at") < closed_before)
+    sold = F.col("return_id").isNull()
+    totals = {
+        "sold": sum_where(sold, F.col("qty")),
+        "returned": sum_where(~sold, F.col("qty")),
+        "revenue": sum_where(sold, move_value()),
+        "refunds": sum_where(~sold, move_value()),
+    }
+    per_price = (
+        union_all([sales, returns])
+        .groupBy("sku", "channel", "unit_price")
+        .agg(*(total.alias(name) for name, total in totals.items()))
+    )
+    retail = feeds.where(F.col("pb_row1") > 0).groupBy("sku").agg(F.max("pb_row1").alias("pb_row1"))
+    discount = 1.0 - divide_or_null(F.col("unit_price"), net_retail(rules.channels))
+    bands = [(discount >= least, name) for name, least in DISCOUNT_BANDS.items()]
+    return (
+        lookup_join(per_price, retail, "sku")
+        .groupBy("channel", first_match(bands, default="unknown").alias("discount"))
+        .agg(*(F.sum(name).alias(name) for name in totals))
+        .withColumn("return_rate", F.col("returned") / F.col("sold"))
+    )
+
+
+def return_rates(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """How much of what sells at each depth of discount comes back, per channel."""
+    tables = Tables(spark, data_dir)
+    return returns_by_discount(tables["stock_moves"], tables.feeds(), rules)
+
+
 def selling_skus(ledger: DataFrame) -> DataFrame:
     """Estimated distinct SKUs sold per week and channel.
 

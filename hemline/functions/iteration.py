@@ -24,6 +24,15 @@ def pipe(value: Column, *steps: Step) -> Column:
     return boxed[0]
 
 
+def successive(start: Column, items: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """An array of ``start`` and then, for each of ``items``, ``step(previous value, item)``."""
+
+    def extend(values: Column, item: Column) -> Column:
+        return F.array_append(values, step(F.element_at(values, -1), item))
+
+    return F.aggregate(items, F.array(start), extend)
+
+
 def settle(start: Column, step: Step, max_runs: int) -> Column:
     """Apply ``step`` until it leaves the value unchanged, at most ``max_runs`` times.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.dates import utc_midnight, weeks_between
+from hemline.functions.iteration import successive
 from hemline.functions.numeric import is_positive
 from hemline.models import markdown_effect
 from hemline.operators.channels import net_retail, price_at_margin
@@ -159,12 +160,10 @@ def _weeks(articles: DataFrame) -> DataFrame:
     """One row per ``week``, from 0, with the lowest whole price that full steps can reach."""
     cost = F.col("eur_cost_price")
 
-    def step_down(prices: Column, _: Column) -> Column:
-        price = F.element_at(prices, -1)
-        stepped = F.ceil(cost / (cost / price + F.col("step")))
-        return F.array_append(prices, F.least(price, stepped))
+    def step_down(price: Column, _: Column) -> Column:
+        return F.least(price, F.ceil(cost / (cost / price + F.col("step"))))
 
-    prices = F.aggregate(F.array_repeat(F.lit(0), "n_weeks"), F.array("top_price"), step_down)
+    prices = successive(F.col("top_price"), F.sequence(F.lit(1), "n_weeks"), step_down)
     weekly = F.slice(prices, 2, "n_weeks")
     return articles.select("*", F.posexplode(weekly).alias("week", "reachable_price"))
 

@@ -40,6 +40,7 @@ def estimate_retail(feeds: DataFrame) -> Scored:
         .groupBy("label", "fold")
         .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("markup")).alias("markups"))
     )
+    # One row per fold, so safe to broadcast.
     overall = per_brand.groupBy("fold").agg((F.sum("markups") / F.sum("n")).alias("prior"))
     pooled = F.zeroifnull("markups") + _PRIOR_ROWS * F.zeroifnull("prior")
     estimate = cost * F.exp(pooled / (F.zeroifnull("n") + _PRIOR_ROWS))

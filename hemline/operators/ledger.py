@@ -93,7 +93,8 @@ def recent_movements(ledger: DataFrame, run_date: date) -> DataFrame:
 def timely_returns(ledger: DataFrame, hours: int = RETURN_HOURS) -> DataFrame:
     """Each return made within ``hours`` of its sale, with that sale. Works on a batch or a stream.
 
-    The join is keyed by the sale, so a best seller's moves are spread like any others.
+    ``qty`` is the return's; ``channel`` and ``unit_price`` are the sale's. The join is keyed by the
+    sale, so a best seller's moves are spread like any others.
     """
     moved_at = F.col("moved_at")
     sales = counted_moves(
@@ -104,11 +105,5 @@ def timely_returns(ledger: DataFrame, hours: int = RETURN_HOURS) -> DataFrame:
         referring, "sale_id", "sku", "qty", moved_at.alias("returned_at"), kinds=[RETURN]
     ).withColumnRenamed("move_id", "return_id")
     micros_later = F.unix_micros("returned_at") - F.unix_micros("sold_at")
-    return (
-        returns.join(sales, ["sale_id", "sku"])
-        .where(micros_later.between(0, hours * 3_600_000_000))
-        .select(
-            "return_id", "sale_id", "sku", "channel", "sold_at", "returned_at", "qty",
-            move_value().alias("refund"),
-        )
-    )
+    in_time = micros_later.between(0, hours * 3_600_000_000)
+    return returns.join(sales, ["sale_id", "sku"]).where(in_time)

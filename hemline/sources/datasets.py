@@ -36,6 +36,7 @@ class _Folder:
             rows.write.format(self.file_format)
             .options(**_WRITE_OPTIONS[self.file_format])
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*partitions)
             .mode("overwrite")
         )

@@ -143,7 +143,10 @@ def stream_return_matching(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each timely return to ``return_pairs`` once both it and its sale have arrived."""
-    pairs = timely_returns(open_stream(spark, data_dir, "stock_moves", pace))
+    pairs = timely_returns(open_stream(spark, data_dir, "stock_moves", pace)).select(
+        "return_id", "sale_id", "sku", "channel", "sold_at", "returned_at", "qty",
+        move_value().alias("refund"),
+    )
     folder = output_folder(spark, output_dir) / "return_pairs"
     table = folder / "table"
     run_stream(pairs.writeStream.format("parquet").option("path", table.path), folder, pace)

@@ -16,8 +16,8 @@ STATED = [name for name in JOBS if name in statement_files()]
 # agree to the last bit.
 SUMMING = {
     "markdown_budget_caps", "markdown_cap_scenarios", "markdown_impact_rollup", "markdown_uplift",
-    "price_elasticity", "pricebook_outliers", "reseller_fx_scenarios", "stock_value_abc",
-    "stream_daily_trading",
+    "price_elasticity", "pricebook_outliers", "reseller_fx_scenarios", "return_rates",
+    "stock_value_abc", "stream_daily_trading",
 }
 
 
