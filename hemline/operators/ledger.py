@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,28 @@ def counted_moves(
     """``move_id`` and ``columns`` of each valid move, once.
 
     This is the one shuffle that carries every move, so it takes only what the caller asks for.
-    Copies are exact, which lets a batch drop them by hashing, before the shuffle too. A stream
-    remembers only the ids that it has seen.
+    Each task drops the copies among its own rows first. A stream remembers only the ids.
     """
     moves = valid_moves(ledger, kinds).select("move_id", *columns)
-    return moves.dropDuplicates(["move_id"]) if ledger.isStreaming else moves.distinct()
+    if ledger.isStreaming:
+        return thin_copies(moves).dropDuplicates(["move_id"])
+    return moves.distinct()
+
+
+def thin_copies(moves: DataFrame) -> DataFrame:
+    """Drop the copies that lie in the same Arrow batch, without a shuffle.
+
+    Unlike ``distinct``, a stream's deduplication has no step before its shuffle, so a move that
+    was sent over and over would reach one task in full.
+    """
+
+    # Nested, so that it is sent to the executors whole and they don't need this package.
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["move_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return moves.mapInArrow(first_of_each, moves.schema)
 
 
 def counted_sales(ledger: DataFrame, *columns: str | Column) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hemline import DEFAULT_RULES, Tables
 from hemline.layouts import SUMMARY, cohort_summary, to_two_decimals
+from hemline.operators.ledger import thin_copies
 from hemline.operators.pricebooks import wide_pricebook
 from hemline.operators.relational import lookup_join
 from hemline.operators.running_totals import with_totals_before
@@ -94,6 +95,15 @@ def test_copies_of_one_row_are_sorted_by_several_tasks(spark):
     assert max(Counter(tasks).values()) <= 10_000
 
 
+def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
+    moves = spark.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS move_id")
+    thinned = thin_copies(moves)
+    counts = Counter(row["move_id"] for row in rows_of(thinned))
+    assert len(counts) == 60_001
+    assert counts[-1] < 20
+    assert "Exchange" not in plan_of(thinned)
+
+
 @pytest.mark.parametrize("keys", [["sku"], []])
 def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, keys):
     draw = random.Random(1)
