@@ -16,7 +16,7 @@ from hemline.operators.archive import archived_prices, near_runs, run_sequence,
 from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, IM
 from hemline.operators.ledger import counted_sales, move_value
 from hemline.operators.relational import lookup_join
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 # A sale within a cent of the listed price was made at that price.
 PRICE_TOLERANCE = 0.01
@@ -49,9 +49,9 @@ def price_periods(archive: DataFrame) -> DataFrame:
     )
 
 
-def price_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history_intervals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The archive condensed into IM price periods. ``valid_to`` is exclusive; null is open."""
-    return price_periods(Tables(spark, data_dir)["price_archive"])
+    return price_periods(Tables(spark, inputs)["price_archive"])
 
 
 def with_prices_in_force(rows: DataFrame, archive: DataFrame) -> DataFrame:
@@ -101,9 +101,9 @@ def compare_sales_with_listing(ledger: DataFrame, archive: DataFrame) -> DataFra
     )
 
 
-def sales_at_listed_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_at_listed_price(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every sale matched to its listed price, to find stale prices and sales on barred channels."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     return compare_sales_with_listing(tables["stock_moves"], tables["price_archive"])
 
 
@@ -128,7 +128,7 @@ def sales_around_cuts(archive: DataFrame, ledger: DataFrame) -> DataFrame:
     return cuts.join(sales, ["sku", "calc_date"], "left").fillna(0, subset=list(measures))
 
 
-def markdown_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def markdown_uplift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Units and revenue in the weeks before and after every past IM price cut."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     return sales_around_cuts(tables["price_archive"], tables["stock_moves"])

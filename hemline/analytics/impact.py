@@ -14,7 +14,7 @@ from hemline.operators.relational import lookup_join
 from hemline.operators.running_totals import with_totals_before
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Market, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 # The name of each level of the roll-up, by its grouping id.
 _LEVELS = {0: "brand_group", 1: "brand", 2: "group", 3: "total"}
@@ -51,10 +51,10 @@ def impact_rollup(catalog: DataFrame) -> DataFrame:
 
 
 def markdown_impact_rollup(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """What the run does to stock value at IM prices, by brand and calculation group."""
-    return impact_rollup(repricing.catalog(Tables(spark, data_dir), rules))
+    return impact_rollup(repricing.catalog(Tables(spark, inputs), rules))
 
 
 def budget_caps(catalog: DataFrame, budget_share: float) -> DataFrame:
@@ -90,10 +90,10 @@ def budget_caps(catalog: DataFrame, budget_share: float) -> DataFrame:
 
 
 def markdown_budget_caps(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, budget_share: float = 0.5
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, budget_share: float = 0.5
 ) -> DataFrame:
     """The limit on price cuts that brings each brand's markdown spend down to its budget."""
-    return budget_caps(repricing.catalog(Tables(spark, data_dir), rules), budget_share)
+    return budget_caps(repricing.catalog(Tables(spark, inputs), rules), budget_share)
 
 
 def change_quantiles(catalog: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -112,12 +112,12 @@ def change_quantiles(catalog: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 def approx_price_change_quantiles(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     rules: Rules = DEFAULT_RULES,
     percents: Sequence[int] = (5, 25, 50, 75, 95),
 ) -> DataFrame:
     """The spread of IM price changes in each calculation group, as a health check of a run."""
-    return change_quantiles(repricing.catalog(Tables(spark, data_dir), rules), percents)
+    return change_quantiles(repricing.catalog(Tables(spark, inputs), rules), percents)
 
 
 def market_spread(reseller_prices: DataFrame, markets: Sequence[Market]) -> DataFrame:
@@ -152,8 +152,8 @@ def market_spread(reseller_prices: DataFrame, markets: Sequence[Market]) -> Data
 
 
 def cross_market_price_spread(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How far new reseller prices differ between markets; a wide spread invites grey imports."""
-    prices = repricing.reseller_prices(Tables(spark, data_dir), rules)
+    prices = repricing.reseller_prices(Tables(spark, inputs), rules)
     return market_spread(prices, rules.resellers.markets)

@@ -17,7 +17,7 @@ from hemline.operators.relational import lookup_join
 from hemline.operators.running_totals import with_totals_before
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 # An article is in the first class whose share of all value the more valuable ones stay under.
 CLASS_SHARES = {"A": 0.8, "B": 0.95}
@@ -44,9 +44,9 @@ def value_classes(stock: DataFrame) -> DataFrame:
     return lookup_join(articles, classes, "stock_on_hand").withColumn("abc_class", label)
 
 
-def stock_value_abc(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stock_value_abc(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All stock in scope ranked by value and split into classes A, B and C."""
-    return value_classes(repricing.stock(Tables(spark, data_dir), rules))
+    return value_classes(repricing.stock(Tables(spark, inputs), rules))
 
 
 def cover_on(ledger: DataFrame, run_dates: Sequence[date]) -> DataFrame:
@@ -84,11 +84,11 @@ def cover_on(ledger: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 
 def rolling_stock_cover(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, n_runs: int = 8
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, n_runs: int = 8
 ) -> DataFrame:
     """Every SKU's stock, thirty-day sales and weeks of cover on the last ``n_runs`` run dates."""
     run_dates = [rules.calendar.run_date - timedelta(weeks=back) for back in range(n_runs)]
-    return cover_on(Tables(spark, data_dir)["stock_moves"], sorted(run_dates))
+    return cover_on(Tables(spark, inputs)["stock_moves"], sorted(run_dates))
 
 
 def remaining_deliveries(ledger: DataFrame, run_date: date) -> DataFrame:
@@ -118,6 +118,6 @@ def remaining_deliveries(ledger: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def stock_ageing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stock_ageing(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stock on hand by delivery, with its age, to show what has waited longest."""
-    return remaining_deliveries(Tables(spark, data_dir)["stock_moves"], rules.calendar.run_date)
+    return remaining_deliveries(Tables(spark, inputs)["stock_moves"], rules.calendar.run_date)

@@ -1,7 +1,8 @@
 """Where the weekly rules take prices if they are applied run after run and nothing else changes.
 
 Articles don't influence each other, so the runs are repeated inside each row, with the formulas
-of the real run. That is one pass over the data, however many runs it takes.
+of the real run. That is one pass over the data, however many runs it takes. Optional rules don't
+apply within a path.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from hemline.operators.stock import gross_margin, seasonal_stock
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, ResellerTerms, Rules
 from hemline.seasons import AGED, IN_SEASON
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 # A price that still moves after a year of weekly runs is reported as not converged.
 MAX_RUNS = 52
@@ -65,10 +66,10 @@ def settle_aged_prices(stock: DataFrame, rules: Rules, max_runs: int = MAX_RUNS)
 
 
 def aged_markdown_path(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How low the weekly runs take last season's and older stock, and in how many weeks."""
-    stock = seasonal_stock(Tables(spark, data_dir)["products"], rules, AGED)
+    stock = seasonal_stock(Tables(spark, inputs)["products"], rules, AGED)
     return settle_aged_prices(stock, rules)
 
 
@@ -101,10 +102,10 @@ def project_in_season_prices(stock: DataFrame, rules: Rules) -> DataFrame:
 
 
 def in_season_markdown_path(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Weekly IM prices of new and current stock to the season's end, if nothing more sells."""
-    stock = seasonal_stock(Tables(spark, data_dir)["products"], rules, IN_SEASON)
+    stock = seasonal_stock(Tables(spark, inputs)["products"], rules, IN_SEASON)
     return project_in_season_prices(stock, rules)
 
 
@@ -131,8 +132,8 @@ def settle_reseller_prices(
 
 
 def reseller_price_convergence(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Where the step-limited reseller prices settle, and which of them never do."""
-    market_rows = repricing.market_rows(Tables(spark, data_dir), rules, rules.resellers.markets)
+    market_rows = repricing.market_rows(Tables(spark, inputs), rules, rules.resellers.markets)
     return settle_reseller_prices(market_rows, rules.resellers)

@@ -14,17 +14,17 @@ from hemline.operators.relational import literal_rows, union_all
 from hemline.operators.resellers import Quote, with_market_price
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 
 def markdown_cap_scenarios(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     rules: Rules = DEFAULT_RULES,
     step_percents: Sequence[int] = (50, 100, 150, 200),
 ) -> DataFrame:
     """Each cohort's stock value at IM prices with the weekly step limits scaled down or up."""
-    prices = repricing.prices(Tables(spark, data_dir), rules, step_percents)
+    prices = repricing.prices(Tables(spark, inputs), rules, step_percents)
     units, old, new = F.col("available_qty"), F.col("pb_im"), F.col("new_pb_im")
     return (
         keep_where(listed_articles(prices).where(units > 0), new.isNotNull())
@@ -41,7 +41,7 @@ def markdown_cap_scenarios(
 
 def reseller_fx_scenarios(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     rules: Rules = DEFAULT_RULES,
     fx_percents: Sequence[int] = (90, 95, 100, 105, 110),
 ) -> DataFrame:
@@ -52,7 +52,7 @@ def reseller_fx_scenarios(
     repriced = (old > 0) & new.isNotNull()
     capped = Quote.of_market_row(terms).ceiling() < F.greatest("ab_wanted", "ab_lowest")
     prices = (
-        repricing.market_rows(Tables(spark, data_dir), rules, foreign)
+        repricing.market_rows(Tables(spark, inputs), rules, foreign)
         .withColumn("fx_percent", F.explode(F.lit(list(fx_percents))))
         .withColumn("fx", F.col("fx") * (F.col("fx_percent") / 100.0))
         .transform(with_market_price, terms)

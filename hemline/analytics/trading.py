@@ -27,7 +27,7 @@ from hemline.operators.ledger import (
 from hemline.operators.relational import lookup_join, union_all
 from hemline.operators.stock import sku_brands
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize
 
 # Sketches of 2 ** 15 registers count distinct SKUs with a standard error of about 0.6%.
@@ -75,9 +75,9 @@ def sell_through_curves(ledger: DataFrame, brands: DataFrame) -> DataFrame:
     )
 
 
-def weekly_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_sell_through(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each brand's sell-through curve, week by week, quiet weeks included."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     return sell_through_curves(tables["stock_moves"], sku_brands(tables.feeds()))
 
 
@@ -100,9 +100,9 @@ def late_bookings(ledger: DataFrame) -> DataFrame:
     )
 
 
-def late_move_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_move_restatement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much of each week's movement the pricing run at its end could not yet see."""
-    return late_bookings(Tables(spark, data_dir)["stock_moves"])
+    return late_bookings(Tables(spark, inputs)["stock_moves"])
 
 
 def returns_by_discount(ledger: DataFrame, feeds: DataFrame, rules: Rules) -> DataFrame:
@@ -139,9 +139,9 @@ def returns_by_discount(ledger: DataFrame, feeds: DataFrame, rules: Rules) -> Da
     )
 
 
-def return_rates(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def return_rates(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """How much of what sells at each depth of discount comes back, per channel."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     return returns_by_discount(tables["stock_moves"], tables.feeds(), rules)
 
 
@@ -168,9 +168,9 @@ def selling_skus(ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_selling_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_selling_skus(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """About how many different SKUs sold per channel in each week and its trailing four weeks."""
-    return selling_skus(Tables(spark, data_dir)["stock_moves"])
+    return selling_skus(Tables(spark, inputs)["stock_moves"])
 
 
 def best_sellers(ledger: DataFrame, brands: DataFrame, min_percent: float) -> DataFrame:
@@ -195,7 +195,7 @@ def best_sellers(ledger: DataFrame, brands: DataFrame, min_percent: float) -> Da
     )
 
 
-def approx_best_sellers(spark: SparkSession, data_dir: str, min_percent: float = 2) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, inputs: Inputs, min_percent: float = 2) -> DataFrame:
     """The few SKUs that carry a large share of their brand's sales and so need no markdown."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     return best_sellers(tables["stock_moves"], sku_brands(tables.feeds()), min_percent)

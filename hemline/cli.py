@@ -36,17 +36,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> None:
-    rules = _rules(options)
-    database = load_database(options.database) if options.database else None
-    spark = build_session(options.master)
-    tables = Tables(spark, options.input, **(read_lookups(spark, database) if database else {}))
-    outputs = Outputs.at(spark, options.output, options.format)
+    rules, tables = _rules(options), _tables(options)
+    outputs = Outputs.at(tables.spark, options.output, options.format)
     result = run_weekly(tables, outputs, rules, options.restart)
     if options.preview:
         for name, rows in result.previews().items():
             print(name)
             rows.show(truncate=False)
-    result.row_counts(spark).orderBy("bundle", "dataset").show(len(result.datasets), truncate=False)
+    counts = result.row_counts(tables.spark).orderBy("bundle", "dataset")
+    counts.show(len(result.datasets), truncate=False)
 
 
 def _job(options: argparse.Namespace) -> None:
@@ -57,12 +55,12 @@ def _job(options: argparse.Namespace) -> None:
         raise SettingsError(f"{options.name} has no parameter {', '.join(sorted(unknown))}")
     common = {"rules": _rules(options), "output_dir": options.output, "pace": Pace(options.every)}
     arguments |= {name: value for name, value in common.items() if name in parameters}
-    spark = build_session(options.master)
-    rows = job(spark, options.input, **arguments)
+    tables = _tables(options)
+    rows = job(tables.spark, tables, **arguments)
     if options.output is None:
         rows.show(truncate=False)
     else:
-        Outputs.at(spark, options.output, options.format).result(options.name).replace(rows)
+        Outputs.at(tables.spark, options.output, options.format).result(options.name).replace(rows)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -70,6 +68,15 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:<31}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _tables(options: argparse.Namespace) -> Tables:
+    """The input folder's tables, but for those that the options place elsewhere."""
+    database = load_database(options.database) if options.database else None
+    spark = build_session(options.master)
+    elsewhere = read_lookups(spark, database) if database else {}
+    elsewhere |= {name: spark.read.parquet(path) for name, path in options.table}
+    return Tables(spark, options.input, **elsewhere)
+
+
 def _rules(options: argparse.Namespace) -> Rules:
     """The rules file, or the default rules, with the calendar options laid over them."""
     rules = load_rules(options.rules) if options.rules else DEFAULT_RULES
@@ -89,7 +96,6 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="reprice the stock and publish every dataset")
     _add_common_options(run, publishes=True)
-    run.add_argument("--database", help="TOML file that says which lookups to read over JDBC")
     run.add_argument("--restart", action="store_true", help="do not resume a stopped run")
     run.add_argument("--preview", action="store_true", help="show the top of each summary")
     run.set_defaults(command=_run)
@@ -113,6 +119,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_common_options(command: argparse.ArgumentParser, publishes: bool) -> None:
     command.add_argument("--input", required=True, help="folder of the input tables")
+    command.add_argument(
+        "--table",
+        action="append",
+        default=[],
+        nargs=2,
+        metavar=("NAME", "PATH"),
+        help="read one input table from Parquet at another path",
+    )
+    command.add_argument("--database", help="TOML file that says which lookups to read over JDBC")
     command.add_argument("--output", required=publishes, help="folder to write to")
     command.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the reports")
     command.add_argument("--rules", help="TOML file of the rules that differ from the defaults")

@@ -1,4 +1,4 @@
-"""The jobs by name: every function that runs from a session and a folder of input tables."""
+"""The jobs by name: every function that runs from a session and the input tables alone."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions whose only required parameters are ``spark`` and ``data_dir``."""
+    """The public functions whose only required parameters are ``spark`` and ``inputs``."""
     jobs = {}
     for package in (plans, quality, analytics, models, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -29,4 +29,4 @@ def find_jobs() -> dict[str, Job]:
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    return required == ["spark", "inputs"] and not function.__name__.startswith("_")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hemline.models.features import training_and_current_views
 from hemline.models.scores import Scored
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 FORECAST_DAYS = 14
 SLOW_SELLER_DAYS = 28
@@ -58,7 +58,7 @@ def forecast_units(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Score
 
 def demand_forecast(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     cutoff: date | None = None,
@@ -67,7 +67,7 @@ def demand_forecast(
 
     By default those are the two weeks before the run date, so that the forecast can be tested.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     cutoff = cutoff or rules.calendar.run_date - timedelta(days=FORECAST_DAYS)
     scored = forecast_units(tables["stock_moves"], tables["price_archive"], cutoff)
     return scored.report("demand_forecast", output_dir)
@@ -106,7 +106,7 @@ def risk_of_no_sale(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Scor
 
 def slow_seller_risk(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     cutoff: date | None = None,
@@ -115,7 +115,7 @@ def slow_seller_risk(
 
     By default those are the four weeks before the run date, so that the risk can be tested.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     cutoff = cutoff or rules.calendar.run_date - timedelta(days=SLOW_SELLER_DAYS)
     scored = risk_of_no_sale(tables["stock_moves"], tables["price_archive"], cutoff)
     return scored.report("slow_seller_risk", output_dir)

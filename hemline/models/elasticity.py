@@ -9,7 +9,7 @@ from hemline.functions.dates import utc_day
 from hemline.functions.numeric import divide_or_null
 from hemline.operators.archive import archived_prices, near_runs
 from hemline.operators.ledger import counted_sales
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 
 def subcategory_elasticities(
@@ -53,9 +53,9 @@ def subcategory_elasticities(
     )
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How strongly each subcategory's weekly sales respond to the IM price."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     return subcategory_elasticities(
         tables["price_archive"], tables["stock_moves"], tables["products"]
     )

@@ -17,7 +17,7 @@ from hemline.functions.text import loose
 from hemline.operators.archive import near_runs, weekly_price_steps
 from hemline.operators.ledger import counted_sales
 from hemline.operators.relational import lookup_join
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize
 
 # SKUs are compared by their sales in this many days before a run.
@@ -126,8 +126,8 @@ def summarize_effects(cuts: DataFrame) -> DataFrame:
     )
 
 
-def markdown_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def markdown_causal_effect(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The extra units, revenue and margin that past markdowns caused, by category and depth."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     panel = weekly_panel(tables["price_archive"], tables["stock_moves"], tables.feeds())
     return summarize_effects(matched_cuts(panel))

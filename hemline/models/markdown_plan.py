@@ -28,7 +28,7 @@ from hemline.operators.relational import lookup_join
 from hemline.operators.stock import gross_margin
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 # The number of equal steps into which the way from today's price to the floor is divided.
 LADDER_STEPS = 20
@@ -176,10 +176,13 @@ def _with_price_and_demand(weeks: DataFrame) -> DataFrame:
 
 
 def optimal_markdown_plan(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, write_down: float = WRITE_DOWN
+    spark: SparkSession,
+    inputs: Inputs,
+    rules: Rules = DEFAULT_RULES,
+    write_down: float = WRITE_DOWN,
 ) -> DataFrame:
     """Each SKU's weekly IM prices to season end that maximise its expected margin."""
-    tables, run_date = Tables(spark, data_dir), rules.calendar.run_date
+    tables, run_date = Tables(spark, inputs), rules.calendar.run_date
     ledger = tables["stock_moves"].where(F.col("moved_at") < utc_midnight(run_date))
     complete = tables["price_archive"].where(F.col("calc_date") <= run_date - timedelta(weeks=1))
     panel = markdown_effect.weekly_panel(complete, ledger, tables.feeds())

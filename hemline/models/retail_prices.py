@@ -9,7 +9,7 @@ from hemline.functions.numeric import is_positive
 from hemline.functions.text import loose
 from hemline.models.scores import Scored
 from hemline.operators.relational import lookup_join
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize
 
 _FOLDS = 10
@@ -67,8 +67,8 @@ def estimate_retail(feeds: DataFrame) -> Scored:
 
 
 def retail_price_imputation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """An estimated retail price for every feed row; a missing one erases the row's IM price."""
-    scored = estimate_retail(Tables(spark, data_dir).feeds())
+    scored = estimate_retail(Tables(spark, inputs).feeds())
     return scored.report("retail_price_imputation", output_dir)

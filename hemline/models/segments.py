@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hemline.functions.numeric import is_positive
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize
 
 
@@ -36,7 +36,7 @@ def with_segment(stock: DataFrame, n_segments: int, seed: int = 1) -> DataFrame:
 
 
 def sku_segments(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, n_segments: int = 6
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, n_segments: int = 6
 ) -> DataFrame:
     """The stock in segments of similar sell-through, margin and value, as a basis for new bands."""
-    return with_segment(repricing.stock(Tables(spark, data_dir), rules), n_segments)
+    return with_segment(repricing.stock(Tables(spark, inputs), rules), n_segments)

@@ -19,7 +19,7 @@ from hemline.operators.stock import (
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, RESTRICTED_GROUP, Rules
 from hemline.seasons import CARRYOVER, IN_SEASON, LAST, OLD
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 # The brands that ``brand_clusters`` labels as reduced unless it is given others.
 REDUCED_BRANDS = ("quenlow", "maison orvalde", "tessuvia", "brakkö", "élisorne", "zevrani")
@@ -31,20 +31,20 @@ _AGED_COLUMNS = (
 
 
 def seasonal_start_dates(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The day from which each in-season article is expected to sell."""
-    stock = seasonal_stock(Tables(spark, data_dir)["products"], rules, IN_SEASON)
+    stock = seasonal_stock(Tables(spark, inputs)["products"], rules, IN_SEASON)
     return with_start_date(stock, rules.calendar).select(
         "cohort", "sku", "subcat", "publishing_date", "adjusted_date"
     )
 
 
 def sell_through_pacing(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How many weeks each in-season article is behind its sell-through plan."""
-    stock = seasonal_stock(Tables(spark, data_dir)["products"], rules, IN_SEASON)
+    stock = seasonal_stock(Tables(spark, inputs)["products"], rules, IN_SEASON)
     return with_pacing(stock, rules).select(
         "cohort", "sku", "season_group", "adjusted_date", "actual_st", "eos_st_goal",
         "possible_weeks", "goal_perc_st_weekly", "online_weeks", "target", "weeks_behind_st",
@@ -52,32 +52,32 @@ def sell_through_pacing(
 
 
 def in_season_margins(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """New margins of the new and current season: a capped cut per week behind plan."""
-    return repricing.margins(Tables(spark, data_dir), rules, IN_SEASON).select(
+    return repricing.margins(Tables(spark, inputs), rules, IN_SEASON).select(
         "cohort", "sku", "season_group", "actual_gm_im", "weeks_behind_st", "eos_tm",
         "max_reduction", "tm_margin", "tm_margin_week", "tm_reduction", "new_tm", "tm_diff",
     )
 
 
 def last_season_margins(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """New margins of last season's stock: one step down towards its sell-through band."""
-    return repricing.margins(Tables(spark, data_dir), rules, [LAST]).select(*_AGED_COLUMNS)
+    return repricing.margins(Tables(spark, inputs), rules, [LAST]).select(*_AGED_COLUMNS)
 
 
 def old_season_margins(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """New margins of older stock: deeper bands, to which a lower margin is lifted."""
-    return repricing.margins(Tables(spark, data_dir), rules, [OLD]).select(*_AGED_COLUMNS)
+    return repricing.margins(Tables(spark, inputs), rules, [OLD]).select(*_AGED_COLUMNS)
 
 
-def stock_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def stock_coverage(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Weeks of cover of carry-over stock, from its last thirty days."""
-    stock = carryover_stock(Tables(spark, data_dir)["carryover"], rules)
+    stock = carryover_stock(Tables(spark, inputs)["carryover"], rules)
     return with_coverage(stock).select(
         "sku", "co_status", "available_qty", "stock_qty_lm", "availability", "sales_velocity",
         "coverage",
@@ -85,32 +85,32 @@ def stock_coverage(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
 
 
 def carryover_margins(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """New margins of carry-over stock, by status, quantity and weeks of cover."""
-    return repricing.margins(Tables(spark, data_dir), rules, [CARRYOVER]).select(
+    return repricing.margins(Tables(spark, inputs), rules, [CARRYOVER]).select(
         "sku", "co_status", "available_qty", "coverage", "actual_gm_im", "calculated_tm",
         "max_reduction", "new_tm", "tm_diff",
     )
 
 
 def restricted_margins(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The margins that restricted goods get once the scope admits them."""
     admitting = replace(rules, scope=replace(rules.scope, excluded_groups=()))
     return (
-        repricing.margins(Tables(spark, data_dir), admitting)
+        repricing.margins(Tables(spark, inputs), admitting)
         .where(F.col("season_group") == RESTRICTED_GROUP)
         .select("cohort", "sku", "min_price", "min_tm", "new_tm", "tm_diff")
     )
 
 
 def protected_margin_targets(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Whether each seasonal article's brand and class are protected, and its ideal margin."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     stock = seasonal_stock(tables["products"], rules)
     return with_protection(stock, tables["protected_subcats"], rules).select(
         "sku", "brand", "subcat_merch", "protected", "ideal_tm"
@@ -119,12 +119,12 @@ def protected_margin_targets(
 
 def brand_clusters(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     rules: Rules = DEFAULT_RULES,
     brands: Collection[str] = REDUCED_BRANDS,
 ) -> DataFrame:
     """Each article labelled as of a reduced or a normal brand."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     feed = F.when(F.col("cohort") == CARRYOVER, "carryover").otherwise("products")
     return with_brand_cluster(repricing.stock(tables, rules), brands).select(
         feed.alias("feed"), "sku", "brand", "ff_brand_cluster"

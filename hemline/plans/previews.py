@@ -25,7 +25,7 @@ from hemline.rules import (
     Rules,
 )
 from hemline.seasons import AGED, AUTUMN_2026, CARRYOVER, SeasonCalendar
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 
 def _with_optional(rules: Rules, **switches: object) -> Rules:
@@ -33,11 +33,11 @@ def _with_optional(rules: Rules, **switches: object) -> Rules:
 
 
 def carryover_price_ratchet(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Carry-over margins revised from the previous run's price wherever that is the lower one."""
     ratcheting = _with_optional(rules, price_ratchet=True)
-    return repricing.margins(Tables(spark, data_dir), ratcheting, [CARRYOVER]).select(
+    return repricing.margins(Tables(spark, inputs), ratcheting, [CARRYOVER]).select(
         "sku",
         F.col("feed_pb_im").alias("pb_im"),
         "pb_im_arc",
@@ -50,21 +50,21 @@ def carryover_price_ratchet(
 
 
 def carryover_status_filter(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The carry-over rows that each way of shielding continuing lines leaves to be repriced."""
-    covered = with_coverage(carryover_stock(Tables(spark, data_dir)["carryover"], rules))
+    covered = with_coverage(carryover_stock(Tables(spark, inputs)["carryover"], rules))
     variants = names_that_hold({shield.value: unshielded(shield) for shield in CarryoverShield})
     return covered.select(F.explode(variants).alias("variant"), "sku", "co_status", "coverage")
 
 
 def high_sell_through_reset(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, sell_through: float = 0.95
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, sell_through: float = 0.95
 ) -> DataFrame:
     """Margins of aged stock without (``usual_tm``) and with the reset of nearly sold-out lines."""
     usual = _with_optional(rules, reset_from_sell_through=None)
     return (
-        repricing.margins(Tables(spark, data_dir), usual, AGED)
+        repricing.margins(Tables(spark, inputs), usual, AGED)
         .withColumn("usual_tm", F.col("new_tm"))
         .transform(reset_nearly_sold_out, sell_through)
         .select("cohort", "sku", "actual_st", "calculated_tm", "usual_tm", "new_tm")
@@ -73,7 +73,7 @@ def high_sell_through_reset(
 
 def restricted_price_override(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     rules: Rules = DEFAULT_RULES,
     threshold: float = 0.2,
     factor: float = 0.2,
@@ -81,20 +81,20 @@ def restricted_price_override(
     """Prices of restricted categories after those too far below retail have been replaced."""
     overriding = _with_optional(rules, restricted_override=PriceOverride(threshold, factor))
     return (
-        outside_promotions(repricing.prices(Tables(spark, data_dir), overriding))
+        outside_promotions(repricing.prices(Tables(spark, inputs), overriding))
         .where(F.col("season_group") == RESTRICTED_CATEGORIES_GROUP)
         .select("cohort", "sku", "pb_row1", *NEW_PRICES, "n_replaced")
     )
 
 
 def ledger_carryover_margins(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Carry-over margins from the ledger's thirty-day figures, beside those from the feed's.
 
     Where the two differ, a discrepancy in the feed is changing a price.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     booked = recent_movements(tables["stock_moves"], rules.calendar.run_date)
     from_ledger = {
         "feed_coverage": F.col("coverage"),
@@ -115,12 +115,12 @@ def ledger_carryover_margins(
 
 def season_rollover_reprice(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     rules: Rules = DEFAULT_RULES,
     calendar: SeasonCalendar = AUTUMN_2026,
 ) -> DataFrame:
     """The seasonal feed priced under a later ``calendar``, each season one cohort further down."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     prices = repricing.price_products(
         tables["products"], promotion_terms(tables["promos"]), replace(rules, calendar=calendar)
     )

@@ -16,16 +16,16 @@ from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import FEEDS
 from hemline.seasons import CARRYOVER, COHORTS, CURRENT, LAST, NEW, OLD
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 
-def price_catalog(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def price_catalog(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """New prices on all three channels for the whole catalogue.
 
     Promotion SKUs and articles without a current IM price are left out. A channel from which the
     brand is barred gets a price of 0.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     tables.check(*FEEDS, "promos", "brand_exclusions", "protected_subcats")
     catalog = repricing.catalog(tables, rules)
     return catalog_layout(with_protection(catalog, tables["protected_subcats"], rules))
@@ -39,40 +39,42 @@ def price_cohort(tables: Tables, rules: Rules, cohort: str) -> DataFrame:
     return cohort_summary(outside_promotions(prices), cohort)
 
 
-def price_new_season(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def price_new_season(
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Channel prices of the new season, cut gently where sell-through lags its plan."""
-    return price_cohort(Tables(spark, data_dir), rules, NEW)
+    return price_cohort(Tables(spark, inputs), rules, NEW)
 
 
 def price_current_season(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Channel prices of the current season, cut where sell-through lags its plan."""
-    return price_cohort(Tables(spark, data_dir), rules, CURRENT)
+    return price_cohort(Tables(spark, inputs), rules, CURRENT)
 
 
 def price_last_season(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Channel prices of last season's stock, from its sell-through band."""
-    return price_cohort(Tables(spark, data_dir), rules, LAST)
+    return price_cohort(Tables(spark, inputs), rules, LAST)
 
 
 def price_old_seasons(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Channel prices of older and unknown seasons, from the deeper sell-through bands."""
-    return price_cohort(Tables(spark, data_dir), rules, OLD)
+    return price_cohort(Tables(spark, inputs), rules, OLD)
 
 
-def price_carryover(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def price_carryover(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel prices of carry-over stock, from its status and weeks of cover."""
-    return price_cohort(Tables(spark, data_dir), rules, CARRYOVER)
+    return price_cohort(Tables(spark, inputs), rules, CARRYOVER)
 
 
-def channel_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def channel_prices(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel prices of every article in scope, with promotion SKUs priced from their discount."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     margins = repricing.with_promotion_lists(repricing.margins(tables, rules), tables)
     return price_stock(margins, rules).select(
         "cohort", "sku", "in_promo", "promo_exc", "max_disc_b2b", "eur_cost_price", "pb_row1",
@@ -80,9 +82,9 @@ def channel_prices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RU
     )
 
 
-def promo_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_match_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each feed SKU's number of promotion and promotion-exclusion entries, and its discount."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     skus = tables.feeds().where(F.col("sku").isNotNull()).select("sku").distinct()
     return repricing.with_promotion_lists(skus, tables).select(
         "sku", "n_promo", "n_promo_exc", "in_promo", "promo_exc", "max_disc_b2b"
@@ -90,10 +92,10 @@ def promo_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brand_exclusion_flags(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The channels from which each article is barred, by its brand and season rank."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     stock = repricing.stock(tables, rules)
     return with_exclusion_flags(stock, tables["brand_exclusions"], rules.calendar).select(
         "sku", "brand", "season", "last_season", "exc_tier_season", "key", "im_exc", "ce_exc",
@@ -102,30 +104,30 @@ def brand_exclusion_flags(
 
 
 def reseller_candidates(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The articles that may be offered to resellers, with their target contribution margin."""
-    return repricing.candidates(Tables(spark, data_dir), rules)
+    return repricing.candidates(Tables(spark, inputs), rules)
 
 
 def reseller_market_prices(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The new reseller price of each article in each market, beside the inputs that made it."""
-    rows = repricing.market_rows(Tables(spark, data_dir), rules, rules.resellers.markets)
+    rows = repricing.market_rows(Tables(spark, inputs), rules, rules.resellers.markets)
     return with_market_price(rows, rules.resellers).select(
         "sku", "market", "eur_cost_price", "target_cm", "max_reduction", "total", "ab_price",
         "retail_price", F.col("ab_tgm_cap").alias("tgm_cap"), "ab_new", "ab_diff", "ab_disc",
     )
 
 
-def price_resellers(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def price_resellers(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """New reseller prices, one wide row per article.
 
     Each market has its price (``_new``), the cut from today's price (``_diff``) and the discount
     on retail (``_disc``).
     """
-    prices = repricing.reseller_prices(Tables(spark, data_dir), rules)
+    prices = repricing.reseller_prices(Tables(spark, inputs), rules)
     return prices.select(*reseller_summary_columns(rules.resellers.markets))
 
 
@@ -144,7 +146,7 @@ def count_priced_skus(margins: DataFrame, rules: Rules) -> DataFrame:
 
 
 def cohort_sku_counts(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How many SKU prices a run calculates for each cohort and for resellers."""
-    return count_priced_skus(repricing.promoted_margins(Tables(spark, data_dir), rules), rules)
+    return count_priced_skus(repricing.promoted_margins(Tables(spark, inputs), rules), rules)

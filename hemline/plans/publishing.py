@@ -22,7 +22,7 @@ from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import FEEDS, SCHEMAS
 from hemline.seasons import COHORTS
 from hemline.sources.datasets import Dataset, DatedDataset
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import concurrently, materialize
 
 CATALOG = "all"
@@ -70,10 +70,10 @@ def seed_archive(archive: DatedDataset, tables: Tables) -> None:
 
 
 def publish_price_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Put this run's channel prices into the stored archive, and return the whole archive."""
-    tables, archive = Tables(spark, data_dir), Outputs.at(spark, output_dir).archive
+    tables, archive = Tables(spark, inputs), Outputs.at(spark, output_dir).archive
     prices = to_archive(repricing.catalog(tables, rules))
     seed_archive(archive, tables)
     archive.on(rules.calendar.run_date).replace(prices)
@@ -81,10 +81,10 @@ def publish_price_archive(
 
 
 def publish_detail_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the audit bundle under the run date, and return the cohorts' main working columns."""
-    tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
+    tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
     run_date = rules.calendar.run_date
     margins, resellers = _calculate(tables, rules, promotion_terms(tables["promos"]))
     bundle = detail_bundle(margins, resellers)
@@ -97,10 +97,10 @@ def publish_detail_report(
 
 
 def publish_summary_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the summary bundle under the run date, and return the main columns of its rows."""
-    tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
+    tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
     run_date = rules.calendar.run_date
     terms = promotion_terms(tables["promos"], tables["promo_exclusions"])
     margins, resellers = _calculate(tables, rules, terms)
@@ -116,10 +116,10 @@ def publish_summary_report(
 
 
 def publish_upload_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Replace the shops' upload, and return each uploaded price with its SKU and price list."""
-    tables, outputs = Tables(spark, data_dir), Outputs.at(spark, output_dir)
+    tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
     margins, resellers = _calculate(tables, rules, promotion_terms(tables["promos"]))
     catalog = to_catalog(price_stock(margins, rules), tables["brand_exclusions"], rules)
     with outputs.uploading(rules.calendar.run_date):

@@ -31,7 +31,7 @@ from hemline.schemas import SCHEMAS
 from hemline.sources.datasets import DatedDataset
 from hemline.sources.exports import ACCEPTED, parse_exports
 from hemline.sources.merged import MergedTable
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize, output_folder
 
 PRICE_COLUMNS = ("cohort", "sku", "in_promo", "new_tm", *NEW_PRICES)
@@ -41,14 +41,14 @@ PRICE_TOLERANCE = 0.005
 
 
 def merge_product_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Merge edits into the stored ``product_feed``, which starts as the products, and return it.
 
     Changes may come late, twice or in any number of batches. ``change_id`` names the change that
     a row comes from, if any.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     changes = latest_per_sku(as_versions(tables["product_changes"]))
     location = output_folder(spark, output_dir) / "product_feed"
     # The feed is read far more often than it is merged into, so every merge rewrites it whole.
@@ -72,13 +72,13 @@ def price_changes(changes: DataFrame, terms: DataFrame, rules: Rules) -> DataFra
 
 
 def incremental_reprice(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Reprice only the edited SKUs, merge them into the stored ``prices`` and return those.
 
     The seasonal feed is priced whole only if no prices are stored yet.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     terms = promotion_terms(tables["promos"])
     repriced = price_changes(tables["product_changes"], terms, rules)
     location = output_folder(spark, output_dir) / "prices"
@@ -93,7 +93,7 @@ def incremental_reprice(
 
 def backfill_pricing_runs(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     dates: Collection[date] | None = None,
@@ -103,7 +103,7 @@ def backfill_pricing_runs(
     The dates that ``backfill`` lacks are priced, which also finishes a stopped job. Name ``dates``
     to price those instead, stored or not. Returns all stored dates.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     lines = tables["export_lines"]
     stored = DatedDataset(output_folder(spark, output_dir) / "backfill")
     due = stored.missing_dates(lines.select("export_date")) if dates is None else dates
@@ -148,16 +148,16 @@ def price_delta(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def price_upload_delta(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The prices that the shops must add, update or withdraw since the previous run."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     before = previous_run(tables["price_archive"], rules.calendar.run_date)
     return price_delta(before, to_archive(repricing.catalog(tables, rules)))
 
 
 def reseller_pricebook_updates(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The rows to load into the reseller pricebooks: each usable new price that isn't there yet.
 
@@ -170,7 +170,7 @@ def reseller_pricebook_updates(
     ]
     new_amount = F.col("new_amount")
     return (
-        repricing.reseller_prices(Tables(spark, data_dir), rules)
+        repricing.reseller_prices(Tables(spark, inputs), rules)
         .where(F.col("sku").isNotNull())
         .groupBy("sku")
         .agg(F.array(*entries).alias("entries"))

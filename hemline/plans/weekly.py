@@ -26,7 +26,7 @@ from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS
 from hemline.seasons import COHORTS
 from hemline.sources.datasets import Dataset
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import concurrently, materialize
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,9 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
         "earlier runs": lambda: publishing.seed_archive(outputs.archive, tables),
     }
     concurrently(spark, intake)
-    fixed = tables.replacing(
+    fixed = Tables(
+        spark,
+        tables,
         price_archive=outputs.archive.read(SCHEMAS["price_archive"]),
         **{name: result.datasets["lookups", name] for name in LOOKUP_KEYS},
     )
@@ -111,10 +113,10 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
 
 
 def weekly_pricing_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Do the whole weekly run, and return the number of rows in each dataset that it wrote."""
-    result = run_weekly(Tables(spark, data_dir), Outputs.at(spark, output_dir), rules)
+    result = run_weekly(Tables(spark, inputs), Outputs.at(spark, output_dir), rules)
     return result.row_counts(spark)
 
 

@@ -17,7 +17,7 @@ from hemline.rules import DEFAULT_RULES, SEASON_GROUPS, Rules
 from hemline.schemas import FEEDS, SCHEMAS
 from hemline.seasons import CARRYOVER_SEASON
 from hemline.sources.datasets import Dataset
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import concurrently, materialize, output_folder
 
 CLEAN = "clean"
@@ -52,12 +52,12 @@ def with_broken_rules(feeds: DataFrame) -> DataFrame:
     )
 
 
-def validate_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_feeds(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Split both feeds into clean and quarantined rows, and count the faults by SKU and rule.
 
     Every row is written whole, once, to ``validated/<feed>/verdict=<clean|quarantined>``.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     tables.check(*FEEDS)
     checked, folder = with_broken_rules(tables.feeds()), output_folder(spark, output_dir)
 
@@ -100,20 +100,20 @@ def with_outcome(feeds: DataFrame, promos: DataFrame, rules: Rules) -> DataFrame
 
 
 def unpriced_sku_reasons(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every feed row with its stock value, and whether it reaches the catalogue or why not."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     return with_outcome(tables.feeds(), tables["promos"], rules).select(
         "feed", "sku", "brand", "outcome", stock_value().alias("stock_on_hand")
     )
 
 
 def reconcile_carryover_movements(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The carry-over feed's thirty-day figures rebuilt from the ledger, and the gaps to them."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     figures = ("received", "returned", "sold")
     stated = (
         tables["carryover"]

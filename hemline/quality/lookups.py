@@ -14,7 +14,7 @@ from hemline.operators.exclusions import exclusion_key, with_exclusion_key
 from hemline.operators.relational import lookup_join, union_all
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize
 
 # The key and the looked-up value of each table in which a repeated key could change a result.
@@ -46,9 +46,9 @@ def repeated_keys(entries: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_key_conflicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Lookup keys that occur more than once. A run settles a conflict by the greatest value."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     entries = union_all(
         tables[name].withColumns(
             {"lookup": F.lit(name), "lookup_key": F.col(key), "value": F.col(value).cast("double")}
@@ -73,9 +73,9 @@ def unknown_skus(sources: Mapping[str, DataFrame], feeds: DataFrame) -> DataFram
     return lookup_join(orphans, likely, "spelling").select("source", "sku", "n_rows", "likely_sku")
 
 
-def orphan_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_skus(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """SKUs in promotions, pricebooks, the archive and the ledger that neither feed knows."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     return unknown_skus({name: tables[name] for name in SKU_SOURCES}, tables.feeds())
 
 
@@ -110,9 +110,9 @@ def rule_reach(brand_exclusions: DataFrame, keyed_stock: DataFrame) -> DataFrame
 
 
 def exclusion_rule_reach(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How many articles each brand exclusion reaches, and why some reach none."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     keyed_stock = with_exclusion_key(repricing.stock(tables, rules), rules.calendar)
     return rule_reach(tables["brand_exclusions"], keyed_stock)

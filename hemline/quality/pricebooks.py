@@ -12,7 +12,7 @@ from hemline.functions.numeric import divide_or_null
 from hemline.operators.pricebooks import market_record, wide_pricebook
 from hemline.operators.stock import sku_brands
 from hemline.rules import DEFAULT_RULES, Market, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 
 # Of fewer amounts than this, none can be told from the rest as the wrong one.
 MIN_AMOUNTS = 3
@@ -35,9 +35,9 @@ def listing_gaps(brands: DataFrame, wide: DataFrame, markets: Sequence[Market])
     )
 
 
-def pricebook_gaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def pricebook_gaps(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Where pricebooks lack a brand's SKUs, which leaves new reseller prices uncapped or empty."""
-    tables, markets = Tables(spark, data_dir), rules.resellers.markets
+    tables, markets = Tables(spark, inputs), rules.resellers.markets
     wide = wide_pricebook(tables["pricebooks"], markets)
     return listing_gaps(sku_brands(tables.feeds()), wide, markets)
 
@@ -68,9 +68,9 @@ def outlying_amounts(wide: DataFrame, markets: Sequence[Market], factor: float)
 
 
 def pricebook_outliers(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, factor: float = 4.0
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, factor: float = 4.0
 ) -> DataFrame:
     """Slipped decimals and wrong currencies: amounts far from the SKU's price in other markets."""
     markets = rules.resellers.markets
-    wide = wide_pricebook(Tables(spark, data_dir)["pricebooks"], markets)
+    wide = wide_pricebook(Tables(spark, inputs)["pricebooks"], markets)
     return outlying_amounts(wide, markets, factor)

@@ -14,7 +14,7 @@ from hemline.operators.relational import lookup_join
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, ChannelTerms, Rules
 from hemline.seasons import CARRYOVER, IN_SEASON
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize
 
 
@@ -46,10 +46,10 @@ def price_issues(catalog: DataFrame, terms: ChannelTerms, max_jump: float) -> Da
 
 
 def price_guardrail_audit(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, max_jump: float = 0.25
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, max_jump: float = 0.25
 ) -> DataFrame:
     """New channel prices that are missing, below cost, above net retail or a large jump."""
-    return price_issues(repricing.catalog(Tables(spark, data_dir), rules), rules.channels, max_jump)
+    return price_issues(repricing.catalog(Tables(spark, inputs), rules), rules.channels, max_jump)
 
 
 def deciding_rule(rules: Rules) -> Column:
@@ -71,26 +71,26 @@ def deciding_rule(rules: Rules) -> Column:
 
 
 def price_explanations(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Which rule decided each catalogue article's new IM price, before brand exclusions.
 
     A price at its ``step_limit`` will move again next week; one at its ``band`` or
     ``margin_floor`` has nowhere left to go.
     """
-    return listed_articles(repricing.prices(Tables(spark, data_dir), rules)).select(
+    return listed_articles(repricing.prices(Tables(spark, inputs), rules)).select(
         "cohort", "sku", "pb_im", "new_pb_im", "tm_diff", deciding_rule(rules).alias("decided_by")
     )
 
 
 def promotion_conflicts(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Promotions that are barred, lack a usable discount, lose money or undercut no price.
 
     A promotion takes its SKU out of the run, so nothing else would catch these.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     stock = repricing.with_promotion_lists(repricing.stock(tables, rules), tables)
     discount, price = F.col("max_disc_b2b"), F.col("promo_price")
     usable = holds((discount >= 0) & (discount < 1))
@@ -109,7 +109,7 @@ def promotion_conflicts(
 
 
 def top_stock_preview(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, size: int = 5
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, size: int = 5
 ) -> DataFrame:
     """The ``size`` priced articles with the most stock value in each cohort.
 
@@ -118,7 +118,7 @@ def top_stock_preview(
     tie_breaks = map(F.asc_nulls_last, ("sku", "new_tm", "new_pb_im"))
     order = Window.partitionBy("cohort").orderBy(F.desc_nulls_last("stock_on_hand"), *tie_breaks)
     return (
-        outside_promotions(repricing.prices(Tables(spark, data_dir), rules))
+        outside_promotions(repricing.prices(Tables(spark, inputs), rules))
         .withColumn("position", F.row_number().over(order))
         .where(F.col("position") <= size)
         .select("cohort", "position", "sku", "stock_on_hand", "new_tm", "new_pb_im")
@@ -142,9 +142,9 @@ def sample_skus(rows: DataFrame, group: str, size: int, seed: int) -> DataFrame:
 
 
 def price_review_sample(
-    spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES, size: int = 50, seed: int = 1
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, size: int = 50, seed: int = 1
 ) -> DataFrame:
     """A repeatable random sample of repriced SKUs from each calculation group."""
-    listed = listed_articles(repricing.prices(Tables(spark, data_dir), rules))
+    listed = listed_articles(repricing.prices(Tables(spark, inputs), rules))
     grouped = listed.withColumn("calculation_group", calculation_group(rules.calendar))
     return sample_skus(grouped, "calculation_group", size, seed)

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 
 from hemline.seasons import (
+    AGED,
     CARRYOVER,
     COHORTS,
     CURRENT,
@@ -292,5 +293,10 @@ class Rules:
     resellers: ResellerTerms = ResellerTerms()
     optional: OptionalRules = OptionalRules()
 
+    def __post_init__(self) -> None:
+        for name, cohorts in (("pacing", IN_SEASON), ("ladders", AGED)):
+            if getattr(self, name).keys() != set(cohorts):
+                raise ValueError(f"{name} must be given for exactly {' and '.join(cohorts)}")
+
 
 DEFAULT_RULES = Rules()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import partial
 from os import PathLike
 
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +20,23 @@ from hemline.sources.workspace import concurrently, materialize
 class Tables:
     """Input tables, held to their declared schemas and opened when they are first asked for.
 
-    Table ``name`` is ``name.parquet`` or else ``name.csv`` in ``folder``. Either can be a file or
-    a folder of files, partitioned or not; ``export_lines.csv`` is the folder of the raw exports.
+    Table ``name`` is ``name.parquet`` or else ``name.csv`` in the folder ``inputs``. Either can be
+    a file or a folder of files, partitioned or not; ``export_lines.csv`` holds the raw exports.
     A DataFrame passed by keyword takes the place of the table of that name, so inputs can equally
-    come from a catalog or a database.
+    come from a catalog or a database. ``inputs`` may also be other ``Tables`` to start from.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | PathLike | None = None, **frames: DataFrame
+        self, spark: SparkSession, inputs: Inputs | None = None, **frames: DataFrame
     ) -> None:
         if unknown := frames.keys() - SCHEMAS.keys():
-            raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
+            raise SchemaError(f"unknown tables: {', '.join(sorted(unknown))}")
         self.spark = spark
-        self._folder = folder
-        self._given = frames
-        self._opened: dict[str, DataFrame] = {}
+        if isinstance(inputs, Tables):
+            self._folder, self._given = inputs._folder, inputs._given | frames
+            self._opened = {k: rows for k, rows in inputs._opened.items() if k not in frames}
+        else:
+            self._folder, self._given, self._opened = inputs, frames, {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -44,7 +47,7 @@ class Tables:
         return name in self._given or self._locate(name) is not None
 
     def check(self, *names: str) -> None:
-        """Raise one ``SchemaError`` for everything that is missing or mistyped in these tables."""
+        """Open these tables side by side, and raise one ``SchemaError`` for all their faults."""
 
         def problem_with(name: str) -> str | None:
             try:
@@ -84,9 +87,24 @@ class Tables:
         rows = self[name]
         return rows.where(F.col("sku").isNotNull()) if LOOKUP_KEYS[name] == "sku" else rows
 
-    def replacing(self, **frames: DataFrame) -> Tables:
-        """These tables with some taken from ``frames`` instead."""
-        return Tables(self.spark, self._folder, **(self._given | self._opened | frames))
+    def stream(self, name: str, max_files: int) -> DataFrame:
+        """A table's Parquet files as they arrive, or the streaming DataFrame given in its place."""
+        if name in self._given:
+            if not self._given[name].isStreaming:
+                raise SchemaError(f"{name} must be a stream")
+            return self[name]
+        folder, files = Location.of(self.spark, self._folder), f"{name}.parquet"
+        source = folder / files
+        if not source.exists():
+            raise FileNotFoundError(f"no {files} in {self._folder}")
+        # A missing column would read as null, so the files are checked unless there are none yet.
+        with suppress(AnalysisException):
+            self.check(name)
+        if not source.is_folder():
+            # A stream watches a folder or a pattern, so a single file is named by a pattern.
+            source = folder.escaped() / f"{{{files}}}"
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+        return conform(reader.parquet(source.path), name)
 
     def version(self, name: str) -> object:
         """A value that changes when a table's files do. A database source has no files."""
@@ -113,3 +131,7 @@ class Tables:
         folder = Location.of(self.spark, self._folder)
         sources = (folder / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
         return next((source for source in sources if source.exists()), None)
+
+
+# What a job reads from: the folder of the input tables, or the tables themselves.
+Inputs = str | PathLike | Tables

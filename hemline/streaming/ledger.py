@@ -28,9 +28,9 @@ from hemline.operators.ledger import (
 from hemline.operators.relational import lookup_join, no_rows
 from hemline.operators.stock import sku_brands
 from hemline.sources.datasets import Dataset, within_range_of
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize, output_folder
-from hemline.streaming.runner import CATCH_UP, Pace, keep_merged, open_stream, run_stream
+from hemline.streaming.runner import CATCH_UP, Pace, keep_merged, run_stream
 
 
 def balances(moves: DataFrame) -> DataFrame:
@@ -58,10 +58,10 @@ def _with_stock_position(totals: DataFrame) -> DataFrame:
 
 
 def stream_stock_balances(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each SKU's stock balance and sell-through current in ``stock_balances``."""
-    ledger = open_stream(spark, data_dir, "stock_moves", pace)
+    ledger = Tables(spark, inputs).stream("stock_moves", pace.max_files)
     moves = counted_moves(ledger, "sku", "kind", "qty", "moved_at")
     folder = output_folder(spark, output_dir) / "stock_balances"
     return keep_merged(moves, balances, merge_balances, folder, pace)
@@ -86,14 +86,15 @@ def merge_trading(parts: DataFrame) -> DataFrame:
 
 
 def stream_daily_trading(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily units, revenue and refunds in ``daily_trading``; late moves restate their day.
 
     Brands are those of the feeds when the stream starts.
     """
-    brands = materialize(sku_brands(Tables(spark, data_dir).feeds()))
-    ledger = open_stream(spark, data_dir, "stock_moves", pace)
+    tables = Tables(spark, inputs)
+    brands = materialize(sku_brands(tables.feeds()))
+    ledger = tables.stream("stock_moves", pace.max_files)
     day = utc_day(F.col("moved_at")).alias("trade_date")
     columns = ("sku", "kind", "channel", "qty", "unit_price", day)
     moves = counted_moves(ledger, *columns, kinds=[SALE, RETURN])
@@ -118,16 +119,16 @@ def below_cost_sales(ledger: DataFrame, costs: DataFrame) -> DataFrame:
 
 
 def stream_below_cost_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append one alert to ``below_cost_alerts`` for each sale below cost outside a promotion.
 
     The stream holds no state: the stored alerts are the memory of what has been raised. Costs and
     promotions are those when the stream starts.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, inputs)
     costs = materialize(guarded_costs(tables.feeds(), tables["promos"]))
-    ledger = open_stream(spark, data_dir, "stock_moves", pace)
+    ledger = tables.stream("stock_moves", pace.max_files)
     folder = output_folder(spark, output_dir) / "below_cost_alerts"
     alerts = Dataset(folder / "table")
 
@@ -140,10 +141,11 @@ def stream_below_cost_alerts(
 
 
 def stream_return_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each timely return to ``return_pairs`` once both it and its sale have arrived."""
-    pairs = timely_returns(open_stream(spark, data_dir, "stock_moves", pace)).select(
+    ledger = Tables(spark, inputs).stream("stock_moves", pace.max_files)
+    pairs = timely_returns(ledger).select(
         "return_id", "sale_id", "sku", "channel", "sold_at", "returned_at", "qty",
         move_value().alias("refund"),
     )

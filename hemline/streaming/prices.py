@@ -17,14 +17,14 @@ from hemline.operators.pricebooks import market_entries
 from hemline.operators.promotions import promotion_terms
 from hemline.plans.updates import price_changes
 from hemline.rules import DEFAULT_RULES, Rules
-from hemline.sources.tables import Tables
+from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize, output_folder
-from hemline.streaming.runner import CATCH_UP, Pace, keep_merged, open_stream
+from hemline.streaming.runner import CATCH_UP, Pace, keep_merged
 
 
 def stream_reprice_changes(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
@@ -33,9 +33,10 @@ def stream_reprice_changes(
 
     Promotions are those when the stream starts.
     """
-    terms = materialize(promotion_terms(Tables(spark, data_dir)["promos"]))
+    tables = Tables(spark, inputs)
+    terms = materialize(promotion_terms(tables["promos"]))
     reprice = partial(price_changes, terms=terms, rules=rules)
-    changes = open_stream(spark, data_dir, "product_changes", pace)
+    changes = tables.stream("product_changes", pace.max_files)
     folder = output_folder(spark, output_dir) / "live_prices"
     return live(keep_merged(changes, reprice, latest_per_sku, folder, pace)).select(
         "sku", "change_id", "changed_at", "cohort", "in_promo", "new_tm", *NEW_PRICES
@@ -51,13 +52,13 @@ def highest_amounts(entries: DataFrame) -> DataFrame:
 
 def stream_pricebook_upsert(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     rules: Rules = DEFAULT_RULES,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep the highest amount seen per book and SKU in ``live_pricebooks``."""
-    rows = open_stream(spark, data_dir, "pricebooks", pace)
+    rows = Tables(spark, inputs).stream("pricebooks", pace.max_files)
     entries = market_entries(rows, rules.resellers.markets).withColumn("n_rows", F.lit(1))
     folder = output_folder(spark, output_dir) / "live_pricebooks"
     return keep_merged(entries, highest_amounts, highest_amounts, folder, pace)

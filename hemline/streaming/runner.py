@@ -1,4 +1,4 @@
-"""Opening a table as a stream of arriving files, and running a stream from its checkpoint."""
+"""Running a stream from its checkpoint, and storing its batches exactly once."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from hemline.operators.relational import no_rows
-from hemline.schemas import SCHEMAS, conform
 from hemline.sources.files import Location
 from hemline.sources.merged import MergedTable
 from hemline.sources.workspace import is_local
@@ -47,17 +46,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def open_stream(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet files of an input table as a stream, with the table's declared schema."""
-    folder, name = Location.of(spark, data_dir), f"{table}.parquet"
-    source = folder / name
-    if not source.is_folder():
-        # A stream watches a folder or a pattern, so a single file is named by a pattern.
-        source = folder.escaped() / f"{{{name}}}"
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.max_files)
-    return conform(reader.parquet(source.path), table)
-
-
 def run_stream(writer: DataStreamWriter, folder: Location, pace: Pace) -> None:
     """Run a stream until it stops, from and with a checkpoint in its output ``folder``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

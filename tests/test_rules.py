@@ -64,7 +64,8 @@ def test_prices_do_not_depend_on_how_spark_is_set(spark, awkward_dir, catalog):
 
 def test_repeating_lookup_rows_changes_nothing(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    doubled = tables.replacing(**{name: tables[name].union(tables[name]) for name in LOOKUP_KEYS})
+    lookups = {name: tables[name].union(tables[name]) for name in LOOKUP_KEYS}
+    doubled = Tables(spark, tables, **lookups)
     once, twice = (
         rows_of(repricing.catalog(source, DEFAULT_RULES).select("sku", "new_pb_im", "new_pb_ce"))
         for source in (tables, doubled)
@@ -156,6 +157,7 @@ def test_a_rules_file_changes_only_what_it_names():
         ({"resellers": {"cohorts": ["older"]}}, "unknown cohorts"),
         ({"resellers": {"lnbx_market": "ch"}}, "not one of the markets"),
         ({"pacing": {"new": {"horizon": "last"}}}, "horizon"),
+        ({"ladders": {"new": {"bands": {}, "lifts": False}}}, "exactly last and old"),
     ],
 )
 def test_a_wrong_setting_is_named(settings, message):

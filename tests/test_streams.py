@@ -4,6 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from hemline import Tables
+from hemline.schemas import SchemaError
 from hemline.streaming import ledger, prices
 from hemline.streaming.runner import Pace
 from tests.support import (
@@ -69,6 +71,22 @@ def test_an_edit_out_of_scope_withdraws_the_price_for_good(spark, inputs, output
     assert stored.isEmpty()
 
 
+def test_a_stream_can_come_from_any_source(spark, tmp_path):
+    (tmp_path / "1.json").write_text('{"book": "09GB", "sku": "a", "amount": 5}')
+    arriving = spark.readStream.schema("sku string, book string, amount int").json(str(tmp_path))
+    stored = prices.stream_pricebook_upsert(spark, Tables(spark, pricebooks=arriving))
+    assert only(stored) == {"book": "09GB", "sku": "a", "amount": 5.0, "n_rows": 1}
+
+
+def test_a_stream_may_start_empty_but_not_from_the_wrong_columns(spark, tmp_path):
+    folder = tmp_path / "pricebooks.parquet"
+    folder.mkdir()
+    assert prices.stream_pricebook_upsert(spark, tmp_path).isEmpty()
+    spark.sql("SELECT '09GB' AS book, 'a' AS sku").write.mode("append").parquet(str(folder))
+    with pytest.raises(SchemaError, match="amount is missing"):
+        prices.stream_pricebook_upsert(spark, tmp_path)
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, inputs):
     before = spark.conf.getAll
     ledger.stream_stock_balances(spark, inputs(stock_moves=[move(1, "sale", "2026-01-01")]))

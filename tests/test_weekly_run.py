@@ -104,7 +104,7 @@ def test_the_run_reports_its_sku_counts(published, awkward_dir):
 
 def test_nothing_is_written_if_an_input_is_unusable(spark, small_dir, output_dir):
     tables = Tables(spark, small_dir)
-    broken = tables.replacing(variable_costs=tables["variable_costs"].drop("total"))
+    broken = Tables(spark, tables, variable_costs=tables["variable_costs"].drop("total"))
     with pytest.raises(SchemaError, match="total is missing"):
         run_weekly(broken, Outputs.at(spark, output_dir), DEFAULT_RULES)
     assert not Path(output_dir).exists()
@@ -164,6 +164,11 @@ def test_the_next_week_builds_on_the_archive_and_replaces_the_upload(spark, inpu
     assert spark.read.parquet(f"{output_dir}/summary/all").count() == 3
     assert only(spark.read.parquet(f"{output_dir}/upload/all"))["sku"] == "slow"
 
+    published_archive = ["--table", "price_archive", f"{output_dir}/archive/prices"]
+    job = ["job", "price_history_intervals", "--input", first, *published_archive]
+    assert main([*job, "--output", output_dir]) == 0
+    assert spark.read.parquet(f"{output_dir}/results/price_history_intervals").count() == 4
+
 
 def test_the_command_line_runs_a_job_under_another_calendar(spark, inputs, output_dir):
     calendar = (
