@@ -76,7 +76,8 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
     audit trail for it.
 
     After a stop, the same call writes only the datasets that are missing. It starts over if the
-    rules or the input files have changed, or with ``restart``. Other dates are never touched.
+    rules or the input files have changed, or with ``restart``. Nothing else about a DataFrame input
+    is compared, and database lookups stay as first copied. Other dates are never touched.
     """
     spark, run_date = tables.spark, rules.calendar.run_date
     attempt = Attempt.open(outputs.root / "_runs", _check_inputs(tables, rules), restart)
