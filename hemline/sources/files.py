@@ -32,6 +32,11 @@ class Location:
         """This location as a glob pattern that matches nothing else."""
         return Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme, that means the same on every machine."""
+        system, path = self._hadoop
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._hadoop
         return system.exists(path)
