@@ -1,40 +1,111 @@
-"""Each corpus operator applied to the tables of an input folder, with production settings."""
+"""The corpus operators applied to the tables of an input folder, with production settings."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.llm.decontamination import flag_contaminated
 from hemline.llm.frames import read_table
+from hemline.llm.html_extraction import extract_main_text
+from hemline.llm.jaccard_join import Resemblance, link_documents
+from hemline.llm.language_model import train_language_model
 from hemline.llm.line_dedup import dedup_lines
 from hemline.llm.packing import pack_documents
+from hemline.llm.quality_classifier import MIN_SCORE, QualityModel, train_quality_model
+from hemline.llm.quality_rules import judge_documents
+from hemline.llm.warc import read_warc, write_warc
+from hemline.sources.workspace import output_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a document is in one of the folds that its id decides. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of each document, under a model of six sevenths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: those sharing 90% of their three-word shingles."""
+    return link_documents(read_table(spark, folder, "documents"), Resemblance(3, 90))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it contains a passage of the benchmark, and its closest match."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
     return flag_contaminated(docs, benchmark)
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return piece_checksums(read_table(spark, folder, "documents"))
+def warc_round_trip(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, and describe each record as it is read back."""
+    archive = output_folder(spark, output_dir).path
+    write_warc(read_table(spark, folder, "pages"), archive)
+    return read_warc(spark, archive).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
 
 
-def piece_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs``, and give each piece a checksum in place of its ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(docs, tokenizer).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
-        "sequence_id", "offset", "cost",
-    )
+def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    return judge_documents(read_table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_path())
+    return with_checksums(pieces).drop("ids")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that an earlier line equals or nearly equals."""
     return dedup_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a model that has seen nothing of the ``held_out`` fifth."""
+    docs = read_table(spark, folder, "documents")
+    model = labelled_quality_model(docs, read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", in_fold(0, 5).alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def labelled_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model that trusts the documents labelled as good, and leaves out a fifth for testing."""
+    trusted = labels.where("quality = 1").select("doc_id")
+    return train_quality_model(docs.where(~in_fold(0, 5)), trusted)
+
+
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary that sequences are packed with, by default in ``$TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, by which a copy of them can be checked."""
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset", "cost", "ids",
+    )
