@@ -67,7 +67,6 @@ def parse_html(html: str) -> tuple[str, Node]:
     # The standard parser rejects some marked sections. Browsers skip them as it does declarations.
     builder.feed(html.replace("<![", "<! ["))
     builder.close()
-    builder.close_down_to(1)
     root = builder.open[0][1]
     return " ".join(builder.title), root._replace(children=_pruned(root, builder, root.n_chars()))
 
@@ -91,7 +90,7 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCKS:
             while (top := self.open[-1][0]) == "p" or top in HEADINGS or top in _ENDS.get(tag, ()):
-                self.close_down_to(len(self.open) - 1)
+                self._close_down_to(len(self.open) - 1)
         if tag in _VOID or tag in ("html", "head", "body"):
             self.handle_data(" " * (tag in ("br", "hr")))
             return
@@ -107,7 +106,7 @@ class _TreeBuilder(HTMLParser):
             node = Node(tag, "-".join(words), "", 0, [])
             if marks := {tag, *words} & (_ASIDE | _FRAME):
                 self.marks[id(node)] = node, marks
-            self.close_down_to(_MAX_DEPTH)
+            self._close_down_to(_MAX_DEPTH)
             self.open[-1][1].children.append(node)
             self._push(tag, node)
         elif not _ASIDE.isdisjoint(words) and not self._n_open["pre"]:
@@ -120,7 +119,7 @@ class _TreeBuilder(HTMLParser):
             self._link_depth = 0
         if still_open := self._n_open[tag]:
             while self._n_open[tag] == still_open:
-                self.close_down_to(len(self.open) - 1)
+                self._close_down_to(len(self.open) - 1)
         elif tag in _BLOCKS or tag == "br":
             self.handle_data(" ")
 
@@ -132,7 +131,12 @@ class _TreeBuilder(HTMLParser):
         elif tag == "title":
             self.title.append(data)
 
-    def close_down_to(self, depth: int) -> None:
+    def close(self) -> None:
+        super().close()
+        self._close_down_to(1)
+        self._end_block()
+
+    def _close_down_to(self, depth: int) -> None:
         while len(self.open) > depth:
             if self.open[-1][1] is not None:
                 self._end_block()

@@ -63,8 +63,12 @@ def _varying(part: Part) -> list[Node]:
     is_constant = n_same > max(1, slot.n_pages / 2)
     if is_constant or (2 * slot.link_chars > slot.n_chars and part.kind != "h1"):
         return []
-    often = max(_MIN_BLOCK_PAGES, _MIN_BLOCK_SHARE * slot.n_pages)
-    return [block for block in part.blocks if slot.blocks[block.text] < often]
+    return _not_on_every_page(part)
+
+
+def _not_on_every_page(part: Part) -> list[Node]:
+    often = max(_MIN_BLOCK_PAGES, _MIN_BLOCK_SHARE * part.slot.n_pages)
+    return [block for block in part.blocks if part.slot.blocks[block.text] < often]
 
 
 def _weigh(part: Part) -> float:
@@ -99,8 +103,12 @@ def _main_region(part: Part) -> list[Part]:
 def _main_blocks(layout: Part) -> Iterator[str]:
     """The varying text of the main region, after the nearest headline if it has none itself."""
     chosen = [part for top in _main_region(layout) for part in top.walk()]
+    # What a page declares to be its article's text is given up only on strong evidence.
+    declared = (PROSE, "h1") if chosen[0].kind == "article" else ()
     if not any(part.kind == "h1" for part in chosen):
         parts = list(layout.walk())
         before = parts[: parts.index(chosen[0])]
         chosen[:0] = [part for part in before if part.kind == "h1" and _varying(part)][-1:]
-    return (block.text for part in chosen for block in _varying(part))
+    for part in chosen:
+        blocks = _not_on_every_page(part) if part.kind in declared else _varying(part)
+        yield from (block.text for block in blocks)

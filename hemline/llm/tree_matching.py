@@ -93,17 +93,17 @@ def match(slot: Slot, part: Part) -> tuple[int, list[tuple[Slot, Part]]]:
     return best[-1][-1] + 1 + (slot.name == part.name), pairs
 
 
-def align(pages: list[Part], min_share: float = 0.5) -> list[Slot]:
+def align(pages: list[Part], min_share: float = 0.7) -> list[Slot]:
     """Give every part of every page its slot, and return the wrappers, one for each layout.
 
-    A page joins the wrapper that it matches best, if that has slots for ``min_share`` of its
-    parts, and adds slots for the rest.
+    A page joins the wrapper that it matches best, if that match has ``min_share`` of the weight
+    of a perfect one, and adds slots for its other parts.
     """
     wrappers = []
     for page in pages:
         matches = (match(wrapper, page) for wrapper in wrappers)
-        _, pairs = max(matches, key=lambda found: found[0], default=(0, []))
-        if len(pairs) < min_share * sum(1 for _ in page.walk()):
+        weight, pairs = max(matches, key=lambda found: found[0], default=(0, []))
+        if weight < min_share * sum(2 for _ in page.walk()):
             wrappers.append(Slot(page.kind, page.name))
             pairs = [(wrappers[-1], page)]
         for slot, part in pairs:
