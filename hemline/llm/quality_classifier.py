@@ -56,39 +56,43 @@ def train_quality_model(
     are ignored.
     """
     ids = docs.select("doc_id").dropna().distinct()
+    positives, unlabelled = (
+        [doc_id for (doc_id,) in pool.orderBy(F.xxhash64("doc_id"), "doc_id").head(max_examples)]
+        for pool in (ids.join(trusted, "doc_id", "left_semi"), ids)
+    )
+    if not positives:
+        return QualityModel(np.zeros(N_FEATURES), 0.0, 0.0)
+
+    # The first column stays 1, for the intercept.
+    design = np.ones((len(positives) + len(unlabelled), 1 + N_FEATURES), np.float32)
+    for row, features in _features_of(docs, positives + unlabelled).toLocalIterator():
+        design[row, 1:] = np.frombuffer(features, np.float32)
+    return _fit(design, len(positives), penalty)
 
-    def sample(of: DataFrame, is_trusted: bool) -> DataFrame:
-        chosen = of.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-        return chosen.withColumn("is_trusted", F.lit(is_trusted))
+
+def _features_of(docs: DataFrame, doc_ids: list[int]) -> DataFrame:
+    """The position in ``doc_ids`` and the features of each of those documents, as a stored table."""
 
     @F.arrow_udf("binary")
-    def features_of(texts: pa.Array) -> pa.Array:
+    def packed(texts: pa.Array) -> pa.Array:
         rows = [row.tobytes() for features in _features_in_slices(texts) for row in features]
         return pa.array(rows, pa.binary())
 
-    chosen = sample(ids.join(trusted, "doc_id", "left_semi"), True).union(sample(ids, False))
-    examples = (
-        ids_and_texts(docs)
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy(F.xxhash64("doc_id"), "is_trusted")
-        .agg(features_of(F.min("text")).alias("features"))
-    )
-    rows = sorted(examples.collect())
-    features = np.frombuffer(b"".join(row.features for row in rows), np.float32)
-    is_trusted = np.array([row.is_trusted for row in rows], bool)
-    return fit_quality_model(features.reshape(-1, N_FEATURES), is_trusted, penalty)
+    rows = pa.table({"doc_id": doc_ids, "row": range(len(doc_ids))})
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(rows))
+    examples = ids_and_texts(docs).join(chosen, "doc_id")
+    return materialize(examples.groupBy("row").agg(packed(F.min("text")).alias("features")))
 
 
-def fit_quality_model(features: np.ndarray, is_trusted: np.ndarray, penalty: float) -> QualityModel:
-    """Estimate the class prior, then minimise the non-negative risk."""
-    if not is_trusted.any():
-        return QualityModel(np.zeros(N_FEATURES), 0.0, 0.0)
-    centre, scale = features[~is_trusted].mean(axis=0), np.ones(N_FEATURES, np.float32)
-    scale[:N_STYLE] = np.maximum(features[~is_trusted, :N_STYLE].std(axis=0), 0.02)
-    design = np.insert((features - centre) / scale, 0, 1, axis=1)
-    positives, unlabelled = design[is_trusted], design[~is_trusted]
+def _fit(design: np.ndarray, n_positives: int, penalty: float) -> QualityModel:
+    """Standardise ``design`` in place, estimate the class prior and minimise the risk."""
+    positives, unlabelled = design[:n_positives], design[n_positives:]
+    centre, scale = unlabelled[:, 1:].mean(axis=0), np.ones(N_FEATURES, np.float32)
+    scale[:N_STYLE] = np.maximum(unlabelled[:, 1 : 1 + N_STYLE].std(axis=0), 0.02)
+    design[:, 1:] -= centre
+    design[:, 1:] /= scale
 
-    strength = penalty / len(positives)
+    strength = penalty / n_positives
     prior = estimate_prior(positives, unlabelled, 2 * strength)
     fitted = fit_non_negative(positives, unlabelled, prior, strength).astype(float)
     weights = fitted[1:] / scale
