@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemline.functions.iteration import pipe
 from hemline.llm.frames import broadcast_if_small, join_side
 from hemline.llm.union_find import connected_components, with_root
 from hemline.sources.workspace import materialize
 
 # Shingles are hashed this many to a row, which spares most updates of the aggregation buffer.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
 _BITMAP_WORDS = 16
 
 
@@ -125,7 +126,7 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     width, n_hashes = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
     starts = F.sequence(F.lit(1), F.col("last"), F.lit(2 * _SHINGLES_PER_ROW))
     hashes = {
-        f"hash_{n}": f"xxhash64(substring(wide, least(start + {2 * n}, last), {width}))"
+        f"hash_{n}": f"hash(substring(wide, least(start + {2 * n}, last), {width}))"
         for n in range(_SHINGLES_PER_ROW)
     }
     shingles = (
@@ -136,8 +137,8 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
     def minimum(permutation: int) -> str:
-        flips = (permutation << 64) // n_hashes - (1 << 63)
-        return "min(least({}))".format(", ".join(f"{name} ^ {flips}L" for name in hashes))
+        flips = (permutation << 32) // n_hashes - (1 << 31)
+        return "min(least({}))".format(", ".join(f"{name} ^ {flips}" for name in hashes))
 
     buckets = (
         "xxhash64({})".format(", ".join(map(minimum, range(band, n_hashes, similarity.bands))))
@@ -224,4 +225,9 @@ def _shingles(wide: str, similarity: LineSimilarity) -> Column:
     """The distinct shingles of a wide line, as 64-bit hashes."""
     width = 2 * similarity.shingle_chars
     starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(2))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.substring(wide, at, width))))
+
+    # A binary column is copied whenever it is read, so it is read once and passed in as a value.
+    def hashes(line: Column) -> Column:
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(line, start, width)))
+
+    return F.array_distinct(pipe(F.col(wide), hashes))
