@@ -22,7 +22,7 @@ from hemline.sources.workspace import materialize
 
 # Shingles are hashed this many to a row, which spares most updates of the aggregation buffer.
 _SHINGLES_PER_ROW = 16
-_BITMAP_WORDS = 16
+_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -173,12 +173,15 @@ def _unsettled_pairs(
     """The pairs within a bucket that could still join two components.
 
     Each shingle flips one bit of its line's bitmap. Two lines then differ in at least as many
-    shingles as their bitmaps differ in bits, which bounds their similarity from above.
+    shingles as their bitmaps differ in bits, which bounds their similarity from above. A pair that
+    shares several buckets is taken from the first of them only.
     """
     members = with_root(with_root(members, "key", roots, "root"), "leader", roots)
     members = members.select("bucket", "key", "root", F.expr("root != leader").alias("stray"))
     mixed = join_side(members.where("stray").select("bucket").distinct())
     members = materialize(members.join(mixed, "bucket"))
+    buckets = members.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
+    buckets = join_side(buckets, 8 * similarity.bands)
 
     in_word = f"shiftright(shingle, 6) & {_BITMAP_WORDS - 1}"
     words = (
@@ -186,19 +189,20 @@ def _unsettled_pairs(
         for word in range(_BITMAP_WORDS)
     )
     sketches = (
-        texts.join(broadcast_if_small(members), "key", "left_semi")
+        texts.join(buckets, "key", "left_semi")
         .withColumn("wide", F.explode(F.array(_wide("line"))))
         .select("key", F.explode(_shingles("wide", similarity)).alias("shingle"))
         .groupBy("key")
         .agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
     )
-    sketched = members.join(join_side(sketches, 8 * _BITMAP_WORDS), "key")
+    sketched = members.join(join_side(sketches, 8 * _BITMAP_WORDS), "key").join(buckets, "key")
 
     differing = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(_BITMAP_WORDS))
     may_link = F.expr(
         f"""a.bucket = b.bucket AND a.root != b.root AND (NOT b.stray OR a.key < b.key)
         AND {100 + similarity.min_percent} * greatest(abs(a.size - b.size), {differing})
-            <= {100 - similarity.min_percent} * (a.size + b.size)"""
+            <= {100 - similarity.min_percent} * (a.size + b.size)
+        AND a.bucket <= array_min(array_intersect(a.buckets, b.buckets))"""
     )
     strays = sketched.where("stray").alias("a")
     return strays.join(sketched.alias("b"), may_link).select("a.key", "b.key")
