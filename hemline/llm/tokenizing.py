@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from dataclasses import dataclass
 from itertools import chain
-from os import PathLike
 from pathlib import Path
 
 import numpy as np
@@ -29,7 +29,7 @@ class TokenizerFile:
     encodes_by_word: bool
 
     @classmethod
-    def read(cls, path: str | PathLike) -> TokenizerFile:
+    def read(cls, path: str | os.PathLike) -> TokenizerFile:
         content = Path(path).read_text(encoding="utf-8")
         spec = json.loads(content)
         splitter = spec["pre_tokenizer"] or {}
@@ -54,6 +54,8 @@ class CachingEncoder:
     """
 
     def __init__(self, content: str, by_word: bool) -> None:
+        # A task has one core, and every further thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
