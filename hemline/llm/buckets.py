@@ -22,8 +22,8 @@ Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Buckets should be numerous enough for each to get about this many entries.
 BUCKET_ENTRIES = 1 << 20
+PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
 _SLICE_BYTES = 4 << 20
-_PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
 
 
 def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -31,28 +31,37 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
 
 
-def aggregate_by_hash(
-    docs: DataFrame,
-    n_buckets: int,
-    entries_of: Callable[[pa.Array], Entries],
-    combine: Combine,
-    finish: Callable[[int, np.ndarray, np.ndarray], list],
-    schema: pa.Schema,
+def scatter_texts(
+    docs: DataFrame, n_buckets: int, entries_of: Callable[[pa.Array], Entries], combine: Combine
 ) -> DataFrame:
-    """Combine the entries of all texts by key, and let ``finish`` make columns of each bucket.
+    """The entries of all texts as ``PACKED`` rows, combined within each slice of text.
 
-    Entries are combined before the shuffle and as they arrive, so a key that occurs in every
-    document costs one entry per slice of text and no memory.
+    A key that occurs in every document thus costs one entry per slice.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            keys, values = _combined([entries_of(batch["text"])], combine)
-            buckets = bucket_of(keys, n_buckets)
-            starts = run_starts(buckets)
-            parts = zip(buckets[starts], np.split(keys, starts[1:]), np.split(values, starts[1:]))
-            if rows := [_pack(*part) for part in parts]:
-                yield pa.record_batch(list(zip(*rows)), schema=_PACKED)
+            entries = _combined([entries_of(batch["text"])], combine)
+            yield pa.record_batch(scatter(*entries, n_buckets), schema=PACKED)
+
+    return docs.select("text").mapInArrow(send, from_arrow_schema(PACKED))
+
+
+def scatter(keys: np.ndarray, values: np.ndarray, n_buckets: int) -> list:
+    """Entries in order of key, as the columns of ``PACKED``."""
+    buckets = bucket_of(keys, n_buckets)
+    starts = run_starts(buckets)
+    parts = [_pack(keys[a:b], values[a:b]) for a, b in zip(starts, [*starts[1:], len(keys)])]
+    return [buckets[starts], [part[0] for part in parts], [part[1] for part in parts]]
+
+
+def gather(
+    packed: DataFrame,
+    combine: Combine,
+    finish: Callable[[int, np.ndarray, np.ndarray], list],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Combine each bucket's entries as they arrive, and let ``finish`` make columns of them."""
 
     def receive(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -66,7 +75,6 @@ def aggregate_by_hash(
                     parts, waiting = [_combined(parts, combine)], 0
         yield pa.record_batch(finish(key[0].as_py(), *_combined(parts, combine)), schema=schema)
 
-    packed = docs.select("text").mapInArrow(send, from_arrow_schema(_PACKED))
     return packed.groupBy("bucket").applyInArrow(receive, from_arrow_schema(schema))
 
 
@@ -78,10 +86,10 @@ def _combined(parts: list[Entries], combine: Combine) -> Entries:
     return keys[starts], combine(values[order], starts)
 
 
-def _pack(bucket: int, keys: np.ndarray, values: np.ndarray) -> tuple[int, bytes, bytes]:
+def _pack(keys: np.ndarray, values: np.ndarray) -> tuple[bytes, bytes]:
     """Equal values go side by side, and keys go byte by byte, so that the shuffle compresses."""
     order = np.argsort(values)
-    return bucket, keys[order].view(np.uint8).reshape(-1, 8).T.tobytes(), values[order].tobytes()
+    return keys[order].view(np.uint8).reshape(-1, 8).T.tobytes(), values[order].tobytes()
 
 
 def _unpack(keys: bytes, values: bytes) -> Entries:

@@ -33,7 +33,7 @@ from hemline.llm.arrays import (
     text_slices,
     word_hashes,
 )
-from hemline.llm.buckets import BUCKET_ENTRIES, aggregate_by_hash
+from hemline.llm.buckets import BUCKET_ENTRIES, PACKED, gather, scatter, scatter_texts
 from hemline.llm.divide_skip import InvertedLists
 from hemline.llm.frames import broadcast_if_small, ids_and_texts, join_side, without_ids
 from hemline.llm.union_find import connected_components, with_root
@@ -186,10 +186,14 @@ def _private_counts(texts: DataFrame, n_buckets: int, width: int) -> DataFrame:
         return np.where(lowest == np.maximum.reduceat(owners, starts), lowest, _SHARED)
 
     def count(bucket: int, shingles: np.ndarray, owners: np.ndarray) -> list:
-        return list(np.unique(owners[owners != _SHARED], return_counts=True))
+        private = owners[owners != _SHARED].view(np.uint64)
+        return scatter(*np.unique(private, return_counts=True), n_buckets)
 
-    counts = aggregate_by_hash(texts, n_buckets, postings, sole_owner, count, _PRIVATE)
-    return counts.groupBy("owner").agg(F.sum("n_private").alias("n_private"))
+    def total(bucket: int, owners: np.ndarray, counts: np.ndarray) -> list:
+        return [owners.view(np.int64), counts]
+
+    counts = gather(scatter_texts(texts, n_buckets, postings, sole_owner), sole_owner, count, PACKED)
+    return gather(counts, np.add.reduceat, total, _PRIVATE)
 
 
 def _cells(sets: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.llm.arrays import FOLD, mix, offsets_of, ranges, run_starts, text_slices, word_hashes
 from hemline.llm.bloom import build_filter, expected_counts, read_levels
-from hemline.llm.buckets import BUCKET_ENTRIES, aggregate_by_hash, bucket_of
+from hemline.llm.buckets import BUCKET_ENTRIES, bucket_of, gather, scatter_texts
 from hemline.llm.frames import ids_and_texts, text_or_empty
 from hemline.sources.workspace import materialize
 
@@ -109,8 +109,8 @@ def train_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) ->
         bits = build_filter(keys, counts, smoothing.n_probes)
         return [[shard], [word_counts.sum()], [bits], [words.tobytes()], [word_counts.tobytes()]]
 
-    shards = aggregate_by_hash(texts, n_shards, occurrences, np.add.reduceat, build, _SHARDS)
-    shards = materialize(shards)
+    counted = scatter_texts(texts, n_shards, occurrences, np.add.reduceat)
+    shards = materialize(gather(counted, np.add.reduceat, build, _SHARDS))
     totals = shards.agg(F.sum("n_tokens"), F.sum(F.length("words")), F.sum(F.length("bits")))
     n_tokens, word_bytes, filter_bytes = (total or 0 for total in totals.first())
     summary = Summary(smoothing, n_shards, n_tokens, word_bytes // 8, filter_bytes)
@@ -184,7 +184,7 @@ def _total_bytes(texts: DataFrame) -> int:
 
 
 def _score_in_place(texts: DataFrame, shards: DataFrame, summary: Summary) -> DataFrame:
-    shipped = texts.sparkSession.sparkContext.broadcast(tuple(_gather(shards, summary)))
+    shipped = texts.sparkSession.sparkContext.broadcast(tuple(_fetch(shards, summary)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -194,7 +194,7 @@ def _score_in_place(texts: DataFrame, shards: DataFrame, summary: Summary) -> Da
     return texts.mapInArrow(score, from_arrow_schema(_SCORES))
 
 
-def _gather(shards: DataFrame, summary: Summary) -> _Store:
+def _fetch(shards: DataFrame, summary: Summary) -> _Store:
     """All shards as one store, fetched a partition at a time."""
     # A shard that got no key in training is one byte of unset bits.
     sizes = np.repeat([[1], [0]], summary.n_shards, axis=1)
