@@ -2,18 +2,22 @@
 
 import csv
 import io
+import json
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from hemline.schemas import SCHEMAS
 from hemline.statements import statement
@@ -78,9 +82,9 @@ def write_csv(path: Path, rows: list[dict]) -> None:
         writer.writerows(rows)
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
-    table = pa.Table.from_pylist(list(rows), schema=to_arrow_schema(DataType.fromDDL(schema)))
-    return spark.createDataFrame(table)
+def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[dict]) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema=to_arrow_schema(schema)))
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
@@ -89,6 +93,63 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """A list that ends up with Spark's event log of the block."""
+    context, jvm, events = spark._jsc.sc(), spark._jvm, []
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(Path(folder).as_uri()),
+            settings,
+            context.hadoopConfiguration(),
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield events
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "events").open(encoding="utf-8") as lines:
+            events.extend(map(json.loads, lines))
+
+
+@contextmanager
+def executed_operators(spark: SparkSession) -> Iterator[set[str]]:
+    """A set that ends up with the operators of every action, write and stream batch in the block."""
+    names = set()
+    with logged_events(spark) as events:
+        yield names
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    while nodes:
+        node = nodes.pop()
+        names.add(node["nodeName"])
+        nodes.extend(node["children"])
+
+
+def assert_native(operators: set[str]) -> None:
+    """No Python on the executors, and no join that pairs all rows."""
+    assert operators
+    unwanted = "Python|Pandas|Arrow|CartesianProduct|NestedLoopJoin"
+    assert not [name for name in operators if re.search(unwanted, name)]
+
+
+def busiest_task_share(events: list[dict], min_rows: int) -> float:
+    """The greatest share of its stage's shuffled rows that a task read, in stages of ``min_rows``."""
+    stages = defaultdict(list)
+    for event in events:
+        if "Task Metrics" in event:
+            read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+            stages[event["Stage ID"]].append(read)
+    return max(max(tasks) / sum(tasks) for tasks in stages.values() if sum(tasks) >= min_rows)
+
+
 def table_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
@@ -105,10 +166,9 @@ def only(rows: DataFrame) -> dict:
 def query(data_dir: str, sql: str) -> list[dict]:
     """The rows of DuckDB ``sql`` over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
