@@ -4,7 +4,8 @@ Starting from the coordinate-wise median, each concentration step (Rousseeuw and
 takes the mean and covariance of the half of a group that is closest under the last estimate. That
 lowers the determinant until it settles. The identity matrix is added to every covariance, so that
 one exists for tiny groups and constant columns too (Boudt and others, 2020); columns should be
-scaled so that a difference of 1 is unremarkable.
+scaled so that a difference of 1 is unremarkable. As with any such estimate, a third of a group that
+is packed far more tightly than the rest may be taken for part of its bulk.
 
 A step is one aggregate by group and narrow band of distance. No task sees a whole group, and no
 group's estimate goes through the application's own process, other than as a measured broadcast.
