@@ -67,6 +67,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         starts = run_starts(utf8(batch["text"])[1][:-1] // max_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and would otherwise keep the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -21,9 +21,9 @@ Entries = tuple[np.ndarray, np.ndarray]
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Buckets should be numerous enough for each to get about this many entries.
-BUCKET_ENTRIES = 1 << 20
+BUCKET_ENTRIES = 1 << 19
 PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:

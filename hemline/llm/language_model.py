@@ -31,7 +31,8 @@ from hemline.sources.workspace import materialize
 # The key of a single token is odd and that of a longer n-gram even. This one ends every text.
 _END = np.uint64(0x5851F42D4C957F2D)
 _BYTES_PER_WORD = 7
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
+_BLOCK_BYTES = 2 << 20
 _SHARDS = pa.schema(
     [("shard", pa.int32()), ("n_tokens", pa.int64())]
     + [(name, pa.binary()) for name in ("bits", "words", "counts")]
@@ -206,12 +207,13 @@ def _fetch(shards: DataFrame, summary: Summary) -> _Store:
     for shard, *parts in shards.select("shard", "bits", "words", "counts").toLocalIterator():
         for whole, offsets, part in zip((bits, words, counts), (bits_at, words_at, words_at), parts):
             whole[offsets[shard] : offsets[shard + 1]] = np.frombuffer(part, whole.dtype)
+    counts = counts.astype(np.min_scalar_type(-1 - summary.n_tokens))
     return _Store(bits, bits_at[:-1], bits_at[1:], words, counts)
 
 
 def _score_by_routing(texts: DataFrame, shards: DataFrame, summary: Summary) -> DataFrame:
     """Each block of texts sends its distinct keys to their shards and gets the answers back."""
-    n_blocks = math.ceil(_total_bytes(texts) / (4 * _SLICE_BYTES))
+    n_blocks = math.ceil(_total_bytes(texts) / _BLOCK_BYTES)
     # Equal rows would share a block, however many they are, so one stands for all.
     blocks = materialize(texts.groupBy("doc_id", "text").count())
     blocks = blocks.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
