@@ -28,7 +28,8 @@ _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"),
 _ASIDE = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts aside breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies dialog disqus gdpr modal
-    newsletter notice popup promo related replies share social sponsor sponsored subscribe""".split()
+    newsletter notice popup promo related replies share social sponsor sponsored
+    subscribe""".split()
 )
 # The same, but also used for frames around the whole page.
 _FRAME = frozenset(

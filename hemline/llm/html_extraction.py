@@ -27,7 +27,7 @@ _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.s
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
-    """Per row of ``pages`` (``page_id``, ``url``, ``html``): its id, address, ``text``, ``n_chars``.
+    """Each row's ``page_id`` and ``url``, with the ``text`` of its ``html`` and ``n_chars``.
 
     The text is the article's blocks in page order, with character references decoded and white
     space made single. A null or empty page, or one without an article, gives the empty text. Long

@@ -192,7 +192,8 @@ def _private_counts(texts: DataFrame, n_buckets: int, width: int) -> DataFrame:
     def total(bucket: int, owners: np.ndarray, counts: np.ndarray) -> list:
         return [owners.view(np.int64), counts]
 
-    counts = gather(scatter_texts(texts, n_buckets, postings, sole_owner), sole_owner, count, PACKED)
+    owned = scatter_texts(texts, n_buckets, postings, sole_owner)
+    counts = gather(owned, sole_owner, count, PACKED)
     return gather(counts, np.add.reduceat, total, _PRIVATE)
 
 
@@ -244,7 +245,8 @@ def _search_tiles(sets: DataFrame, cells: DataFrame, resemblance: Resemblance) -
     def search(tiles: pa.Table) -> pa.Table:
         return _spanning_forest(tiles, resemblance.min_percent)
 
-    return placed.groupBy("cell", "asking", "asked").applyInArrow(search, from_arrow_schema(_FOREST))
+    pairs_of_tiles = placed.groupBy("cell", "asking", "asked")
+    return pairs_of_tiles.applyInArrow(search, from_arrow_schema(_FOREST))
 
 
 def _spanning_forest(tiles: pa.Table, min_percent: int) -> pa.Table:

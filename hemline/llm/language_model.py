@@ -77,7 +77,7 @@ class LanguageModel:
     summary: Summary
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = 160 << 20) -> DataFrame:
-        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+        """Per row: its id, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
 
         Scores are log10 probabilities of the whole text with its end. A null or empty text is
         just that end. Each row is scored by itself, whatever its id and however often it repeats.
@@ -205,8 +205,8 @@ def _fetch(shards: DataFrame, summary: Summary) -> _Store:
     bits = np.zeros(bits_at[-1], np.uint8)
     words, counts = np.empty(words_at[-1], np.uint64), np.empty(words_at[-1], np.int64)
     for shard, *parts in shards.select("shard", "bits", "words", "counts").toLocalIterator():
-        for whole, offsets, part in zip((bits, words, counts), (bits_at, words_at, words_at), parts):
-            whole[offsets[shard] : offsets[shard + 1]] = np.frombuffer(part, whole.dtype)
+        for whole, at, part in zip((bits, words, counts), (bits_at, words_at, words_at), parts):
+            whole[at[shard] : at[shard + 1]] = np.frombuffer(part, whole.dtype)
     counts = counts.astype(np.min_scalar_type(-1 - summary.n_tokens))
     return _Store(bits, bits_at[:-1], bits_at[1:], words, counts)
 

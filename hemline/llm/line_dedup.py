@@ -197,7 +197,9 @@ def _unsettled_pairs(
     )
     sketched = members.join(join_side(sketches, 8 * _BITMAP_WORDS), "key").join(buckets, "key")
 
-    differing = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in range(_BITMAP_WORDS))
+    differing = " + ".join(
+        f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS)
+    )
     may_link = F.expr(
         f"""a.bucket = b.bucket AND a.root != b.root AND (NOT b.stray OR a.key < b.key)
         AND {100 + similarity.min_percent} * greatest(abs(a.size - b.size), {differing})

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from hemline.llm.dom import HEADINGS, Node
 from hemline.llm.tree_matching import PROSE, Part, align, layout_of
 
-# Within a varying slot, a block is template only if it is in this many pages and this share of them.
+# In a varying slot, a block is template only if this many pages have it, and this share of them.
 _MIN_BLOCK_PAGES, _MIN_BLOCK_SHARE = 4, 0.8
 # Lists of like records are more often comments or teasers than sections of the text.
 _RECORDS_WEIGHT = 0.3

@@ -7,8 +7,8 @@ one exists for tiny groups and constant columns too (Boudt and others, 2020); co
 scaled so that a difference of 1 is unremarkable. As with any such estimate, a third of a group that
 is packed far more tightly than the rest may be taken for part of its bulk.
 
-A step is one aggregate by group and narrow band of distance. No task sees a whole group, and no
-group's estimate goes through the application's own process, other than as a measured broadcast.
+A step is one aggregate by group and narrow band of distance, so no task sees a whole group. The
+estimates are a table like any other, so there may be as many groups as rows.
 """
 
 from __future__ import annotations
@@ -122,7 +122,8 @@ def _with_distance(rows: DataFrame, fit: DataFrame, columns: Sequence[str]) -> D
     """Whiten each row by forward substitution. Its distance is then its squared length."""
     whitened = []
     for i, name in enumerate(columns):
-        rest = " - ".join([f"{name} - mean_{i}", *(f"factor_{i}_{k} * white_{k}" for k in range(i))])
+        explained = (f"factor_{i}_{k} * white_{k}" for k in range(i))
+        rest = " - ".join([name, f"mean_{i}", *explained])
         whitened.append(f"({rest}) / factor_{i}_{i} AS white_{i}")
     distance = " + ".join(f"white_{i} * white_{i}" for i in range(len(columns)))
     return rows.join(fit, "group").selectExpr("*", *whitened, f"{distance} AS distance")

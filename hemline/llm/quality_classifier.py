@@ -72,7 +72,7 @@ def train_quality_model(
 
 
 def _features_of(docs: DataFrame, doc_ids: list[int]) -> DataFrame:
-    """The position in ``doc_ids`` and the features of each of those documents, as a stored table."""
+    """A stored table of those documents' features, each with its ``row`` in ``doc_ids``."""
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:

@@ -85,7 +85,8 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFra
     A longer conversation continues in further rows, numbered by ``part``. ``answers`` is the id of
     the message that a row's first one answers.
     """
-    turns = F.sort_array(F.collect_list(F.struct("turn", "message_id", "role", "text", "parent_id")))
+    turn = F.struct("turn", "message_id", "role", "text", "parent_id")
+    turns = F.sort_array(F.collect_list(turn))
     return (
         linked.withColumn("part", F.expr(f"turn div {turns_per_part}"))
         .groupBy("thread_id", "conversation_id", "part")

@@ -91,7 +91,8 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
 
     @F.arrow_udf("int")
     def shard_of(keys: pa.Array) -> pa.Array:
-        return pa.array([bisect_left(shipped_bounds.value, x) for x in keys.to_pylist()], pa.int32())
+        shards = [bisect_left(shipped_bounds.value, key) for key in keys.to_pylist()]
+        return pa.array(shards, pa.int32())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby(_distinct_rows(batches), itemgetter("shard")):
@@ -160,7 +161,7 @@ def _range_bounds(index: DataFrame, layout: ArchiveLayout) -> list[str]:
 
 
 def _revisits(index: DataFrame, layout: ArchiveLayout) -> DataFrame:
-    """The ``key`` of each page that needn't be stored, and the ``original`` that has its payload."""
+    """The ``key`` of each page that needn't be stored, and the ``original`` with its payload."""
     eligible = index.where(F.col("payload_bytes") >= layout.min_revisit_bytes)
     first = F.min(F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "key", "url"))
     width = F.length(F.to_json("original"))

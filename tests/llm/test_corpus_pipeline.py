@@ -17,9 +17,10 @@ COPY, REWRAPPED, LEAKING, LONG = range(400, 404)
 
 def write_inputs(spark, folder, texts, trusted, items):
     rows = [{"doc_id": n, "text": text, "n_chars": text and len(text) or 0} for n, text in texts]
+    labels = [{"doc_id": n, "quality": 1} for n in trusted]
     tables = {
         "documents": with_clutter(frame(spark, DOCUMENTS, rows), "row", "n_removed", "score"),
-        "labels": frame(spark, "doc_id long, quality int", ({"doc_id": n, "quality": 1} for n in trusted)),
+        "labels": frame(spark, "doc_id long, quality int", labels),
         "benchmark": frame(spark, "item_id long, text string", ({"text": text} for text in items)),
     }
     for name, table in tables.items():
@@ -41,7 +42,8 @@ def stages(spark, tmp_path_factory):
     texts[LEAKING] = f"{prose(draw, 60)} {item} {prose(draw, 60)}"
     texts[LONG] = prose(draw, 20_000)
     rows = [*texts.items(), *enumerate(ODD_TEXTS, 500), (None, prose(draw, 90)), (7, texts[7])]
-    folder = write_inputs(spark, tmp_path_factory.mktemp("corpus"), rows, [*CLEAN[::2], LONG], [item])
+    trusted = [*CLEAN[::2], LONG]
+    folder = write_inputs(spark, tmp_path_factory.mktemp("corpus"), rows, trusted, [item])
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     results = {"input": rows_of(docs)}

@@ -83,7 +83,8 @@ def test_planted_items_are_found_in_every_disguise(spark):
     clean = [prose(draw, 300), short[:60], short[60:], edited(draw, short, 45), "42", *ODD_TEXTS]
     rows = [*leaking.items(), (1, leaking[1]), *enumerate(clean, 10)]
     docs = with_clutter(documents(spark, rows), "item_id", "edits", "contaminated", "unwanted_id")
-    benchmark = items(spark, [(1, short), (1, short), (2, long), (None, tiny), (4, "42"), (5, None)])
+    too_short = [(4, "42"), (5, None)]
+    benchmark = items(spark, [(1, short), (1, short), (2, long), (None, tiny), *too_short])
     in_blocks = LeakRules(block_chars=400)
 
     flags = rows_of(flag_contaminated(docs, benchmark, in_blocks))

@@ -25,7 +25,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 def test_slices_are_bounded_and_keep_every_text_whole():
     texts = ["x" * n for n in (3, 0, 50, 4, 4, 4, 0)]
-    slices = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})], 8)]
+    batch = pa.record_batch({"text": texts})
+    slices = [part["text"].to_pylist() for part in text_slices([batch], 8)]
     assert sum(slices, []) == texts
     assert all(sum(map(len, part[:-1])) < 8 for part in slices)
 

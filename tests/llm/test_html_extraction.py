@@ -26,24 +26,28 @@ LAYOUTS = {
         class="ad">{teaser}</div></article><section id=comments>{comments}</section></main><aside>
         {teaser}</aside><form><label>Mail</label>{teaser}</form><footer>{teaser}</footer>""",
     "unnamed": """<div><div>{links}</div><div><p>{notice}</p></div></div><div><div><h1>{title}</h1>
-        {paragraphs}<p>Thank you for reading.</p></div><div>{teaser}</div></div><div>© Site</div>""",
-    "obscured": """<div class=q>{links}</div><div class=w><h1>{title}</h1><div class=e>{teaser}</div>
+        {paragraphs}<p>Thank you for reading.</p></div><div>{teaser}</div></div>
+        <div>© Site</div>""",
+    "obscured": """<div class=q>{links}</div><div class=w><h1>{title}</h1>
+        <div class=e>{teaser}</div>
         <div class=r>{paragraphs}</div><div class=t><h3>Replies</h3>{comments}</div></div>
         <div class=z>{notice}</div>""",
     "tables": """<form><table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td>{notice}
         <tr><td>{teaser}</table></form>""",
 }
+TAGS = re.split("(?=<)", "".join(LAYOUTS.values()) + "<&#<!<a")
 
 
 def page(draw, layout):
     """A page of one of the sites, and its main text."""
     title, *paragraphs = [prose(draw, n) for n in [5, *[40] * draw.randint(1, 5)]]
     comment = "<div class=y><div class=u>{}</div><p>{}</p></div>"
+    comments = [comment.format(prose(draw, 1), prose(draw, 30)) for _ in range(draw.randrange(8))]
     body = LAYOUTS[layout].format(
         title=title,
         paragraphs="".join(f"<p>{text}" for text in paragraphs),
         links="".join(f"<a href=/>{prose(draw, 2)}</a> " for _ in range(draw.randint(3, 60))),
-        comments="".join(comment.format(prose(draw, 1), prose(draw, 30)) for _ in range(draw.randrange(8))),
+        comments="".join(comments),
         teaser=prose(draw, 12),
         notice=NOTICE,
     )
@@ -84,7 +88,7 @@ def test_trees_are_aligned_around_optional_parts():
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<p>a&amp;b &#233;&eacute; &lt;p&gt;\n\t c<b>d</b><br>e</p><p> f </p>", "a&b éé <p> cd e f"),
+        ("<p>a&amp;b &#233;&eacute; &lt;p&gt;\n\t c<b>d</b><br>e</p><p> f ", "a&b éé <p> cd e f"),
         ('<script>x="</p>"</script><style>p{}</style><!-- no --><p>a<![x]><p hidden>no<p>b', "a b"),
         ("<article>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</article>", "a b c d e f"),
         ("<article><p>a <span class=ad>no <span>no</span> no</span>b<p>a b</article>", "a b a b"),
@@ -99,19 +103,19 @@ def test_markup_is_read_as_a_browser_reads_it(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(re.split("(?=<)", "".join(LAYOUTS.values()) + "<&#<!<a"))), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(TAGS)), max_size=4))
 def test_any_tag_soup_gives_a_text(soups):
     assert all(text == " ".join(text.split()) for text in extracted(*map("".join, soups)))
 
 
 def test_every_row_gets_its_text_when_a_host_is_split(spark):
     draw = random.Random(19)
-    made = [(f"https://{name}.example/{n}", *page(draw, name)) for name in LAYOUTS for n in range(8)]
+    made = [(f"https://{x}.example/{n}", *page(draw, x)) for x in LAYOUTS for n in range(8)]
     made += [(f"HTTP://Unnamed.example:80/{n}", *page(draw, "unnamed")) for n in range(150)]
     long = [prose(draw, 20) for _ in range(5000)]
     made += [("http://long.example", "<p>".join(long), " ".join(long))]
     made += [(None, *page(draw, "semantic")), ("no address", None, ""), ("", "", "")]
-    rows = [{"page_id": n or None, "url": u, "html": h, "text": t} for n, (u, h, t) in enumerate(made)]
+    rows = [dict(zip(("url", "html", "text"), x), page_id=n or None) for n, x in enumerate(made)]
     rows.append(rows[9])
     pages = with_clutter(frame(spark, SCHEMA, rows), "host", "tree", "text", "cohort")
     expected = [

@@ -43,7 +43,7 @@ def families():
 
 def by_all_pairs(rows, width, percent):
     words = [words_of(text) for _, text in rows]
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    sets = [set(zip(*(text[n:] for n in range(min(width, len(text)))))) for text in words]
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(enumerate(sets), 2)

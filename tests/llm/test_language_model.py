@@ -82,7 +82,8 @@ def test_scores_equal_those_from_exact_counts(spark, model, max_broadcast_bytes)
 
 
 def test_the_filter_never_undercounts_and_seldom_overcounts():
-    keys, counts = mix(np.arange(1, 40_001, dtype=np.uint64)), np.arange(40_000) % 2 * np.arange(40_000)
+    numbers = np.arange(1, 40_001)
+    keys, counts = mix(numbers.view(np.uint64)), numbers % 2 * numbers
     bits = np.frombuffer(build_filter(keys[counts > 0], counts[counts > 0], 7), np.uint8)
     span = np.zeros(len(keys), int), np.full(len(keys), len(bits))
     excess = read_levels(bits, *span, keys, 7) - np.frexp(counts)[1]

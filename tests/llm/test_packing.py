@@ -91,7 +91,8 @@ def test_documents_can_be_put_together_again(spark, ids_of):
     assert max(lengths.values()) == 64
     assert lengths.total() > 0.98 * 64 * len(lengths)
 
-    assert_same_rows(rows_of(pack_documents(docs.repartition(7), tokenizer_path(), packing)), pieces)
+    again = pack_documents(docs.repartition(7), tokenizer_path(), packing)
+    assert_same_rows(rows_of(again), pieces)
     for sequence in rows_of(assemble_sequences(packed, 64, pad_id=9)):
         ids, n_tokens = np.frombuffer(sequence["ids"], "<u4"), lengths[sequence["sequence_id"]]
         assert sum(sequence["piece_lengths"]) == sequence["n_tokens"] == n_tokens
@@ -99,12 +100,14 @@ def test_documents_can_be_put_together_again(spark, ids_of):
 
 
 def test_checksums_are_those_of_the_tokenizers_ids(spark, small_dir, ids_of):
-    pieces, by_document = rows_of(packed_pieces(spark, small_dir).orderBy("start")), defaultdict(list)
+    pieces = rows_of(packed_pieces(spark, small_dir).orderBy("start"))
+    by_document = defaultdict(list)
     for piece in pieces:
         by_document[piece["doc_id"]].append(piece)
     for row in table_rows(small_dir, "documents"):
         own = by_document[row["doc_id"]]
-        parts = np.split(np.array(ids_of(row["text"]), "<u4"), [piece["start"] for piece in own[1:]])
+        ids = np.array(ids_of(row["text"]), "<u4")
+        parts = np.split(ids, [piece["start"] for piece in own[1:]])
         expected = [(len(part), zlib.crc32(part)) for part in parts]
         assert [(piece["length"], piece["ids_crc32"]) for piece in own] == expected
     lengths = sequence_lengths(pieces)

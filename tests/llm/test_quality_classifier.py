@@ -41,11 +41,11 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, typical_dir,
     held_out = {row["doc_id"]: row["predicted"] for row in scores if row["held_out"]}
     labels = table_rows(typical_dir, "labels")
     for quality in (0, 1):
-        tested = [x["doc_id"] for x in labels if x["quality"] == quality and x["doc_id"] in held_out]
+        tested = held_out.keys() & {row["doc_id"] for row in labels if row["quality"] == quality}
         assert np.mean([held_out[doc_id] == quality for doc_id in tested]) >= 0.9
 
     flipped = [x | {"quality": x["quality"] ^ (x["doc_id"] in held_out)} for x in labels]
-    frame(spark, "doc_id long, quality int", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    frame(spark, "doc_id long, quality int", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     texts = spark.read.parquet(f"{typical_dir}/documents.parquet").select("doc_id", "text")
     texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     assert_same_rows(rows_of(quality_scores(spark, str(tmp_path))), scores, tolerance=1e-9)
@@ -66,7 +66,8 @@ def test_what_is_trusted_decides_what_is_good_and_odd_rows_are_scored(spark):
     assert all(0 <= row["value"] <= 1 for row in scores)
     kept = model.keep_good(docs)
     assert kept.columns == docs.columns
-    assert {row["doc_id"] for row in rows_of(kept)} & {*range(600)} == {n for n in range(600) if n % 3}
+    rejected = {*range(600)} - {row["doc_id"] for row in rows_of(kept)}
+    assert rejected == {*range(0, 600, 3)}
 
 
 def test_without_trusted_documents_all_are_kept(spark):

@@ -24,7 +24,7 @@ SCHEMA = "doc_id long, text string, lang string, source string"
 
 
 def without_verdict(rows):
-    return [{name: x for name, x in row.items() if name not in ("kept", "distance")} for row in rows]
+    return [{name: row[name] for name in row if name not in ("kept", "distance")} for row in rows]
 
 
 def test_junk_goes_and_good_documents_stay_without_any_python(spark, typical_dir):
@@ -45,8 +45,10 @@ def test_each_group_sets_its_own_standard_and_odd_rows_are_judged(spark, tmp_pat
     def table():
         return prose(draw, 200).replace(" ", " | ")
 
-    rows = [(prose(draw, 200), None, None, True) for _ in range(20)] + [(table(), None, None, False)]
-    rows += [(table(), "en", None, True) for _ in range(20)] + [(prose(draw, 200), "en", None, False)]
+    rows = [(prose(draw, 200), None, None, True) for _ in range(20)]
+    rows.append((table(), None, None, False))
+    rows += [(table(), "en", None, True) for _ in range(20)]
+    rows.append((prose(draw, 200), "en", None, False))
     rows += [(table(), "de", "alone", True), (prose(draw, 40_000), "en", "long", True)]
     # Ten repeated words in fifty are just allowed, and in forty-nine they are not.
     for n_other, kept in ((40, True), (39, False)):

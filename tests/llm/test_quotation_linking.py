@@ -14,7 +14,8 @@ SCHEMA = "message_id long, sent int, role string, text string"
 
 
 def messages(spark, rows):
-    return frame(spark, SCHEMA, (dict(zip(("message_id", "sent", "role", "text"), x)) for x in rows))
+    given = (dict(zip(("message_id", "sent", "role", "text"), row)) for row in rows)
+    return frame(spark, SCHEMA, given)
 
 
 def quoted(text):
@@ -39,7 +40,8 @@ def test_quote_levels_are_parsed(text, own, quotes):
 def test_a_forest_of_replies_is_recovered(spark):
     draw = random.Random(11)
     # A long chain, a much-answered message, and then replies to anything earlier.
-    parents = [None, *range(39), *[5] * 30] + [draw.choice([None, *range(n)]) for n in range(70, 130)]
+    parents = [None, *range(39), *[5] * 30]
+    parents += [draw.choice([None, *range(n)]) for n in range(70, 130)]
     bodies = [". ".join(prose(draw, 9).replace(".", "") for _ in range(3)) for _ in parents]
     bodies[3] = prose(draw, 20_000)
     ids = draw.sample(range(1000), len(parents))

@@ -72,7 +72,8 @@ def test_files_are_sorted_ranges_rolled_by_compressed_size(spark, archive):
     assert keys == sorted(keys)
     for entry in manifest:
         content = files[entry["file"]]
-        assert (len(content), hashlib.sha256(content).hexdigest()) == (entry["n_bytes"], entry["sha256"])
+        assert len(content) == entry["n_bytes"]
+        assert hashlib.sha256(content).hexdigest() == entry["sha256"]
         assert len(content) <= SMALL_FILES.max_file_bytes or entry["n_pages"] == 1
         assert gzip.decompress(content).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
         assert b"\nWARC-Type: forged" not in gzip.decompress(content)
@@ -92,7 +93,8 @@ def test_another_order_and_a_stopped_attempt_give_the_same_bytes(spark, archive,
 
 def test_short_payloads_can_be_stored_in_full_and_damage_is_noticed(spark, tmp_path):
     rows = [(1, "u", "tiny"), (2, "u", "tiny"), (3, "u", "longer"), (4, "u", "longer")]
-    (entry,) = rows_of(write_warc(pages(spark, rows), str(tmp_path), ArchiveLayout(min_revisit_bytes=5)))
+    layout = ArchiveLayout(min_revisit_bytes=5)
+    (entry,) = rows_of(write_warc(pages(spark, rows), str(tmp_path), layout))
     found = rows_of(read_warc(spark, str(tmp_path)).orderBy("page_id"))
     assert [row["refers_to"] for row in found] == [None, None, None, 3]
 
