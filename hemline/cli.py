@@ -74,7 +74,7 @@ def _tables(options: argparse.Namespace) -> Tables:
     spark = build_session(options.master)
     elsewhere = read_lookups(spark, database) if database else {}
     elsewhere |= {name: spark.read.parquet(path) for name, path in options.table}
-    return Tables(spark, options.input, **elsewhere)
+    return Tables(spark, options.input, options.multiline_csv, **elsewhere)
 
 
 def _rules(options: argparse.Namespace) -> Rules:
@@ -127,6 +127,9 @@ def _add_common_options(command: argparse.ArgumentParser, publishes: bool) -> No
         metavar=("NAME", "PATH"),
         help="read one input table from Parquet at another path",
     )
+    command.add_argument(
+        "--multiline-csv", action="store_true", help="quoted fields of CSV inputs hold line breaks"
+    )
     command.add_argument("--database", help="TOML file that says which lookups to read over JDBC")
     command.add_argument("--output", required=publishes, help="folder to write to")
     command.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the reports")

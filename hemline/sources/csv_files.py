@@ -1,54 +1,83 @@
-"""CSV with a header line, written and read so that text comes back exactly as it was."""
+"""CSV with a header line: exports from elsewhere, and our own files that keep text exactly."""
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hemline.schemas import TEXT
+from hemline.operators.relational import no_rows
+from hemline.schemas import TEXT, SchemaError
 from hemline.sources.files import Location
 
+# What spreadsheets and data frames write for a missing number, date or flag.
+MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "None")
+
 _DIALECT = {
     "header": "true",
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Fail on a file whose header differs, where Spark would bind its columns by position.
-    "enforceSchema": "false",
 }
 
-# For files of our own. A fixed line ending keeps line breaks within a field as they are. Such
-# files can't be split between tasks, so they are kept small.
-CSV_WRITING = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
+# For files of our own. A fixed line ending keeps line breaks within a field as they are.
+CSV_WRITING = {**_DIALECT, "multiLine": "true", "lineSep": "\n"}
 
 # A bare empty field is always null. Naming a null that is never written keeps "" as empty text.
-CSV_READING = {**CSV_WRITING, "nullValue": "\0null\0"}
+CSV_READING = {**CSV_WRITING, "nullValue": "\0null\0", "enforceSchema": "false"}
+
+_HEADER_READERS = 16
 
 
-def read_csv(source: Location, schema: T.StructType) -> DataFrame:
-    """Read CSV files by header name, typing the columns that ``schema`` declares.
+def read_csv(source: Location, schema: T.StructType, multiline: bool = False) -> DataFrame:
+    """The columns of ``schema`` from a CSV file or a folder of them, each file by its own header.
 
-    A value that isn't of its column's type fails the job instead of being priced as missing.
+    Other columns are ignored. Empty text is null, and so are ``MISSING_MARKERS`` in columns of any
+    other type. A value of the wrong type, or a row with the wrong number of fields, fails the job
+    instead of being priced as missing.
+
+    Set ``multiline`` if quoted fields may hold line breaks. A file is then read by a single task.
     """
-    reader = source.spark.read.options(**_DIALECT)
-    text = reader.csv(source.path, multiLine=_has_line_breaks_in_fields(source), mode="FAILFAST")
-    present = {field.name.lower() for field in text.schema if field.dataType == TEXT}
-    typed = [field for field in schema if field.name in present and field.dataType != TEXT]
-    return text.withColumns({field.name: _parse(field) for field in typed})
+    spark = source.spark
+    files = [Location(spark, unquote(uri)) for uri in spark.read.text(source.path).inputFiles()]
+    by_header = defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for file, line in zip(files, pool.map(Location.first_line, files)):
+            if line is not None:
+                by_header[tuple(next(csv.reader([line.removeprefix("\N{BOM}")])))].append(file)
+
+    options = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST", "columnPruning": False}
+    if source.is_folder():
+        options["basePath"] = source.path
 
+    def read(header: tuple[str, ...], alike: list[Location]) -> DataFrame:
+        positions = ", ".join(f"_{position} string" for position in range(len(header)))
+        paths = [file.escaped().path for file in alike]
+        text = spark.read.schema(positions).options(**options).csv(paths)
+        # Columns that come from the names of folders follow those of the header.
+        columns = list(zip([*header, *text.columns[len(header) :]], text.columns))[::-1]
+        found = {name.lower(): column for name, column in columns} | dict(columns)
+        if missing := [name for name in schema.names if name not in found]:
+            raise SchemaError(f"{alike[0].path}: {'; '.join(f'{x} is missing' for x in missing)}")
+        typed = (_parse(found[field.name], field).alias(field.name) for field in schema)
+        return text.select(*typed)
 
-def _has_line_breaks_in_fields(source: Location) -> bool:
-    """Whether a line ends within quotes. If none does, large files can be split between tasks."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not source.spark.read.text(source.path).where(quotes % 2 == 1).isEmpty()
+    parts = [read(*group) for group in by_header.items()]
+    return reduce(DataFrame.union, parts) if parts else no_rows(spark, schema)
 
 
-def _parse(field: T.StructField) -> Column:
-    text = F.col(field.name)
+def _parse(column: str, field: T.StructField) -> Column:
+    text = F.col(column).cast(TEXT)
+    if field.dataType == TEXT:
+        return text
     # Spreadsheets and data frames export whole numbers as 3.0 in a column that has gaps.
     whole = isinstance(field.dataType, T.IntegralType)
     value = (F.regexp_replace(text, r"\.0+$", "") if whole else text).try_cast(field.dataType)
     problem = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(value, F.raise_error(problem)))
+    return F.when(~text.isin(*MISSING_MARKERS), F.coalesce(value, F.raise_error(problem)))

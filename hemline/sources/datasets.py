@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from hemline.operators.relational import lookup_join, no_rows
 from hemline.sources.csv_files import CSV_READING, CSV_WRITING
-from hemline.sources.files import SUCCESS, Location
+from hemline.sources.files import FILE_LIMIT, SUCCESS, Location
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -34,7 +34,7 @@ class _Folder:
         """A writer that replaces the folder or, if ``dynamic``, only the partitions it fills."""
         return (
             rows.write.format(self.file_format)
-            .options(**_WRITE_OPTIONS[self.file_format])
+            .options(**_WRITE_OPTIONS[self.file_format], **FILE_LIMIT)
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*partitions)

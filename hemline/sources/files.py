@@ -13,6 +13,10 @@ from pyspark.sql import SparkSession
 # Spark leaves this file in a folder once a write to it has been committed.
 SUCCESS = "_SUCCESS"
 
+# Tasks are given input by its size, and copies of a row compress to almost nothing. Without a limit
+# one task could read back a flood of them whole, and no later join could split that task's output.
+FILE_LIMIT = {"maxRecordsPerFile": "1000000"}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -70,6 +74,19 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str | None:
+        """The first line of a text file that isn't blank, if any. The file may be compressed."""
+        (system, path), jvm = self._hadoop, self.spark._jvm
+        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(system.getConf()).getCodec(path), system.open(path)
+        try:
+            stream = stream if codec is None else codec.createInputStream(stream)
+            text = getattr(jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+            lines = iter(getattr(jvm, "java.io.BufferedReader")(text).readLine, None)
+            return next(filter(str.strip, lines), None)
+        finally:
+            stream.close()
+
     def write_text(self, text: str = "") -> None:
         """Write a small control file, and any folders above it."""
         system, path = self._hadoop

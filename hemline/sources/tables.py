@@ -24,15 +24,21 @@ class Tables:
     a file or a folder of files, partitioned or not; ``export_lines.csv`` holds the raw exports.
     A DataFrame passed by keyword takes the place of the table of that name, so inputs can equally
     come from a catalog or a database. ``inputs`` may also be other ``Tables`` to start from.
+    Set ``multiline_csv`` if quoted CSV fields may hold line breaks.
     """
 
     def __init__(
-        self, spark: SparkSession, inputs: Inputs | None = None, **frames: DataFrame
+        self,
+        spark: SparkSession,
+        inputs: Inputs | None = None,
+        multiline_csv: bool = False,
+        **frames: DataFrame,
     ) -> None:
         if unknown := frames.keys() - SCHEMAS.keys():
             raise SchemaError(f"unknown tables: {', '.join(sorted(unknown))}")
-        self.spark = spark
+        self.spark, self._multiline_csv = spark, multiline_csv
         if isinstance(inputs, Tables):
+            self._multiline_csv |= inputs._multiline_csv
             self._folder, self._given = inputs._folder, inputs._given | frames
             self._opened = {k: rows for k, rows in inputs._opened.items() if k not in frames}
         else:
@@ -123,7 +129,7 @@ class Tables:
             return self.spark.read.parquet(source.path)
         if name == "export_lines":
             return read_export_lines(source)
-        return read_csv(source, SCHEMAS[name])
+        return read_csv(source, SCHEMAS[name], self._multiline_csv)
 
     def _locate(self, name: str) -> Location | None:
         if self._folder is None:

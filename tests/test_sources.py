@@ -1,8 +1,10 @@
 """Reading inputs from Parquet, CSV and a database."""
 
+import gzip
 import math
 from datetime import date
 from decimal import Decimal
+from itertools import cycle
 from pathlib import Path
 from uuid import uuid4
 
@@ -16,7 +18,7 @@ from hemline.plans.intake import extract_lookups, prepare_feeds, snapshot_lookup
 from hemline.plans.prices import price_catalog
 from hemline.quality.feeds import validate_feeds
 from hemline.rules import MARKETS
-from hemline.schemas import FEEDS, LOOKUP_KEYS, SchemaError, conform
+from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS, TEXT, SchemaError, conform
 from hemline.sources.database import Database, SourceTable, read_lookups
 from tests.support import (
     assert_same_rows,
@@ -50,10 +52,20 @@ def test_columns_are_found_by_name_and_widened(spark):
     assert only(conform(rows, "pricebooks")) == {"book": "09GB", "sku": "a", "amount": 12.5}
 
 
-def test_csv_inputs_give_the_same_prices_as_tables(spark, small_dir, tmp_path):
+def test_csv_folders_give_the_same_prices_as_tables(spark, small_dir, tmp_path):
+    markers = cycle(["", "NA", "N/A", "#N/A", "NULL"])
     for name in (*FEEDS, *LOOKUP_KEYS):
-        rows = [{"note": "x", **dict(reversed(row.items()))} for row in table_rows(small_dir, name)]
-        write_csv(tmp_path / f"{name}.csv", rows)
+        numbers = [field.name for field in SCHEMAS[name] if field.dataType != TEXT]
+        rows = [
+            row | {column: next(markers) for column in numbers if row[column] is None}
+            for row in table_rows(small_dir, name)
+        ]
+        folder = tmp_path / f"{name}.csv"
+        folder.mkdir()
+        write_csv(folder / "as declared.csv", rows[0::3])
+        write_csv(folder / "sorted [1].csv", [dict(sorted(row.items())) for row in rows[1::3]])
+        backwards = [{"note": "x", **dict(reversed(row.items()))} for row in rows[2::3]]
+        write_csv(folder / "100%.csv", backwards)
     catalog = rows_of(price_catalog(spark, str(tmp_path)))
     assert_same_rows(catalog, stated(small_dir, "price_catalog"))
 
@@ -64,17 +76,19 @@ def test_whole_numbers_in_csv_may_end_in_point_zero(spark, tmp_path):
     assert row == {"brand": " a ", "season_rank": None, "tier": 3}
 
 
-def test_csv_fields_may_hold_line_breaks(spark, tmp_path):
-    (tmp_path / "promo_exclusions.csv").write_text('sku\n"a\nb"\n')
-    assert only(Tables(spark, tmp_path)["promo_exclusions"]) == {"sku": "a\nb"}
+def test_line_breaks_in_csv_fields_must_be_announced(spark, tmp_path):
+    (tmp_path / "pricebooks.csv").write_text('book,sku,amount\n09GB,"a\nb",1\n')
+    assert only(Tables(spark, tmp_path, multiline_csv=True)["pricebooks"])["sku"] == "a\nb"
+    with pytest.raises(Exception, match="MALFORMED"):
+        Tables(spark, tmp_path)["pricebooks"].select("sku").collect()
 
 
-def test_a_large_csv_file_is_split_between_tasks(spark, tmp_path):
-    (tmp_path / "promo_exclusions.csv").write_text("sku\n" + '"a, ""b"""\n' * 3000)
+def test_a_large_csv_file_with_a_stray_quote_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "promo_exclusions.csv").write_text("sku\n" + '"a, ""b"""\n' * 3000 + 'belt 32"\n')
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         rows = Tables(spark, tmp_path)["promo_exclusions"]
         assert rows.rdd.getNumPartitions() > 4
-        assert rows_of(rows) == [{"sku": 'a, "b"'}] * 3000
+        assert_same_rows(rows_of(rows), [{"sku": 'a, "b"'}] * 3000 + [{"sku": 'belt 32"'}])
 
 
 def test_an_unreadable_number_in_csv_stops_the_job(spark, tmp_path):
@@ -83,13 +97,19 @@ def test_an_unreadable_number_in_csv_stops_the_job(spark, tmp_path):
         Tables(spark, tmp_path)["variable_costs"].collect()
 
 
-def test_csv_files_with_different_headers_are_not_bound_by_position(spark, tmp_path):
-    folder = tmp_path / "pricebooks.csv"
-    folder.mkdir()
-    (folder / "1.csv").write_text("book,sku,amount\n09GB,a,1\n")
-    (folder / "2.csv").write_text("sku,book,amount\nb,09GB,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        Tables(spark, tmp_path)["pricebooks"].collect()
+def test_each_csv_file_is_bound_by_its_own_header_and_folder(spark, tmp_path):
+    folder = tmp_path / "pricebooks.csv" / "book=09GB"
+    folder.mkdir(parents=True)
+    (folder / "1.csv").write_text("SKU,sku,Amount\nother,NA,1\n")
+    (folder / "2.csv.gz").write_bytes(gzip.compress(b'\n"amount",sku\nNA,b\n'))
+    (folder / "empty.csv").write_text("")
+    assert_same_rows(
+        rows_of(Tables(spark, tmp_path)["pricebooks"]),
+        [{"book": "09GB", "sku": sku, "amount": x} for sku, x in (("NA", 1.0), ("b", None))],
+    )
+    (folder / "3.csv").write_text("sku,price\nc,1\n")
+    with pytest.raises(SchemaError, match="3.csv: amount is missing"):
+        Tables(spark, tmp_path).check("pricebooks")
 
 
 def test_only_the_markets_books_are_read_from_partitioned_pricebooks(spark, small_dir, tmp_path):
