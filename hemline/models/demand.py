@@ -19,8 +19,8 @@ from hemline.sources.tables import Inputs, Tables
 FORECAST_DAYS = 14
 SLOW_SELLER_DAYS = 28
 
-# With fewer training rows than this a model would mostly fit noise, and a simple rule is used.
-_MIN_TRAINING_ROWS = 50
+# The ``estimator`` that the scores name when there is nothing to fit a model to.
+UNFITTED = "rate so far; no model could be fitted"
 
 # Predictions are rounded so that the order in which tasks sum the training data can't show.
 _DECIMALS = 6
@@ -30,16 +30,17 @@ def forecast_units(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Score
     """Forecast the units of the two weeks from ``cutoff`` for every SKU that has sold before it.
 
     One ridge regression on the logarithm of units serves all SKUs. Its error is compared with that
-    of simply repeating the previous two weeks.
+    of simply repeating the previous two weeks. Only if no SKU had sold two weeks before the cut-off
+    is there no fit; the scores then say that the rate so far was carried on.
     """
     views = training_and_current_views(ledger, archive, cutoff, FORECAST_DAYS)
     training, current = (view.where("has_sold") for view in views)
-    if training.count() < _MIN_TRAINING_ROWS:
-        predicted = current.withColumn("prediction", F.col("unit_rate"))
+    if training.isEmpty():
+        estimator, predicted = UNFITTED, current.withColumn("prediction", F.col("unit_rate"))
     else:
         labelled = training.withColumn("label", F.log1p("actual_units"))
         model = LinearRegression(solver="normal", regParam=1e-3).fit(labelled)
-        predicted = model.transform(current)
+        estimator, predicted = "ridge regression", model.transform(current)
     forecast = F.round(F.expm1(F.greatest("prediction", F.lit(0.0))), _DECIMALS)
     forecasts = predicted.select(
         "sku", "previous_units", "actual_units", forecast.alias("forecast_units")
@@ -53,7 +54,7 @@ def forecast_units(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Score
         error("forecast_units").alias("model_error"),
         error("previous_units").alias("baseline_error"),
     )
-    return Scored(forecasts, scores.first().asDict())
+    return Scored(forecasts, {"estimator": estimator, **scores.first().asDict()})
 
 
 def demand_forecast(
@@ -77,7 +78,8 @@ def risk_of_no_sale(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Scor
     """The probability that a SKU received before ``cutoff`` sells nothing in the next four weeks.
 
     A logistic regression, scored by the area under its ROC curve and by its mean squared error
-    beside that of the best constant.
+    beside that of the best constant. Only if the history doesn't show both outcomes is there no
+    fit; the scores then say that the risk comes from the rate so far.
     """
     views = training_and_current_views(ledger, archive, cutoff, SLOW_SELLER_DAYS)
     unsold, label = F.col("actual_units") == 0, F.col("label")
@@ -85,12 +87,13 @@ def risk_of_no_sale(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Scor
         view.where("was_received").withColumn("label", unsold.cast("double")) for view in views
     )
     n_rows, n_unsold = training.agg(F.count("*"), F.count_if(unsold)).first()
-    if n_rows < _MIN_TRAINING_ROWS or n_unsold in (0, n_rows):
+    if n_unsold in (0, n_rows):
         # The chance of no sale for a geometric demand at the SKU's rate so far.
-        rated = current.withColumn("risk", F.exp(-F.col("sale_rate")))
+        estimator, rated = UNFITTED, current.withColumn("risk", F.exp(-F.col("sale_rate")))
     else:
         model = LogisticRegression(regParam=1e-2, maxIter=25).fit(training)
         rated = model.transform(current).withColumn("risk", vector_to_array("probability")[1])
+        estimator = "logistic regression"
     rated = rated.withColumn("risk", F.round("risk", _DECIMALS))
 
     errors = rated.agg(
@@ -101,7 +104,7 @@ def risk_of_no_sale(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Scor
     curve = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = curve.evaluate(rated) if errors["constant_squared_error"] else None
     risks = rated.select("sku", unsold.alias("unsold"), "risk")
-    return Scored(risks, {**errors.asDict(), "area_under_roc": area})
+    return Scored(risks, {"estimator": estimator, **errors.asDict(), "area_under_roc": area})
 
 
 def slow_seller_risk(

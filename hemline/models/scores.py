@@ -17,7 +17,7 @@ class Scored(NamedTuple):
     """Predictions and their quality on data that the model has not seen; None if unmeasurable."""
 
     predictions: DataFrame
-    scores: dict[str, float | None]
+    scores: dict[str, str | float | None]
 
     def report(self, name: str, output_dir: str | None) -> DataFrame:
         """Log the scores, store them as ``scores/<name>.json`` and return the predictions."""

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from hemline.models.demand import demand_forecast, slow_seller_risk
+from hemline.models.demand import UNFITTED, demand_forecast, slow_seller_risk
 from hemline.models.retail_prices import retail_price_imputation
 from hemline.models.segments import sku_segments
 from hemline.statements import statement
@@ -68,6 +68,7 @@ def test_the_forecast_beats_repeating_the_last_two_weeks(spark, typical_dir, out
     model, baseline = error(result.forecast_units), error(result.previous_units)
     assert model <= 0.92 * baseline
     expected = {"n_skus": len(result), "model_error": model, "baseline_error": baseline}
+    expected["estimator"] = "ridge regression"
     assert stored_scores(output_dir, "demand_forecast") == pytest.approx(expected)
 
 
@@ -98,11 +99,29 @@ def test_nothing_after_the_cutoff_reaches_a_model(spark, small_dir, inputs, job,
     assert_same_rows(after, before)
 
 
-def test_too_little_history_falls_back_on_the_rate_so_far(spark, inputs):
-    moves = [move(1, "receipt", "2026-01-01", qty=9), move(2, "sale", "2026-01-02", qty=2)]
+def test_without_history_the_rate_so_far_is_used_and_the_scores_say_so(spark, inputs, output_dir):
+    moves = [move(1, "receipt", "2026-01-01", qty=9), move(2, "sale", "2026-01-07", qty=2)]
     data_dir = inputs(stock_moves=moves)
-    assert only(demand_forecast(spark, data_dir))["forecast_units"] == pytest.approx(2 * 14 / 20)
-    assert 0 < only(slow_seller_risk(spark, data_dir))["risk"] < 0.5
+    forecast = only(demand_forecast(spark, data_dir, output_dir))
+    assert forecast["forecast_units"] == pytest.approx(2 * 14 / 20)
+    assert only(slow_seller_risk(spark, data_dir, output_dir))["risk"] == 1
+    for name in ("demand_forecast", "slow_seller_risk"):
+        assert stored_scores(output_dir, name)["estimator"] == UNFITTED
+
+
+@pytest.mark.parametrize("n_skus", [2, 49, 50])
+def test_any_number_of_training_rows_is_fitted(spark, inputs, output_dir, n_skus):
+    # Every second SKU stops selling after November.
+    days = ["2025-11-20", "2025-12-05", "2025-12-20", "2026-01-10", "2026-01-25"]
+    events = [(n, "receipt", "2025-11-04", 99) for n in range(n_skus)]
+    events += [(n, "sale", day, 3) for n in range(n_skus) for day in days[: 5 if n % 2 else 1]]
+    moves = [move(i, kind, day, sku=str(n), qty=q) for i, (n, kind, day, q) in enumerate(events)]
+    data_dir = inputs(stock_moves=moves)
+    risks = rows_of(slow_seller_risk(spark, data_dir, output_dir).orderBy("risk"))
+    assert [row["unsold"] for row in risks] == sorted(row["unsold"] for row in risks)
+    assert len(rows_of(demand_forecast(spark, data_dir, output_dir))) == n_skus
+    assert stored_scores(output_dir, "slow_seller_risk")["estimator"] == "logistic regression"
+    assert stored_scores(output_dir, "demand_forecast")["estimator"] == "ridge regression"
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "typical_dir", "awkward_dir"])
