@@ -23,8 +23,14 @@ from hemline.sources.workspace import materialize
 # SKUs are compared by their sales in this many days before a run.
 BASELINE_DAYS = 28
 
-# The least number of held SKUs that makes a comparison.
-MIN_CONTROLS = 5
+# Ever closer sets of held SKUs to compare a cut with. The rate of each is shrunk towards that of
+# the one before, which weighs as much as this many held SKUs.
+_STRATA = {
+    "run": ("calc_date",),
+    "band": ("calc_date", "sales_band"),
+    "category": ("calc_date", "sales_band", "category"),
+}
+_PRIOR_CONTROLS = 2.0
 
 # A cut is reported under the first band whose depth it stays below.
 DEPTH_BANDS = {"under 10%": 0.10, "10% to 20%": 0.20}
@@ -68,26 +74,35 @@ def weekly_panel(archive: DataFrame, ledger: DataFrame, feeds: DataFrame) -> Dat
 def matched_cuts(panel: DataFrame) -> DataFrame:
     """The cuts of a ``weekly_panel`` with the ``expected_units`` had the price been held.
 
-    Held SKUs are summed per stratum, not paired with cuts. A cut whose category has too few is
-    compared across categories, and has no expectation if there are still too few.
+    Held SKUs are summed per stratum, not paired with cuts. Every cut gets an expectation, at worst
+    that its sales would have gone on as before. It ``is_matched`` if a held SKU of the same run had
+    sold about as much; the expectation of any other is an extrapolation.
     """
     # One is added so that SKUs that sold nothing have a size, and form a band of their own.
     size = F.col("baseline_units") + 1.0
     banded = materialize(panel.withColumn("sales_band", F.floor(2.0 * F.log2(size))))
     is_cut = F.col("new_price") < F.col("old_price")
     cuts, controls = banded.where(is_cut), banded.where(~is_cut)
-    strata = {"close": ("calc_date", "sales_band", "category"), "wide": ("calc_date", "sales_band")}
-    for name, keys in strata.items():
-        rate = F.when(F.count("*") >= MIN_CONTROLS, F.sum("units") / F.sum(size))
-        cuts = lookup_join(cuts, controls.groupBy(*keys).agg(rate.alias(name)), *keys)
-    return cuts.withColumn("expected_units", size * F.coalesce(*strata)).drop(*strata)
+    cuts = cuts.withColumn("rate", F.lit(7 / BASELINE_DAYS))
+    for name, keys in _STRATA.items():
+        held = controls.groupBy(*keys).agg(
+            F.count("*").alias(f"n_in_{name}"), (F.sum("units") / F.sum(size)).alias("held_rate")
+        )
+        trust = F.col(f"n_in_{name}") / (F.col(f"n_in_{name}") + _PRIOR_CONTROLS)
+        shrunk = F.col("rate") + F.zeroifnull(trust * (F.col("held_rate") - F.col("rate")))
+        cuts = lookup_join(cuts, held, *keys).withColumn("rate", shrunk).drop("held_rate")
+    return cuts.select(
+        *panel.columns,
+        F.col("n_in_band").isNotNull().alias("is_matched"),
+        (size * F.col("rate")).alias("expected_units"),
+    )
 
 
 def response_totals() -> list[Column]:
     """Aggregates over ``matched_cuts`` from which ``implied_elasticity`` follows."""
     expected = F.col("expected_units")
     return [
-        sum_where(expected.isNotNull(), F.col("units")).alias("units"),
+        F.sum("units").alias("units"),
         F.sum(expected).alias("expected_units"),
         F.sum(expected * F.log(F.col("new_price") / F.col("old_price"))).alias("weighted_log_cut"),
     ]
@@ -104,7 +119,8 @@ def summarize_effects(cuts: DataFrame) -> DataFrame:
     """The effect of ``matched_cuts`` in their first week, by category and depth.
 
     Money is at listed IM prices, and the margin leaves out SKUs of unknown cost. The standard error
-    is from the spread between cuts and takes the far more numerous controls as given.
+    is from the spread between cuts and takes the far more numerous controls as given. Every cut is
+    in every total, and the ``unmatched`` columns show how much rests on no close comparison.
     """
     old, new, cost = F.col("old_price"), F.col("new_price"), F.col("cost")
     units, expected = F.col("units"), F.col("expected_units")
@@ -113,9 +129,11 @@ def summarize_effects(cuts: DataFrame) -> DataFrame:
         cuts.groupBy("category", first_match(bands, default=DEEPEST_BAND).alias("depth_band"))
         .agg(
             F.count("*").alias("n_cuts"),
-            F.count(expected).alias("n_matched"),
+            F.count_if("is_matched").alias("n_matched"),
             *response_totals(),
             F.sum(units - expected).alias("extra_units"),
+            sum_where(~F.col("is_matched"), units).alias("unmatched_units"),
+            sum_where(~F.col("is_matched"), units - expected).alias("unmatched_extra_units"),
             (F.stddev(units - expected) * F.sqrt(F.count(expected))).alias("extra_units_error"),
             F.sum(units * new - expected * old).alias("extra_revenue"),
             F.sum(units * (new - cost) - expected * (old - cost)).alias("extra_margin"),

@@ -2,25 +2,29 @@
 
 Weekly demand is a SKU's recent rate of sale times its relative price to the power of its
 category's elasticity. A plan earns the margin on what it sells, less a write-down on every unit
-by which it misses the sell-through goal. It never raises the price, and keeps to the step and the
-margin floor of the SKU's own rule.
+by which it misses the sell-through goal. It keeps to the step and the margin floor of the SKU's own
+rule, and raises a price only at the start, where that rule lifts it to the floor.
 
 Demand is the same in every week, so a unit of stock is worth the same in every week and one price
-is best in all of them. The best plan therefore moves to some price as fast as the step allows
-and stays there, and trying a ladder of such prices replaces a search over all sequences.
+is best in all of them. The best plan therefore moves to some price as fast as the step allows and
+stays there; as prices are whole, it may first spend some weeks one unit above it. Earnings rise and
+then fall as that price is lowered, so bisection finds the best of all feasible prices. Only where
+the stock or the goal is just met can an uneven mix of prices gain more, by a few parts in 10,000.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.functions.choices import record
 from hemline.functions.dates import utc_midnight, weeks_between
-from hemline.functions.iteration import successive
+from hemline.functions.iteration import pipe, successive
 from hemline.functions.numeric import is_positive
 from hemline.models import markdown_effect
+from hemline.operators.barriers import compile_apart
 from hemline.operators.channels import net_retail, price_at_margin
 from hemline.operators.ledger import counted_sales
 from hemline.operators.promotions import outside_promotions
@@ -28,11 +32,9 @@ from hemline.operators.relational import lookup_join
 from hemline.operators.stock import gross_margin
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
+from hemline.seasons import AGED
 from hemline.sources.tables import Inputs, Tables
 
-# The number of equal steps into which the way from today's price to the floor is divided.
-LADDER_STEPS = 20
-
 # The share of its cost that a unit loses by being left over, as the deepest old-season band does.
 WRITE_DOWN = 0.35
 
@@ -46,7 +48,8 @@ def plannable_articles(margins: DataFrame, rules: Rules) -> DataFrame:
     """One row per stocked and priced SKU outside promotions, with the limits on its plan.
 
     Of repeated feed rows, the one with the most stock is used. Stock that has no season end of its
-    own is planned to the current season's.
+    own is planned to the current season's. Aged stock, and carry-over stock that its rule marks
+    down, has the goal of selling out.
     """
     calendar = rules.calendar
     cost, stock, sold = F.col("eur_cost_price"), F.col("available_qty"), F.col("actual_st")
@@ -54,6 +57,10 @@ def plannable_articles(margins: DataFrame, rules: Rules) -> DataFrame:
     weeks_left = F.ceil(weeks_between(F.col("calc_date"), ends)).cast("int")
     retail_cap = F.when(F.col("pb_row1") > 0, net_retail(rules.channels))
     units_to_goal = F.try_divide(stock * (F.col("eos_st_goal") - sold), 1.0 - sold)
+    to_clear = F.col("cohort").isin(*AGED) | (F.col("max_reduction") < 0)
+    goal = F.when(to_clear, stock).when(sold.between(0, 1), units_to_goal)
+    floor = price_at_margin(cost, F.coalesce("eos_tm", "calculated_tm"))
+    lifted = F.when(F.col("new_tm") > F.col("actual_gm_im"), F.ceil(floor))
     limits = F.struct(
         stock,
         cost,
@@ -62,10 +69,10 @@ def plannable_articles(margins: DataFrame, rules: Rules) -> DataFrame:
         markdown_effect.category().alias("category"),
         F.datediff("calc_date", "publishing_date").alias("days_online"),
         F.greatest(weeks_left, F.lit(1)).alias("n_weeks"),
-        F.least("pb_im", retail_cap).alias("top_price"),
-        price_at_margin(cost, F.coalesce("eos_tm", "calculated_tm")).alias("floor_price"),
+        F.least(F.greatest("pb_im", lifted), retail_cap).alias("top_price"),
+        floor.alias("floor_price"),
         F.abs("max_reduction").alias("step"),
-        F.greatest(F.when(sold.between(0, 1), units_to_goal), F.lit(0.0)).alias("units_to_goal"),
+        F.greatest(goal, F.lit(0.0)).alias("units_to_goal"),
     )
     return (
         outside_promotions(margins)
@@ -110,69 +117,103 @@ def with_demand(
 def best_plans(articles: DataFrame, run_date: date, write_down: float = WRITE_DOWN) -> DataFrame:
     """One row per SKU and week, with the price of its best plan and what that should sell.
 
-    The articles are spread by SKU once; trying, choosing and replaying plans then needs no shuffle.
+    Plans are tried within the row, by the same weekly outcomes that are returned.
     """
-    chosen = _with_best_target(articles.repartition("sku"), write_down)
-    price, demand = F.col("price"), F.col("demand")
-    earlier = Window.partitionBy("sku").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    unsold = F.col("available_qty") - F.zeroifnull(F.sum(demand).over(earlier))
-    units = F.least(demand, "opening_stock")
-    return (
-        _with_price_and_demand(_weeks(chosen))
-        .withColumn("opening_stock", F.greatest(unsold, F.lit(0.0)))
-        .select(
-            "cohort",
-            "sku",
-            F.date_add(F.lit(run_date), F.col("week") * 7).alias("calc_date"),
-            "pb_im",
-            "elasticity",
-            price.alias("planned_price"),
-            gross_margin(price).alias("planned_tm"),
-            units.alias("expected_units"),
-            (units * (price - F.col("eur_cost_price"))).alias("expected_margin"),
-            (F.col("opening_stock") - units).alias("expected_stock"),
-        )
-    )
+    cost, top = F.col("eur_cost_price"), F.col("top_price")
 
+    def step_down(price: Column, _: Column) -> Column:
+        return F.least(price, F.ceil(cost / (cost / price + F.col("step"))))
 
-def _with_best_target(articles: DataFrame, write_down: float) -> DataFrame:
-    """Add the ``target_price`` whose plan earns most; of equally good ones, the highest."""
-    top, cost, demand = F.col("top_price"), F.col("eur_cost_price"), F.col("demand")
-    room = top - F.least("floor_price", top)
-    rungs = F.sequence(F.lit(0), F.when(room > 0, LADDER_STEPS).otherwise(0))
-    # A plan that runs out of stock is taken to sell it at its mean price.
-    sold = F.least(demand, "available_qty")
-    missed = F.greatest(F.col("units_to_goal") - sold, F.lit(0.0))
-    earnings = F.col("margin") * sold / demand - write_down * cost * missed
-    return (
-        _weeks(articles)
-        .withColumn("rung", F.explode(rungs))
-        .withColumn("target_price", top - room * F.col("rung") / LADDER_STEPS)
-        .transform(_with_price_and_demand)
-        .groupBy(*articles.columns, "rung", "target_price")
-        .agg(F.sum(demand).alias("demand"), F.sum(demand * (F.col("price") - cost)).alias("margin"))
-        .groupBy(*articles.columns)
-        .agg(F.max_by("target_price", F.struct(earnings, "target_price")).alias("target_price"))
+    reachable = F.slice(successive(top, F.sequence(F.lit(1), "n_weeks"), step_down), 2, "n_weeks")
+    steps = {
+        "reachable": reachable,
+        "target": _best_target(write_down),
+        "plan": _best_plan_near(F.col("target"), write_down),
+    }
+    for name, value in steps.items():
+        articles = compile_apart(articles.withColumn(name, value))
+
+    weeks = F.posexplode_outer(_outcomes(F.col("plan.target"), F.col("plan.delay")))
+    price, units = F.col("outcome.price"), F.col("outcome.units")
+    return articles.select("*", weeks.alias("week", "outcome")).select(
+        "cohort",
+        "sku",
+        F.date_add(F.lit(run_date), F.col("week") * 7).alias("calc_date"),
+        "pb_im",
+        "elasticity",
+        price.alias("planned_price"),
+        gross_margin(price).alias("planned_tm"),
+        units.alias("expected_units"),
+        (units * (price - cost)).alias("expected_margin"),
+        F.col("outcome.stock").alias("expected_stock"),
     )
 
 
-def _weeks(articles: DataFrame) -> DataFrame:
-    """One row per ``week``, from 0, with the lowest whole price that full steps can reach."""
+def _outcomes(target: Column, delay: Column | int) -> Column:
+    """Each week's price, units and closing stock, going to ``target`` but not before ``delay``."""
+
+    def price_in(reachable: Column, week: Column) -> Column:
+        return F.least("top_price", F.greatest(reachable, target + (week < delay).cast("int")))
+
+    def sell(before: Column, price: Column) -> Column:
+        demand = F.col("weekly_units") * F.pow(price / F.col("pb_im"), F.col("elasticity"))
+        return pipe(
+            F.least(demand, before["stock"]),
+            lambda units: record(price=price, units=units, stock=before["stock"] - units),
+        )
+
+    opening = record(price=0.0, units=0.0, stock=F.col("available_qty").cast("double"))
+    return F.slice(successive(opening, F.transform("reachable", price_in), sell), 2, "n_weeks")
+
+
+def _earnings(target: Column, delay: Column | int, write_down: float) -> Column:
     cost = F.col("eur_cost_price")
 
-    def step_down(price: Column, _: Column) -> Column:
-        return F.least(price, F.ceil(cost / (cost / price + F.col("step"))))
+    def add(total: Column, week: Column) -> Column:
+        margin = total["margin"] + week["units"] * (week["price"] - cost)
+        return record(margin=margin, sold=total["sold"] + week["units"])
+
+    def less_write_down(total: Column) -> Column:
+        missed = F.greatest(F.col("units_to_goal") - total["sold"], F.lit(0.0))
+        return total["margin"] - write_down * cost * missed
+
+    return F.aggregate(_outcomes(target, delay), record(margin=0.0, sold=0.0), add, less_write_down)
+
+
+def _lowest_target() -> Column:
+    """Rounded up, so that a whole price never breaks the floor."""
+    floor = F.least("floor_price", "top_price")
+    return F.ceil(F.greatest(floor, F.element_at("reachable", -1))).cast("double")
+
+
+def _best_target(write_down: float) -> Column:
+    """The highest whole price below which the next one earns no more."""
+    low, high = _lowest_target(), F.ceil("top_price").cast("double")
+
+    def halve(span: Column, _: Column) -> Column:
+        middle = F.ceil((span["low"] + span["high"]) / 2).cast("double")
+        lower_pays = _earnings(middle - 1, 0, write_down) > _earnings(middle, 0, write_down)
+        return (
+            F.when(span["low"] >= span["high"], span)
+            .when(lower_pays, span.withField("high", middle - 1))
+            .otherwise(span.withField("low", middle))
+        )
+
+    halvings = F.array_repeat(F.lit(0), F.ceil(F.log2(high - low + 1)).cast("int"))
+    return F.aggregate(halvings, record(low=low, high=high), halve)["high"]
+
+
+def _best_plan_near(best: Column, write_down: float) -> Column:
+    """The best mix of a price with the one above or below it; of equally good ones, the dearest."""
 
-    prices = successive(F.col("top_price"), F.sequence(F.lit(1), "n_weeks"), step_down)
-    weekly = F.slice(prices, 2, "n_weeks")
-    return articles.select("*", F.posexplode(weekly).alias("week", "reachable_price"))
+    def plans(target: Column) -> Column:
+        def plan(delay: Column) -> Column:
+            return record(earnings=_earnings(target, delay, write_down), target=target, delay=delay)
 
+        return F.transform(F.sequence(F.lit(0), F.col("n_weeks") - 1), plan)
 
-def _with_price_and_demand(weeks: DataFrame) -> DataFrame:
-    """Prices are rounded up to whole amounts, so that rounding never breaks the floor."""
-    price = F.least("top_price", F.greatest(F.ceil("target_price"), "reachable_price"))
-    response = F.pow(F.col("price") / F.col("pb_im"), F.col("elasticity"))
-    return weeks.withColumn("price", price).withColumn("demand", F.col("weekly_units") * response)
+    targets = F.array_distinct(F.array(best, F.greatest(best - 1, _lowest_target())))
+    return F.array_max(F.flatten(F.transform(targets, plans)))
 
 
 def optimal_markdown_plan(
@@ -186,6 +227,6 @@ def optimal_markdown_plan(
     ledger = tables["stock_moves"].where(F.col("moved_at") < utc_midnight(run_date))
     complete = tables["price_archive"].where(F.col("calc_date") <= run_date - timedelta(weeks=1))
     panel = markdown_effect.weekly_panel(complete, ledger, tables.feeds())
-    cuts = markdown_effect.matched_cuts(panel)
+    cuts = markdown_effect.matched_cuts(panel).where("is_matched")
     articles = plannable_articles(repricing.promoted_margins(tables, rules), rules)
     return best_plans(with_demand(articles, cuts, ledger, run_date), run_date, write_down)

@@ -8,8 +8,15 @@ from functools import cache
 import numpy as np
 import pytest
 
+from hemline import DEFAULT_RULES, Tables
 from hemline.models.markdown_effect import markdown_causal_effect
-from hemline.models.markdown_plan import WRITE_DOWN, best_plans, optimal_markdown_plan
+from hemline.models.markdown_plan import (
+    WRITE_DOWN,
+    best_plans,
+    optimal_markdown_plan,
+    plannable_articles,
+)
+from hemline.plans import repricing
 from tests.support import frame, move, only, product, rows_of, stated
 
 RUN_DATE = date(2026, 2, 3)
@@ -63,6 +70,21 @@ def test_every_cut_is_accounted_for(spark, request, tables):
     assert all(map(math.isfinite, numbers))
 
 
+def test_a_best_seller_without_a_peer_counts_and_is_shown_apart(spark, inputs):
+    # Per SKU: its price after the run, and its units in the four weeks before and the week after.
+    skus = {"best": (170.0, 4000, 3000), "cut": (170.0, 7, 5), "held": (200.0, 7, 2)}
+    archive, moves = [], []
+    for sku, (price, *units) in skus.items():
+        for day, price, qty in zip((CUT_DATE - timedelta(7), CUT_DATE), (200.0, price), units):
+            archive.append({"sku": sku, "calc_date": day, "pb_im_arc": price})
+            moves.append(move(len(moves), "sale", day.isoformat(), sku=sku, qty=qty))
+    effect = only(markdown_causal_effect(spark, inputs(price_archive=archive, stock_moves=moves)))
+    assert (effect["n_cuts"], effect["n_matched"]) == (2, 1)
+    assert (effect["units"], effect["unmatched_units"]) == (3005, 3000)
+    assert effect["expected_units"] == pytest.approx(4001 / 4 + 2)
+    assert effect["extra_units"] - effect["unmatched_extra_units"] == pytest.approx(3)
+
+
 def earnings_of_best_sequence(article):
     """Try every falling sequence of whole prices that keeps to the floor and the step."""
     cost, top = article["eur_cost_price"], article["top_price"]
@@ -85,13 +107,15 @@ def earnings_of_best_sequence(article):
 def test_plans_earn_as_much_as_the_best_of_all_price_sequences(spark):
     draw = np.random.default_rng(5)
     fixed = {"eur_cost_price": 30.0, "pb_im": 70.0, "top_price": 70.0, "floor_price": 33.0}
+    # With 149 feasible prices, only three weeks can be searched exhaustively.
+    dear = {name: 4 * amount for name, amount in fixed.items()}
     articles = {}
-    for n in range(60):
-        stock = int(draw.integers(5, 80))
-        articles[f"s{n}"] = fixed | {
+    for n in range(90):
+        stock = int(draw.integers(5, 80 if n < 60 else 30))
+        articles[f"s{n}"] = (fixed if n < 60 else dear) | {
             "sku": f"s{n}",
             "available_qty": stock,
-            "n_weeks": 4,
+            "n_weeks": 4 if n < 60 else 3,
             "step": float(draw.choice([0.05, 0.10])),
             "units_to_goal": stock * float(draw.choice([0.0, 0.5, 0.9])),
             "weekly_units": draw.uniform(0.5, 6.0),
@@ -100,11 +124,31 @@ def test_plans_earn_as_much_as_the_best_of_all_price_sequences(spark):
     weeks = defaultdict(list)
     for row in rows_of(best_plans(frame(spark, ARTICLE, articles.values()), RUN_DATE)):
         weeks[row["sku"]].append(row)
+    shortfalls = []
     for sku, article in articles.items():
         missed = article["units_to_goal"] - sum(row["expected_units"] for row in weeks[sku])
         margin = sum(row["expected_margin"] for row in weeks[sku])
         earnings = margin - WRITE_DOWN * article["eur_cost_price"] * max(missed, 0)
-        assert earnings == pytest.approx(earnings_of_best_sequence(article), abs=0.01 * margin)
+        shortfalls.append(abs(earnings_of_best_sequence(article) - earnings) / margin)
+    # Now and then an uneven mix of whole prices happens to use up the stock a shade more exactly.
+    assert np.mean(np.array(shortfalls) < 1e-12) > 0.95
+    assert max(shortfalls) < 3e-4
+    assert sum(plan[-1]["expected_stock"] == 0 for plan in weeks.values()) > 10
+
+
+def test_plans_are_lifted_as_their_rule_lifts_and_aged_stock_is_to_be_cleared(spark, inputs):
+    products = [
+        product(sku="lifted", pb_im=80.0),
+        product(sku="capped", pb_im=80.0, pb_row1=109.8),
+        product(sku="never lifted", pb_im=80.0, season="SS25"),
+    ]
+    data_dir = inputs(products=products)
+    plans = rows_of(optimal_markdown_plan(spark, data_dir))
+    prices = {(row["sku"], row["planned_price"]) for row in plans}
+    assert prices == {("lifted", 96), ("capped", 109.8 / 1.22), ("never lifted", 80)}
+    margins = repricing.promoted_margins(Tables(spark, data_dir), DEFAULT_RULES)
+    aged = plannable_articles(margins, DEFAULT_RULES).where("cohort = 'last'")
+    assert only(aged)["units_to_goal"] == 8
 
 
 @pytest.mark.parametrize("tables", ["typical_dir", "awkward_dir"])
@@ -129,9 +173,11 @@ def test_plans_keep_to_the_rules_and_the_stock(spark, request, tables):
 
 def keeps_to_its_rule(plan, article):
     retail = article["pb_row1"] / 1.22 if (article["pb_row1"] or 0) > 0 else math.inf
-    margins = [1 - article["eur_cost_price"] / min(article["pb_im"], retail)]
-    margins += [row["planned_tm"] for row in plan]
     floor = article["calculated_tm"] if article["eos_tm"] is None else article["eos_tm"]
+    cost, start = article["eur_cost_price"], article["pb_im"]
+    if article["actual_gm_im"] < article["new_tm"] and floor < 1:
+        start = max(start, math.ceil(cost / (1 - floor)))
+    margins = [1 - cost / min(start, retail), *(row["planned_tm"] for row in plan)]
     steps = [before - after for before, after in zip(margins, margins[1:])]
     return (
         all(0 <= step <= abs(article["max_reduction"]) + 1e-9 for step in steps)
