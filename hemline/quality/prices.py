@@ -55,12 +55,15 @@ def price_guardrail_audit(
 def deciding_rule(rules: Rules) -> Column:
     """The name of the rule that had the last word on a priced row's IM price."""
     margin, new_margin = F.col("actual_gm_im"), F.col("new_tm")
-    carryover_floor = F.when(F.col("cohort") == CARRYOVER, rules.carryover_floor)
+    is_carryover = F.col("cohort") == CARRYOVER
+    carryover_floor = F.when(is_carryover, rules.carryover_floor)
     paced_step = F.col("tm_reduction") == F.col("max_reduction")
     return first_match(
         [
             (F.col("pb_row1").isNull(), "no_retail_price"),
+            (F.col("eur_cost_price").isNull(), "no_cost"),
             (F.col("new_pb_im") == net_retail(rules.channels), "retail_cap"),
+            (is_carryover & (new_margin > margin), "fast_seller_rise"),
             (new_margin == F.coalesce("eos_tm", carryover_floor), "margin_floor"),
             ((new_margin == margin) | (F.col("tm_reduction") <= 0), "held"),
             (paced_step | (new_margin != F.col("calculated_tm")), "step_limit"),
@@ -75,8 +78,10 @@ def price_explanations(
 ) -> DataFrame:
     """Which rule decided each catalogue article's new IM price, before brand exclusions.
 
-    A price at its ``step_limit`` will move again next week; one at its ``band`` or
-    ``margin_floor`` has nowhere left to go.
+    While the article sells as it does, a price at its ``step_limit`` or on its ``pacing`` falls
+    again next week, and a ``fast_seller_rise`` goes on up to the ``retail_cap``. One that is
+    ``held``, or at its ``band`` or ``margin_floor``, stays. With ``no_cost`` an article goes to its
+    net retail price, and with ``no_retail_price`` it gets none.
     """
     return listed_articles(repricing.prices(Tables(spark, inputs), rules)).select(
         "cohort", "sku", "pb_im", "new_pb_im", "tm_diff", deciding_rule(rules).alias("decided_by")
