@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemline.operators.relational import lookup_join
+from hemline.operators.relational import hot_keys, lookup_join
 
 # What a versioned row says about its origin. Rows that no change has touched have no id or time.
 VERSION_COLUMNS = ("change_id", "changed_at", "deleted")
@@ -46,7 +46,8 @@ def apply_versions(versioned: DataFrame) -> DataFrame:
     """
     changed = versioned.where(F.col("change_id").isNotNull())
     original = versioned.where(F.col("change_id").isNull())
-    unchanged = lookup_join(original, changed.select("sku").distinct(), "sku", how="left_anti")
+    edited, hot = changed.select("sku").distinct(), hot_keys(original, "sku")
+    unchanged = lookup_join(original, edited, "sku", how="left_anti", hot=hot)
     return unchanged.unionByName(latest_per_sku(changed))
 
 

@@ -23,14 +23,17 @@ def market_entries(pricebooks: DataFrame, markets: Sequence[Market]) -> DataFram
     return pricebooks.where(F.col("book").isin(*books) & F.col("sku").isNotNull())
 
 
+def amounts_by_book(pricebooks: DataFrame, markets: Sequence[Market]) -> DataFrame:
+    """The ``market_entries``, each with its amount in the column of its book."""
+    book, amount = F.col("book"), F.col("amount")
+    amounts = (F.when(book == name, amount).alias(to) for to, name in book_columns(markets).items())
+    return market_entries(pricebooks, markets).select("sku", *amounts)
+
+
 def wide_pricebook(pricebooks: DataFrame, markets: Sequence[Market]) -> DataFrame:
     """One row per SKU with its greatest amount in each book, in a single aggregation."""
-    book, amount = F.col("book"), F.col("amount")
-    amounts = [
-        F.max(F.when(book == name, amount)).alias(column)
-        for column, name in book_columns(markets).items()
-    ]
-    return market_entries(pricebooks, markets).groupBy("sku").agg(*amounts)
+    greatest = (F.expr(f"max({column}) AS {column}") for column in book_columns(markets))
+    return amounts_by_book(pricebooks, markets).groupBy("sku").agg(*greatest)
 
 
 def market_record(market: Market, **more: Column) -> Column:

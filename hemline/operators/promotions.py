@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +13,34 @@ from hemline.operators.relational import lookup_join, union_all
 _FLAGS = {"n_promo": "in_promo", "n_promo_exc": "promo_exc"}
 
 
-def promotion_terms(promos: DataFrame, promo_exclusions: DataFrame | None = None) -> DataFrame:
+def promotion_terms(
+    promos: DataFrame, promo_exclusions: DataFrame | None = None, amounts: DataFrame | None = None
+) -> DataFrame:
     """One row per listed SKU with its number of promotion entries and its greatest B2B discount.
 
-    With ``promo_exclusions`` its entries there are counted too, in the same aggregation, so that
-    the stock is joined once for both lists.
+    With ``promo_exclusions`` its entries there are counted too, and with pricebook ``amounts`` it
+    gets the greatest of each. It is all one aggregation, so that the stock is joined only once.
     """
     lists = [promos.select("sku", "max_disc_b2b", F.lit(True).alias("promoted"))]
     counts = [F.count("promoted").alias("n_promo")]
     if promo_exclusions is not None:
         lists.append(promo_exclusions.select("sku", F.lit(True).alias("barred")))
         counts.append(F.count("barred").alias("n_promo_exc"))
-    entries = union_all(lists).where(F.col("sku").isNotNull())
-    return entries.groupBy("sku").agg(*counts, F.max("max_disc_b2b").alias("max_disc_b2b"))
+    numbers = ["max_disc_b2b"]
+    if amounts is not None:
+        lists.append(amounts)
+        numbers += [name for name in amounts.columns if name != "sku"]
+    greatest = (F.expr(f"max({name}) AS {name}") for name in numbers)
+    return union_all(lists).where(F.col("sku").isNotNull()).groupBy("sku").agg(*counts, *greatest)
 
 
-def with_promotions(rows: DataFrame, terms: DataFrame) -> DataFrame:
+def with_promotions(rows: DataFrame, terms: DataFrame, hot_skus: Sequence = ()) -> DataFrame:
     """Add a SKU's ``promotion_terms`` and their flags, ``in_promo`` and ``promo_exc``."""
     columns = {}
     for count in (name for name in terms.columns if name in _FLAGS):
         columns[count] = F.coalesce(count, F.lit(0))
         columns[_FLAGS[count]] = flag(F.col(count) > 0)
-    return lookup_join(rows, terms, "sku").withColumns(columns)
+    return lookup_join(rows, terms, "sku", hot=hot_skus).withColumns(columns)
 
 
 def outside_promotions(rows: DataFrame) -> DataFrame:

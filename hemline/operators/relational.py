@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,22 @@ from pyspark.sql.types import StructType
 
 from hemline.functions.choices import record
 
+# A key is hot from this share of the rows, so there are at most a hundred of them.
+_HOT_SHARE = 0.01
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Every hot value of ``key`` and perhaps a few others, from one pass without a shuffle."""
+    return rows.freqItems([key], _HOT_SHARE).first()[0]
+
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    *keys: str,
+    how: str = "left",
+    nulls_match: bool = False,
+    hot: Sequence = (),
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a lookup with one row per key.
 
@@ -22,16 +35,27 @@ def lookup_join(
     shuffle, and a lookup that was just aggregated by its key does not. Joining on the key's hash
     as well gives each side a shuffle of its own, and lets the sort compare numbers, not text.
 
+    Adaptive execution goes by compressed size, and so can overlook a flood of copies of one row.
+    Rows with one of the ``hot`` values of the first key are salted instead: they stay as spread
+    out as they were, and their few lookup rows are repeated for every salt.
+
     The keys must have the same types on both sides.
     """
     others = {key: f"_lookup_{key}" for key in keys}
     pairs = [(F.col(key), F.col(other)) for key, other in others.items()]
+    lookup = lookup.withColumnsRenamed(others)
+    if hot:
+        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        own, other = (F.when(x.isNull() | x.isin(*hot), n_salts).otherwise(1) for x in pairs[0])
+        rows = rows.withColumn("_salt", F.spark_partition_id() % own)
+        lookup = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), other - 1)))
+        pairs.append((F.col("_salt"), F.col("_lookup_salt")))
     matches = [left.eqNullSafe(right) if nulls_match else left == right for left, right in pairs]
-    same_hash = F.col("_key_hash") == F.xxhash64(*others.values())
+    own_hash, other_hash = (F.xxhash64(*side) for side in zip(*pairs))
     return (
-        rows.withColumn("_key_hash", F.xxhash64(*keys))
-        .join(lookup.withColumnsRenamed(others), [same_hash, *matches], how)
-        .drop("_key_hash", *others.values())
+        rows.withColumn("_key_hash", own_hash)
+        .join(lookup, [F.col("_key_hash") == other_hash, *matches], how)
+        .drop("_key_hash", "_salt", "_lookup_salt", *others.values())
     )
 
 

@@ -13,8 +13,7 @@ from hemline.functions.choices import holds
 from hemline.functions.numeric import divide_or_null, round_cents, round_whole
 from hemline.operators.barriers import with_many_columns
 from hemline.operators.channels import price_at_margin
-from hemline.operators.pricebooks import market_record
-from hemline.operators.relational import lookup_join
+from hemline.operators.pricebooks import book_columns, market_record
 from hemline.rules import Market, ResellerTerms
 
 # An article is in a sale if one of these tags holds this text, as "Added" and "added" do.
@@ -30,8 +29,8 @@ def is_offered(terms: ResellerTerms) -> Column:
     return offered
 
 
-def select_candidates(margins: DataFrame, terms: ResellerTerms) -> DataFrame:
-    """The offered articles, with their unsigned step and target contribution margin."""
+def select_candidates(margins: DataFrame, terms: ResellerTerms, *more: str) -> DataFrame:
+    """The offered articles, with their unsigned step, target contribution margin and ``more``."""
     return margins.where(is_offered(terms)).select(
         "cohort",
         "sku",
@@ -41,21 +40,26 @@ def select_candidates(margins: DataFrame, terms: ResellerTerms) -> DataFrame:
         "new_tm",
         F.abs("max_reduction").alias("max_reduction"),
         (F.col("new_tm") - terms.margin_gap).alias("target_cm"),
+        *more,
     )
 
 
-def with_market_inputs(
-    candidates: DataFrame, wide: DataFrame, variable_costs: DataFrame, markets: Sequence[Market]
+def market_inputs(
+    margins: DataFrame, variable_costs: DataFrame, terms: ResellerTerms, markets: Sequence[Market]
 ) -> DataFrame:
-    """Add the wide pricebook's columns and ``cost_rates``, each market's greatest variable cost."""
+    """The candidates with their pricebook amounts and ``cost_rates``, the greatest of each market.
+
+    ``margins`` have got their amounts together with their promotion terms.
+    """
     key, total = F.col("price_column"), F.col("total")
     rates = [F.max(F.when(key == market.cost_key, total)).alias(market.name) for market in markets]
     cost_rates = variable_costs.agg(F.struct(*rates)).scalar()
-    return lookup_join(candidates, wide, "sku").withColumn("cost_rates", cost_rates)
+    candidates = select_candidates(margins, terms, *book_columns(markets))
+    return candidates.withColumn("cost_rates", cost_rates)
 
 
 def per_market(inputs: DataFrame, markets: Sequence[Market]) -> DataFrame:
-    """One row per market for each row of ``with_market_inputs``."""
+    """One row per market for each row of ``market_inputs``."""
     rates = F.col("cost_rates")
     records = [market_record(market, total=rates[market.name]) for market in markets]
     return inputs.select(
@@ -86,7 +90,7 @@ class Quote:
 
     @classmethod
     def of_wide_row(cls, market: Market, terms: ResellerTerms) -> Quote:
-        """The quote for ``market`` of a row of ``with_market_inputs``."""
+        """The quote for ``market`` of a row of ``market_inputs``."""
         return cls(
             cost=F.col("eur_cost_price") * market.fx,
             price=F.col(market.reseller_column),

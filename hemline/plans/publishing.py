@@ -12,10 +12,10 @@ from hemline import layouts
 from hemline.operators.archive import to_archive
 from hemline.operators.catalog import price_stock, to_catalog
 from hemline.operators.channels import NEW_PRICES
-from hemline.operators.pricebooks import wide_pricebook
+from hemline.operators.pricebooks import amounts_by_book
 from hemline.operators.promotions import outside_promotions, promotion_terms, with_promotions
 from hemline.operators.relational import union_all
-from hemline.operators.resellers import select_candidates, with_market_inputs, with_wide_prices
+from hemline.operators.resellers import market_inputs, with_wide_prices
 from hemline.plans import repricing
 from hemline.plans.outputs import DETAIL, SUMMARY, Outputs
 from hemline.rules import DEFAULT_RULES, Rules
@@ -29,13 +29,10 @@ CATALOG = "all"
 RESELLERS = "resellers"
 
 
-def reseller_detail(
-    margins: DataFrame, wide: DataFrame, variable_costs: DataFrame, rules: Rules
-) -> DataFrame:
-    """Reseller prices with their working, from margins that have their promotion terms."""
+def reseller_detail(margins: DataFrame, variable_costs: DataFrame, rules: Rules) -> DataFrame:
+    """Reseller prices with their working, from margins with promotion terms and amounts."""
     terms = rules.resellers
-    candidates = select_candidates(margins, terms)
-    inputs = with_market_inputs(candidates, wide, variable_costs, terms.markets)
+    inputs = market_inputs(margins, variable_costs, terms, terms.markets)
     columns = layouts.reseller_detail_columns(terms.markets)
     return with_wide_prices(inputs, terms).selectExpr(*columns)
 
@@ -47,9 +44,9 @@ def detail_bundle(margins: DataFrame, resellers: DataFrame) -> dict[str, DataFra
 
 
 def upload_bundle(catalog: DataFrame, resellers: DataFrame, rules: Rules) -> dict[str, DataFrame]:
-    """The datasets that the shops upload: the catalogue and the reseller summary."""
+    """The datasets that the shops upload: the catalogue as laid out, and the reseller summary."""
     summary = resellers.selectExpr(*layouts.reseller_summary_columns(rules.resellers.markets))
-    return {CATALOG: layouts.catalog_layout(catalog), RESELLERS: summary}
+    return {CATALOG: catalog, RESELLERS: summary}
 
 
 def cohort_summaries(prices: DataFrame) -> dict[str, DataFrame]:
@@ -86,7 +83,7 @@ def publish_detail_report(
     """Write the audit bundle under the run date, and return the cohorts' main working columns."""
     tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
     run_date = rules.calendar.run_date
-    margins, resellers = _calculate(tables, rules, promotion_terms(tables["promos"]))
+    margins, resellers = _calculate(tables, rules)
     bundle = detail_bundle(margins, resellers)
     stored = _write(spark, bundle, partial(outputs.report, DETAIL, run_date))
     return union_all(stored[cohort] for cohort in COHORTS).select(
@@ -102,10 +99,9 @@ def publish_summary_report(
     """Write the summary bundle under the run date, and return the main columns of its rows."""
     tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
     run_date = rules.calendar.run_date
-    terms = promotion_terms(tables["promos"], tables["promo_exclusions"])
-    margins, resellers = _calculate(tables, rules, terms)
+    margins, resellers = _calculate(tables, rules, tables["promo_exclusions"])
     prices = price_stock(margins, rules)
-    catalog = to_catalog(prices, tables["brand_exclusions"], rules)
+    catalog = layouts.catalog_layout(to_catalog(prices, tables["brand_exclusions"], rules))
     bundle = upload_bundle(catalog, resellers, rules) | cohort_summaries(prices)
     stored = _write(spark, bundle, partial(outputs.report, SUMMARY, run_date))
     named = (rows.withColumn("dataset", F.lit(name)) for name, rows in stored.items())
@@ -120,8 +116,9 @@ def publish_upload_feed(
 ) -> DataFrame:
     """Replace the shops' upload, and return each uploaded price with its SKU and price list."""
     tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
-    margins, resellers = _calculate(tables, rules, promotion_terms(tables["promos"]))
-    catalog = to_catalog(price_stock(margins, rules), tables["brand_exclusions"], rules)
+    margins, resellers = _calculate(tables, rules)
+    prices = price_stock(margins, rules)
+    catalog = layouts.catalog_layout(to_catalog(prices, tables["brand_exclusions"], rules))
     with outputs.uploading(rules.calendar.run_date):
         stored = _write(spark, upload_bundle(catalog, resellers, rules), outputs.upload)
     price_lists = {
@@ -134,13 +131,16 @@ def publish_upload_feed(
     )
 
 
-def _calculate(tables: Tables, rules: Rules, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _calculate(
+    tables: Tables, rules: Rules, promo_exclusions: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The margins, computed once for all of a bundle's datasets, and the reseller detail."""
     tables.check(*FEEDS, "protected_subcats", "pricebooks", "variable_costs")
+    amounts = amounts_by_book(tables["pricebooks"], rules.resellers.markets)
+    terms = promotion_terms(tables["promos"], promo_exclusions, amounts)
     annotated = with_promotions(repricing.annotated_margins(tables, rules), terms)
     margins = materialize(annotated, "cohort")
-    wide = wide_pricebook(tables["pricebooks"], rules.resellers.markets)
-    return margins, reseller_detail(margins, wide, tables["variable_costs"], rules)
+    return margins, reseller_detail(margins, tables["variable_costs"], rules)
 
 
 def _write(

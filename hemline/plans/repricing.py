@@ -14,13 +14,13 @@ from hemline.operators.archive import archived_prices, previous_run
 from hemline.operators.catalog import price_stock, to_catalog
 from hemline.operators.margins import revise_carryover, revise_seasonal
 from hemline.operators.optional import ratchet_price
-from hemline.operators.pricebooks import wide_pricebook
+from hemline.operators.pricebooks import amounts_by_book
 from hemline.operators.promotions import promotion_terms, with_promotions
 from hemline.operators.relational import union_all
 from hemline.operators.resellers import (
+    market_inputs,
     per_market,
     select_candidates,
-    with_market_inputs,
     with_wide_prices,
 )
 from hemline.operators.stock import (
@@ -115,14 +115,18 @@ def catalog(tables: Tables, rules: Rules) -> DataFrame:
 
 
 def price_products(
-    products: DataFrame, terms: DataFrame, rules: Rules, run_date: Column | None = None
+    products: DataFrame,
+    terms: DataFrame,
+    rules: Rules,
+    run_date: Column | None = None,
+    hot_skus: Sequence = (),
 ) -> DataFrame:
     """Channel prices for any rows in the layout of the seasonal feed; further columns stay.
 
     ``terms`` are ``promotion_terms``. ``run_date`` gives each row a run date of its own.
     """
     revised = revise_seasonal(seasonal_stock(products, rules, run_date=run_date), rules)
-    return price_stock(with_promotions(revised, terms), rules)
+    return price_stock(with_promotions(revised, terms, hot_skus), rules)
 
 
 def candidates(tables: Tables, rules: Rules) -> DataFrame:
@@ -134,8 +138,10 @@ def candidates(tables: Tables, rules: Rules) -> DataFrame:
 def reseller_inputs(tables: Tables, rules: Rules, markets: Sequence[Market]) -> DataFrame:
     """The candidates with their pricebook amounts in ``markets`` and those markets' cost rates."""
     tables.check(*feeds_of(rules.resellers.cohorts), "promos", "pricebooks", "variable_costs")
-    wide = wide_pricebook(tables["pricebooks"], markets)
-    return with_market_inputs(candidates(tables, rules), wide, tables["variable_costs"], markets)
+    amounts = amounts_by_book(tables["pricebooks"], markets)
+    revised = margins(tables, rules, rules.resellers.cohorts)
+    listed = with_promotions(revised, promotion_terms(tables["promos"], amounts=amounts))
+    return market_inputs(listed, tables["variable_costs"], rules.resellers, markets)
 
 
 def reseller_prices(tables: Tables, rules: Rules) -> DataFrame:

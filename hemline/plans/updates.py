@@ -22,9 +22,9 @@ from hemline.operators.changes import (
     live,
     untouched,
 )
-from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, NEW_PRICES
+from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, NEW_PRICES, PRICE_TOLERANCE
 from hemline.operators.promotions import promotion_terms
-from hemline.operators.relational import union_all
+from hemline.operators.relational import hot_keys, union_all
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import SCHEMAS
@@ -36,9 +36,6 @@ from hemline.sources.workspace import materialize, output_folder
 
 PRICE_COLUMNS = ("cohort", "sku", "in_promo", "new_tm", *NEW_PRICES)
 
-# Prices closer than half a cent are the same price to a shop.
-PRICE_TOLERANCE = 0.005
-
 
 def merge_product_changes(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
@@ -46,13 +43,12 @@ def merge_product_changes(
     """Merge edits into the stored ``product_feed``, which starts as the products, and return it.
 
     Changes may come late, twice or in any number of batches. ``change_id`` names the change that
-    a row comes from, if any.
+    a row comes from, if any. A merge writes only its own batch; see ``MergedTable``.
     """
     tables = Tables(spark, inputs)
     changes = latest_per_sku(as_versions(tables["product_changes"]))
     location = output_folder(spark, output_dir) / "product_feed"
-    # The feed is read far more often than it is merged into, so every merge rewrites it whole.
-    feed = MergedTable(location, changes.schema, apply_versions, max_batches=0)
+    feed = MergedTable(location, changes.schema, apply_versions)
     if not feed.exists():
         feed.add(untouched(tables["products"]))
     feed.add(changes)
@@ -62,10 +58,10 @@ def merge_product_changes(
 def price_changes(changes: DataFrame, terms: DataFrame, rules: Rules) -> DataFrame:
     """One versioned price row for each SKU that ``changes`` edit.
 
-    Every edit withdraws the SKU's price, and an upsert that the rules keep puts a new one in its
-    place. So an edit that takes an article out of scope leaves a ``deleted`` row, as a delete does.
+    The latest edit withdraws the SKU's price, and if it is an upsert that the rules keep it puts a
+    new one in its place. So an article taken out of scope leaves a ``deleted`` row, as in a delete.
     """
-    edits = as_versions(changes)
+    edits = latest_per_sku(as_versions(changes))
     priced = repricing.price_products(edits.where(~F.col("deleted")), terms, rules)
     withdrawn = edits.withColumn("deleted", F.lit(True)).select("sku", *VERSION_COLUMNS)
     return latest_per_sku(union_all([priced.select(*PRICE_COLUMNS, *VERSION_COLUMNS), withdrawn]))
@@ -84,7 +80,8 @@ def incremental_reprice(
     location = output_folder(spark, output_dir) / "prices"
     stored = MergedTable(location, repriced.schema, apply_versions)
     if not stored.exists():
-        starting = repricing.price_products(tables["products"], terms, rules)
+        hot_skus = hot_keys(tables["products"], "sku")
+        starting = repricing.price_products(tables["products"], terms, rules, hot_skus=hot_skus)
         stored.add(untouched(starting.select(*PRICE_COLUMNS)))
     stored.add(repriced)
     from_change = F.col("change_id").isNotNull()

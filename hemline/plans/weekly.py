@@ -13,11 +13,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.layouts import catalog_layout
 from hemline.operators.archive import to_archive
 from hemline.operators.catalog import price_stock, to_catalog
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.pricebooks import wide_pricebook
-from hemline.operators.relational import literal_rows, union_all
+from hemline.operators.promotions import promotion_terms, with_promotions
+from hemline.operators.relational import hot_keys, literal_rows, union_all
 from hemline.plans import publishing, repricing
 from hemline.plans.attempts import Attempt
 from hemline.plans.outputs import DETAIL, SUMMARY, UPLOAD, Outputs
@@ -91,18 +93,21 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
     intake = {
         "snapshots": lambda: publish(_snapshots(tables, outputs, rules)),
         "earlier runs": lambda: publishing.seed_archive(outputs.archive, tables),
+        "hot SKUs": lambda: hot_keys(tables.feeds(), "sku"),
     }
-    concurrently(spark, intake)
+    hot_skus = concurrently(spark, intake)["hot SKUs"]
     fixed = Tables(
         spark,
         tables,
         price_archive=outputs.archive.read(SCHEMAS["price_archive"]),
         **{name: result.datasets["lookups", name] for name in LOOKUP_KEYS},
     )
-    annotated = repricing.with_promotion_lists(repricing.annotated_margins(fixed, rules), fixed)
+    wide = result.datasets[_WIDE_PRICEBOOK]
+    terms = promotion_terms(fixed["promos"], fixed["promo_exclusions"], wide)
+    annotated = with_promotions(repricing.annotated_margins(fixed, rules), terms, hot_skus)
     margins = materialize(annotated, "cohort")
 
-    dated, upload = _publications(margins, result.datasets[_WIDE_PRICEBOOK], fixed, outputs, rules)
+    dated, upload = _publications(margins, fixed, outputs, rules)
     publish(dated)
     with outputs.uploading(run_date):
         publish(upload)
@@ -142,14 +147,18 @@ def _snapshots(tables: Tables, outputs: Outputs, rules: Rules) -> Writes:
 
 
 def _publications(
-    margins: DataFrame, wide: DataFrame, lookups: Tables, outputs: Outputs, rules: Rules
+    margins: DataFrame, lookups: Tables, outputs: Outputs, rules: Rules
 ) -> tuple[Writes, Writes]:
     """What is written under the run date, and the upload."""
     run_date = rules.calendar.run_date
-    reseller_detail = publishing.reseller_detail(margins, wide, lookups["variable_costs"], rules)
-    resellers = materialize(reseller_detail)
     prices = price_stock(margins, rules)
-    catalog = to_catalog(prices, lookups["brand_exclusions"], rules)
+    exclusions, costs = lookups["brand_exclusions"], lookups["variable_costs"]
+    # Three datasets are written from each of these.
+    stores = {
+        "catalog": lambda: materialize(catalog_layout(to_catalog(prices, exclusions, rules))),
+        "resellers": lambda: materialize(publishing.reseller_detail(margins, costs, rules)),
+    }
+    catalog, resellers = concurrently(margins.sparkSession, stores).values()
     upload = publishing.upload_bundle(catalog, resellers, rules)
     bundles = {
         DETAIL: publishing.detail_bundle(margins, resellers),

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from hemline.sources.files import Location, OwnFolder
+from hemline.sources.files import FILE_LIMIT, Location, OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_JOBS = 8
@@ -54,10 +55,19 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     folder = shared_folder(spark) / f"hemline-work-{uuid4().hex}"
     OwnFolder(folder).remove_at_exit()
     table = (folder / "rows").path
-    rows.write.partitionBy(*partitions).parquet(table)
+    rows.write.options(**FILE_LIMIT).partitionBy(*partitions).parquet(table)
     return spark.read.schema(rows.schema).parquet(table)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while. What a lost one held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def concurrently(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

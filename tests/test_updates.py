@@ -8,7 +8,7 @@ import pytest
 from hemline.plans.intake import ingest_feed_exports
 from hemline.plans.publishing import publish_price_archive
 from hemline.plans.updates import backfill_pricing_runs, incremental_reprice, merge_product_changes
-from tests.support import assert_same_rows, change, product, rows_of, stated, table_rows
+from tests.support import assert_same_rows, change, only, product, rows_of, stated, table_rows
 
 
 @pytest.mark.parametrize("job", [merge_product_changes, incremental_reprice])
@@ -41,6 +41,24 @@ def test_loading_a_file_again_adds_no_rows(spark, awkward_dir, inputs, output_di
     assert all(row["line"] == texts[row["file_id"], row["line_no"]] for row in rejected)
 
 
+def test_a_file_sent_again_with_its_header_leaves_the_quarantine(spark, inputs, output_dir):
+    file = {"file_id": 1, "export_date": date(2026, 1, 13)}
+    header, record = file | {"line_no": 1, "line": "sku"}, file | {"line_no": 2, "line": "a"}
+    for lines, status in (([record], "no_header"), ([header, record], "ok"), ([record], "ok")):
+        loaded = only(ingest_feed_exports(spark, inputs(export_lines=lines), output_dir))
+        assert (loaded["line_no"], loaded["status"]) == (2, status)
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, inputs, output_dir):
+    products = [product(sku=f"s{n}") for n in range(100)]
+    for n in range(3):
+        edits = [change(n, "09:00", sku=f"s{n}")]
+        data_dir = inputs(products=products, product_changes=edits)
+        merged = merge_product_changes(spark, data_dir, output_dir)
+    assert merged.count() == 100
+    assert spark.read.parquet(f"{output_dir}/product_feed/*").count() == 103
+
+
 def test_a_backfill_finishes_missing_dates_and_redoes_named_ones(spark, small_dir, output_dir):
     first, last = date(2026, 1, 13), date(2026, 1, 27)
 
