@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.dates import utc_day, utc_midnight
 from hemline.functions.numeric import sum_where
 from hemline.operators.cover import MOVEMENT_DAYS
+from hemline.operators.relational import lookup_join
 
 SALE = "sale"
 RETURN = "return"
@@ -38,28 +37,10 @@ def counted_moves(
     """``move_id`` and ``columns`` of each valid move, once.
 
     This is the one shuffle that carries every move, so it takes only what the caller asks for.
-    Each task drops the copies among its own rows first. A stream remembers only the ids.
+    In a batch each task drops the copies among its own rows first. A stream remembers only the ids.
     """
     moves = valid_moves(ledger, kinds).select("move_id", *columns)
-    if ledger.isStreaming:
-        return thin_copies(moves).dropDuplicates(["move_id"])
-    return moves.distinct()
-
-
-def thin_copies(moves: DataFrame) -> DataFrame:
-    """Drop the copies that lie in the same Arrow batch, without a shuffle.
-
-    Unlike ``distinct``, a stream's deduplication has no step before its shuffle, so a move that
-    was sent over and over would reach one task in full.
-    """
-
-    # Nested, so that it is sent to the executors whole and they don't need this package.
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["move_id"], return_index=True)
-            yield batch.take(firsts)
-
-    return moves.mapInArrow(first_of_each, moves.schema)
+    return moves.dropDuplicates(["move_id"]) if ledger.isStreaming else moves.distinct()
 
 
 def counted_sales(ledger: DataFrame, *columns: str | Column) -> DataFrame:
@@ -109,20 +90,30 @@ def recent_movements(ledger: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def timely_returns(ledger: DataFrame, hours: int = RETURN_HOURS) -> DataFrame:
-    """Each return made within ``hours`` of its sale, with that sale. Works on a batch or a stream.
+def returnable_sales(ledger: DataFrame) -> DataFrame:
+    """Each valid sale once, with what a return needs to know of it."""
+    columns = ("sku", "channel", "unit_price", F.col("moved_at").alias("sold_at"))
+    return counted_sales(ledger, *columns).withColumnRenamed("move_id", "sale_id")
+
+
+def referring_returns(ledger: DataFrame) -> DataFrame:
+    """Each valid return that names a sale, once."""
+    columns = ("sale_id", "sku", "qty", F.col("moved_at").alias("returned_at"))
+    returns = counted_moves(ledger.where(F.col("sale_id").isNotNull()), *columns, kinds=[RETURN])
+    return returns.withColumnRenamed("move_id", "return_id")
+
+
+def pair_returns(returns: DataFrame, sales: DataFrame, hours: int = RETURN_HOURS) -> DataFrame:
+    """Each return made within ``hours`` of its sale, with that sale.
 
     ``qty`` is the return's; ``channel`` and ``unit_price`` are the sale's. The join is keyed by the
-    sale, so a best seller's moves are spread like any others.
+    sale, so a best seller's moves are spread like any others, and a much-returned sale is split.
     """
-    moved_at = F.col("moved_at")
-    sales = counted_moves(
-        ledger, "sku", "channel", "unit_price", moved_at.alias("sold_at"), kinds=[SALE]
-    ).withColumnRenamed("move_id", "sale_id")
-    referring = ledger.where(F.col("sale_id").isNotNull())
-    returns = counted_moves(
-        referring, "sale_id", "sku", "qty", moved_at.alias("returned_at"), kinds=[RETURN]
-    ).withColumnRenamed("move_id", "return_id")
     micros_later = F.unix_micros("returned_at") - F.unix_micros("sold_at")
     in_time = micros_later.between(0, hours * 3_600_000_000)
-    return returns.join(sales, ["sale_id", "sku"]).where(in_time)
+    return lookup_join(returns, sales, "sale_id", "sku", how="inner").where(in_time)
+
+
+def timely_returns(ledger: DataFrame, hours: int = RETURN_HOURS) -> DataFrame:
+    """``pair_returns`` for a whole ledger."""
+    return pair_returns(referring_returns(ledger), returnable_sales(ledger), hours)

@@ -21,15 +21,17 @@ from hemline.operators.ledger import (
     counted_moves,
     is_kind,
     move_value,
-    timely_returns,
+    pair_returns,
+    referring_returns,
+    returnable_sales,
     units_by_kind,
     valid_moves,
 )
 from hemline.operators.relational import lookup_join, no_rows
 from hemline.operators.stock import sku_brands
-from hemline.sources.datasets import Dataset, within_range_of
+from hemline.sources.keyed_log import KeyedLog
 from hemline.sources.tables import Inputs, Tables
-from hemline.sources.workspace import materialize, output_folder
+from hemline.sources.workspace import cached, materialize, output_folder
 from hemline.streaming.runner import CATCH_UP, Pace, keep_merged, run_stream
 
 
@@ -130,26 +132,54 @@ def stream_below_cost_alerts(
     costs = materialize(guarded_costs(tables.feeds(), tables["promos"]))
     ledger = tables.stream("stock_moves", pace.max_files)
     folder = output_folder(spark, output_dir) / "below_cost_alerts"
-    alerts = Dataset(folder / "table")
+    schema = below_cost_sales(no_rows(spark, ledger.schema), costs).schema
+    alerts = KeyedLog(folder / "table", schema, key="move_id", order="move_id")
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        ids = within_range_of(batch, "move_id")
-        alerts.append_new(below_cost_sales(batch, costs), ["move_id"], within=ids)
+        with cached(below_cost_sales(batch, costs)) as found:
+            alerts.append_new(found)
 
     run_stream(ledger.writeStream.foreachBatch(raise_alerts), folder, pace)
-    return alerts.read(below_cost_sales(no_rows(spark, ledger.schema), costs).schema)
+    return alerts.read()
+
+
+def refunds(returns: DataFrame, sales: DataFrame) -> DataFrame:
+    """The timely ones of ``returns``, each with its sale and its refund."""
+    return pair_returns(returns, sales).select(
+        "return_id", "sale_id", "sku", "channel", "sold_at", "returned_at", "qty",
+        move_value().alias("refund"),
+    )
 
 
 def stream_return_matching(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each timely return to ``return_pairs`` once both it and its sale have arrived."""
+    """Append each timely return to ``return_pairs`` once both it and its sale have arrived.
+
+    Sales and returns wait in stored tables rather than in the stream's state, where all returns of
+    one sale would meet in one task. A batch reads only the range of sales that it refers to.
+    """
     ledger = Tables(spark, inputs).stream("stock_moves", pace.max_files)
-    pairs = timely_returns(ledger).select(
-        "return_id", "sale_id", "sku", "channel", "sold_at", "returned_at", "qty",
-        move_value().alias("refund"),
-    )
     folder = output_folder(spark, output_dir) / "return_pairs"
-    table = folder / "table"
-    run_stream(pairs.writeStream.format("parquet").option("path", table.path), folder, pace)
-    return Dataset(table).read(pairs.schema)
+    no_moves = no_rows(spark, ledger.schema)
+    no_returns, no_sales = referring_returns(no_moves), returnable_sales(no_moves)
+    sales = KeyedLog(folder / "sales", no_sales.schema, key="sale_id", order="sale_id")
+    returns = KeyedLog(folder / "returns", no_returns.schema, key="return_id", order="sale_id")
+    schema = refunds(no_returns, no_sales).schema
+    pairs = KeyedLog(folder / "table", schema, key="return_id", order="return_id")
+
+    def near(log: KeyedLog, rows: DataFrame) -> DataFrame:
+        within = log.range_of(rows)
+        return log.read().where(F.lit(False) if within is None else within)
+
+    def match(batch: DataFrame, _: int) -> None:
+        with cached(returnable_sales(batch)) as sold, cached(referring_returns(batch)) as returned:
+            sales.append_new(sold)
+            of_new_returns = refunds(returned, near(sales, returned))
+            of_new_sales = refunds(near(returns, sold), sold)
+            with cached(of_new_returns.union(of_new_sales).distinct()) as new_pairs:
+                pairs.append_new(new_pairs)
+            returns.append_new(returned)
+
+    run_stream(ledger.writeStream.foreachBatch(match), folder, pace)
+    return pairs.read()

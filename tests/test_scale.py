@@ -9,17 +9,31 @@ from pyspark.sql import functions as F
 
 from hemline import DEFAULT_RULES, Tables
 from hemline.layouts import SUMMARY, cohort_summary, to_two_decimals
-from hemline.operators.ledger import thin_copies
 from hemline.operators.pricebooks import wide_pricebook
 from hemline.operators.relational import lookup_join
 from hemline.operators.running_totals import with_totals_before
 from hemline.plans import repricing
 from hemline.plans.margins import last_season_margins
 from hemline.plans.prices import price_catalog, price_resellers
+from hemline.plans.updates import incremental_reprice
+from hemline.plans.weekly import weekly_pricing_run
 from hemline.quality.prices import price_review_sample, top_stock_preview
 from hemline.rules import MARKETS
 from hemline.sources.exports import parse_exports
-from tests.support import configured, frame, plan_of, rows_of
+from hemline.sources.files import FILE_LIMIT
+from hemline.streaming.ledger import stream_return_matching
+from tests.support import (
+    busiest_task_share,
+    change,
+    configured,
+    frame,
+    logged_events,
+    move,
+    plan_of,
+    product,
+    rows_of,
+    write_tables,
+)
 
 # Thresholds under which a few megabytes behave as terabytes do.
 AS_IF_LARGE = {
@@ -29,6 +43,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
+# With these, a task reads one small file, and only the tables of a fixed size are broadcast.
+WHOLE_JOBS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.autoBroadcastJoinThreshold": "4k",
+}
+SKEWED_ROWS = 60_000
 
 # The size of the largest method that the JVM compiles to machine code.
 JIT_LIMIT = 8000
@@ -41,6 +61,11 @@ def test_the_catalogue_scans_each_table_once_and_shuffles_only_lookups(spark, sm
     assert plan.count("hashpartitioning") == 3
 
 
+def test_reseller_prices_take_one_join_on_the_sku(spark, small_dir):
+    with configured(spark, AS_IF_LARGE):
+        assert plan_of(price_resellers(spark, small_dir)).count("hashpartitioning") == 3
+
+
 def test_a_cohort_is_filtered_and_pruned_at_the_scan(spark, small_dir):
     plan = plan_of(last_season_margins(spark, small_dir))
     assert "EqualTo(season,SS25)" in plan
@@ -95,13 +120,46 @@ def test_copies_of_one_row_are_sorted_by_several_tasks(spark):
     assert max(Counter(tasks).values()) <= 10_000
 
 
-def test_a_flood_of_copies_is_thinned_without_a_shuffle(spark):
-    moves = spark.range(90_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS move_id")
-    thinned = thin_copies(moves)
-    counts = Counter(row["move_id"] for row in rows_of(thinned))
-    assert len(counts) == 60_001
-    assert counts[-1] < 20
-    assert "Exchange" not in plan_of(thinned)
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    """A third of the products are copies of one row, and a third of the moves return one sale."""
+    folder = write_tables(
+        tmp_path_factory.mktemp("skewed"),
+        products=[product()],
+        product_changes=[change(n, "09:00", sku=str(n)) for n in range(5000)],
+        promos=[{"sku": str(n)} for n in range(5000)],
+        pricebooks=[{"book": "09GB", "sku": "a", "amount": 1.0}],
+        stock_moves=[move(0, "sale", "2026-01-01")],
+    )
+    hot, number = F.col("id") % 3 == 0, F.col("id")
+    variations = {
+        "products": {
+            "sku": F.when(hot, "a").otherwise(number.cast("string")),
+            "available_qty": F.when(hot, 8).otherwise(number),
+        },
+        "stock_moves": {
+            "move_id": number + 1,
+            "kind": F.when(hot, "return").otherwise("sale"),
+            "sale_id": F.when(hot, number * 0),
+        },
+    }
+    for name, columns in variations.items():
+        first = F.broadcast(Tables(spark, folder)[name])
+        rows = spark.range(SKEWED_ROWS, numPartitions=16).join(first).withColumns(columns)
+        rows.drop("id").write.mode("append").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job", [weekly_pricing_run, incremental_reprice, stream_return_matching])
+def test_no_task_reads_a_fifth_of_a_stage_though_a_key_has_a_third(
+    spark, skewed_dir, monkeypatch, record_property, job
+):
+    monkeypatch.setitem(FILE_LIMIT, "maxRecordsPerFile", "3000")
+    with configured(spark, AS_IF_LARGE | WHOLE_JOBS), logged_events(spark) as events:
+        job(spark, skewed_dir).write.format("noop").mode("overwrite").save()
+    share = busiest_task_share(events, min_rows=SKEWED_ROWS // 4)
+    record_property("busiest_task_share", share)
+    assert share < 0.2
 
 
 @pytest.mark.parametrize("keys", [["sku"], []])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hemline.sources.datasets import Dataset, DatedDataset, within_range_of
 from hemline.sources.files import Location, OwnFolder
+from hemline.sources.keyed_log import KeyedLog
 from hemline.sources.merged import MergedTable
 from hemline.sources.workspace import concurrently, materialize, shared_folder
 from tests.support import frame
@@ -113,6 +114,32 @@ def test_a_stopped_or_repeated_batch_changes_nothing(spark, location, max_batche
         table.add(batch, version=0)
 
 
+def test_a_log_keeps_each_key_once_in_few_folders_across_restarts(spark, location):
+    def opened():
+        return KeyedLog(location, spark.range(0).schema, key="id", order="id", fan_in=3)
+
+    log = opened()
+    for n in range(20):
+        log = opened() if n == 4 else log
+        log.append_new(spark.range(n, n + 3))
+    assert content(log.read()) == [(n,) for n in range(22)]
+    # Twenty is 202 in base three.
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 4
+    # Only what the first run left behind is still there to be cleared.
+    assert [Path(path).name[-1] for path in log.superseded()] == ["3", "4"]
+
+
+def test_a_stopped_or_empty_append_adds_nothing(spark, location):
+    rows = counts(spark, a=1)
+    log = KeyedLog(location, rows.schema, key="key", order="key")
+    log.append_new(counts(spark))
+    with pytest.raises(Exception, match="stopped"):
+        log.append_new(failing(rows))
+    assert content(log.read()) == []
+    log.append_new(rows)
+    assert content(log.read()) == [("a", 1)]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(counts(spark, a=1))
     assert content(stored) == [("a", 1)]
