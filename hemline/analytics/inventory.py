@@ -1,4 +1,4 @@
-"""What the stock is worth, how long it will last and how long it has waited."""
+"""What the stock is worth, how long it will last, how long it has waited and when it ran out."""
 
 from __future__ import annotations
 
@@ -121,3 +121,45 @@ def remaining_deliveries(ledger: DataFrame, run_date: date) -> DataFrame:
 def stock_ageing(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The stock on hand by delivery, with its age, to show what has waited longest."""
     return remaining_deliveries(Tables(spark, inputs)["stock_moves"], rules.calendar.run_date)
+
+
+def empty_stretches(moves: DataFrame, until: Column) -> DataFrame:
+    """Each longest stretch of time in which a SKU's balance is zero or less.
+
+    Moves at the same instant take effect together. ``out_to`` is null for a stretch that hasn't
+    ended, and its length then counts up to ``until``.
+    """
+    order, out_from, out_to = [F.col("moved_at")], F.col("out_from"), F.col("out_to")
+    instants = moves.groupBy("sku", "moved_at").agg(
+        F.sum(stock_change()).alias("change"), F.count("*").alias("n_moves")
+    )
+    so_far = {"opening": "change", "n_earlier": "n_moves"}
+    balance = F.col("opening") + F.col("change")
+    was_out = (F.col("n_earlier") > 0) & (F.col("opening") <= 0)
+    # An instant matters if it starts, continues or ends a stretch. The starts number the stretches.
+    marks = (
+        with_totals_before(instants, ["sku"], order, so_far)
+        .where(was_out | (balance <= 0))
+        .select("sku", "moved_at", balance.alias("balance"), (~was_out).cast("int").alias("starts"))
+    )
+    micros_out = F.unix_micros(F.coalesce(out_to, until)) - F.unix_micros(out_from)
+    return (
+        with_totals_before(marks, ["sku"], order, {"started": "starts"})
+        .groupBy("sku", F.col("started") + F.col("starts"))
+        .agg(
+            F.min("moved_at").alias("out_from"),
+            F.max(F.when(F.col("balance") > 0, F.col("moved_at"))).alias("out_to"),
+            F.min("balance").alias("lowest_balance"),
+        )
+        .withColumn("days_out", micros_out / 86_400e6)
+        .select("sku", out_from, out_to, "days_out", "lowest_balance")
+    )
+
+
+def stockout_periods(
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """When each SKU was out of stock, so that its lost sales aren't taken for weak demand."""
+    cutoff = utc_midnight(rules.calendar.run_date)
+    ledger = Tables(spark, inputs)["stock_moves"].where(F.col("moved_at") < cutoff)
+    return empty_stretches(counted_moves(ledger, "sku", "kind", "qty", "moved_at"), cutoff)
