@@ -122,7 +122,7 @@ def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
 
 @contextmanager
 def executed_operators(spark: SparkSession) -> Iterator[set[str]]:
-    """A set that ends up with the operators of every action, write and stream batch in the block."""
+    """A set that ends up with the operators of the block's actions, writes and stream batches."""
     names = set()
     with logged_events(spark) as events:
         yield names
@@ -141,7 +141,7 @@ def assert_native(operators: set[str]) -> None:
 
 
 def busiest_task_share(events: list[dict], min_rows: int) -> float:
-    """The greatest share of its stage's shuffled rows that a task read, in stages of ``min_rows``."""
+    """The greatest share of a stage's shuffled rows that a task read, from ``min_rows`` up."""
     stages = defaultdict(list)
     for event in events:
         if "Task Metrics" in event:

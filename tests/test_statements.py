@@ -1,13 +1,13 @@
 """Every job with an exact result returns what its SQL statement returns."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 
 from hemline.jobs import find_jobs
 from hemline.statements import statement_files
-from tests.support import assert_same_rows, plan_of, rows_of, stated
+from tests.support import assert_native, assert_same_rows, executed_operators, rows_of, stated
 
 JOBS = find_jobs()
 STATED = [name for name in JOBS if name in statement_files()]
@@ -23,37 +23,37 @@ SUMMING = {
 
 @pytest.fixture(scope="module")
 def runs(spark, request):
-    """Start the job of every selected test. Jobs this small mostly wait, so several run at once."""
+    """Run the job of every selected test. Jobs this small mostly wait, so several run at once."""
 
     def run(name, data_dir):
-        result = JOBS[name](spark, data_dir)
-        return result, rows_of(result)
+        return rows_of(JOBS[name](spark, data_dir))
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    cases = dict.fromkeys((params["name"], params["tables"]) for params in selected)
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    def run_all(cases):
+        with ThreadPoolExecutor(6) as pool:
+            return {x: pool.submit(run, x[0], request.getfixturevalue(x[1])) for x in cases}
+
+    tests = [x for x in request.session.items if x.path == request.path and hasattr(x, "callspec")]
+    cases = {(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests}
+    typical = {case for case in cases if case[1] == "typical_dir"}
+    with executed_operators(spark) as operators:
+        results = run_all(typical)
+    return SimpleNamespace(rows=results | run_all(cases - typical), operators=operators)
 
 
 @pytest.mark.parametrize("tables", ["typical_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_returns_what_its_statement_does(runs, request, name, tables):
-    _, actual = runs[name, tables].result()
+    actual = runs.rows[name, tables].result()
     assert actual or tables == "empty_dir"
     expected = stated(request.getfixturevalue(tables), name)
     assert_same_rows(actual, expected, tolerance=1e-9 if name in SUMMING else 0.0)
 
 
-@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("tables", ["typical_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
-def test_estimates_from_empty_tables_are_empty(runs, name, tables):
-    _, actual = runs[name, tables].result()
-    assert not actual
+def test_estimates_are_empty_only_for_empty_tables(runs, name, tables):
+    assert bool(runs.rows[name, tables].result()) == (tables == "typical_dir")
 
 
-@pytest.mark.parametrize("tables", ["typical_dir"])
-@pytest.mark.parametrize("name", JOBS)
-def test_plans_stay_in_the_jvm_and_never_pair_all_rows(runs, name, tables):
-    result, _ = runs[name, tables].result()
-    assert not re.findall("Python|Pandas|CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
+def test_all_that_jobs_writers_and_streams_execute_stays_in_the_jvm(runs):
+    assert_native(runs.operators)
