@@ -52,15 +52,15 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     numbers = F.collect_set("line_no").alias("line_nos")
     repeats = repeated_lines(docs, similarity).groupBy("document").agg(numbers)
     repeats = join_side(repeats, 4 * F.size("line_nos"))
-    rows = (
-        docs.select(F.struct("*").alias("row"), _document())
-        .join(repeats, "document", "left")
-        .withColumn("lines", F.when(F.col("line_nos").isNotNull(), F.split("row.text", "\n")))
-    )
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_nos")
-    rewritten = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    rows = docs.select(F.struct("*").alias("row"), _document()).join(repeats, "document", "left")
+
+    def without_repeats(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_nos")
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    rewritten = pipe(F.split("row.text", "\n"), without_repeats)
     columns = {name: F.col("row")[name] for name in docs.columns} | {
-        "text": F.coalesce(rewritten, "row.text"),
+        "text": F.when(F.col("line_nos").isNull(), F.col("row.text")).otherwise(rewritten),
         "n_removed": F.coalesce(F.array_size("line_nos"), F.lit(0)).cast("long"),
     }
     return rows.select(*(column.alias(name) for name, column in columns.items()))
@@ -68,8 +68,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``document`` and ``line_no`` of each line that goes, with the ``first`` one that stays."""
-    lines = docs.select(_document(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S"))
+    lines = (
+        docs.select(_document(), "text")
+        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"\S"))
+    )
     components = join_side(similar_lines(lines.select("line"), similarity))
     places = materialize(
         lines.select("document", "line_no", _digest("line").alias("digest"))
@@ -182,24 +185,10 @@ def _unsettled_pairs(
     members = materialize(members.join(mixed, "bucket"))
     buckets = members.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
     buckets = join_side(buckets, 8 * similarity.bands)
-
-    in_word = f"shiftright(shingle, 6) & {_BITMAP_WORDS - 1}"
-    words = (
-        F.expr(f"bit_xor(if(({in_word}) = {word}, shiftleft(1L, int(shingle & 63)), 0L))")
-        for word in range(_BITMAP_WORDS)
-    )
-    sketches = (
-        texts.join(buckets, "key", "left_semi")
-        .withColumn("wide", F.explode(F.array(_wide("line"))))
-        .select("key", F.explode(_shingles("wide", similarity)).alias("shingle"))
-        .groupBy("key")
-        .agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
-    )
+    sketches = _sketches(texts.join(buckets, "key", "left_semi"), similarity)
     sketched = members.join(join_side(sketches, 8 * _BITMAP_WORDS), "key").join(buckets, "key")
 
-    differing = " + ".join(
-        f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(_BITMAP_WORDS)
-    )
+    differing = " + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(_BITMAP_WORDS))
     may_link = F.expr(
         f"""a.bucket = b.bucket AND a.root != b.root AND (NOT b.stray OR a.key < b.key)
         AND {100 + similarity.min_percent} * greatest(abs(a.size - b.size), {differing})
@@ -210,6 +199,18 @@ def _unsettled_pairs(
     return strays.join(sketched.alias("b"), may_link).select("a.key", "b.key")
 
 
+def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per line: the ``size`` of its set of shingles, and its bitmap as one column per word."""
+    words = (
+        texts.withColumn("wide", F.explode(F.array(_wide("line"))))
+        .select("key", F.explode(_shingles("wide", similarity)).alias("shingle"))
+        .groupBy("key", F.expr(f"shiftright(shingle, 6) & {_BITMAP_WORDS - 1} AS word"))
+        .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"))
+    )
+    columns = (f"bit_xor(if(word = {n}, bits, 0)) AS word_{n}" for n in range(_BITMAP_WORDS))
+    return words.groupBy("key").agg(F.sum("n").alias("size"), *map(F.expr, columns))
+
+
 def _document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
