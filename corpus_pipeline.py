@@ -16,6 +16,7 @@ from hemline.llm.jaccard_join import drop_near_duplicates
 from hemline.llm.line_dedup import dedup_lines
 from hemline.llm.packing import pack_documents
 from hemline.llm.queries import labelled_quality_model, tokenizer_path, with_checksums
+from hemline.operators.barriers import keep_where
 from hemline.sources.workspace import materialize
 
 
@@ -34,7 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(
+    return keep_where(cleaned, (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(
         *(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
     )
 
