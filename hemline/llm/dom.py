@@ -177,5 +177,6 @@ def _pruned(parent: Node, page: _TreeBuilder, page_chars: int, in_text: bool = F
 def _frames_the_text(node: Node, marks: set[str], page_chars: int) -> bool:
     """Whether a marked element, such as a form or a "sidebar-layout", holds the page's text."""
     tags = {inner.tag for inner in node.walk()}
-    is_large_frame = marks <= _FRAME and 2 * node.n_chars() > page_chars
-    return "main" in tags or is_large_frame and not tags.isdisjoint(("h1", "article"))
+    # Comments and teasers are often marked up as articles, but hardly ever have the headline.
+    has_text = "h1" in tags or ("article" in tags and marks <= _FRAME)
+    return "main" in tags or (has_text and 2 * node.n_chars() > page_chars)

@@ -93,10 +93,11 @@ def test_trees_are_aligned_around_optional_parts():
         ("<article>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</article>", "a b c d e f"),
         ("<article><p>a <span class=ad>no <span>no</span> no</span>b<p>a b</article>", "a b a b"),
         ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
+        ("<div class='post comments-open'><h1>a</h1>b c d e</div><p class=ad>no", "a b c d e"),
         ("only words", "only words"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=["references", "unseen", "blocks", "inline advert", "no article", "no tags", "deep"],
+    ids=["references", "unseen", "blocks", "advert", "no article", "misnamed", "no tags", "deep"],
 )
 def test_markup_is_read_as_a_browser_reads_it(markup, text):
     assert extracted(markup) == [text]
