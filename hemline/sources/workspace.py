@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
 
@@ -18,6 +19,9 @@ from hemline.sources.files import FILE_LIMIT, Location, OwnFolder
 _SETTING = "spark.checkpoint.dir"
 _MAX_CONCURRENT_JOBS = 8
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+_MAKING_LOCAL_FOLDER = Lock()
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -30,12 +34,22 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hemline-"))
-        folder = spark.sparkContext.getCheckpointDir()
-    return Location(spark, folder)
+    if folder:
+        return Location(spark, folder)
+    if not is_local(spark):
+        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+    return _local_folder(spark)
+
+
+def _local_folder(spark: SparkSession) -> Location:
+    """One temporary folder for a local application, which goes when the application ends."""
+    with _MAKING_LOCAL_FOLDER:
+        application = spark.sparkContext.applicationId
+        if application not in _LOCAL_FOLDERS:
+            path = f"file:{tempfile.gettempdir()}/hemline-{uuid4().hex}"
+            OwnFolder(Location(spark, path)).remove_at_exit()
+            _LOCAL_FOLDERS[application] = path
+    return Location(spark, _LOCAL_FOLDERS[application])
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
