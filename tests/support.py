@@ -6,7 +6,7 @@ import json
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
@@ -94,9 +94,9 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
 
 
 @contextmanager
-def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
-    """A list that ends up with Spark's event log of the block."""
-    context, jvm, events = spark._jsc.sc(), spark._jvm, []
+def _event_log(spark: SparkSession, read_line: Callable[[str], None]) -> Iterator[None]:
+    """Have Spark log the block's events, and then pass on each line of that log."""
+    context, jvm = spark._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -111,26 +111,22 @@ def logged_events(spark: SparkSession) -> Iterator[list[dict]]:
         context.listenerBus().waitUntilEmpty()
         context.addSparkListener(log)
         try:
-            yield events
+            yield
         finally:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(log)
             log.stop()
         with Path(folder, "events").open(encoding="utf-8") as lines:
-            events.extend(map(json.loads, lines))
+            for line in lines:
+                read_line(line)
 
 
 @contextmanager
 def executed_operators(spark: SparkSession) -> Iterator[set[str]]:
     """A set that ends up with the operators of the block's actions, writes and stream batches."""
     names = set()
-    with logged_events(spark) as events:
+    with _event_log(spark, lambda line: names.update(re.findall('"nodeName":"([^"]*)"', line))):
         yield names
-    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
-    while nodes:
-        node = nodes.pop()
-        names.add(node["nodeName"])
-        nodes.extend(node["children"])
 
 
 def assert_native(operators: set[str]) -> None:
@@ -140,14 +136,19 @@ def assert_native(operators: set[str]) -> None:
     assert not [name for name in operators if re.search(unwanted, name)]
 
 
-def busiest_task_share(events: list[dict], min_rows: int) -> float:
-    """The greatest share of a stage's shuffled rows that a task read, from ``min_rows`` up."""
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[dict[int, list[int]]]:
+    """A mapping that ends up with the shuffled rows that each task of each stage has read."""
     stages = defaultdict(list)
-    for event in events:
-        if "Task Metrics" in event:
-            read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-            stages[event["Stage ID"]].append(read)
-    return max(max(tasks) / sum(tasks) for tasks in stages.values() if sum(tasks) >= min_rows)
+
+    def read_line(line: str) -> None:
+        if '"Task Metrics"' in line:
+            task = json.loads(line)
+            shuffle = task["Task Metrics"]["Shuffle Read Metrics"]
+            stages[task["Stage ID"]].append(shuffle["Total Records Read"])
+
+    with _event_log(spark, read_line):
+        yield stages
 
 
 def table_rows(folder: str, table: str) -> list[dict]:

@@ -23,15 +23,14 @@ from hemline.sources.exports import parse_exports
 from hemline.sources.files import FILE_LIMIT
 from hemline.streaming.ledger import stream_return_matching
 from tests.support import (
-    busiest_task_share,
     change,
     configured,
     frame,
-    logged_events,
     move,
     plan_of,
     product,
     rows_of,
+    shuffled_rows,
     write_tables,
 )
 
@@ -155,9 +154,10 @@ def test_no_task_reads_a_fifth_of_a_stage_though_a_key_has_a_third(
     spark, skewed_dir, monkeypatch, record_property, job
 ):
     monkeypatch.setitem(FILE_LIMIT, "maxRecordsPerFile", "3000")
-    with configured(spark, AS_IF_LARGE | WHOLE_JOBS), logged_events(spark) as events:
+    with configured(spark, AS_IF_LARGE | WHOLE_JOBS), shuffled_rows(spark) as stages:
         job(spark, skewed_dir).write.format("noop").mode("overwrite").save()
-    share = busiest_task_share(events, min_rows=SKEWED_ROWS // 4)
+    large = [tasks for tasks in stages.values() if sum(tasks) >= SKEWED_ROWS // 4]
+    share = max(max(tasks) / sum(tasks) for tasks in large)
     record_property("busiest_task_share", share)
     assert share < 0.2
 
