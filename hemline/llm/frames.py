@@ -31,7 +31,8 @@ def broadcast_if_small(stored: DataFrame, extra_bytes: Column | int = 0) -> Data
     """Measure a stored table, and mark it for broadcast if it is small. Else joins shuffle it.
 
     ``extra_bytes`` is the size of a row's arrays or strings. A stored table has no partitioning
-    of its own, so adaptive execution is free to split the hot keys of the other side.
+    of its own, so adaptive execution is free to split the hot keys of the other side. It doesn't if
+    the join's result is then grouped by the same key; such joins go through ``lookup_join``.
     """
     size = stored.agg(F.sum(F.lit(_ROW_BYTES) + extra_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored

@@ -37,6 +37,7 @@ from hemline.llm.buckets import BUCKET_ENTRIES, PACKED, gather, scatter, scatter
 from hemline.llm.divide_skip import InvertedLists
 from hemline.llm.frames import broadcast_if_small, ids_and_texts, join_side, without_ids
 from hemline.llm.union_find import connected_components, with_root
+from hemline.operators.relational import lookup_join
 from hemline.sources.workspace import materialize
 
 _SLICE_BYTES = 1 << 20
@@ -164,7 +165,7 @@ def _linkable_sets(texts: DataFrame, distinct: DataFrame, resemblance: Resemblan
             kept = batch.select(["node", "n_shingles", "copies"])
             yield kept.append_column("shingles", shingles).filter(is_meant)
 
-    wanted = texts.drop("doc_id").join(linkable, "text_hash").distinct()
+    wanted = lookup_join(texts.drop("doc_id"), linkable, "text_hash", how="inner").distinct()
     schema = "node long, n_shingles long, copies long, shingles array<long>"
     return wanted.mapInArrow(with_shingles, schema)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hemline.functions.iteration import pipe
 from hemline.llm.frames import broadcast_if_small, join_side
 from hemline.llm.union_find import connected_components, with_root
+from hemline.operators.relational import lookup_join
 from hemline.sources.workspace import materialize
 
 # Shingles are hashed this many to a row, which spares most updates of the aggregation buffer.
@@ -30,8 +31,8 @@ class LineSimilarity:
     """When two lines count as the same.
 
     Lines are trimmed, lower-cased and cut into shingles of ``shingle_chars`` UTF-16 characters; a
-    shorter line is one shingle. Eight bands of four find 98.5% of the pairs at a similarity of
-    0.8, 99.7% at 0.85 and 99.98% at 0.9. Equal lines are always found.
+    shorter line is one shingle. Eight bands of four find about 98.5% of the pairs at a similarity
+    of 0.8, 99.7% at 0.85 and 99.98% at 0.9. Equal lines are always found.
     """
 
     min_percent: int = 80
@@ -102,9 +103,8 @@ def similar_lines(lines: DataFrame, similarity: LineSimilarity = LineSimilarity(
     members = materialize(entries.join(shared, "bucket"))
     # A line that lies in many large buckets is close to many others.
     centrality = join_side(members.groupBy("key").agg(F.sum("count").alias("centrality")))
-    texts = materialize(
-        lines.join(centrality, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
-    )
+    involved = lookup_join(lines, centrality, "key", how="left_semi")
+    texts = materialize(involved.groupBy("key").agg(F.min("line").alias("line")))
     most_central = F.max(F.struct("centrality", "key"))["key"].alias("leader")
     leaders = join_side(members.join(centrality, "key").groupBy("bucket").agg(most_central))
     members = members.join(leaders, "bucket").where("key != leader")

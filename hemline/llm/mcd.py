@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemline.llm.frames import join_side
+from hemline.operators.relational import lookup_join
 
 _BANDS_PER_LOG_UNIT = 64
 _REWEIGHTING_SHARE = 0.975
@@ -126,4 +127,5 @@ def _with_distance(rows: DataFrame, fit: DataFrame, columns: Sequence[str]) -> D
         rest = " - ".join([name, f"mean_{i}", *explained])
         whitened.append(f"({rest}) / factor_{i}_{i} AS white_{i}")
     distance = " + ".join(f"white_{i} * white_{i}" for i in range(len(columns)))
-    return rows.join(fit, "group").selectExpr("*", *whitened, f"{distance} AS distance")
+    fitted = lookup_join(rows, fit, "group", how="inner")
+    return fitted.selectExpr("*", *whitened, f"{distance} AS distance")
