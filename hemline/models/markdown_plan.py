@@ -205,15 +205,19 @@ def _best_target(write_down: float) -> Column:
 
 def _best_plan_near(best: Column, write_down: float) -> Column:
     """The best mix of a price with the one above or below it; of equally good ones, the dearest."""
+    last_week = F.col("n_weeks") - 1
 
-    def plans(target: Column) -> Column:
+    def plans(target: Column, last_delay: Column) -> Column:
         def plan(delay: Column) -> Column:
             return record(earnings=_earnings(target, delay, write_down), target=target, delay=delay)
 
-        return F.transform(F.sequence(F.lit(0), F.col("n_weeks") - 1), plan)
+        return F.transform(F.sequence(F.lit(0), last_delay), plan)
 
-    targets = F.array_distinct(F.array(best, F.greatest(best - 1, _lowest_target())))
-    return F.array_max(F.flatten(F.transform(targets, plans)))
+    # The lower price can pay in several weeks only if it pays in the last one alone.
+    last_pays = _earnings(best - 1, last_week, write_down) > _earnings(best, 0, write_down)
+    from_above = plans(best, F.when(best < F.col("top_price"), last_week).otherwise(0))
+    downwards = (best > _lowest_target()) & last_pays
+    return F.array_max(F.when(downwards, plans(best - 1, last_week)).otherwise(from_above))
 
 
 def optimal_markdown_plan(
