@@ -4,7 +4,7 @@
 2. The lines of a band's bucket are compared, by exact Jaccard similarity, with its most central
    line. That settles nearly all of them in linear work.
 3. A line that this leaves outside the central line's component is held against the bucket's other
-   lines. A bitmap rules out most such pairs inside the join, and never a similar one.
+   lines, in tiles. A bitmap rules out most such pairs inside the join, and never a similar one.
 4. Union-find makes components of the verified links, and each keeps its first occurrence.
 """
 
@@ -39,6 +39,8 @@ class LineSimilarity:
     shingle_chars: int = 7
     bands: int = 8
     band_rows: int = 4
+    # About how many lines of a crowded bucket meet as many others. This affects only speed.
+    tile_lines: int = 4096
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -178,10 +180,17 @@ def _unsettled_pairs(
     Each shingle flips one bit of its line's bitmap. Two lines then differ in at least as many
     shingles as their bitmaps differ in bits, which bounds their similarity from above. A pair that
     shares several buckets is taken from the first of them only.
+
+    A crowded bucket is a grid of tiles, with its strays dealt over the rows and all its lines over
+    the columns. Each pair meets in one tile, and no task gets the whole bucket.
     """
     members = with_root(with_root(members, "key", roots, "root"), "leader", roots)
-    members = members.select("bucket", "key", "root", F.expr("root != leader").alias("stray"))
-    mixed = join_side(members.where("stray").select("bucket").distinct())
+    n_tiles = F.ceil(F.col("count") / similarity.tile_lines)
+    members = members.select(
+        "bucket", "key", "root", F.expr("root != leader").alias("stray"), n_tiles.alias("n_columns")
+    )
+    mixed = members.where("stray").groupBy("bucket").count()
+    mixed = join_side(mixed.select("bucket", n_tiles.alias("n_rows")))
     members = materialize(members.join(mixed, "bucket"))
     buckets = members.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
     buckets = join_side(buckets, 8 * similarity.bands)
@@ -190,13 +199,19 @@ def _unsettled_pairs(
 
     differing = " + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(_BITMAP_WORDS))
     may_link = F.expr(
-        f"""a.bucket = b.bucket AND a.root != b.root AND (NOT b.stray OR a.key < b.key)
+        f"""a.bucket = b.bucket AND a.tile = b.tile
+        AND a.root != b.root AND (NOT b.stray OR a.key < b.key)
         AND {100 + similarity.min_percent} * greatest(abs(a.size - b.size), {differing})
             <= {100 - similarity.min_percent} * (a.size + b.size)
         AND a.bucket <= array_min(array_intersect(a.buckets, b.buckets))"""
     )
-    strays = sketched.where("stray").alias("a")
-    return strays.join(sketched.alias("b"), may_link).select("a.key", "b.key")
+    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
+    row_start = F.pmod("key", n_rows) * n_columns
+    own_row = F.sequence(row_start, row_start + n_columns - 1)
+    own_column = F.sequence(F.pmod("key", n_columns), n_rows * n_columns - 1, n_columns)
+    strays = sketched.where("stray").withColumn("tile", F.explode(own_row)).alias("a")
+    others = sketched.withColumn("tile", F.explode(own_column)).alias("b")
+    return strays.join(others, may_link).select("a.key", "b.key")
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:

@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from hemline.llm import frames
 from hemline.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.llm.support import (
@@ -42,7 +44,8 @@ def by_all_pairs(rows):
         yield {"doc_id": doc_id, "text": text and "\n".join(left), "n_removed": n_removed}
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("tile_lines", [7, LineSimilarity.tile_lines])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, tile_lines):
     """Bands of one row put every similar pair in a bucket, among many that aren't similar."""
     draw = random.Random(9)
     base, long = prose(draw, 40), prose(draw, 8_000)
@@ -60,7 +63,7 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
 
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        cleaned = dedup_lines(docs, LineSimilarity(bands=8, band_rows=1))
+        cleaned = dedup_lines(docs, LineSimilarity(bands=8, band_rows=1, tile_lines=tile_lines))
         assert cleaned.columns == docs.columns
         found = rows_of(cleaned.select("doc_id", "text", "n_removed"))
     assert_same_rows(found, list(by_all_pairs(rows)))
