@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hemline.functions.dates import utc_day, utc_midnight
 from hemline.functions.numeric import sum_where
 from hemline.operators.cover import MOVEMENT_DAYS
-from hemline.operators.relational import lookup_join
+from hemline.operators.relational import first_arrivals, lookup_join
 
 SALE = "sale"
 RETURN = "return"
@@ -37,10 +37,10 @@ def counted_moves(
     """``move_id`` and ``columns`` of each valid move, once.
 
     This is the one shuffle that carries every move, so it takes only what the caller asks for.
-    In a batch each task drops the copies among its own rows first. A stream remembers only the ids.
+    Each task drops the copies among its own rows first. A stream must be run in update mode.
     """
     moves = valid_moves(ledger, kinds).select("move_id", *columns)
-    return moves.dropDuplicates(["move_id"]) if ledger.isStreaming else moves.distinct()
+    return first_arrivals(moves) if ledger.isStreaming else moves.distinct()
 
 
 def counted_sales(ledger: DataFrame, *columns: str | Column) -> DataFrame:

@@ -59,6 +59,22 @@ def lookup_join(
     )
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream in update mode, once, in the batch that first brings it.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. An aggregate combines
+    them before the shuffle. It reports a row in every batch that has it, and the row is new if all
+    its copies so far carry one batch's time. A batch that is repeated keeps its time.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``parts``, matched by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

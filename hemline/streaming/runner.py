@@ -68,7 +68,7 @@ def keep_merged(
     def add(batch: DataFrame, batch_id: int) -> None:
         table.add(summarize(batch), version=batch_id)
 
-    run_stream(stream.writeStream.foreachBatch(add), folder, pace)
+    run_stream(stream.writeStream.outputMode("update").foreachBatch(add), folder, pace)
     return table.read()
 
 

@@ -21,7 +21,11 @@ from hemline.quality.prices import price_review_sample, top_stock_preview
 from hemline.rules import MARKETS
 from hemline.sources.exports import parse_exports
 from hemline.sources.files import FILE_LIMIT
-from hemline.streaming.ledger import stream_return_matching
+from hemline.streaming.ledger import (
+    stream_daily_trading,
+    stream_return_matching,
+    stream_stock_balances,
+)
 from tests.support import (
     change,
     configured,
@@ -162,6 +166,23 @@ def test_no_task_reads_a_fifth_of_a_stage_though_a_key_has_a_third(
     assert share < 0.2
 
 
+@pytest.mark.parametrize("job", [stream_stock_balances, stream_daily_trading])
+def test_a_flood_of_copies_of_one_move_is_combined_before_the_shuffle(
+    spark, inputs, record_property, job
+):
+    folder = inputs(stock_moves=[move(0, "sale", "2026-01-01", qty=1)])
+    first = F.broadcast(Tables(spark, folder)["stock_moves"])
+    rows = spark.range(SKEWED_ROWS, numPartitions=16).join(first)
+    rows = rows.withColumn("move_id", F.expr("if(id % 3 = 0, 0, id)")).drop("id")
+    rows.write.mode("append").parquet(f"{folder}/stock_moves.parquet")
+    with shuffled_rows(spark) as stages:
+        (totals,) = rows_of(job(spark, folder))
+    assert totals["sold"] == 1 + SKEWED_ROWS * 2 // 3
+    tasks = max(stages.values(), key=sum)
+    record_property("busiest_task_share", max(tasks) / sum(tasks))
+    assert max(tasks) < 0.2 * sum(tasks)
+
+
 @pytest.mark.parametrize("keys", [["sku"], []])
 def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, keys):
     draw = random.Random(1)

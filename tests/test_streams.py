@@ -55,6 +55,17 @@ def test_batches_and_restarts_lose_and_double_nothing(
     assert_same_rows(rows_of(stored), stated(awkward_dir, job.__name__), tolerance=1e-9)
 
 
+@pytest.mark.parametrize("job", [ledger.stream_stock_balances, ledger.stream_daily_trading])
+def test_a_move_sent_again_in_later_batches_counts_once(spark, inputs, output_dir, job):
+    one, other = move(1, "sale", "2026-01-01", qty=2), move(2, "sale", "2026-01-01", qty=5)
+    data_dir = inputs(stock_moves=[one, one])
+    add_file(data_dir, "stock_moves", [one])
+    assert only(job(spark, data_dir, output_dir, pace=ONE_FILE_AT_A_TIME))["sold"] == 2
+    forget_last_commit(output_dir)
+    add_file(data_dir, "stock_moves", [other, one, other])
+    assert only(job(spark, data_dir, output_dir, pace=ONE_FILE_AT_A_TIME))["sold"] == 7
+
+
 def test_a_return_waits_for_its_sale(spark, inputs, output_dir):
     returned = move(2, "return", "2025-12-31", sale_id=1)
     data_dir = inputs(stock_moves=[returned, move(3, "sale", "2026-06-01")])
