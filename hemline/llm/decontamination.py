@@ -33,11 +33,12 @@ class LeakRules:
 
     # A passage may be found with this many edits in a hundred characters.
     edit_percent: int = 10
-    # A long item is cut into equal passages of at least this length. If the item occurs within
-    # its budget then so does one of them, and an item that leaked only in part is found as well.
+    # A long item is cut into equal passages of at least this length, by which leaks are reported.
     passage_chars: int = 80
     # Shorter items, such as a lone answer, occur by chance and are evidence of nothing.
     min_item_chars: int = 20
+    # An excerpt of at least this length is a leak, wherever in its item it starts and ends.
+    excerpt_chars: int = 64
     # The rest affects only speed and memory. Short passages get shorter q-grams.
     max_q: int = 8
     block_chars: int = 1 << 20
@@ -45,6 +46,10 @@ class LeakRules:
     def budget(self, length: int) -> int:
         return length * self.edit_percent // 100
 
+    def excerpt_budgets(self) -> dict[int, int]:
+        """The budget by length. A longer excerpt within its budget has such a part that is too."""
+        return {n: self.budget(n) for n in range(self.excerpt_chars, 2 * self.excerpt_chars)}
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The closest occurrence in each document of each benchmark passage that it contains.
@@ -52,6 +57,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``. Returns
     ``doc_id``, ``item_id``, the number of the ``passage`` in its item, ``edits``, and ``start``
     and ``end`` in code points of the raw text. Of equally close occurrences the first is given.
+    If a document doesn't hold a passage whole, the closest excerpt that starts in that passage
+    stands for it, so a partial leak is found at any offset of the item.
 
     Null and empty texts neither contain nor are anything, and texts of any length are searched
     whole. Null ids are passed on. A repeated document repeats its matches; a repeated item counts
@@ -101,7 +108,10 @@ def decontaminate(
 
 
 def _passage_blocks(benchmark: DataFrame, table: np.ndarray, rules: LeakRules) -> Iterator[list]:
-    """Lists of (item id, passage number, folded passage), of ``block_chars`` plus one passage."""
+    """Lists of (item id, number, folded passage, sequel), of ``block_chars`` plus one passage.
+
+    The sequel is as much of the item as an excerpt that starts in the passage can reach.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty())
     block, size = [], 0
     for item_id, text in items.distinct().coalesce(16).toLocalIterator():
@@ -109,8 +119,10 @@ def _passage_blocks(benchmark: DataFrame, table: np.ndarray, rules: LeakRules) -
         if len(codes) < max(rules.min_item_chars, 1):
             continue
         passages = np.array_split(codes, max(1, len(codes) // rules.passage_chars))
+        end = 0
         for number, passage in enumerate(passages):
-            block.append((item_id, number, passage))
+            end += len(passage)
+            block.append((item_id, number, passage, codes[end : end + 2 * rules.excerpt_chars - 2]))
             size += len(passage)
             if size >= rules.block_chars:
                 yield block
@@ -123,15 +135,16 @@ def _search(
     shipped: Broadcast, rules: LeakRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     table, block = shipped.value
-    by_q = defaultdict(list)
-    for item_id, number, passage in block:
+    by_q, excerpt_budgets = defaultdict(list), rules.excerpt_budgets()
+    excerpt_q = min(length // (budget + 1) for length, budget in excerpt_budgets.items())
+    for item_id, number, passage, sequel in block:
         budget = rules.budget(len(passage))
-        q = min(rules.max_q, len(passage) // (budget + 1))
-        by_q[q].append(((item_id, number), passage, budget))
+        q = min(rules.max_q, excerpt_q, len(passage) // (budget + 1))
+        by_q[q].append(((item_id, number), passage, budget, sequel))
     indexes = []
     for q, entries in by_q.items():
-        names, passages, budgets = zip(*entries)
-        indexes.append((names, PassageIndex(passages, budgets, q)))
+        names, passages, budgets, sequels = zip(*entries)
+        indexes.append((names, PassageIndex(passages, budgets, q, sequels, excerpt_budgets)))
 
     for batch in text_slices(batches, _SLICE_BYTES):
         doc_ids, texts = batch["doc_id"].to_pylist(), fold(batch["text"].to_pylist(), table)

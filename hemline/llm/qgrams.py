@@ -3,13 +3,14 @@
 A passage of ``m`` characters that occurs with at most ``k`` edits keeps at least
 ``m + 1 - q * (k + 1)`` of its q-grams, and these lie on at most ``k + 1`` neighbouring diagonals
 (text position minus passage position). Bands of diagonals with fewer hits can't hold an occurrence;
-the others are aligned. So no occurrence is missed and none is reported wrongly.
+the others are aligned. So no occurrence is missed and none is reported wrongly. The same holds for
+excerpts: a band with enough hits for any of them is aligned from every offset of the passage.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ _SPACE = ord(" ")
 _END_OF_LETTERS = 0x34000
 _WINDOW_CHARS = 1 << 17
 _CELLS_PER_ALIGNMENT = 1 << 19
+_SHORT_Q = 4
 
 
 class Folded(NamedTuple):
@@ -33,7 +35,7 @@ class Folded(NamedTuple):
 
 
 class Occurrence(NamedTuple):
-    """A passage found in characters ``start`` to ``end`` of a raw text."""
+    """A passage, or an excerpt starting in it, in characters ``start`` to ``end`` of a raw text."""
 
     text: int
     passage: int
@@ -63,19 +65,40 @@ def fold(texts: Sequence[str], table: np.ndarray) -> Folded:
 
 
 class PassageIndex:
-    """The q-grams of folded passages, each of which may be found with its budget of edits."""
+    """The q-grams of folded passages, each of which may be found with its budget of edits.
 
-    def __init__(self, passages: Sequence[np.ndarray], budgets: Sequence[int], q: int) -> None:
+    ``excerpt_budgets`` has the budget for each length at which an excerpt counts as well. An
+    excerpt starts anywhere in a passage, and may run on into the text after it, in ``sequels``.
+    """
+
+    def __init__(
+        self,
+        passages: Sequence[np.ndarray],
+        budgets: Sequence[int],
+        q: int,
+        sequels: Sequence[np.ndarray] = (),
+        excerpt_budgets: Mapping[int, int] | None = None,
+    ) -> None:
+        stretches = [*map(np.concatenate, zip(passages, sequels))] or passages
         self._q = q
         self._lengths = np.array([len(passage) for passage in passages])
+        self._extents = np.array([len(stretch) for stretch in stretches])
         self._budgets = np.array(budgets)
         self._least_hits = self._lengths + 1 - q * (self._budgets + 1)
-        self._codes, self._offsets = np.concatenate(passages), offsets_of(self._lengths)
-        self._longest = int(self._lengths.max())
+        self._codes, self._offsets = np.concatenate(stretches), offsets_of(self._extents)
+        self._longest = int(self._extents.max())
+
+        self._shortest_excerpt = min(excerpt_budgets or [self._longest + 1])
+        self._excerpt_budgets = np.full(self._longest + 1, -1)
+        for length, budget in (excerpt_budgets or {}).items():
+            if (fits := self._extents >= length).any():
+                self._excerpt_budgets[length] = budget
+                least = length + 1 - q * (budget + 1)
+                np.minimum(self._least_hits, least, out=self._least_hits, where=fits)
         # A band is two neighbouring strips, so bands overlap by more than any budget.
-        self._strip = int(self._budgets.max()) + 1
+        self._strip = int(max(self._budgets.max(), self._excerpt_budgets.max())) + 1
 
-        n_grams = self._lengths - q + 1
+        n_grams = self._extents - q + 1
         hashes = _gram_hashes(self._codes, q)[ranges(self._offsets[:-1], n_grams)]
         order = np.argsort(hashes)
         self._hashes = hashes[order]
@@ -87,13 +110,28 @@ class PassageIndex:
         self._is_filled, self._slots = filled > 0, offsets_of(filled).astype(np.int32)
 
     def search(self, texts: Folded) -> Iterator[Occurrence]:
-        """The best alignment in each band that holds one. Overlapping bands may repeat it."""
-        reach = self._longest + self._strip
+        """The best alignment in each band that holds one. Overlapping bands may repeat it.
+
+        Where a text doesn't hold a passage whole, the best excerpt from each offset is given.
+        """
+        span = _WINDOW_CHARS + self._longest + self._strip
         step = max(1, _CELLS_PER_ALIGNMENT // (self._longest + 3 * self._strip))
+        settled, waiting = set(), []
         for start in range(0, len(texts.codes) - self._q + 1, _WINDOW_CHARS):
-            bands = self._promising_bands(texts, start, start + _WINDOW_CHARS + reach)
-            for first in range(0, bands.shape[1], step):
-                yield from self._align(texts, *bands[:, first : first + step])
+            bands = self._promising_bands(texts, start, start + span)
+            waiting += [self._dense_bands(texts, part) for part in _in_parts(bands, step)]
+        bands = np.concatenate([np.empty((3, 0), int), *waiting], axis=1)
+
+        for part in _in_parts(bands, step):
+            for found in self._align(texts, *part):
+                settled.add(found[:2])
+                yield found
+        is_open = [pair not in settled for pair in zip(*bands[:2].tolist())]
+        for part in _in_parts(bands[:, is_open], max(1, step // self._lengths.max())):
+            room = self._extents[part[1]] - self._shortest_excerpt + 1
+            n_offsets = room.clip(0, self._lengths[part[1]])
+            if n_offsets.any():
+                yield from self._align(texts, *part.repeat(n_offsets, 1), ranges(0, n_offsets))
 
     def _promising_bands(self, texts: Folded, start: int, end: int) -> np.ndarray:
         """The text, passage and first diagonal of the bands that meet the lemma's bound."""
@@ -125,39 +163,94 @@ class PassageIndex:
         bands = np.stack([text, passage, start + strip * self._strip - self._longest])
         return bands[:, counts[possible] >= self._least_hits[passage]]
 
+    def _dense_bands(self, texts: Folded, bands: np.ndarray) -> np.ndarray:
+        """The bands that meet the bound for short q-grams too, as a lone shared phrase doesn't."""
+        text, passage, diagonal = bands
+        q, width, n_rows = min(self._q, _SHORT_Q), 3 * self._strip, self._longest
+        window = _gram_hashes(_cut_out(texts, text, diagonal - self._strip, n_rows + width), q)
+        wanted = self._codes.take(self._offsets[passage] + np.arange(n_rows)[:, None], mode="clip")
+        wanted = _gram_hashes(wanted, q)
+        is_hit = np.zeros((len(wanted) + 1, len(text)), bool)
+        for column in range(width):
+            is_hit[1:] |= window[column : column + len(wanted)] == wanted
+        before = is_hit.cumsum(axis=0, dtype=np.int32)
+
+        n_grams = self._lengths[passage] - q + 1
+        dense = before[n_grams, np.arange(len(text))] >= n_grams - q * self._budgets[passage]
+        # Of the excerpts with one budget, the shortest have the fewest q-grams that can be missing.
+        for budget, length in zip(*np.unique(self._excerpt_budgets, return_index=True)):
+            if budget >= 0:
+                n_grams = length - q + 1
+                dense |= (before[n_grams:] - before[:-n_grams]).max(axis=0) >= n_grams - q * budget
+        return bands[:, dense]
+
     def _align(
-        self, texts: Folded, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self,
+        texts: Folded,
+        text: np.ndarray,
+        passage: np.ndarray,
+        diagonal: np.ndarray,
+        offset: np.ndarray | None = None,
     ) -> Iterator[Occurrence]:
-        """Banded edit distance with a free start and end in the text, for many bands at once."""
-        width, left = 3 * self._strip, diagonal - self._strip
-        lengths, n_rows = self._lengths[passage], self._lengths[passage].max()
-        low, high = texts.offsets[text], texts.offsets[text + 1] - 1
-        places = left + np.arange(n_rows + width)[:, None]
-        inside = (low <= places) & (places < high)
-        window = np.where(inside, texts.codes.take(places, mode="clip"), 0)
-        wanted = self._codes.take(self._offsets[passage] + np.arange(n_rows)[:, None], mode="clip")
+        """Banded edit distance with a free start and end in the text, for many bands at once.
+
+        Aligns the whole passage, or else the excerpts from ``offset``. Of those within their
+        budget, the one with the fewest edits is taken, and then the longest.
+        """
+        if is_whole := offset is None:
+            offset, lengths, most = 0, self._lengths[passage], self._budgets[passage]
+        else:
+            longest = np.flatnonzero(self._excerpt_budgets >= 0)[-1]
+            lengths = np.minimum(self._extents[passage] - offset, longest)
+            most = np.maximum.accumulate(self._excerpt_budgets)[lengths]
+        width, left, n_rows = 3 * self._strip, diagonal + offset - self._strip, lengths.max()
+        window, begin = _cut_out(texts, text, left, n_rows + width), self._offsets[passage] + offset
 
         # A cell holds edits * width plus the column in which its alignment started.
-        columns = np.arange(width)[:, None]
+        columns = np.arange(width, dtype=np.int32)[:, None]
         cells, gaps = np.tile(columns, len(text)), columns * width
-        last_row = cells.copy()
+        live, (best, reach) = np.arange(len(text)), np.full((2, len(text)), -1)
         for row in range(n_rows):
-            step = cells + width * (window[row : row + width] != wanted[row])
+            differs = window[row : row + width].take(live, 1) != self._codes[begin[live] + row]
+            step = cells + np.int32(width) * differs
             np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
             cells = np.minimum.accumulate(step - gaps) + gaps
-            np.copyto(last_row, cells, where=lengths == row + 1)
 
-        edits, began = np.divmod(last_row.min(axis=0), width)
-        spans = np.stack([left + began, left + last_row.argmin(axis=0) + lengths - 1])
-        first, last = texts.raw_places[spans.clip(low, high - 1)] - texts.raw_offsets[text]
+            least, is_last = cells.min(axis=0), lengths[live] == row + 1
+            edits = least // width
+            hopeful = edits <= most[live]
+            counts = hopeful & (is_last if is_whole else edits <= self._excerpt_budgets[row + 1])
+            lanes = live[counts]
+            best[lanes], most[lanes] = least[counts], edits[counts]
+            reach[lanes] = cells[:, counts].argmin(axis=0) + row
+            if not (goes_on := hopeful & ~is_last).all():
+                live, cells = live[goes_on], cells.compress(goes_on, 1)
+                if not len(live):
+                    break
+
+        edits, began = np.divmod(best, width)
+        spans = np.stack([left + began, left + reach])
+        spans = spans.clip(texts.offsets[text], texts.offsets[text + 1] - 2)
+        first, last = texts.raw_places[spans] - texts.raw_offsets[text]
         found = np.stack([text, passage, edits, first, last + 1], axis=1)
-        return map(Occurrence._make, found[edits <= self._budgets[passage]].tolist())
+        return map(Occurrence._make, found[best >= 0].tolist())
+
+
+def _in_parts(bands: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (bands[:, first : first + size] for first in range(0, bands.shape[1], size))
+
+
+def _cut_out(texts: Folded, text: np.ndarray, left: np.ndarray, length: int) -> np.ndarray:
+    """A column of characters from each of the places ``left``, with 0 outside its own text."""
+    places = left + np.arange(length)[:, None]
+    inside = (texts.offsets[text] <= places) & (places < texts.offsets[text + 1] - 1)
+    return np.where(inside, texts.codes.take(places, mode="clip"), 0)
 
 
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     """A 32-bit hash of each q-gram. A collision can only add a band to those that are aligned."""
     n_grams = len(codes) - q + 1
-    hashes = np.zeros(n_grams, np.uint32)
+    hashes = np.zeros((n_grams, *codes.shape[1:]), np.uint32)
     for place in range(q):
         hashes += codes[place : place + n_grams]
         hashes *= np.uint32(0x9E3779B1)

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -78,9 +79,10 @@ def test_planted_items_are_found_in_every_disguise(spark):
         4: f"{prose(draw, 30)} {long[200:480]} {prose(draw, 30)}",
         5: f"{filler}{short} {filler}",
         6: "So: What is the capitol of Peru?",
+        7: short[60:],
         None: short,
     }
-    clean = [prose(draw, 300), short[:60], short[60:], edited(draw, short, 45), "42", *ODD_TEXTS]
+    clean = [prose(draw, 300), short[:60], short[60:120], edited(draw, short, 45), "42", *ODD_TEXTS]
     rows = [*leaking.items(), (1, leaking[1]), *enumerate(clean, 10)]
     docs = with_clutter(documents(spark, rows), "item_id", "edits", "contaminated", "unwanted_id")
     too_short = [(4, "42"), (5, None)]
@@ -98,6 +100,38 @@ def test_planted_items_are_found_in_every_disguise(spark):
     assert sorted(row["doc_id"] for row in rows_of(kept)) == list(range(10, 10 + len(clean)))
 
 
+def test_an_excerpt_is_found_at_every_offset_of_its_item(spark):
+    draw = random.Random(21)
+    texts = ["".join(draw.choices("abcdefghij", k=length)) for length in (150, 400)]
+    excerpts = [text[n : n + 64] for text in texts for n in range(len(text) - 63)]
+    # Seven characters short of an excerpt is one edit too many.
+    planted = [*excerpts, *(excerpt[:57] for excerpt in excerpts)]
+    docs = documents(spark, enumerate(f"{'x' * 30}{text}{'y' * 30}" for text in planted))
+    flags = flag_contaminated(docs, items(spark, enumerate(texts)), LeakRules(block_chars=100))
+    found = rows_of(flags.where("contaminated"))
+    assert {row["doc_id"] for row in found} == {*range(len(excerpts))}
+    assert {(row["edits"], row["start"], row["end"]) for row in found} == {(0, 30, 94)}
+
+
+@pytest.mark.parametrize(("letters", "percent"), [("ab", 10), ("abcd", 20), ("abcdefghij", 10)])
+def test_edited_excerpts_are_found_as_by_trying_every_one(spark, letters, percent):
+    draw, rules = random.Random(22), LeakRules(percent, passage_chars=30, excerpt_chars=24)
+    item, texts = "".join(draw.choices(letters, k=60)), []
+    for _ in range(40):
+        start = draw.randrange(35)
+        part = edited(draw, item[start : start + draw.randint(18, 45)], draw.randint(0, 9), letters)
+        texts.append(part.join("".join(draw.choices(letters, k=draw.randrange(9))) for _ in "lr"))
+    excerpts = [item[start:end] for start in range(60) for end in range(start + 24, 61)]
+    expected = {
+        n
+        for n, text in enumerate(texts)
+        if any(least_edits(part, text) <= rules.budget(len(part)) for part in excerpts)
+    }
+    found = find_leaks(documents(spark, enumerate(texts)), items(spark, [(1, item)]), rules)
+    assert {row["doc_id"] for row in rows_of(found)} == expected
+    assert 0 < len(expected) < len(texts)
+
+
 def test_an_empty_table_has_no_leaks(spark):
     text = prose(random.Random(4), 30)
     assert find_leaks(documents(spark, [(1, text)]), items(spark, [])).isEmpty()
