@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -23,10 +23,11 @@ def link_messages(messages: DataFrame, min_passage_chars: int = 25) -> DataFrame
     """Find the message that each one answers, and its place in a conversation.
 
     ``messages`` has ``message_id``, ``sent`` (anything that sorts by time), ``role`` and ``text``.
-    A passage's original is the first message to have it outside quotes. A message answers the
-    earlier original that it quotes at the shallowest level; then the one it quotes most of; then
-    the latest. A message's first answer continues its conversation, and each later answer starts
-    another in the same thread, so that every turn answers the turn before.
+    A passage's original is the message that has it outside quotes. If several do, what is quoted
+    beside and within it tells them apart, and only where that ties too is the first one taken. A
+    message answers the earlier original that it quotes at the shallowest level; then the one it
+    quotes most of; then the latest. A message's first answer continues its conversation, and each
+    later answer starts another in the same thread, so that every turn answers the turn before.
 
     Returns the four columns, ``text`` without quotes, and ``quote_depth``, ``parent_id``,
     ``thread_id``, ``conversation_id`` (the ids of their first messages) and ``turn`` from 0.
@@ -45,18 +46,7 @@ def link_messages(messages: DataFrame, min_passage_chars: int = 25) -> DataFrame
     parsed = materialize(
         rows.distinct().select(node, "role", parse("raw").alias("x")).select("node", "role", "x.*")
     )
-    passages = parsed.select("node", F.inline("passages"))
-    originals = passages.where("level = 0").groupBy("hash").agg(F.min("node").alias("parent"))
-    best = F.max(F.struct(-F.col("level"), "n_chars", "parent"))["parent"].alias("parent")
-    parents = materialize(
-        passages.where("level > 0")
-        .join(materialize(originals), "hash")
-        .where("parent < node")
-        .groupBy("node", "level", "parent")
-        .agg(F.sum("n_chars").alias("n_chars"))
-        .groupBy("node")
-        .agg(best)
-    )
+    parents = materialize(_parents(parsed))
 
     threads = find_roots(parents).selectExpr("node", "root AS thread")
     first_answers = parents.groupBy("parent").agg(F.min("node").alias("node"))
@@ -102,6 +92,70 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFra
     )
 
 
+def _parents(parsed: DataFrame) -> DataFrame:
+    """The ``parent`` of each ``node`` that quotes an earlier message.
+
+    Passages go by a hash of the set of their ``writers``, so that a long text which several
+    messages share is told apart once, and not for each of its sentences.
+    """
+    passages = parsed.select("node", F.inline("passages"))
+    written = passages.where("level = 0")
+    originals = materialize(
+        written.groupBy("hash").agg(
+            F.min("node").alias("first"),
+            F.bit_xor(F.xxhash64("node")).alias("writers"),
+            (F.count("*") > 1).alias("is_shared"),
+        )
+    )
+    quoted = materialize(
+        passages.where("level > 0")
+        .join(originals, "hash")
+        .where(F.col("first") < F.col("node"))
+        .groupBy("node", "level", "writers", "first", "is_shared")
+        .agg(F.sum("n_chars").alias("n_chars"))
+        .withColumn("shallowest", F.min("level").over(Window.partitionBy("node")))
+        .where("level = shallowest")
+    )
+
+    rivals = written.join(originals.where("is_shared"), "hash").select("node", "level", "writers")
+    known = _clues(rivals.distinct(), parsed).groupBy("clue").agg(F.min("node").alias("writer"))
+    # Each writer before the latest of the clues' first writers lacks one of the clues.
+    identified = (
+        _clues(quoted.where("is_shared"), parsed)
+        .join(materialize(known), "clue")
+        .where("writer < node")
+        .groupBy("node", "writers")
+        .agg(F.max("writer").alias("writer"))
+    )
+    return (
+        quoted.join(identified, ["node", "writers"], "left")
+        .groupBy("node", F.coalesce("writer", "first").alias("parent"))
+        .agg(F.sum("n_chars").alias("n_chars"))
+        .groupBy("node")
+        .agg(F.max(F.struct("n_chars", "parent"))["parent"].alias("parent"))
+    )
+
+
+def _clues(places: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Hashes of what surrounds the text of ``writers`` that a ``node`` has at a ``level``.
+
+    Each passage at that level or deeper is a ``clue``, since quotes may be trimmed. So are all
+    nested quotes together down to each depth, since only their combination may be rare.
+    """
+    depth = F.col("level") - F.col("own_level")
+    around = (
+        places.select("node", "writers", F.col("level").alias("own_level"))
+        .join(parsed.select("node", "passages"), "node")
+        .select("node", "writers", "own_level", F.inline("passages"))
+        .where(depth >= 0)
+    )
+    single = F.xxhash64("writers", depth, "hash")
+    down_to_here = Window.partitionBy("node", "writers", depth > 0).orderBy("level")
+    together = F.xxhash64(F.sum(single.cast("decimal(19, 0)")).over(down_to_here))
+    both = around.select("node", "writers", F.array(single, together).alias("clues"))
+    return both.select("node", "writers", F.explode("clues").alias("clue"))
+
+
 def _parsed(texts: pa.Array, min_chars: int) -> Iterator[tuple]:
     for text in texts:
         own, quotes = split_quotes(text.as_py())

@@ -75,6 +75,43 @@ def test_a_forest_of_replies_is_recovered(spark):
     assert [turn["content"] for part in chain for turn in part["messages"]][:40] == bodies[:40]
 
 
+def test_conversations_that_share_turns_are_told_apart_by_their_nested_quotes(spark):
+    talks = [
+        [opening, middle, "Thanks", f"Welcome, {opening} {middle}"]
+        for opening in ("Red?", "Blue?")
+        for middle in ("In stock", "Sold out")
+    ]
+    rows, ids, expected = [], {}, {}
+    for talk in talks:
+        text = ""
+        for turn in talk:
+            parent, text = ids.get(text), f"{quoted(text)}\n{turn}".lstrip("\n")
+            if text not in ids:
+                ids[text], expected[len(rows)] = len(rows), parent
+                rows.append((ids[text], ids[text], "user", text))
+    found = rows_of(link_messages(messages(spark, rows)))
+    assert {row["message_id"]: row["parent_id"] for row in found} == expected
+
+
+def test_trimmed_quotes_tell_the_writers_of_a_stock_answer_apart(spark):
+    stock = "We have passed your question on. You will hear from us within a week."
+    coat, boots = "Is the green coat still to be had?", "Do the brown boots come in my size?"
+    texts = [
+        f"Hello. {coat}",
+        f"Good day. {boots}",
+        f"> Hello. {coat}\n{stock}",
+        f"> Good day. {boots}\n{stock}",
+        f"{stock}\n\nKim",
+        f"> > {boots}\n> You will hear from us within a week.\nboth quotes are trimmed",
+        f"> {stock}\n>\n> Kim\nonly the signature differs",
+        f"> {stock}\nnothing tells them apart",
+        f"> > a message that was lost\n> {stock}\nnor does this",
+    ]
+    linked = link_messages(messages(spark, [(n, n, "user", x) for n, x in enumerate(texts)]))
+    parents = [row["parent_id"] for row in rows_of(linked.orderBy("sent"))]
+    assert parents == [None, None, 0, 1, None, 3, 4, 2, 2]
+
+
 def test_odd_messages_have_defined_places(spark):
     rows = [
         (1, None, None, "first words"),
