@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +33,7 @@ class LineSimilarity:
 
     Lines are trimmed, lower-cased and cut into shingles of ``shingle_chars`` UTF-16 characters; a
     shorter line is one shingle. Eight bands of four find about 98.5% of the pairs at a similarity
-    of 0.8, 99.7% at 0.85 and 99.98% at 0.9. Equal lines are always found.
+    of 0.8, 99.7% at 0.85 and 99.98% at 0.9, however short they are. Equal lines are always found.
     """
 
     min_percent: int = 80
@@ -125,13 +126,13 @@ def similar_lines(lines: DataFrame, similarity: LineSimilarity = LineSimilarity(
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per distinct line: one bucket for each band of its signature.
 
-    A shingle is hashed once. Each permutation flips other leading bits of the hash, and so takes
-    its minimum from another part of the range, or from the nearest part that isn't empty.
+    A shingle is hashed once. Each permutation multiplies the hash by its own odd number modulo
+    2**32, so that the permutations order even a few shingles independently of each other.
     """
     width, n_hashes = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
     starts = F.sequence(F.lit(1), F.col("last"), F.lit(2 * _SHINGLES_PER_ROW))
     hashes = {
-        f"hash_{n}": f"hash(substring(wide, least(start + {2 * n}, last), {width}))"
+        f"hash_{n}": f"bigint(hash(substring(wide, least(start + {2 * n}, last), {width})))"
         for n in range(_SHINGLES_PER_ROW)
     }
     shingles = (
@@ -142,8 +143,10 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
     def minimum(permutation: int) -> str:
-        flips = (permutation << 32) // n_hashes - (1 << 31)
-        return "min(least({}))".format(", ".join(f"{name} ^ {flips}" for name in hashes))
+        # A factor of 31 bits can't overflow the product.
+        factor = int.from_bytes(hashlib.sha256(b"%d" % permutation).digest()[:4]) >> 1 | 1
+        permuted = (f"({name} * {factor}L) & {(1 << 32) - 1}L" for name in hashes)
+        return "min(least({}))".format(", ".join(permuted))
 
     buckets = (
         "xxhash64({})".format(", ".join(map(minimum, range(band, n_hashes, similarity.bands))))

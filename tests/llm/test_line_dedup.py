@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -82,5 +83,21 @@ def test_default_bands_find_nearly_all_pairs_near_the_threshold_without_python(s
     assert 0.99 * len(similar) <= len(removed) < 1300
 
 
+def test_short_lines_are_found_as_often_as_the_bands_promise(spark):
+    draw, n_pairs = random.Random(23), 1000
+    # The least recall by a line's length and what its copy lacks, for similarities of 0.8 and 0.9.
+    kinds = {(11, 1): 0.97, (16, 2): 0.97, (26, 4): 0.97, (36, 6): 0.97, (16, 1): 0.995}
+    texts = []
+    for length, cut in kinds:
+        lines = ("".join(draw.choices(ascii_lowercase, k=length)) for _ in range(n_pairs))
+        texts += [f"{line}\n{line[:-cut]}" for line in lines]
+    found = rows_of(dedup_lines(documents(spark, enumerate(texts))))
+    recalls = [
+        sum(row["n_removed"] for row in found if row["doc_id"] // n_pairs == kind) / n_pairs
+        for kind in range(len(kinds))
+    ]
+    assert all(recall >= least for recall, least in zip(recalls, kinds.values())), recalls
+
+
 def test_no_documents_give_none(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
