@@ -7,9 +7,11 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,10 @@ _MAX_CONCURRENT_JOBS = 8
 _LOCAL_FOLDERS: dict[str, str] = {}
 _MAKING_LOCAL_FOLDER = Lock()
 
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+# The working tables of the innermost ``stored_result`` that is being computed.
+_WORKING_FOLDERS: ContextVar[list[OwnFolder]] = ContextVar("working_folders")
+
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
@@ -63,14 +69,39 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     """Compute ``rows`` now and return them from a table that survives the loss of any executor.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the optimizer its
-    size. It lasts until the application ends.
+    size. It lasts until it is released, or else until the application ends.
     """
     spark = rows.sparkSession
-    folder = shared_folder(spark) / f"hemline-work-{uuid4().hex}"
-    OwnFolder(folder).remove_at_exit()
-    table = (folder / "rows").path
+    location = shared_folder(spark) / f"hemline-work-{uuid4().hex}"
+    folder = OwnFolder(location)
+    folder.remove_at_exit()
+    _WORKING_FOLDERS.get([]).append(folder)
+    table = (location / "rows").path
     rows.write.options(**FILE_LIMIT).partitionBy(*partitions).parquet(table)
-    return spark.read.schema(rows.schema).parquet(table)
+    stored = spark.read.schema(rows.schema).parquet(table)
+    _TABLE_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned. Any other frame is left alone."""
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            folder.remove()
+
+
+def stored_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and release the tables that it made on the way."""
+    working = []
+    outer = _WORKING_FOLDERS.set(working)
+    try:
+        rows = compute()
+    finally:
+        _WORKING_FOLDERS.reset(outer)
+    stored = materialize(rows)
+    for folder in working:
+        folder.remove()
+    return stored
 
 
 @contextmanager
@@ -92,7 +123,7 @@ def concurrently(
     pool = ThreadPoolExecutor(_MAX_CONCURRENT_JOBS)
     try:
         futures = {
-            key: pool.submit(inheritable_thread_target(spark)(action))
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for key, action in actions.items()
         }
         return {key: future.result() for key, future in futures.items()}
