@@ -16,6 +16,7 @@ from hemline.llm.line_dedup import dedup_lines
 from hemline.llm.packing import pack_documents
 from hemline.llm.quality_classifier import MIN_SCORE, QualityModel, train_quality_model
 from hemline.llm.quality_rules import judge_documents
+from hemline.llm.simhash import Closeness, link_fingerprints
 from hemline.llm.warc import read_warc, write_warc
 from hemline.sources.workspace import output_folder
 
@@ -92,6 +93,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read_table(spark, folder, "pages"))
 
 
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint of three-word shingles, and its group of those two bits apart."""
+    linked = link_fingerprints(read_table(spark, folder, "documents"), Closeness(3, 2))
+    in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return linked.select("doc_id", in_hex.alias("fingerprint"), "component_id")
+
+
 def labelled_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A model that trusts the documents labelled as good, and leaves out a fifth for testing."""
     trusted = labels.where("quality = 1").select("doc_id")
