@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemline.operators.running_totals import with_totals_before
 from hemline.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 48 << 20
@@ -47,3 +50,13 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` isn't in ``unwanted``. Null matches null."""
     ids = join_side(unwanted.select(F.col("doc_id").alias("unwanted_id")))
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["unwanted_id"]), "left_anti")
+
+
+def with_positions(stored: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number the rows of each group from 0 as ``position``. A large group spans many tasks.
+
+    Rows that tie in ``order`` are told apart by where they are stored, so copies spread as well.
+    """
+    counted = stored.withColumns({"_one": F.lit(1), "_place": F.monotonically_increasing_id()})
+    untied = [F.col(name) for name in (*order, "_place")]
+    return with_totals_before(counted, groups, untied, {"position": "_one"}).drop("_one", "_place")
