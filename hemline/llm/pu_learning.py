@@ -2,84 +2,152 @@
 
 The unlabelled examples are a mixture with an unknown share of positives, the class prior. Their
 risk as negatives, less that share of the positives' risk as negatives, estimates the risk of the
-true negatives without bias. A model that overfits drives this estimate below zero, so it is held at
-zero (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+true negatives without bias. A model that overfits drives this estimate below zero, so it is pushed
+back to zero (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+
+The positives are a matrix. The unlabelled examples are only ever summed over, so there may be any
+number of them. The first feature is always 1, and its weight isn't penalised.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-_STEPS = 300
-_LEARNING_RATE = 0.05
+from hemline.llm.arrays import mix
+
+# Applies a function to blocks of examples that hold each of them once, and adds up the vectors.
+SumOver = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
+
+# The fit ends once a step promises to lower the risk by less than this.
+_TOLERANCE = 2e-5
+_DAMPING = 1e-7
+# Over the root of its size, this bounds the error of either kind's shares 99 times in 100.
+_CONFIDENCE_WIDTH = (np.log(4 / 0.01) / 2) ** 0.5
+
+
+class Risk(NamedTuple):
+    """The mean sigmoid loss of some examples as negatives, its slope, and a bound on its bend."""
+
+    value: float
+    slope: np.ndarray
+    curvature: np.ndarray
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, penalty: float) -> float:
+def in_memory(examples: np.ndarray) -> SumOver:
+    return lambda statistic: statistic(np.asarray(examples, float))
+
+
+def risk_as_negatives(examples: SumOver, weights: np.ndarray) -> Risk:
+    sums = examples(partial(_risk_sums, weights))
+    (count, value), triangle = sums[:2], sums[2:]
+    curvature = _symmetric(triangle / count, len(weights))
+    return Risk(value / count, curvature[0], curvature)
+
+
+def estimate_prior(
+    positives: np.ndarray, unlabelled: SumOver, penalty: np.ndarray | float
+) -> float:
     """The share of positives among the unlabelled, by best-bin estimation (Garg and others, 2021).
 
-    A model that tells the two samples apart ranks examples that it hasn't seen. Above a high
-    enough rank nearly all are positive, so there the ratio of the two samples' shares is the prior.
+    A linear discriminant of the two kinds in one half ranks the other half. Above a high enough
+    rank nearly all examples are positive, so there the ratio of the two kinds' shares is the prior.
     The rank is chosen by the ratio's upper confidence bound.
     """
-    if min(len(positives), len(unlabelled)) < 2:
+    halves, size = _halves(np.asarray(positives, float)), positives.shape[1]
+    if not all(map(len, halves)):
         return float(len(positives) > 0)
-    ratios = []
-    for fold in (0, 1):
-        weights = _fit_sample_odds(positives[fold::2], unlabelled[fold::2], penalty)
-        ranked = np.sort(positives[1 - fold :: 2] @ weights)
-        others = np.sort(unlabelled[1 - fold :: 2] @ weights)
-        above, others_above = (1 - np.searchsorted(x, ranked) / len(x) for x in (ranked, others))
-        doubt = len(ranked) ** -0.5 + len(others) ** -0.5
+    moments = unlabelled(lambda block: np.concatenate([_products(x) for x in _halves(block)]))
+    rankings = []
+    for known, triangle, tested in zip(halves, np.split(moments, 2), halves[::-1]):
+        unknown = _symmetric(triangle / max(triangle[0], 1), size)
+        spread = known.T @ known / len(known) + unknown + np.diag(8 * _ridge(penalty, size))
+        direction = np.linalg.solve(spread, known.mean(axis=0) - unknown[0])
+        # A positive is among the unlabelled too, where rounding mustn't rank it below itself.
+        rankings.insert(0, (direction, np.sort(tested @ direction) - 1e-7))
+
+    def counts_from_each_rank(block: np.ndarray) -> np.ndarray:
+        counts = []
+        for half, (direction, ranks) in zip(_halves(block), rankings):
+            counts += [[len(half)], len(half) - np.searchsorted(np.sort(half @ direction), ranks)]
+        return np.concatenate(counts)
+
+    ratios, counts = [], np.split(unlabelled(counts_from_each_rank), [1 + len(halves[0])])
+    for (_, ranks), found in zip(rankings, counts):
+        n_others = max(found[0], 1)
+        above, others_above = 1 - np.searchsorted(ranks, ranks) / len(ranks), found[1:] / n_others
+        doubt = _CONFIDENCE_WIDTH * (len(ranks) ** -0.5 + n_others**-0.5)
         best = np.argmin((others_above + doubt) / above)
         ratios.append(others_above[best] / above[best])
     return min(float(np.mean(ratios)), 1.0)
 
 
 def fit_non_negative(
-    positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalty: float
+    positives: np.ndarray, unlabelled: SumOver, prior: float, penalty: np.ndarray | float
 ) -> np.ndarray:
-    """The weights that minimise the non-negative risk under the sigmoid loss."""
-
-    def risk_as_negatives(examples: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        losses = sigmoid(examples @ weights)
-        return losses.mean(), losses * (1 - losses) @ examples / len(examples)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        known, known_slope = risk_as_negatives(positives, weights)
-        unknown, unknown_slope = risk_as_negatives(unlabelled, weights)
-        negatives_slope = unknown_slope - prior * known_slope
-        if unknown - prior * known < 0:
-            return -negatives_slope
+    """The weights that minimise the non-negative risk under the sigmoid loss.
+
+    Each trial sums over the unlabelled examples once, so the steps are Newton's, of which few are
+    needed. They lengthen while they succeed.
+    """
+    ridge = _ridge(penalty, positives.shape[1])
+
+    def risk_and_step(weights: np.ndarray) -> tuple[float, np.ndarray, float]:
+        known = risk_as_negatives(in_memory(positives), weights)
+        unknown = risk_as_negatives(unlabelled, weights)
+        negatives = unknown.value - prior * known.value
+        negatives_slope = unknown.slope - prior * known.slope
         # An example's losses as a positive and as a negative add up to one.
-        return negatives_slope - prior * known_slope
+        risk = prior * (1 - known.value) + abs(negatives) + ridge @ weights**2 / 2
+        slope = ridge * weights - prior * known.slope
+        curvature = unknown.curvature + 2 * prior * known.curvature + np.diag(ridge)
+        free, down = -np.linalg.solve(curvature, np.column_stack([slope, negatives_slope])).T
+        # The negatives' risk is followed down to zero, or back up to it, and no further.
+        to_zero = (negatives + negatives_slope @ free) / max(-negatives_slope @ down, 1e-300)
+        step = free + np.clip(to_zero, -1, 1) * down
+        return risk, step, abs(negatives) - abs(negatives + negatives_slope @ step) - slope @ step
+
+    weights, length = np.zeros(len(ridge)), 1.0
+    risk, step, promised = risk_and_step(weights)
+    while length * promised > _TOLERANCE:
+        trial = risk_and_step(weights + length * step)
+        if trial[0] < risk:
+            weights, length = weights + length * step, length * 1.5
+            risk, step, promised = trial
+        else:
+            length /= 3
+    return weights
 
-    return _descend(gradient, positives.shape[1], penalty)
 
+def _risk_sums(weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
+    losses = sigmoid(examples @ weights)
+    weighted = examples * np.sqrt(losses * (1 - losses))[:, None]
+    return np.concatenate([[len(examples), losses.sum()], _products(weighted)])
 
-def _fit_sample_odds(positives: np.ndarray, unlabelled: np.ndarray, penalty: float) -> np.ndarray:
-    """Plain logistic regression of one sample against the other."""
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        down = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-        return down - sigmoid(-(positives @ weights)) @ positives / len(positives)
+def _halves(examples: np.ndarray) -> list[np.ndarray]:
+    """Split examples by a hash of their features, so that equal ones are always on one side."""
+    side = mix(np.ascontiguousarray(examples).view(np.uint64).sum(axis=1)) % 2
+    return [examples[side == 0], examples[side == 1]]
 
-    return _descend(gradient, positives.shape[1], penalty)
 
+def _products(examples: np.ndarray) -> np.ndarray:
+    """The sum of the products of each two features, as the upper triangle of their matrix."""
+    return (examples.T @ examples)[np.triu_indices(examples.shape[1])]
 
-def _descend(gradient: Callable, size: int, penalty: float) -> np.ndarray:
-    """Adam with a falling rate. The first weight is the intercept; the others are penalised."""
-    weights, mean, square = np.zeros((3, size), np.float32)
-    for step in range(1, _STEPS + 1):
-        slope = gradient(weights)
-        slope[1:] += penalty * weights[1:]
-        mean += 0.1 * (slope - mean)
-        square += 0.01 * (slope * slope - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-        weights -= _LEARNING_RATE * (1 - step / (_STEPS + 1)) * direction
-    return weights
+
+def _symmetric(triangle: np.ndarray, size: int) -> np.ndarray:
+    matrix, upper = np.zeros((size, size)), np.triu_indices(size)
+    matrix[upper] = matrix[upper[::-1]] = triangle
+    return matrix
+
+
+def _ridge(penalty: np.ndarray | float, size: int) -> np.ndarray:
+    return np.where(np.arange(size) > 0, penalty, 0) + _DAMPING

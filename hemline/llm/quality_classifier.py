@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 
 from hemline.llm.arrays import text_slices
 from hemline.llm.frames import ids_and_texts, text_or_empty
-from hemline.llm.pu_learning import estimate_prior, fit_non_negative, sigmoid
+from hemline.llm.pu_learning import SumOver, estimate_prior, fit_non_negative, sigmoid
 from hemline.llm.text_features import N_FEATURES, N_STYLE, text_features
-from hemline.sources.workspace import materialize
+from hemline.sources.workspace import materialize, release
 
 MIN_SCORE = 0.3
+_LEAST_STYLE_VARIANCE = 0.02**2
 _SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 2000
 
@@ -48,56 +51,73 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit a model to the ``docs`` whose ``doc_id`` is in ``trusted``, against all of ``docs``.
 
-    At most ``max_examples`` trusted and as many unlabelled documents are used, drawn by a hash of
-    their id, so the fit takes bounded memory and is the same on every run. Only texts become
-    features. ``penalty`` is the weight of the L2 penalty, counted in examples.
+    At most ``max_examples`` trusted documents are used, drawn by a hash of their id. Every row of
+    ``docs`` is an unlabelled example: the prior and each step of the fit are aggregates over a
+    stored table of their features. Only texts become features. ``penalty`` is the weight of the L2
+    penalty, counted in trusted examples.
 
-    Null texts count as empty. Rows without an id aren't learnt from, and an id counts once, with
-    its first text in sort order. Without any trusted document every text scores 0.5. Other columns
+    Null texts count as empty, and long ones are read whole. A repeated row is unlabelled as often
+    as it occurs. A trusted id counts once, with the least of its features if its texts differ, and
+    a null id is never trusted. Without any trusted document every text scores 0.5. Other columns
     are ignored.
     """
-    ids = docs.select("doc_id").dropna().distinct()
-    positives, unlabelled = (
-        [doc_id for (doc_id,) in pool.orderBy(F.xxhash64("doc_id"), "doc_id").head(max_examples)]
-        for pool in (ids.join(trusted, "doc_id", "left_semi"), ids)
-    )
-    if not positives:
+    ids = docs.select("doc_id").distinct().join(trusted, "doc_id", "left_semi")
+    chosen = materialize(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    if chosen.isEmpty():
         return QualityModel(np.zeros(N_FEATURES), 0.0, 0.0)
+    examples = materialize(features_of(docs))
+    known = examples.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("features"))
+    positives = unpacked(known.toArrow().column(1))
+    model = fit_quality_model(positives, partial(_sum_over, examples), penalty)
+    release(chosen, examples)
+    return model
 
-    # The first column stays 1, for the intercept.
-    design = np.ones((len(positives) + len(unlabelled), 1 + N_FEATURES), np.float32)
-    for row, features in _features_of(docs, positives + unlabelled).toLocalIterator():
-        design[row, 1:] = np.frombuffer(features, np.float32)
-    return _fit(design, len(positives), penalty)
 
-
-def _features_of(docs: DataFrame, doc_ids: list[int]) -> DataFrame:
-    """A stored table of those documents' features, each with its ``row`` in ``doc_ids``."""
+def features_of(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``features``, packed at two bytes a number."""
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        rows = [row.tobytes() for features in _features_in_slices(texts) for row in features]
-        return pa.array(rows, pa.binary())
-
-    rows = pa.table({"doc_id": doc_ids, "row": range(len(doc_ids))})
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(rows))
-    examples = ids_and_texts(docs).join(chosen, "doc_id")
-    return materialize(examples.groupBy("row").agg(packed(F.min("text")).alias("features")))
-
-
-def _fit(design: np.ndarray, n_positives: int, penalty: float) -> QualityModel:
-    """Standardise ``design`` in place, estimate the class prior and minimise the risk."""
-    positives, unlabelled = design[:n_positives], design[n_positives:]
-    centre, scale = unlabelled[:, 1:].mean(axis=0), np.ones(N_FEATURES, np.float32)
-    scale[:N_STYLE] = np.maximum(unlabelled[:, 1 : 1 + N_STYLE].std(axis=0), 0.02)
-    design[:, 1:] -= centre
-    design[:, 1:] /= scale
-
-    strength = penalty / n_positives
-    prior = estimate_prior(positives, unlabelled, 2 * strength)
-    fitted = fit_non_negative(positives, unlabelled, prior, strength).astype(float)
-    weights = fitted[1:] / scale
-    return QualityModel(weights, float(fitted[0] - centre @ weights), prior)
+        blocks = (features.astype(np.float16) for features in _features_in_slices(texts))
+        return pa.array([row.tobytes() for block in blocks for row in block], pa.binary())
+
+    return ids_and_texts(docs).select("doc_id", packed("text").alias("features"))
+
+
+def unpacked(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Packed features as a matrix, after a column of ones for the intercept."""
+    design = np.ones((len(features), 1 + N_FEATURES))
+    numbers = np.frombuffer(b"".join(features.to_pylist()), np.float16)
+    design[:, 1:] = numbers.reshape(-1, N_FEATURES)
+    return design
+
+
+def fit_quality_model(positives: np.ndarray, unlabelled: SumOver, penalty: float) -> QualityModel:
+    """Estimate the class prior and minimise the risk. Style is penalised in units of its spread."""
+    powers = unlabelled(lambda block: np.concatenate([block.sum(0), (block * block).sum(0)]))
+    means, squares = np.split(powers / powers[0], 2)
+    is_style = np.arange(len(means)) <= N_STYLE
+    variances = np.where(is_style, np.maximum(squares - means**2, _LEAST_STYLE_VARIANCE), 1)
+    strengths = penalty / len(positives) * variances
+    prior = estimate_prior(positives, unlabelled, strengths)
+    intercept, *weights = fit_non_negative(positives, unlabelled, prior, strengths)
+    return QualityModel(np.array(weights), float(intercept), prior)
+
+
+def _sum_over(examples: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Each task adds up ``statistic`` of its own examples, and Spark adds up the tasks' vectors."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for start in range(0, len(batch), _SLICE_ROWS):
+                part = statistic(unpacked(batch["features"].slice(start, _SLICE_ROWS)))
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.record_batch({"place": np.arange(len(total)), "value": total.astype(float)})
+
+    parts = examples.select("features").mapInArrow(of_task, "place long, value double")
+    return parts.groupBy("place").sum("value").toArrow().sort_by("place").column(1).to_numpy()
 
 
 def _features_in_slices(texts: pa.Array) -> map:

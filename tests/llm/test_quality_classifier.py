@@ -5,8 +5,13 @@ import random
 import numpy as np
 import pytest
 
-from hemline.llm.pu_learning import estimate_prior, fit_non_negative, sigmoid
-from hemline.llm.quality_classifier import train_quality_model
+from hemline.llm.pu_learning import estimate_prior, fit_non_negative, in_memory, sigmoid
+from hemline.llm.quality_classifier import (
+    features_of,
+    fit_quality_model,
+    train_quality_model,
+    unpacked,
+)
 from hemline.llm.queries import quality_scores
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
 from tests.support import assert_same_rows, frame, rows_of, table_rows
@@ -23,16 +28,16 @@ def clouds(draw, n_positive, n_negative, size):
 def test_the_prior_and_the_classes_are_recovered(prior):
     draw, n_positive = np.random.default_rng(12), int(4000 * prior)
     positives, unlabelled = clouds(draw, 2000, 0, 4), clouds(draw, n_positive, 4000 - n_positive, 4)
-    estimate = estimate_prior(positives, unlabelled, 1e-3)
+    estimate = estimate_prior(positives, in_memory(unlabelled), 1e-3)
     assert estimate == pytest.approx(prior, abs=0.04)
-    margins = unlabelled @ fit_non_negative(positives, unlabelled, estimate, 1e-3)
+    margins = unlabelled @ fit_non_negative(positives, in_memory(unlabelled), estimate, 1e-3)
     assert np.mean((margins > 0) == (np.arange(4000) < n_positive)) > 0.95
 
 
 def test_a_model_that_could_memorise_keeps_its_risk_from_going_negative():
     draw = np.random.default_rng(13)
     positives, unlabelled = clouds(draw, 40, 0, 300), clouds(draw, 50, 50, 300)
-    weights = fit_non_negative(positives, unlabelled, 0.5, 0.0)
+    weights = fit_non_negative(positives, in_memory(unlabelled), 0.5, 0.0)
     assert sigmoid(unlabelled @ weights).mean() - 0.5 * sigmoid(positives @ weights).mean() > -0.05
 
 
@@ -70,6 +75,20 @@ def test_what_is_trusted_decides_what_is_good_and_odd_rows_are_scored(spark):
     assert rejected == {*range(0, 600, 3)}
 
 
+def test_every_document_enters_the_prior_and_the_risk_however_few_are_trusted(spark):
+    draw = random.Random(24)
+    texts = [prose(draw, 40) if n % 5 else prose(draw, 40).upper() for n in range(3000)]
+    docs, trusted = documents(spark, enumerate(texts)), range(1, 1000, 5)
+    model = train_quality_model(docs, documents(spark, zip(trusted, texts)), len(trusted))
+
+    everything = unpacked(features_of(docs).toArrow().sort_by("doc_id")["features"])
+    expected = fit_quality_model(everything[trusted], in_memory(everything), penalty=0.5)
+    assert pytest.approx(expected.prior) == model.prior == pytest.approx(0.8, abs=0.03)
+    assert model.weights == pytest.approx(expected.weights, abs=1e-8)
+    without_one = fit_quality_model(everything[trusted], in_memory(everything[1:]), penalty=0.5)
+    assert model.prior != pytest.approx(without_one.prior)
+
+
 def test_without_trusted_documents_all_are_kept(spark):
     nothing = documents(spark, [])
     model = train_quality_model(nothing, nothing)
