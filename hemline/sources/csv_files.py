@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +33,16 @@ CSV_WRITING = {**_DIALECT, "multiLine": "true", "lineSep": "\n"}
 # A bare empty field is always null. Naming a null that is never written keeps "" as empty text.
 CSV_READING = {**CSV_WRITING, "nullValue": "\0null\0", "enforceSchema": "false"}
 
-_HEADER_READERS = 16
+# Up to this many headers get a scan each. More share one scan for each number of fields.
+_MAX_SCANS = 8
+
+
+class _Layout(NamedTuple):
+    """The ids of the files that have one header, its width, and where the wanted columns are."""
+
+    files: list[int]
+    width: int
+    positions: list[int]
 
 
 def read_csv(source: Location, schema: T.StructType, multiline: bool = False) -> DataFrame:
@@ -40,44 +50,88 @@ def read_csv(source: Location, schema: T.StructType, multiline: bool = False) ->
 
     Other columns are ignored. Empty text is null, and so are ``MISSING_MARKERS`` in columns of any
     other type. A value of the wrong type, or a row with the wrong number of fields, fails the job
-    instead of being priced as missing.
+    instead of being priced as missing. Files that arrive during the call are left for the next.
+
+    Only tasks open files. One pass over the unparsed lines finds the headers, and what comes back
+    from it is an id for each file, which is less than Spark's own listing of them.
 
     Set ``multiline`` if quoted fields may hold line breaks. A file is then read by a single task.
     """
-    spark = source.spark
-    files = [Location(spark, unquote(uri)) for uri in spark.read.text(source.path).inputFiles()]
-    by_header = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, line in zip(files, pool.map(Location.first_line, files)):
-            if line is not None:
-                by_header[tuple(next(csv.reader([line.removeprefix("\N{BOM}")])))].append(file)
-
+    layouts, scans = _find_layouts(source, schema), defaultdict(list)
+    for number, layout in enumerate(layouts):
+        scans[number if len(layouts) <= _MAX_SCANS else layout.width].append(layout)
+    parts = [_scan(source, alike, schema, multiline) for alike in scans.values()]
+    return reduce(DataFrame.union, parts) if parts else no_rows(source.spark, schema)
+
+
+def _find_layouts(source: Location, schema: T.StructType) -> list[_Layout]:
+    """Group the files by their first line that isn't blank, and hold each group to ``schema``."""
+    lines = source.spark.read.text(source.escaped().path)
+    # Columns that come from the names of folders follow those of the header.
+    line, from_folders = F.col("value"), lines.columns[1:]
+    # Only a line with this name can be a usable header, so all others of a file are one group.
+    in_files = (name for name in schema.names if name not in map(str.lower, from_folders))
+    telltale = max(in_files, key=len, default="")
+    headers = (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .where((F.ascii(line) > ord(" ")) | line.rlike(r"[^\x00- ]"))
+        .select(
+            "_metadata.file_path",
+            F.when(F.lower(line).contains(telltale), line).alias("header"),
+            F.monotonically_increasing_id().alias("position"),
+        )
+        .groupBy("file_path", "header")
+        .agg(F.min("position").alias("position"))
+        .groupBy("file_path")
+        .agg(F.min_by("header", "position").alias("header"))
+        .groupBy("header")
+        .agg(F.min("file_path").alias("example"), F.collect_list(F.xxhash64("file_path")))
+    )
+    layouts = []
+    for header, example, files in sorted(headers.collect(), key=lambda found: found.example):
+        if header is None:
+            raise SchemaError(f"{unquote(example)}: {telltale} is missing")
+        fields = next(csv.reader([header.removeprefix("\N{BOM}")]))
+        columns = [(name, at) for at, name in enumerate([*fields, *from_folders])][::-1]
+        found = {name.lower(): at for name, at in columns} | dict(columns)
+        if missing := [f"{name} is missing" for name in schema.names if name not in found]:
+            raise SchemaError(f"{unquote(example)}: {'; '.join(missing)}")
+        layouts.append(_Layout(files, len(fields), [found[name] for name in schema.names]))
+    return layouts
+
+
+def _scan(
+    source: Location, layouts: list[_Layout], schema: T.StructType, multiline: bool
+) -> DataFrame:
+    """The typed rows of the files of some layouts of one width. Other files aren't opened."""
+    spark, file_id = source.spark, "xxhash64(_metadata.file_path)"
     options = {**_DIALECT, "multiLine": multiline, "mode": "FAILFAST", "columnPruning": False}
-    if source.is_folder():
-        options["basePath"] = source.path
-
-    def read(header: tuple[str, ...], alike: list[Location]) -> DataFrame:
-        positions = ", ".join(f"_{position} string" for position in range(len(header)))
-        paths = [file.escaped().path for file in alike]
-        text = spark.read.schema(positions).options(**options).csv(paths)
-        # Columns that come from the names of folders follow those of the header.
-        columns = list(zip([*header, *text.columns[len(header) :]], text.columns))[::-1]
-        found = {name.lower(): column for name, column in columns} | dict(columns)
-        if missing := [name for name in schema.names if name not in found]:
-            raise SchemaError(f"{alike[0].path}: {'; '.join(f'{x} is missing' for x in missing)}")
-        typed = (_parse(found[field.name], field).alias(field.name) for field in schema)
-        return text.select(*typed)
-
-    parts = [read(*group) for group in by_header.items()]
-    return reduce(DataFrame.union, parts) if parts else no_rows(spark, schema)
-
-
-def _parse(column: str, field: T.StructField) -> Column:
-    text = F.col(column).cast(TEXT)
+    by_position = ", ".join(f"_{position} string" for position in range(layouts[0].width))
+    text = spark.read.schema(by_position).options(**options).csv(source.escaped().path)
+    positions = {file: layout.positions for layout in layouts for file in layout.files}
+    rows = text.where(f"{file_id} IN ({', '.join(f'{file}L' for file in positions)})").select(
+        F.array(*(text[n].cast(TEXT) for n in range(len(text.columns)))).alias("fields"),
+        F.expr(file_id).alias("file"),
+        "_metadata.file_name",
+    )
+    if len(layouts) == 1:
+        places = [F.lit(position) for position in layouts[0].positions]
+    else:
+        lookup = pa.table({"file": list(positions), "positions": list(positions.values())})
+        rows = rows.join(F.broadcast(spark.createDataFrame(lookup)), "file")
+        places = [F.col("positions")[n] for n in range(len(schema))]
+    picked = (F.col("fields")[place].alias(name) for place, name in zip(places, schema.names))
+    named = rows.select(F.col("file_name").alias("_file_name"), *picked)
+    return named.select(*(_parse(field).alias(field.name) for field in schema))
+
+
+def _parse(field: T.StructField) -> Column:
+    text = F.col(field.name)
     if field.dataType == TEXT:
         return text
     # Spreadsheets and data frames export whole numbers as 3.0 in a column that has gaps.
     whole = isinstance(field.dataType, T.IntegralType)
     value = (F.regexp_replace(text, r"\.0+$", "") if whole else text).try_cast(field.dataType)
-    problem = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), text)
+    message = f"{field.name} is not a {field.dataType.simpleString()}: %s (in %s)"
+    problem = F.format_string(message, text, "_file_name")
     return F.when(~text.isin(*MISSING_MARKERS), F.coalesce(value, F.raise_error(problem)))

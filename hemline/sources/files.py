@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass
 from functools import cached_property
 from os import PathLike
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -41,6 +42,11 @@ class Location:
         system, path = self._hadoop
         return system.makeQualified(path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme. Unlike in ``uri``, no character is escaped."""
+        system, path = self._hadoop
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._hadoop
         return system.exists(path)
@@ -54,6 +60,11 @@ class Location:
         system, pattern = (self.escaped() / f"{prefix}*" / marker)._hadoop
         return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern))
 
+    def names_starting(self, prefix: str) -> list[str]:
+        """The sorted names in this folder that start with ``prefix``."""
+        system, pattern = (self.escaped() / f"{prefix}*")._hadoop
+        return sorted(found.getPath().getName() for found in system.globStatus(pattern))
+
     def stamp(self) -> str:
         """Total size, number of files and time of writing, which change when the content does.
 
@@ -74,19 +85,6 @@ class Location:
         finally:
             stream.close()
 
-    def first_line(self) -> str | None:
-        """The first line of a text file that isn't blank, if any. The file may be compressed."""
-        (system, path), jvm = self._hadoop, self.spark._jvm
-        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec, stream = codecs(system.getConf()).getCodec(path), system.open(path)
-        try:
-            stream = stream if codec is None else codec.createInputStream(stream)
-            text = getattr(jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            lines = iter(getattr(jvm, "java.io.BufferedReader")(text).readLine, None)
-            return next(filter(str.strip, lines), None)
-        finally:
-            stream.close()
-
     def write_text(self, text: str = "") -> None:
         """Write a small control file, and any folders above it."""
         system, path = self._hadoop
@@ -96,6 +94,17 @@ class Location:
         finally:
             stream.close()
 
+    def create_text(self, text: str) -> None:
+        """Make a small control file that doesn't exist yet appear whole, or not at all."""
+        folder, _, name = self.path.rpartition("/")
+        draft = Location(self.spark, f"{folder}/.{name}.{uuid4().hex}")
+        system, path = self._hadoop
+        if not self.exists():
+            draft.write_text(text)
+            if system.rename(draft._hadoop[1], path):
+                return
+        raise FileExistsError(self.path)
+
     @cached_property
     def _hadoop(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's file system for this location, and its path object."""
