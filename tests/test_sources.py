@@ -2,6 +2,8 @@
 
 import gzip
 import math
+import random
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from itertools import cycle
@@ -21,8 +23,10 @@ from hemline.rules import MARKETS
 from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS, TEXT, SchemaError, conform
 from hemline.sources.database import Database, SourceTable, read_lookups
 from tests.support import (
+    assert_native,
     assert_same_rows,
     configured,
+    executed_operators,
     frame,
     move,
     only,
@@ -112,6 +116,43 @@ def test_each_csv_file_is_bound_by_its_own_header_and_folder(spark, tmp_path):
         Tables(spark, tmp_path).check("pricebooks")
 
 
+def test_thousands_of_csv_files_in_mixed_orders_are_opened_only_by_tasks(spark, tmp_path):
+    draw, folder, expected = random.Random(1), tmp_path / "promos.csv", []
+    folder.mkdir()
+    for n in range(5000):
+        rows = [dict(zip(SCHEMAS["promos"].names, (f"{n}, {k}", n / 7, None, True))) for k in "ab"]
+        names = [*rows[0], *draw.sample(["note", "buyer", "sku_old"], draw.randint(0, 2))]
+        draw.shuffle(names)
+        write_csv(folder / f"{n} [é%].csv", [{x: row.get(x, x) for x in names} for row in rows])
+        expected += rows
+
+    def read_by_this_thread():
+        systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+        return sum(system.getThreadStatistics().getBytesRead() for system in systems)
+
+    with executed_operators(spark) as operators:
+        before = read_by_this_thread()
+        promos = Tables(spark, tmp_path)["promos"]
+        assert_same_rows(rows_of(promos), expected)
+        assert read_by_this_thread() == before
+    assert_native(operators)
+    assert plan_of(promos.select("sku"), "simple").count("FileScan csv") == 3
+
+
+@pytest.mark.parametrize(
+    ("content", "problem"),
+    [("sku\na\nb,c\n", "MALFORMED"), ("a\nsku\n", "2.csv: sku is missing")],
+    ids=["long row", "lost header"],
+)
+def test_one_bad_csv_file_among_good_ones_stops_the_job(spark, tmp_path, content, problem):
+    folder = tmp_path / "promo_exclusions.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text("note,sku\nx,a sku\n")
+    (folder / "2.csv").write_text(content)
+    with pytest.raises(Exception, match=problem):
+        Tables(spark, tmp_path)["promo_exclusions"].collect()
+
+
 def test_only_the_markets_books_are_read_from_partitioned_pricebooks(spark, small_dir, tmp_path):
     folder = tmp_path / "pricebooks.parquet"
     Tables(spark, small_dir)["pricebooks"].write.partitionBy("book").parquet(str(folder))
@@ -209,3 +250,31 @@ def test_a_split_read_loses_and_doubles_no_row(spark, awkward_dir, database_url,
     (rows,) = read_lookups(spark, Database(database_url, {"brand_exclusions": table})).values()
     assert rows.rdd.getNumPartitions() == 5
     assert_same_rows(rows_of(rows), table_rows(awkward_dir, "brand_exclusions"))
+
+
+@pytest.mark.parametrize(
+    "column", ['CAST("brand" AS VARCHAR(20))', '"season_rank"', '"added_on"', '"weight"']
+)
+def test_the_database_finds_balanced_ranges_of_a_skewed_column(spark, database_url, column):
+    # Cubes crowd at the low end, a tenth of the rows are null, and a quarter share one value.
+    number = "CASE WHEN id < 240 THEN NULL WHEN id BETWEEN 900 AND 1499 THEN 900 ELSE id END AS n"
+    rules = spark.range(2400).selectExpr(number).orderBy(F.xxhash64("n")).selectExpr(
+        """concat("o'", lpad(n * n * n, 11, '0')) AS brand""",
+        "int(n * n * n / 10) AS season_rank",
+        "0 AS tier",
+        "date_from_unix_date(int(n)) AS added_on",
+        "cast(n / 100 AS decimal(8, 2)) AS weight",
+    )
+    name = f"rules_{uuid4().hex}"
+    rules.write.jdbc(database_url, name)
+
+    def rows_by_task(**limits):
+        tables = {"brand_exclusions": SourceTable(name, column, **limits)}
+        (rows,) = read_lookups(spark, Database(database_url, tables)).values()
+        assert_same_rows(rows_of(rows), rows_of(rules.select(rows.columns)))
+        return sorted(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+    *others, shared_value = rows_by_task(rows_per_task=270)
+    assert shared_value == 600 and max(others) == 270
+    assert rows_by_task(rows_per_task=1, max_tasks=2) == [240, 660, 1500]
+    assert rows_by_task() == [2400]
