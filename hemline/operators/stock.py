@@ -55,11 +55,17 @@ def _in_cohorts(calendar: SeasonCalendar, cohorts: Collection[str]) -> Column:
 
 
 def in_scope(feed: DataFrame, scope: Scope, run_date: Column) -> DataFrame:
-    """The rows that ``scope`` admits, with ``publishing_date`` parsed and ``calc_date`` added."""
+    """The rows that ``scope`` admits, with ``publishing_date`` parsed and ``calc_date`` added.
+
+    A scan can't apply a filter on a parsed date. But a readable one starts with ``yyyy-MM-dd``, so
+    it sorts as its text does, and a bound on the text drops the new articles at the source.
+    """
     published = F.col("publishing_date")
+    first_too_new = F.date_sub(run_date, scope.min_age_days).cast("string")
     return (
         feed.where(none_of("season_group", scope.excluded_groups))
         .where(none_of("brand", scope.excluded_brands))
+        .where(published < first_too_new)
         .withColumns({"publishing_date": leading_date(published), "calc_date": run_date})
         .where(old_enough(published, F.col("calc_date"), scope))
     )
