@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from hemline.operators.relational import no_rows
 from hemline.sources.datasets import Dataset
 from hemline.sources.files import SUCCESS, Location, OwnFolder
 
+_MAX_RANGES = 64
+_MAX_CLUSTERS = 20_000
+
 
 @dataclass(frozen=True)
 class KeyedLog:
@@ -52,9 +59,17 @@ class KeyedLog:
             self._own.pop(part).remove()
 
     def range_of(self, rows: DataFrame) -> Column | None:
-        """A filter for the stored rows that ``rows`` could match, or None if there are no rows."""
-        low, high = rows.agg(F.min(self.order), F.max(self.order)).first()
-        return None if low is None else F.col(self.order).between(low, high)
+        """A filter for the stored rows that ``rows`` could match, or None if there are no rows.
+
+        Whole numbers are covered by a few ranges that leave out the widest gaps between them. So
+        a stray value far from the others doesn't make a scan read all that lies between.
+        """
+        value = F.col(self.order)
+        if not isinstance(self.schema[self.order].dataType, IntegralType):
+            low, high = rows.agg(F.min(value), F.max(value)).first()
+            return None if low is None else value.between(low, high)
+        ranges = [value.between(*bounds) for bounds in _covering(_clusters(rows, value))]
+        return reduce(or_, ranges) if ranges else None
 
     def superseded(self) -> list[str]:
         """The paths that new readers no longer need, for a retention job to clear."""
@@ -83,3 +98,20 @@ class KeyedLog:
         if not parts:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*(self._folder(part).path for part in parts))
+
+
+def _clusters(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
+    """The extremes of neighbouring values, in order, on a grid that has few enough filled cells."""
+    for bits in range(6, 64, 6):
+        cells = rows.where(value.isNotNull()).groupBy(F.shiftright(value.cast("long"), bits))
+        found = cells.agg(F.min(value), F.max(value)).head(_MAX_CLUSTERS + 1)
+        if len(found) <= _MAX_CLUSTERS:
+            break
+    return sorted((low, high) for _, low, high in found)
+
+
+def _covering(clusters: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join the clusters across all but the widest gaps."""
+    gaps = {n: after[0] - before[1] for n, (before, after) in enumerate(pairwise(clusters), 1)}
+    cuts = sorted({0, *nlargest(_MAX_RANGES - 1, gaps, gaps.get), len(clusters)})
+    return [(clusters[start][0], clusters[end - 1][1]) for start, end in pairwise(cuts)]

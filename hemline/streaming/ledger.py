@@ -157,7 +157,7 @@ def stream_return_matching(
     """Append each timely return to ``return_pairs`` once both it and its sale have arrived.
 
     Sales and returns wait in stored tables rather than in the stream's state, where all returns of
-    one sale would meet in one task. A batch reads only the range of sales that it refers to.
+    one sale would meet in one task. A batch reads only the ranges of sales that it refers to.
     """
     ledger = Tables(spark, inputs).stream("stock_moves", pace.max_files)
     folder = output_folder(spark, output_dir) / "return_pairs"
