@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.choices import flag
 from hemline.operators.relational import lookup_join, union_all
+from hemline.operators.screens import KeyScreen
 
 _FLAGS = {"n_promo": "in_promo", "n_promo_exc": "promo_exc"}
 
@@ -36,11 +38,27 @@ def promotion_terms(
 
 def with_promotions(rows: DataFrame, terms: DataFrame, hot_skus: Sequence = ()) -> DataFrame:
     """Add a SKU's ``promotion_terms`` and their flags, ``in_promo`` and ``promo_exc``."""
+    return with_promotion_flags(lookup_join(rows, terms, "sku", hot=hot_skus))
+
+
+def screened_promotions(terms: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``with_promotions`` for terms that are too large to broadcast, but list few of all SKUs.
+
+    Only the rows that pass a screen of the listed SKUs are shuffled.
+    """
+    screen = KeyScreen.of(terms, "sku")
+    if screen is None:
+        return partial(with_promotions, terms=terms)
+    return lambda rows: with_promotion_flags(screen.left_join(rows, terms))
+
+
+def with_promotion_flags(rows: DataFrame) -> DataFrame:
+    """Flag rows that have been joined to ``promotion_terms``. An unlisted SKU has no entries."""
     columns = {}
-    for count in (name for name in terms.columns if name in _FLAGS):
+    for count in (name for name in rows.columns if name in _FLAGS):
         columns[count] = F.coalesce(count, F.lit(0))
         columns[_FLAGS[count]] = flag(F.col(count) > 0)
-    return lookup_join(rows, terms, "sku", hot=hot_skus).withColumns(columns)
+    return rows.withColumns(columns)
 
 
 def outside_promotions(rows: DataFrame) -> DataFrame:

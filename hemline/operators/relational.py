@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -13,11 +14,31 @@ from hemline.functions.choices import record
 
 # A key is hot from this share of the rows, so there are at most a hundred of them.
 _HOT_SHARE = 0.01
+_BYTES_PER_TASK = 32 << 20
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Every hot value of ``key`` and perhaps a few others, from one pass without a shuffle."""
-    return rows.freqItems([key], _HOT_SHARE).first()[0]
+def hot_keys(rows: DataFrame, key: str, n_tasks: int = 1) -> list:
+    """Every hot value of ``key`` and perhaps a few others, from one pass without a shuffle.
+
+    A value that would fill one of ``n_tasks`` by itself is hot too, up to ten thousand of them.
+    """
+    return rows.freqItems([key], max(min(_HOT_SHARE, 1 / n_tasks), 1e-4)).first()[0]
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimizer expects, without running a job. An unknown size is huge."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks suit these tables, where adaptive execution can't or shouldn't choose.
+
+    There are enough to keep the cores busy, and no more than the session shuffles into.
+    """
+    spark = tables[0].sparkSession
+    by_size = math.ceil(sum(map(estimated_bytes, tables)) / _BYTES_PER_TASK)
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(by_size, spark.sparkContext.defaultParallelism), most)
 
 
 def lookup_join(
@@ -59,6 +80,40 @@ def lookup_join(
     )
 
 
+def colocated_join(
+    rows: DataFrame, lookups: Sequence[DataFrame], key: str, n_buckets: int, hot: Sequence[str]
+) -> DataFrame:
+    """Left join ``rows`` to lookups that have one row per text ``key`` and lie in equal buckets.
+
+    The rows are shuffled once, into those buckets, and the lookups stay where they are. That rules
+    out salting them, and adaptive execution doesn't split a bucket either. So rows with a null or
+    ``hot`` key are dealt over the buckets by task, and match nothing there. They get their values
+    from a broadcast of the lookups' rows for those keys, which are no more than ``hot`` has.
+    """
+    own, hot = F.col(key), [value for value in hot if value is not None]
+    is_hot = own.isNull() | own.isin(hot)
+    dealt = _key_of_each_bucket(rows.sparkSession, n_buckets)[F.spark_partition_id() % n_buckets]
+    route = F.when(is_hot, dealt).otherwise(own)
+    joined, values = rows.withColumns({"_route": route, "_is_hot": is_hot}), []
+    for number, lookup in enumerate(lookups):
+        near, sent = (f"_{way}{number}_" for way in ("near", "sent"))
+        in_place = lookup.toDF(*(near + name for name in lookup.columns))
+        few = lookup.where(own.isin(hot)).toDF(*(sent + name for name in lookup.columns))
+        joined = joined.join(in_place, F.expr(f"_route = `{near}{key}` AND NOT _is_hot"), "left")
+        joined = joined.join(F.broadcast(few), own == F.col(sent + key), "left")
+        names = lookup.drop(key).columns
+        values += [f"coalesce(`{near}{name}`, `{sent}{name}`) AS `{name}`" for name in names]
+    return joined.selectExpr(*(f"`{name}`" for name in rows.columns), *values)
+
+
+def _key_of_each_bucket(spark: SparkSession, n_buckets: int) -> Column:
+    """An array with a text that hashes to each bucket, found among fifty times as many."""
+    tried = spark.range(50 * n_buckets, numPartitions=1)
+    bucket = F.pmod(F.hash(F.col("id").cast("string")), F.lit(n_buckets))
+    found = tried.groupBy(bucket).agg(F.min("id")).collect()
+    return F.split(F.lit(" ".join(str(number) for _, number in sorted(found))), " ")
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream in update mode, once, in the batch that first brings it.
 

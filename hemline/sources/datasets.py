@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hemline.operators.relational import lookup_join, no_rows
+from hemline.operators.relational import lookup_join, no_rows, tasks_for
 from hemline.sources.csv_files import CSV_READING, CSV_WRITING
 from hemline.sources.files import FILE_LIMIT, SUCCESS, Location
 
@@ -20,11 +20,25 @@ FILE_FORMATS = ("parquet", "csv")
 _READ_OPTIONS = {"parquet": {}, "csv": CSV_READING}
 _WRITE_OPTIONS = {"parquet": {}, "csv": CSV_WRITING}
 
+# A search skips or reads a row group whole, so those of a searched table are small.
+SEARCH_OPTIONS = {
+    "parquet.block.row.count.limit": "100000",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(128 << 10),
+}
+
 
 @dataclass(frozen=True)
 class _Folder:
+    """With ``searched_by``, the files are laid out for finding single values of that column.
+
+    They cover disjoint ranges of it, in order, so a value can only lie in one row group of each
+    partition. A Bloom filter then tells whether it does, without reading the rows.
+    """
+
     location: Location
     file_format: str = "parquet"
+    searched_by: str | None = None
 
     def _reader(self, schema: StructType) -> DataFrameReader:
         reader = self.location.spark.read.format(self.file_format).schema(schema)
@@ -32,9 +46,17 @@ class _Folder:
 
     def _writer(self, rows: DataFrame, partitions: Sequence[str], dynamic: bool) -> DataFrameWriter:
         """A writer that replaces the folder or, if ``dynamic``, only the partitions it fills."""
+        options = _WRITE_OPTIONS[self.file_format] | FILE_LIMIT
+        if self.searched_by:
+            order = [*partitions, self.searched_by]
+            # Equal keys would share a range, so the task that holds them tells a flood apart. The
+            # number of ranges is fixed, or those would be merged again for compressing so well.
+            rows = rows.repartitionByRange(tasks_for(rows), *order, F.spark_partition_id())
+            rows = rows.sortWithinPartitions(*order)
+            options |= SEARCH_OPTIONS | {f"parquet.bloom.filter.enabled#{self.searched_by}": "true"}
         return (
             rows.write.format(self.file_format)
-            .options(**_WRITE_OPTIONS[self.file_format], **FILE_LIMIT)
+            .options(**options)
             .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*partitions)
@@ -53,7 +75,7 @@ class Dataset(_Folder):
 
     def replace(self, rows: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of any earlier content, and return them as read back."""
-        self._writer(rows, partitions, dynamic=False).save(self.location.path)
+        self._save(rows, partitions)
         return self.read(rows.schema)
 
     def append_new(
@@ -71,13 +93,17 @@ class Dataset(_Folder):
         load = rows.withColumn("load_id", F.lit(f"load-{uuid4().hex}"))
         self._writer(load, [*partitions, "load_id"], dynamic=True).save(self.location.path)
 
+    def _save(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        self._writer(rows, partitions, dynamic=False).save(self.location.path)
+
 
 class DatedDataset(_Folder):
     """A table partitioned by ``calc_date``. A date counts only once it is completely written."""
 
     def on(self, day: date) -> Dataset:
         """The partition of one date, which can be replaced without touching the others."""
-        return Dataset(self.location / f"calc_date={day.isoformat()}", self.file_format)
+        folder = self.location / f"calc_date={day.isoformat()}"
+        return Dataset(folder, self.file_format, self.searched_by)
 
     def dates(self) -> list[date]:
         """The complete dates, in order."""
