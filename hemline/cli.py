@@ -1,4 +1,4 @@
-"""The command line: ``run`` for the weekly run, ``job`` for any one job, ``jobs`` to list them."""
+"""The command line: the weekly run, any one job, and a look at what has been published."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from datetime import date
 
 from hemline.jobs import find_jobs
 from hemline.plans.outputs import Outputs
+from hemline.plans.publishing import sku_history
 from hemline.plans.weekly import run_weekly
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import SchemaError
@@ -18,6 +19,7 @@ from hemline.session import build_session
 from hemline.settings import SettingsError, load_database, load_rules, parse_settings, with_settings
 from hemline.sources.database import read_lookups
 from hemline.sources.datasets import FILE_FORMATS
+from hemline.sources.releases import ReleaseError
 from hemline.sources.tables import Tables
 from hemline.streaming.runner import Pace
 
@@ -29,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hemline").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileNotFoundError, SchemaError, SettingsError) as error:
+    except (FileNotFoundError, ReleaseError, SchemaError, SettingsError) as error:
         print(f"hemline: {error}", file=sys.stderr)
         return 2
     return 0
@@ -68,6 +70,20 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:<31}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _upload(options: argparse.Namespace) -> None:
+    upload = Outputs.at(build_session(options.master), options.output).upload
+    release = upload.roll_back() if options.roll_back else upload.live()
+    for name, rows in upload.read(release).items():
+        folder = upload.location / release.side / name
+        print(f"release {release.number} of {release.label}: {rows.count()} rows in {folder.path}")
+
+
+def _history(options: argparse.Namespace) -> None:
+    outputs = Outputs.at(build_session(options.master), options.output)
+    for row in sku_history(outputs, options.sku).orderBy("sku", "calc_date").toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _tables(options: argparse.Namespace) -> Tables:
     """The input folder's tables, but for those that the options place elsewhere."""
     database = load_database(options.database) if options.database else None
@@ -113,6 +129,16 @@ def _parser() -> argparse.ArgumentParser:
     )
     job.set_defaults(command=_job)
 
+    upload = commands.add_parser("upload", help="show which upload is live")
+    upload.add_argument("--roll-back", action="store_true", help="switch to the one before first")
+    upload.set_defaults(command=_upload)
+    history = commands.add_parser("history", help="show the archived prices of some SKUs")
+    history.add_argument("sku", nargs="+")
+    history.set_defaults(command=_history)
+    for command in (upload, history):
+        command.add_argument("--output", required=True, help="folder that the runs publish to")
+        command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hemline.layouts import to_two_decimals
+from hemline.sources.bucketed import BucketedDataset
 from hemline.sources.datasets import FILE_FORMATS, Dataset, DatedDataset
 from hemline.sources.files import Location
+from hemline.sources.releases import ReleasedBundle
 from hemline.sources.workspace import output_folder
 
 DETAIL = "detail"
@@ -44,17 +44,17 @@ class Outputs:
     ) -> Outputs:
         return cls(output_folder(spark, output_dir), report_format)
 
-    @property
-    def pricebooks(self) -> DatedDataset:
-        return DatedDataset(self.root / "pricebooks" / "wide")
-
     @property
     def archive(self) -> DatedDataset:
-        return DatedDataset(self.root / "archive" / "prices")
+        return DatedDataset(self.root / "archive" / "prices", searched_by="sku")
 
     @property
-    def upload_status(self) -> Location:
-        return self.root / UPLOAD / "_STATUS.json"
+    def upload(self) -> ReleasedBundle:
+        return ReleasedBundle(self.root / UPLOAD, self.report_format)
+
+    def pricebook(self, run_date: date, n_buckets: int) -> BucketedDataset:
+        dated = DatedDataset(self.root / "pricebooks" / "wide")
+        return BucketedDataset(dated.on(run_date).location, key="sku", n_buckets=n_buckets)
 
     def lookup(self, name: str) -> Dataset:
         return Dataset(self.root / "lookups" / name, "csv")
@@ -63,19 +63,12 @@ class Outputs:
         dated = DatedDataset(self.root / bundle / name)
         return Report(dated.on(run_date).location, self.report_format)
 
-    def upload(self, name: str) -> Report:
-        return Report(self.root / UPLOAD / name, self.report_format)
+    def staged(self, side: Location, name: str) -> Report:
+        """A dataset of the upload, on the side that is being filled."""
+        return Report(side / name, self.report_format)
 
     def result(self, job: str) -> Dataset:
         return Dataset(self.root / "results" / job, self.report_format)
 
     def quarantine(self, name: str) -> Dataset:
         return Dataset(self.root / "quarantine" / name)
-
-    @contextmanager
-    def uploading(self, run_date: date) -> Iterator[None]:
-        """Mark the upload incomplete while it is replaced, so that no shop takes a mix of runs."""
-        status = {"calc_date": run_date.isoformat()}
-        self.upload_status.write_text(json.dumps({**status, "complete": False}))
-        yield
-        self.upload_status.write_text(json.dumps({**status, "complete": True}))

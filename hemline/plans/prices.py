@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.layouts import catalog_layout, cohort_summary, reseller_summary_columns
 from hemline.operators.catalog import has_usable_margin, price_stock
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.exclusions import with_exclusion_flags
-from hemline.operators.promotions import outside_promotions
-from hemline.operators.resellers import is_offered, with_market_price
+from hemline.operators.pricebooks import wide_pricebook
+from hemline.operators.promotions import outside_promotions, promotion_terms, screened_promotions
+from hemline.operators.relational import hot_keys
+from hemline.operators.resellers import (
+    is_offered,
+    market_inputs,
+    with_market_price,
+    with_wide_prices,
+)
 from hemline.operators.stock import with_protection
 from hemline.plans import repricing
+from hemline.plans.intake import pricebook_snapshot
+from hemline.plans.outputs import Outputs
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import FEEDS
 from hemline.seasons import CARRYOVER, COHORTS, CURRENT, LAST, NEW, OLD
 from hemline.sources.tables import Inputs, Tables
+from hemline.sources.workspace import materialize
 
 
 def price_catalog(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -34,8 +46,9 @@ def price_catalog(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RU
 def price_cohort(tables: Tables, rules: Rules, cohort: str) -> DataFrame:
     """One cohort's summary: its prices outside promotions, before brand exclusions."""
     tables.check(*repricing.feeds_of([cohort]), "promos", "promo_exclusions")
-    margins = repricing.annotated_margins(tables, rules, [cohort])
-    prices = price_stock(repricing.with_promotion_lists(margins, tables), rules)
+    barred = tables["promo_exclusions"]
+    margins = repricing.promoted_margins(tables, rules, [cohort], promo_exclusions=barred)
+    prices = price_stock(repricing.with_brand_labels(margins, tables, rules, [cohort]), rules)
     return cohort_summary(outside_promotions(prices), cohort)
 
 
@@ -75,13 +88,25 @@ def price_carryover(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_
 def channel_prices(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Channel prices of every article in scope, with promotion SKUs priced from their discount."""
     tables = Tables(spark, inputs)
-    margins = repricing.with_promotion_lists(repricing.margins(tables, rules), tables)
+    margins = repricing.promoted_margins(tables, rules, promo_exclusions=tables["promo_exclusions"])
     return price_stock(margins, rules).select(
         "cohort", "sku", "in_promo", "promo_exc", "max_disc_b2b", "eur_cost_price", "pb_row1",
         "pb_im", "new_tm", *NEW_PRICES, "im_change",
     )
 
 
+def promo_flags(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All priceable stock with its value, flagged where it is in a promotion or barred from one.
+
+    Stock that neither list can hold is recognised by a screen, and never meets the lists.
+    """
+    tables = Tables(spark, inputs)
+    terms = materialize(promotion_terms(tables["promos"], tables["promo_exclusions"]))
+    stock = repricing.stock(tables, rules).select("cohort", "sku", "brand", "stock_on_hand")
+    flagged = stock.transform(screened_promotions(terms))
+    return flagged.select(*stock.columns, "in_promo", "promo_exc", "max_disc_b2b")
+
+
 def promo_match_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each feed SKU's number of promotion and promotion-exclusion entries, and its discount."""
     tables = Tables(spark, inputs)
@@ -131,22 +156,56 @@ def price_resellers(spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_
     return prices.select(*reseller_summary_columns(rules.resellers.markets))
 
 
-def count_priced_skus(margins: DataFrame, rules: Rules) -> DataFrame:
-    """``n_skus`` per cohort and for resellers, in one pass over margins with promotion terms."""
-    priced = has_usable_margin(rules) & (F.col("in_promo") == "N")
-    outcomes = margins.where(F.col("sku").isNotNull()).select(
-        F.when(priced, F.col("cohort")).alias("priced_in"),
-        is_offered(rules.resellers).alias("offered"),
-    )
-    counts = outcomes.agg(
-        *(F.count_if(F.col("priced_in") == cohort).alias(cohort) for cohort in COHORTS),
-        F.count_if("offered").alias("resellers"),
+def price_resellers_from_snapshot(
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """``price_resellers`` against the pricebook stored for the run date, which is made if missing.
+
+    Once a run's prices are loaded into the books, pricing from those would step down a second
+    time. The snapshot gives the same prices again, and is neither aggregated nor shuffled for it.
+    """
+    tables, terms = Tables(spark, inputs), rules.resellers
+    tables.check(*FEEDS, "promos", "pricebooks", "variable_costs")
+    snapshot = pricebook_snapshot(tables, Outputs.at(spark, output_dir), rules)
+    wide = wide_pricebook(tables["pricebooks"], terms.markets)
+    wide = snapshot.read(wide.schema) if snapshot.stored_buckets() else snapshot.replace(wide)
+    n_buckets = snapshot.stored_buckets()
+    margins = repricing.with_snapshot(
+        repricing.margins(tables, rules, terms.cohorts),
+        promotion_terms(tables["promos"]),
+        wide,
+        n_buckets,
+        hot_keys(tables.feeds(), "sku", n_buckets),
     )
-    return counts.unpivot([], counts.columns, "cohort", "n_skus")
+    candidates = market_inputs(margins, tables["variable_costs"], terms, terms.markets)
+    return with_wide_prices(candidates, terms).select(*reseller_summary_columns(terms.markets))
+
+
+def sku_counts(rules: Rules) -> dict[str, Column]:
+    """Aggregates of margins with promotion terms: the SKUs priced per cohort and for resellers."""
+    priced = has_usable_margin(rules) & (F.col("in_promo") == "N")
+    groups = {cohort: priced & (F.col("cohort") == cohort) for cohort in COHORTS}
+    groups["resellers"] = is_offered(rules.resellers)
+    return {name: F.count(F.when(test, F.col("sku"))).alias(name) for name, test in groups.items()}
+
+
+def count_while_writing(
+    margins: DataFrame, rules: Rules, write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, dict[str, int]]:
+    """What ``write`` returns for ``margins``, and the ``sku_counts`` that its tasks saw pass.
+
+    ``write`` must run one action and shuffle nothing. The counts then come from the tasks that
+    write, each of which Spark counts once however often it is tried.
+    """
+    counts, seen = sku_counts(rules), Observation()
+    written = write(margins.observe(seen, *counts.values()))
+    return written, {name: seen.get.get(name, 0) for name in counts}
 
 
 def cohort_sku_counts(
     spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """How many SKU prices a run calculates for each cohort and for resellers."""
-    return count_priced_skus(repricing.promoted_margins(Tables(spark, inputs), rules), rules)
+    margins = repricing.promoted_margins(Tables(spark, inputs), rules)
+    counts = margins.agg(*sku_counts(rules).values())
+    return counts.unpivot([], counts.columns, "cohort", "n_skus")

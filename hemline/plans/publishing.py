@@ -1,8 +1,8 @@
-"""Jobs that publish a run: the price archive, the two report bundles and the shops' upload."""
+"""Jobs that publish a run: the price archive and the two report bundles."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,21 +71,27 @@ def publish_price_archive(
 ) -> DataFrame:
     """Put this run's channel prices into the stored archive, and return the whole archive."""
     tables, archive = Tables(spark, inputs), Outputs.at(spark, output_dir).archive
-    prices = to_archive(repricing.catalog(tables, rules))
+    # Stored, or choosing the archive's ranges of SKUs would price the catalogue a second time.
+    prices = materialize(to_archive(repricing.catalog(tables, rules)))
     seed_archive(archive, tables)
     archive.on(rules.calendar.run_date).replace(prices)
     return archive.read(SCHEMAS["price_archive"]).select("calc_date", *prices.columns)
 
 
+def sku_history(outputs: Outputs, skus: Collection[str]) -> DataFrame:
+    """The archived prices of a few SKUs. Of each run, at most the row groups with them are read."""
+    return outputs.archive.read(SCHEMAS["price_archive"]).where(F.col("sku").isin(*skus))
+
+
 def publish_detail_report(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the audit bundle under the run date, and return the cohorts' main working columns."""
     tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
     run_date = rules.calendar.run_date
-    margins, resellers = _calculate(tables, rules)
+    margins, resellers = calculate(tables, rules)
     bundle = detail_bundle(margins, resellers)
-    stored = _write(spark, bundle, partial(outputs.report, DETAIL, run_date))
+    stored = write_bundle(spark, bundle, partial(outputs.report, DETAIL, run_date))
     return union_all(stored[cohort] for cohort in COHORTS).select(
         F.lit(run_date).alias("calc_date"), "cohort", "sku", "adjusted_date", "stock_on_hand",
         "actual_st", "actual_gm_im", "weeks_behind_st", "ideal_tm", "tm_reduction", "coverage",
@@ -99,11 +105,11 @@ def publish_summary_report(
     """Write the summary bundle under the run date, and return the main columns of its rows."""
     tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
     run_date = rules.calendar.run_date
-    margins, resellers = _calculate(tables, rules, tables["promo_exclusions"])
+    margins, resellers = calculate(tables, rules, tables["promo_exclusions"])
     prices = price_stock(margins, rules)
     catalog = layouts.catalog_layout(to_catalog(prices, tables["brand_exclusions"], rules))
     bundle = upload_bundle(catalog, resellers, rules) | cohort_summaries(prices)
-    stored = _write(spark, bundle, partial(outputs.report, SUMMARY, run_date))
+    stored = write_bundle(spark, bundle, partial(outputs.report, SUMMARY, run_date))
     named = (rows.withColumn("dataset", F.lit(name)) for name, rows in stored.items())
     return union_all(named).select(
         F.lit(run_date).alias("calc_date"), "dataset", "sku", "season", "eur_cost_price",
@@ -111,27 +117,7 @@ def publish_summary_report(
     )
 
 
-def publish_upload_feed(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Replace the shops' upload, and return each uploaded price with its SKU and price list."""
-    tables, outputs = Tables(spark, inputs), Outputs.at(spark, output_dir)
-    margins, resellers = _calculate(tables, rules)
-    prices = price_stock(margins, rules)
-    catalog = layouts.catalog_layout(to_catalog(prices, tables["brand_exclusions"], rules))
-    with outputs.uploading(rules.calendar.run_date):
-        stored = _write(spark, upload_bundle(catalog, resellers, rules), outputs.upload)
-    price_lists = {
-        CATALOG: NEW_PRICES,
-        RESELLERS: [name for name in resellers.columns if name.endswith("_new")],
-    }
-    return union_all(
-        stored[name].unpivot([F.lit(name).alias("dataset"), "sku"], lists, "price_list", "price")
-        for name, lists in price_lists.items()
-    )
-
-
-def _calculate(
+def calculate(
     tables: Tables, rules: Rules, promo_exclusions: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The margins, computed once for all of a bundle's datasets, and the reseller detail."""
@@ -143,8 +129,9 @@ def _calculate(
     return margins, reseller_detail(margins, tables["variable_costs"], rules)
 
 
-def _write(
+def write_bundle(
     spark: SparkSession, bundle: Mapping[str, DataFrame], place: Callable[[str], Dataset]
 ) -> dict[str, DataFrame]:
+    """Write the datasets side by side, each to its ``place``, and return them as read back."""
     writes = {name: partial(place(name).replace, rows) for name, rows in bundle.items()}
     return concurrently(spark, writes)

@@ -5,7 +5,7 @@ Each function returns a lazy plan with every working column. Spark prunes what a
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,20 @@ from hemline.operators.catalog import price_stock, to_catalog
 from hemline.operators.margins import revise_carryover, revise_seasonal
 from hemline.operators.optional import ratchet_price
 from hemline.operators.pricebooks import amounts_by_book
-from hemline.operators.promotions import promotion_terms, with_promotions
-from hemline.operators.relational import union_all
+from hemline.operators.promotions import (
+    promotion_terms,
+    screened_promotions,
+    with_promotion_flags,
+    with_promotions,
+)
+from hemline.operators.relational import colocated_join, union_all
 from hemline.operators.resellers import (
     market_inputs,
     per_market,
     select_candidates,
     with_wide_prices,
 )
+from hemline.operators.screens import outgrows_broadcast
 from hemline.operators.stock import (
     carryover_stock,
     seasonal_stock,
@@ -33,6 +39,7 @@ from hemline.rules import Market, Rules
 from hemline.schemas import FEEDS
 from hemline.seasons import CARRYOVER, COHORTS, IN_SEASON
 from hemline.sources.tables import Tables
+from hemline.sources.workspace import materialize
 
 
 def feeds_of(cohorts: Collection[str]) -> set[str]:
@@ -53,11 +60,12 @@ def margins(
     rules: Rules,
     cohorts: Collection[str] = COHORTS,
     step_percents: Sequence[int] = (),
+    prepare: Callable[[DataFrame], DataFrame] = lambda stock: stock,
 ) -> DataFrame:
     """The stock of ``cohorts`` with its new margins, from one scan of each feed that it needs.
 
     With ``step_percents`` every row is revised once per ``step_percent``, its step limit scaled
-    to that percentage.
+    to that percentage. ``prepare`` gets each feed's stock before it is revised.
     """
     scenarios, step_scale = {}, 1.0
     if step_percents:
@@ -65,10 +73,10 @@ def margins(
         step_scale = F.col("step_percent") / 100.0
     parts = []
     if "products" in feeds_of(cohorts):
-        seasonal = seasonal_stock(tables["products"], rules, cohorts)
+        seasonal = prepare(seasonal_stock(tables["products"], rules, cohorts))
         parts.append(revise_seasonal(seasonal.withColumns(scenarios), rules, cohorts, step_scale))
     if CARRYOVER in cohorts:
-        carried = carryover_stock(tables["carryover"], rules)
+        carried = prepare(carryover_stock(tables["carryover"], rules))
         if rules.optional.price_ratchet:
             previous = previous_run(tables["price_archive"], rules.calendar.run_date)
             carried = ratchet_price(carried, archived_prices(previous))
@@ -81,21 +89,43 @@ def promoted_margins(
     rules: Rules,
     cohorts: Collection[str] = COHORTS,
     step_percents: Sequence[int] = (),
+    promo_exclusions: DataFrame | None = None,
 ) -> DataFrame:
-    """``margins`` with each SKU's promotion: all that prices are calculated from."""
+    """``margins`` with each SKU's promotion: all that prices are calculated from.
+
+    Promotions that are too many to broadcast are screened, right after the scan of each feed.
+    """
     tables.check(*feeds_of(cohorts), "promos")
-    revised = margins(tables, rules, cohorts, step_percents)
-    return with_promotions(revised, promotion_terms(tables["promos"]))
+    terms = promotion_terms(tables["promos"], promo_exclusions)
+    if outgrows_broadcast(terms):
+        screened = screened_promotions(materialize(terms))
+        return margins(tables, rules, cohorts, step_percents, screened)
+    return with_promotions(margins(tables, rules, cohorts, step_percents), terms)
 
 
 def annotated_margins(
     tables: Tables, rules: Rules, cohorts: Collection[str] = COHORTS
 ) -> DataFrame:
-    """``margins`` with the brand labels that reports show but no price depends on."""
-    revised = with_brand_cluster(margins(tables, rules, cohorts), rules.reduced_brands)
+    """``margins`` with their brand labels."""
+    return with_brand_labels(margins(tables, rules, cohorts), tables, rules, cohorts)
+
+
+def with_brand_labels(
+    rows: DataFrame, tables: Tables, rules: Rules, cohorts: Collection[str]
+) -> DataFrame:
+    """Add the labels that the reports of ``cohorts`` show but no price depends on."""
+    labelled = with_brand_cluster(rows, rules.reduced_brands)
     if any(cohort in cohorts for cohort in IN_SEASON):
-        revised = with_protection(revised, tables["protected_subcats"], rules)
-    return revised
+        labelled = with_protection(labelled, tables["protected_subcats"], rules)
+    return labelled
+
+
+def with_snapshot(
+    rows: DataFrame, terms: DataFrame, wide: DataFrame, n_buckets: int, hot_skus: Sequence[str]
+) -> DataFrame:
+    """Add promotion ``terms`` and the amounts of a ``wide`` pricebook that is stored in buckets."""
+    lookups = [wide, terms.repartition(n_buckets, "sku")]
+    return with_promotion_flags(colocated_join(rows, lookups, "sku", n_buckets, hot_skus))
 
 
 def with_promotion_lists(rows: DataFrame, tables: Tables) -> DataFrame:

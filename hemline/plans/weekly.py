@@ -18,16 +18,18 @@ from hemline.operators.archive import to_archive
 from hemline.operators.catalog import price_stock, to_catalog
 from hemline.operators.channels import NEW_PRICES
 from hemline.operators.pricebooks import wide_pricebook
-from hemline.operators.promotions import promotion_terms, with_promotions
+from hemline.operators.promotions import promotion_terms
 from hemline.operators.relational import hot_keys, literal_rows, union_all
 from hemline.plans import publishing, repricing
 from hemline.plans.attempts import Attempt
+from hemline.plans.intake import pricebook_snapshot
 from hemline.plans.outputs import DETAIL, SUMMARY, UPLOAD, Outputs
-from hemline.plans.prices import count_priced_skus
+from hemline.plans.prices import count_while_writing
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.schemas import FEEDS, LOOKUP_KEYS, SCHEMAS
 from hemline.seasons import COHORTS
 from hemline.sources.datasets import Dataset
+from hemline.sources.files import Location
 from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import concurrently, materialize
 
@@ -74,8 +76,8 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
     """Reprice the stock for ``rules.calendar.run_date`` and publish the results.
 
     Inputs are checked before anything is written. Prices come from the snapshots and from margins
-    that are computed once, so all bundles agree. The upload is replaced last, once there is an
-    audit trail for it.
+    that are computed once, so all bundles agree. The upload is switched last, once there is an
+    audit trail for it, and until then the shops see the earlier one.
 
     After a stop, the same call writes only the datasets that are missing. It starts over if the
     rules or the input files have changed, or with ``restart``. Nothing else about a DataFrame input
@@ -83,7 +85,7 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
     """
     spark, run_date = tables.spark, rules.calendar.run_date
     attempt = Attempt.open(outputs.root / "_runs", _check_inputs(tables, rules), restart)
-    result = RunResult()
+    result, pricebook = RunResult(), pricebook_snapshot(tables, outputs, rules)
 
     def publish(writes: Writes) -> None:
         steps = {name: partial(attempt.write, ".".join(name), *job) for name, job in writes.items()}
@@ -91,9 +93,9 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
         log.info("run %s: published %s", run_date, ", ".join("/".join(name) for name in writes))
 
     intake = {
-        "snapshots": lambda: publish(_snapshots(tables, outputs, rules)),
+        "snapshots": lambda: publish(_snapshots(tables, outputs, pricebook, rules)),
         "earlier runs": lambda: publishing.seed_archive(outputs.archive, tables),
-        "hot SKUs": lambda: hot_keys(tables.feeds(), "sku"),
+        "hot SKUs": lambda: hot_keys(tables.feeds(), "sku", pricebook.n_buckets),
     }
     hot_skus = concurrently(spark, intake)["hot SKUs"]
     fixed = Tables(
@@ -102,17 +104,24 @@ def run_weekly(tables: Tables, outputs: Outputs, rules: Rules, restart: bool = F
         price_archive=outputs.archive.read(SCHEMAS["price_archive"]),
         **{name: result.datasets["lookups", name] for name in LOOKUP_KEYS},
     )
-    wide = result.datasets[_WIDE_PRICEBOOK]
-    terms = promotion_terms(fixed["promos"], fixed["promo_exclusions"], wide)
-    annotated = with_promotions(repricing.annotated_margins(fixed, rules), terms, hot_skus)
-    margins = materialize(annotated, "cohort")
-
+    annotated = repricing.with_snapshot(
+        repricing.annotated_margins(fixed, rules),
+        promotion_terms(fixed["promos"], fixed["promo_exclusions"]),
+        result.datasets[_WIDE_PRICEBOOK],
+        pricebook.stored_buckets(),
+        hot_skus,
+    )
+    margins, result.sku_counts = count_while_writing(
+        annotated, rules, lambda rows: materialize(rows, "cohort")
+    )
     dated, upload = _publications(margins, fixed, outputs, rules)
     publish(dated)
-    with outputs.uploading(run_date):
-        publish(upload)
 
-    result.sku_counts = dict(count_priced_skus(margins, rules).collect())
+    def stage_upload(side: Location) -> Mapping[str, DataFrame]:
+        publish({(UPLOAD, name): (outputs.staged(side, name), upload[name]) for name in upload})
+        return upload
+
+    outputs.upload.publish(run_date.isoformat(), stage_upload)
     log.info("run %s: SKU prices calculated: %s", run_date, result.sku_counts)
     attempt.finish(json.dumps({"calc_date": run_date.isoformat(), "n_skus": result.sku_counts}))
     return result
@@ -138,17 +147,17 @@ def _check_inputs(tables: Tables, rules: Rules) -> str:
     return hashlib.sha256(repr((rules, versions)).encode()).hexdigest()
 
 
-def _snapshots(tables: Tables, outputs: Outputs, rules: Rules) -> Writes:
+def _snapshots(tables: Tables, outputs: Outputs, pricebook: Dataset, rules: Rules) -> Writes:
     wide = wide_pricebook(tables["pricebooks"], rules.resellers.markets)
     return {
         **{("lookups", name): (outputs.lookup(name), tables.lookup(name)) for name in LOOKUP_KEYS},
-        _WIDE_PRICEBOOK: (outputs.pricebooks.on(rules.calendar.run_date), wide),
+        _WIDE_PRICEBOOK: (pricebook, wide),
     }
 
 
 def _publications(
     margins: DataFrame, lookups: Tables, outputs: Outputs, rules: Rules
-) -> tuple[Writes, Writes]:
+) -> tuple[Writes, Mapping[str, DataFrame]]:
     """What is written under the run date, and the upload."""
     run_date = rules.calendar.run_date
     prices = price_stock(margins, rules)
@@ -168,4 +177,4 @@ def _publications(
     for bundle, datasets in bundles.items():
         for name, rows in datasets.items():
             dated[bundle, name] = (outputs.report(bundle, run_date, name), rows)
-    return dated, {(UPLOAD, name): (outputs.upload(name), rows) for name, rows in upload.items()}
+    return dated, upload

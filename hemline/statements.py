@@ -3,6 +3,7 @@
 Each package keeps the statements of its jobs in its ``sql`` folder, one file per result. A file
 reads the input tables by name, and the results of the files that its ``-- uses: a, b`` line lists.
 A line ``-- reads a from b`` gives the steps below it another input, such as another calendar.
+A line ``-- apart: a`` adds the result of a file that keeps its own inputs, to compare two runs.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _READS = re.compile(r"^-- reads (\w+) from (\w+)$", re.MULTILINE)
+_APART = re.compile(r"^-- apart: (\w+)$", re.MULTILINE)
 
 
 def statement_files() -> dict[str, Path]:
@@ -23,12 +25,16 @@ def statement_files() -> dict[str, Path]:
 def statement(name: str) -> str:
     """One self-contained query, with the statements it uses as common table expressions."""
     files = statement_files()
-    sources = dict(_READS.findall(files[name].read_text(encoding="utf-8")))
+    own_text = files[name].read_text(encoding="utf-8")
+    sources = dict(_READS.findall(own_text))
     texts, uses, pending = {}, {}, [name]
     while pending:
         part = pending.pop()
         texts[part] = files[sources.get(part, part)].read_text(encoding="utf-8")
         uses[part] = [used for line in _USES.findall(texts[part]) for used in line.split(", ")]
         pending.extend(used for used in uses[part] if used not in texts)
+    for part in _APART.findall(own_text):
+        texts[part] = statement(part)
+        uses[name].append(part)
     parts = (f"{part} AS (\n{texts[part]})" for part in TopologicalSorter(uses).static_order())
     return "WITH {}\nSELECT * FROM {}".format(",\n".join(parts), name)

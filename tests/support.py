@@ -5,7 +5,7 @@ import io
 import json
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
@@ -151,6 +151,20 @@ def shuffled_rows(spark: SparkSession) -> Iterator[dict[int, list[int]]]:
         yield stages
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """A counter that ends up with the block's ``jobs``, and its tasks' ``rows_read`` from files."""
+    work = Counter()
+
+    def read_line(line: str) -> None:
+        work["jobs"] += line.startswith('{"Event":"SparkListenerJobStart"')
+        if '"Task Metrics"' in line:
+            work["rows_read"] += json.loads(line)["Task Metrics"]["Input Metrics"]["Records Read"]
+
+    with _event_log(spark, read_line):
+        yield work
+
+
 def table_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 

@@ -11,7 +11,13 @@ from hemline.sources.datasets import Dataset, DatedDataset, within_range_of
 from hemline.sources.files import Location, OwnFolder
 from hemline.sources.keyed_log import KeyedLog
 from hemline.sources.merged import MergedTable
-from hemline.sources.workspace import concurrently, materialize, shared_folder
+from hemline.sources.workspace import (
+    concurrently,
+    materialize,
+    release,
+    shared_folder,
+    stored_result,
+)
 from tests.support import frame
 
 MONDAY, TUESDAY = date(2026, 2, 2), date(2026, 2, 3)
@@ -146,6 +152,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).path.removeprefix("file:") in f for f in stored.inputFiles())
 
 
+def test_working_tables_go_once_their_result_is_stored(spark, location):
+    def exists(files):
+        return Location(spark, files[0]).exists()
+
+    earlier, files = materialize(counts(spark, a=1)), []
+
+    def compute():
+        working = concurrently(spark, {"step": lambda: materialize(earlier.union(earlier))})["step"]
+        files.extend(working.inputFiles())
+        return add_up(working)
+
+    result, foreign = stored_result(compute), Dataset(location).replace(earlier)
+    assert content(result) == [("a", 2)]
+    assert exists(earlier.inputFiles()) and not exists(files)
+    release(result, foreign)
+    assert exists(foreign.inputFiles()) and not exists(result.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,6 +1,5 @@
 """The weekly run and its command line: what they publish, and how they recover."""
 
-import json
 from datetime import date
 from pathlib import Path
 
@@ -77,10 +76,6 @@ def to_two_decimals(data_dir, name):
     return query(data_dir, f"SELECT {', '.join(columns)} FROM ({statement(name)})")
 
 
-def upload_status(output_dir):
-    return json.loads(Path(output_dir, "upload", "_STATUS.json").read_text())
-
-
 @pytest.mark.parametrize("dataset", REPORTS, ids="/".join)
 def test_reports_hold_every_row_and_column(published, awkward_dir, dataset):
     expected = to_two_decimals(awkward_dir, REPORTS[dataset])
@@ -120,7 +115,7 @@ def test_nothing_is_written_if_a_csv_value_is_mistyped(spark, small_dir, tmp_pat
 
 
 def test_a_stopped_run_resumes_unless_its_inputs_changed(spark, inputs, output_dir, writes):
-    data_dir = inputs(products=[product(sku="a")])
+    data_dir, upload = inputs(products=[product(sku="a")]), Outputs.at(spark, output_dir).upload
 
     def run(stop_at):
         writes.clear()
@@ -133,13 +128,13 @@ def test_a_stopped_run_resumes_unless_its_inputs_changed(spark, inputs, output_d
 
     add_file(data_dir, "products", [product(sku="b")])
     with pytest.raises(Stopped):
-        run(stop_at="upload/resellers")
+        run(stop_at="upload/blue/resellers")
     assert len(writes) == 21
-    assert not upload_status(output_dir)["complete"]
+    assert upload.live() is None
 
     result = run(stop_at=None)
-    assert writes == [f"{output_dir}/upload/resellers"]
-    assert upload_status(output_dir) == {"calc_date": "2026-02-03", "complete": True}
+    assert writes == [f"{output_dir}/upload/blue/resellers"]
+    assert (upload.live().label, list(upload.read())) == ("2026-02-03", ["all", "resellers"])
     filled = {tuple(row.values()) for row in rows_of(result.row_counts(spark)) if row["n_rows"]}
     assert {n_rows for _, _, n_rows in filled} == {2}
     assert len(filled) == 8
@@ -162,7 +157,7 @@ def test_the_next_week_builds_on_the_archive_and_replaces_the_upload(spark, inpu
         (3, "slow", 167), (3, "sold out", 167), (10, "slow", 143), (27, "gone", 5),
     ]
     assert spark.read.parquet(f"{output_dir}/summary/all").count() == 3
-    assert only(spark.read.parquet(f"{output_dir}/upload/all"))["sku"] == "slow"
+    assert only(Outputs.at(spark, output_dir).upload.read()["all"])["sku"] == "slow"
 
     published_archive = ["--table", "price_archive", f"{output_dir}/archive/prices"]
     job = ["job", "price_history_intervals", "--input", first, *published_archive]
