@@ -6,16 +6,20 @@ than there have been runs. What is broadcast has one row per run or per calendar
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemline.functions.choices import by_value, first_match, holds
+from hemline.functions.choices import by_value, first_match, holds, record
 from hemline.functions.dates import utc_day
 from hemline.functions.numeric import defined, sum_where
 from hemline.operators.archive import archived_prices, near_runs, run_sequence, weekly_price_steps
-from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, IM
+from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, IM, NEW_PRICES
 from hemline.operators.ledger import counted_sales, move_value
 from hemline.operators.relational import lookup_join
+from hemline.plans import repricing
+from hemline.rules import DEFAULT_RULES, Rules
 from hemline.sources.tables import Inputs, Tables
 
 # A sale within a cent of the listed price was made at that price.
@@ -132,3 +136,62 @@ def markdown_uplift(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Units and revenue in the weeks before and after every past IM price cut."""
     tables = Tables(spark, inputs)
     return sales_around_cuts(tables["price_archive"], tables["stock_moves"])
+
+
+def recent_listings(archive: DataFrame, run_date: date, n_days: int) -> DataFrame:
+    """Per SKU and channel, over the days before a run: those with a positive price, and the least.
+
+    Each channel is a struct of ``n_days`` and ``lowest``. A price holds until the SKU's next run.
+    """
+    following = F.lead("calc_date").over(Window.partitionBy("sku").orderBy("calc_date"))
+    first_day = F.greatest("calc_date", F.lit(run_date - timedelta(days=n_days)))
+    days = F.col("days_in_force")
+
+    def listing(price: Column) -> Column:
+        return record(n_days=sum_where(price > 0, days), lowest=F.min(F.when(price > 0, price)))
+
+    return (
+        archived_prices(archive.where(F.col("calc_date") < run_date))
+        .withColumn("days_in_force", F.datediff(F.coalesce(following, F.lit(run_date)), first_day))
+        .where(days > 0)
+        .groupBy("sku")
+        .agg(*(listing(F.col(channel.archived_price)).alias(channel.name) for channel in CHANNELS))
+    )
+
+
+def lowest_prior_prices(
+    spark: SparkSession, inputs: Inputs, rules: Rules = DEFAULT_RULES, n_days: int = 30
+) -> DataFrame:
+    """For each price cut of the run, the lowest recent price and the discount that it allows.
+
+    A shop may advertise a cut only against the lowest price of the last ``n_days``, today's
+    included. A SKU that the feeds repeat counts with the greatest of each of its prices.
+    """
+    tables = Tables(spark, inputs)
+    prices = [*NEW_PRICES, *(channel.price for channel in CHANNELS)]
+    channels = (
+        record(
+            channel=channel.name,
+            new_price=F.col(channel.new_price),
+            current_price=F.col(channel.price),
+            days_listed=F.zeroifnull(F.col(channel.name)["n_days"]).cast("int"),
+            prior_price=F.least(F.col(channel.name)["lowest"], channel.price),
+        )
+        for channel in CHANNELS
+    )
+    new, current = F.col("new_price"), F.col("current_price")
+    discounts = {
+        "apparent_discount": 1 - new / current,
+        "claimable_discount": F.greatest(1 - new / F.col("prior_price"), F.lit(0.0)),
+    }
+    listings = recent_listings(tables["price_archive"], rules.calendar.run_date, n_days)
+    return (
+        repricing.catalog(tables, rules)
+        .where(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(*(F.max(name).alias(name) for name in prices))
+        .join(listings, "sku", "left")
+        .select("sku", F.inline_outer(F.array(*channels)))
+        .where((new > 0) & (new < current))
+        .withColumns(discounts)
+    )

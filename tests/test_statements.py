@@ -17,7 +17,7 @@ STATED = [name for name in JOBS if name in statement_files()]
 SUMMING = {
     "markdown_budget_caps", "markdown_cap_scenarios", "markdown_impact_rollup", "markdown_uplift",
     "price_elasticity", "pricebook_outliers", "reseller_fx_scenarios", "return_rates",
-    "stock_value_abc", "stream_daily_trading",
+    "stock_value_abc", "stream_daily_trading", "time_to_sell_curves", "weekly_margin_bridge",
 }
 
 
