@@ -1,15 +1,18 @@
 """Finding and removing documents that contain benchmark items, verbatim or slightly edited.
 
-The benchmark is broadcast in blocks of bounded size, and the corpus is searched where it lies, once
-per block. Only the matches are shuffled.
+The corpus is searched where it lies, and only the matches are shuffled. One pass folds each text
+once and probes it with several million characters of the benchmark, which are broadcast. A larger
+benchmark takes further passes, each of which is stored before the next one's share is fetched.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hemline.llm.arrays import text_slices
 from hemline.llm.frames import ids_and_texts, join_side, text_or_empty, without_ids
 from hemline.llm.qgrams import PassageIndex, fold, folding_table
+from hemline.sources.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 _COLUMNS = ("doc_id", "item_id", "passage", "edits", "start", "end")
 _LEAKS = pa.schema([(name, pa.int64()) for name in _COLUMNS])
@@ -35,17 +41,23 @@ class LeakRules:
     edit_percent: int = 10
     # A long item is cut into equal passages of at least this length, by which leaks are reported.
     passage_chars: int = 80
-    # Shorter items, such as a lone answer, occur by chance and are evidence of nothing.
-    min_item_chars: int = 20
+    # Shorter items, such as a lone answer, occur by chance and are evidence of nothing. UTF-8
+    # bytes measure that alike in scripts where a character says more. See ``unsearched_items``.
+    min_item_bytes: int = 20
     # An excerpt of at least this length is a leak, wherever in its item it starts and ends.
     excerpt_chars: int = 64
     # The rest affects only speed and memory. Short passages get shorter q-grams.
     max_q: int = 8
     block_chars: int = 1 << 20
+    blocks_per_pass: int = 6
 
     def budget(self, length: int) -> int:
         return length * self.edit_percent // 100
 
+    def is_evidence(self, codes: np.ndarray) -> bool:
+        """Whether a folded item is long enough to be searched for."""
+        return len(codes.tobytes().decode("utf-32-le").encode()) >= max(self.min_item_bytes, 1)
+
     def excerpt_budgets(self) -> dict[int, int]:
         """The budget by length. A longer excerpt within its budget has such a part that is too."""
         return {n: self.budget(n) for n in range(self.excerpt_chars, 2 * self.excerpt_chars)}
@@ -65,14 +77,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     once. If either table is empty, so is the result. Other columns are ignored.
     """
     spark, table = docs.sparkSession, folding_table()
-    schema = from_arrow_schema(_LEAKS)
-    searches = [
-        ids_and_texts(docs).mapInArrow(
-            partial(_search, spark.sparkContext.broadcast((table, block)), rules), schema
-        )
-        for block in _passage_blocks(benchmark, table, rules)
-    ]
-    return reduce(DataFrame.union, searches) if searches else spark.createDataFrame([], schema)
+    schema, blocks = from_arrow_schema(_LEAKS), _passage_blocks(benchmark, table, rules)
+    passes = []
+    while share := list(islice(blocks, rules.blocks_per_pass)):
+        shipped = spark.sparkContext.broadcast((table, share))
+        search = partial(_search, shipped, rules)
+        passes.append(materialize(ids_and_texts(docs).mapInArrow(search, schema)))
+        shipped.unpersist()
+    return reduce(DataFrame.union, passes) if passes else spark.createDataFrame([], schema)
+
+
+def unsearched_items(benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The rows of ``benchmark`` that are too short to count. ``find_leaks`` logs their number."""
+    table = folding_table()
+
+    @F.arrow_udf("boolean")
+    def is_evidence(texts: pa.Array) -> pa.Array:
+        folded = (fold([text], table).codes[:-1] for text in texts.to_pylist())
+        return pa.array(map(rules.is_evidence, folded), pa.bool_())
+
+    return benchmark.where(~is_evidence(text_or_empty()))
 
 
 def flag_contaminated(
@@ -113,10 +137,11 @@ def _passage_blocks(benchmark: DataFrame, table: np.ndarray, rules: LeakRules) -
     The sequel is as much of the item as an excerpt that starts in the passage can reach.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty())
-    block, size = [], 0
+    block, size, n_unsearched = [], 0, 0
     for item_id, text in items.distinct().coalesce(16).toLocalIterator():
         codes = fold([text], table).codes[:-1]
-        if len(codes) < max(rules.min_item_chars, 1):
+        if not rules.is_evidence(codes):
+            n_unsearched += 1
             continue
         passages = np.array_split(codes, max(1, len(codes) // rules.passage_chars))
         end = 0
@@ -127,25 +152,30 @@ def _passage_blocks(benchmark: DataFrame, table: np.ndarray, rules: LeakRules) -
             if size >= rules.block_chars:
                 yield block
                 block, size = [], 0
+    if n_unsearched:
+        log.warning("%d benchmark items are too short to be searched for", n_unsearched)
     if block:
         yield block
 
 
-def _search(
-    shipped: Broadcast, rules: LeakRules, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    table, block = shipped.value
+def _indexes(block: list, rules: LeakRules) -> Iterator[tuple[tuple, PassageIndex]]:
+    """An index for each length of q-gram that the passages need, with those passages' names."""
     by_q, excerpt_budgets = defaultdict(list), rules.excerpt_budgets()
     excerpt_q = min(length // (budget + 1) for length, budget in excerpt_budgets.items())
     for item_id, number, passage, sequel in block:
         budget = rules.budget(len(passage))
         q = min(rules.max_q, excerpt_q, len(passage) // (budget + 1))
         by_q[q].append(((item_id, number), passage, budget, sequel))
-    indexes = []
     for q, entries in by_q.items():
         names, passages, budgets, sequels = zip(*entries)
-        indexes.append((names, PassageIndex(passages, budgets, q, sequels, excerpt_budgets)))
+        yield names, PassageIndex(passages, budgets, q, sequels, excerpt_budgets)
+
 
+def _search(
+    shipped: Broadcast, rules: LeakRules, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    table, blocks = shipped.value
+    indexes = [index for block in blocks for index in _indexes(block, rules)]
     for batch in text_slices(batches, _SLICE_BYTES):
         doc_ids, texts = batch["doc_id"].to_pylist(), fold(batch["text"].to_pylist(), table)
         for names, index in indexes:

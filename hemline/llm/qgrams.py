@@ -102,8 +102,8 @@ class PassageIndex:
         hashes = _gram_hashes(self._codes, q)[ranges(self._offsets[:-1], n_grams)]
         order = np.argsort(hashes)
         self._hashes = hashes[order]
-        self._passages = np.repeat(np.arange(len(passages)), n_grams)[order]
-        self._places = ranges(0, n_grams)[order]
+        self._passages = np.repeat(np.arange(len(passages), dtype=np.int32), n_grams)[order]
+        self._places = ranges(0, n_grams).astype(np.int32)[order]
         slot_bits = min(len(hashes).bit_length() + 4, 23)
         self._shift = 32 - slot_bits
         filled = np.bincount(self._hashes >> self._shift, minlength=1 << slot_bits)

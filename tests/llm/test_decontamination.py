@@ -9,10 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hemline.llm import qgrams
-from hemline.llm.decontamination import LeakRules, decontaminate, find_leaks, flag_contaminated
+from hemline.llm.decontamination import (
+    LeakRules,
+    decontaminate,
+    find_leaks,
+    flag_contaminated,
+    unsearched_items,
+)
 from hemline.llm.queries import benchmark_leaks
+from hemline.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
-from tests.support import frame, rows_of, table_rows
+from tests.support import frame, only, rows_of, table_rows, work_done
 
 TABLE = qgrams.folding_table()
 
@@ -87,7 +94,7 @@ def test_planted_items_are_found_in_every_disguise(spark):
     docs = with_clutter(documents(spark, rows), "item_id", "edits", "contaminated", "unwanted_id")
     too_short = [(4, "42"), (5, None)]
     benchmark = items(spark, [(1, short), (1, short), (2, long), (None, tiny), *too_short])
-    in_blocks = LeakRules(block_chars=400)
+    in_blocks = LeakRules(block_chars=400, blocks_per_pass=2)
 
     flags = rows_of(flag_contaminated(docs, benchmark, in_blocks))
     assert len(flags) == len(rows)
@@ -132,6 +139,34 @@ def test_edited_excerpts_are_found_as_by_trying_every_one(spark, letters, percen
     assert 0 < len(expected) < len(texts)
 
 
+def test_short_items_are_searched_or_reported(spark, caplog):
+    question = "世界上最高的山峰位于哪两个国家的边界"
+    docs = documents(spark, [(1, f"请回答{question}？"), (2, "the answer is 42")])
+    benchmark = items(spark, [(1, question), (2, "42"), (3, None)])
+    assert only(find_leaks(docs, benchmark))["doc_id"] == 1
+    assert sorted(row["item_id"] for row in rows_of(unsearched_items(benchmark))) == [2, 3]
+    assert "2 benchmark items are too short" in caplog.text
+    assert find_leaks(docs, benchmark, LeakRules(min_item_bytes=0)).count() == 2
+
+
+def test_of_equally_close_occurrences_the_first_is_given(spark):
+    item, near = "what is the capital of peru", "what is the capitol of peru"
+    docs = documents(spark, [(1, f"So {near}? {near}")])
+    leak = only(find_leaks(docs, items(spark, [(1, item)])))
+    assert (leak["edits"], leak["start"]) == (1, 3)
+
+
+def test_five_million_characters_of_benchmark_take_one_scan(spark):
+    letters = np.random.default_rng(25).integers(97, 123, (10_000, 500), np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    planted = {n: f"before {texts[n]} after" for n in range(0, 10_000, 1111)}
+    docs = materialize(documents(spark, [*planted.items(), *[(-1, "clean")] * 50_000]).coalesce(1))
+    with work_done(spark) as work:
+        leaks = find_leaks(docs, items(spark, enumerate(texts)))
+    assert work["rows_read"] < 2 * 50_000
+    assert {(row["doc_id"], row["item_id"]) for row in rows_of(leaks)} == {(n, n) for n in planted}
+
+
 def test_an_empty_table_has_no_leaks(spark):
     text = prose(random.Random(4), 30)
     assert find_leaks(documents(spark, [(1, text)]), items(spark, [])).isEmpty()
