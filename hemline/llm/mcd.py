@@ -2,10 +2,13 @@
 
 Starting from the coordinate-wise median, each concentration step (Rousseeuw and Van Driessen, 1999)
 takes the mean and covariance of the half of a group that is closest under the last estimate. That
-lowers the determinant until it settles. The identity matrix is added to every covariance, so that
-one exists for tiny groups and constant columns too (Boudt and others, 2020); columns should be
-scaled so that a difference of 1 is unremarkable. As with any such estimate, a third of a group that
-is packed far more tightly than the rest may be taken for part of its bulk.
+lowers the determinant until it settles. As with any such estimate, a third of a group that is
+packed far more tightly than the rest may be taken for part of its bulk.
+
+A covariance is regularised (Boudt and others, 2020) only where it would be singular or a guess.
+Each column has a least spread, for groups in which it is constant. And a few imagined rows with a
+spread of 1 steady a tiny group, so columns should be scaled to make a difference of 1 unremarkable.
+Their weight fades as the group grows.
 
 A step is one aggregate by group and narrow band of distance, so no task sees a whole group. The
 estimates are a table like any other, so there may be as many groups as rows.
@@ -14,7 +17,7 @@ estimates are a table like any other, so there may be as many groups as rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
@@ -25,37 +28,47 @@ from hemline.operators.relational import lookup_join
 
 _BANDS_PER_LOG_UNIT = 64
 _REWEIGHTING_SHARE = 0.975
+IMAGINED_ROWS = 4
 
 
-def robust_distances(
-    rows: DataFrame, columns: Sequence[str], max_steps: int = 20, tolerance: float = 0.02
-) -> DataFrame:
+def robust_distances(rows: DataFrame, least_spreads: Mapping[str, float]) -> DataFrame:
     """``rows`` with ``distance``: the squared Mahalanobis distance from the bulk of its ``group``.
 
-    ``rows`` should be a stored table, and ``columns`` must hold no nulls. Steps end once no group's
-    log determinant falls by more than ``tolerance``. The estimate is then refitted to all the rows
-    that it finds ordinary, which makes it more precise.
+    ``rows`` should be a stored table, without nulls in the columns that ``least_spreads`` names.
+    The estimate is refitted to all the rows that it finds ordinary, which makes it more precise.
     """
-    size = len(columns)
-    # Rounded values are few, so that exact medians need little memory.
-    medians = (f"median(round({name}, 1)) AS mean_{i}" for i, name in enumerate(columns))
-    identity = (f"{float(i == j)}D AS factor_{i}_{j}" for j, i in _pairs(size))
-    start = rows.groupBy("group").agg(*map(F.expr, medians))
-    fit = _stored(start.selectExpr("*", *identity, "double('inf') AS log_det"))
-    for _ in range(max_steps):
-        fit = _stored(_estimates(_closest_half(_with_distance(rows, fit, columns), columns), size))
-        if fit.where(F.col("last_log_det") - F.col("log_det") > tolerance).isEmpty():
-            break
-
+    columns, size = list(least_spreads), len(least_spreads)
     # The closest half of a normal sample is tighter than the whole, by a known factor.
-    fit = _stored(_estimates(fit, size, _consistency(0.5, size)))
+    halves = tightest_halves(rows, least_spreads)
+    fit = _stored(_estimates(halves, least_spreads, _consistency(0.5, size)))
     cutoff = chi_square_quantile(_REWEIGHTING_SHARE, size)
     ordinary = _with_distance(rows, fit, columns).where(F.col("distance") <= cutoff)
     sums = _sums(ordinary, columns, "group")
-    fit = _stored(_estimates(sums, size, _consistency(_REWEIGHTING_SHARE, size)))
+    fit = _stored(_estimates(sums, least_spreads, _consistency(_REWEIGHTING_SHARE, size)))
     return _with_distance(rows, fit, columns).select(*rows.columns, "distance")
 
 
+def tightest_halves(
+    rows: DataFrame, least_spreads: Mapping[str, float], tolerance: float = 0.02
+) -> DataFrame:
+    """Per ``group``: the sums, means and ``log_det`` of the half with the least determinant found.
+
+    Steps go on until no group's log determinant falls to a new low by more than ``tolerance``.
+    """
+    columns = list(least_spreads)
+    # Rounded values are few, so that exact medians need little memory.
+    medians = (f"median(round({name}, 1)) AS mean_{i}" for i, name in enumerate(columns))
+    identity = (f"{float(i == j)}D AS factor_{i}_{j}" for j, i in _pairs(len(columns)))
+    unbounded = (f"double('inf') AS {name}" for name in ("log_det", "least_log_det"))
+    start = rows.groupBy("group").agg(*map(F.expr, medians))
+    fit = _stored(start.selectExpr("*", *identity, *unbounded))
+    while True:
+        closest = _closest_half(_with_distance(rows, fit, columns), columns)
+        fit = _stored(_estimates(closest, least_spreads))
+        if fit.where(F.col("least_log_det") - F.col("log_det") > tolerance).isEmpty():
+            return fit
+
+
 def chi_square_cdf(value: float, degrees: int) -> float:
     """The series of the lower incomplete gamma function."""
     shape, half = degrees / 2, value / 2
@@ -90,7 +103,8 @@ def _stored(fit: DataFrame) -> DataFrame:
 def _sums(rows: DataFrame, columns: Sequence[str], *keys: str) -> DataFrame:
     terms = ["1D", *columns, *(f"{columns[i]} * {columns[j]}" for j, i in _pairs(len(columns)))]
     sums = (f"sum({term}) AS {name}" for term, name in zip(terms, _sum_names(len(columns))))
-    return rows.groupBy(*keys).agg(*map(F.expr, sums), F.max("log_det").alias("last_log_det"))
+    least_so_far = F.min(F.least("log_det", "least_log_det")).alias("least_log_det")
+    return rows.groupBy(*keys).agg(*map(F.expr, sums), least_so_far)
 
 
 def _closest_half(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,20 +116,25 @@ def _closest_half(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     closer = F.sum("n").over(group.orderBy("band")) - F.col("n")
     taken = bands.withColumn("share", F.least((wanted - closer) / F.col("n"), F.lit(1.0)))
     sums = (F.expr(f"sum(share * {name}) AS {name}") for name in _sum_names(len(columns)))
-    return taken.where("share > 0").groupBy("group", "last_log_det").agg(*sums)
+    return taken.where("share > 0").groupBy("group", "least_log_det").agg(*sums)
 
 
-def _estimates(sums: DataFrame, size: int, inflation: float = 1.0) -> DataFrame:
+def _estimates(
+    sums: DataFrame, least_spreads: Mapping[str, float], inflation: float = 1.0
+) -> DataFrame:
     """From each group's sums: its mean, and the Cholesky factor of its regularised covariance."""
+    ridges = [f"{spread**2}D + {IMAGINED_ROWS} / n" for spread in least_spreads.values()]
+    size = len(ridges)
     means = [f"sum_{i} / n AS mean_{i}" for i in range(size)]
     factor = []
     for j, i in _pairs(size):
-        covariance = f"{inflation}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {int(i == j)}"
+        ridge = ridges[i] if i == j else 0
+        covariance = f"{inflation}D * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n + {ridge}"
         rest = " - ".join([covariance, *(f"factor_{i}_{k} * factor_{j}_{k}" for k in range(j))])
         entry = f"sqrt({rest})" if i == j else f"({rest}) / factor_{j}_{j}"
         factor.append(f"{entry} AS factor_{i}_{j}")
     log_det = " + ".join(f"2 * ln(factor_{i}_{i})" for i in range(size))
-    sums = sums.select("group", "last_log_det", *_sum_names(size))
+    sums = sums.select("group", "least_log_det", *_sum_names(size))
     return sums.selectExpr("*", *means, *factor, f"{log_det} AS log_det")
 
 

@@ -30,6 +30,9 @@ _TRANSFORMED = {
     "repeated_lines": "sqrt(n_dup_lines / (n_lines + 4)) / 0.25",
     "repeated_words": "sqrt(n_repeat_words / (n_words + 10)) / 0.15",
 }
+# Most documents have no symbols or repeats at all, so a group's own spread of those can be zero.
+_LEAST_SPREADS = dict.fromkeys(_TRANSFORMED, 0.05)
+_LEAST_SPREADS |= {"symbols": 0.25, "repeated_lines": 0.5, "repeated_words": 0.6}
 _REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 _WORD_CHARACTER = r"r'[^\x20\x09-\x0D]'"
 
@@ -52,7 +55,7 @@ def judge_documents(
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     rows = materialize(_with_statistics(texts).selectExpr("*", *scaled, f"{failed} AS base_failed"))
 
-    measured = robust_distances(rows.where("NOT base_failed"), list(_TRANSFORMED))
+    measured = robust_distances(rows.where("NOT base_failed"), _LEAST_SPREADS)
     cutoff = chi_square_quantile(1 - false_alarms, len(_TRANSFORMED))
     return measured.unionByName(rows.where("base_failed"), allowMissingColumns=True).select(
         "doc_id",

@@ -1,15 +1,18 @@
 """Statistics equal their statement, and outliers are judged within their own group."""
 
 import random
+from collections import Counter
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from hemline.llm.mcd import chi_square_quantile, robust_distances
+from hemline.llm.mcd import IMAGINED_ROWS, chi_square_quantile, robust_distances, tightest_halves
 from hemline.llm.quality_rules import judge_documents
 from hemline.llm.queries import quality_outliers
 from hemline.sources.workspace import materialize
-from tests.llm.support import ODD_TEXTS, prose, with_clutter
+from tests.llm.support import ODD_TEXTS, prose, with_clutter, words_of
 from tests.support import (
     assert_native,
     assert_same_rows,
@@ -27,6 +30,23 @@ def without_verdict(rows):
     return [{name: row[name] for name in row if name not in ("kept", "distance")} for row in rows]
 
 
+def counted_by_hand(doc_id, text):
+    words = words_of(text, lower=False)
+    lines = [line for line in (text or "").split("\n") if words_of(line)]
+    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    times = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(5)}
+    return {
+        "doc_id": doc_id,
+        "n_words": len(words),
+        "word_chars": sum(map(len, words)),
+        "n_symbols": sum(char in "#*$%&|<>" for char in text or ""),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len(repeated),
+        "base_failed": len(words) < 10 or 100 * len(repeated) > 20 * len(words),
+    }
+
+
 def test_junk_goes_and_good_documents_stay_without_any_python(spark, typical_dir):
     with executed_operators(spark) as operators:
         found = rows_of(quality_outliers(spark, typical_dir))
@@ -61,6 +81,8 @@ def test_each_group_sets_its_own_standard_and_odd_rows_are_judged(spark, tmp_pat
 
     found = rows_of(judge_documents(with_clutter(docs, "group", "words", "kept", "n")))
     assert_same_rows(without_verdict(found), stated(str(tmp_path), "text_statistics"))
+    by_hand = [counted_by_hand(row["doc_id"], row["text"]) for row in rows_of(docs)]
+    assert_same_rows(without_verdict(found), by_hand)
     expected = {n: row[-1] for n, row in enumerate(rows)} | {None: True}
     assert {row["doc_id"]: row["kept"] for row in found} == expected
 
@@ -73,7 +95,7 @@ def test_a_third_of_outliers_does_not_mask_itself(spark):
     points = np.concatenate([bulk, draw.multivariate_normal([85, -55], covariance, 1000)])
     given = ({"n": n, "group": 1, "x": x, "y": y} for n, (x, y) in enumerate(points))
     rows = frame(spark, "n int, group int, x double, y double", given).withColumnRenamed("n", "id")
-    found = rows_of(robust_distances(materialize(rows), ["x", "y"]).orderBy("id"))
+    found = rows_of(robust_distances(materialize(rows), {"x": 1.0, "y": 1.0}).orderBy("id"))
 
     def distances(centre, spread):
         return ((points - centre) @ np.linalg.inv(spread) * (points - centre)).sum(axis=1)
@@ -84,6 +106,37 @@ def test_a_third_of_outliers_does_not_mask_itself(spark):
     assert classical[2000:].max() < chi_square_quantile(0.999, 2) < robust[2000:].min()
 
 
+def test_only_the_tight_one_of_two_groups_with_one_median_rejects_long_words(spark):
+    draw = random.Random(26)
+
+    def text(word_length):
+        lengths = (int(word_length + draw.random()) for _ in range(300))
+        return " ".join("".join(draw.choices(ascii_lowercase, k=length)) for length in lengths)
+
+    given, tested = [], text(8)
+    for source, spread in (("tight", 0.02), ("loose", 0.15)):
+        texts = (text(6 * draw.lognormvariate(0, spread)) for _ in range(200))
+        given += [{"text": x, "source": source} for x in texts]
+        given.append({"doc_id": len(given), "text": tested, "source": source})
+    verdicts = judge_documents(frame(spark, SCHEMA, given)).dropna(subset="doc_id")
+    assert [row["kept"] for row in rows_of(verdicts.orderBy("doc_id"))] == [False, True]
+
+
+def test_small_groups_get_the_determinant_of_the_best_of_all_halves(spark):
+    draw, given, least = np.random.default_rng(27), [], []
+    for group in range(30):
+        bulk = draw.multivariate_normal([0, 0], [[100, 90], [90, 100]], 7)
+        points = np.concatenate([bulk, draw.uniform(-200, 200, (5, 2))])
+        given += [{"group": group, "x": x, "y": y} for x, y in points]
+        spreads = np.array([np.cov(np.array(x).T, bias=True) for x in combinations(points, 7)])
+        least.append(np.log(np.linalg.det(spreads + np.eye(2) * IMAGINED_ROWS / 7)).min())
+    rows = materialize(frame(spark, "group int, x double, y double", given))
+    fits = rows_of(tightest_halves(rows, {"x": 0.0, "y": 0.0}).orderBy("group"))
+    excess = np.array([fit["log_det"] for fit in fits]) - least
+    # Concentration steps can end in a local minimum.
+    assert excess.min() > -1e-9 and np.mean(excess < 1e-9) >= 0.9
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert chi_square_quantile(0.5, 1) == pytest.approx(0.455, abs=1e-3)
