@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from hemline.llm.frames import broadcast_if_small, with_positions
 from hemline.llm.quotes import passage_hashes, split_quotes
 from hemline.llm.union_find import find_roots
-from hemline.sources.workspace import materialize
+from hemline.sources.workspace import materialize, stored_result
 
-_PASSAGE = pa.struct([("hash", pa.int64()), ("level", pa.int32()), ("n_chars", pa.int32())])
+_PASSAGE = pa.struct(
+    [("hash", pa.int64()), ("level", pa.int32()), ("n_chars", pa.int32()), ("is_short", pa.bool_())]
+)
 _PARSED = pa.struct(
     [("text", pa.string()), ("quote_depth", pa.int32()), ("passages", pa.list_(_PASSAGE))]
 )
 
 
-def link_messages(messages: DataFrame, min_passage_chars: int = 25) -> DataFrame:
+def link_messages(messages: DataFrame, stock_phrase_chars: int = 25) -> DataFrame:
     """Find the message that each one answers, and its place in a conversation.
 
     ``messages`` has ``message_id``, ``sent`` (anything that sorts by time), ``role`` and ``text``.
@@ -28,9 +31,12 @@ def link_messages(messages: DataFrame, min_passage_chars: int = 25) -> DataFrame
     message answers the earlier original that it quotes at the shallowest level; then the one it
     quotes most of; then the latest. A message's first answer continues its conversation, and each
     later answer starts another in the same thread, so that every turn answers the turn before.
+    A sentence of any length counts, except that one under ``stock_phrase_chars`` which several
+    messages have, such as "Hello", says nothing about the longer quote that it stands in.
 
     Returns the four columns, ``text`` without quotes, and ``quote_depth``, ``parent_id``,
     ``thread_id``, ``conversation_id`` (the ids of their first messages) and ``turn`` from 0.
+    ``conversation_no`` tells conversations apart even if those ids are equal or null.
 
     A null text is empty, and a long one is read whole. A message that quotes nothing known starts
     a thread. Null times sort first and equal times go by id. Null ids and roles are passed on.
@@ -39,34 +45,15 @@ def link_messages(messages: DataFrame, min_passage_chars: int = 25) -> DataFrame
 
     @F.arrow_udf(from_arrow_type(_PARSED))
     def parse(texts: pa.Array) -> pa.Array:
-        return pa.array(_parsed(texts, min_passage_chars), _PARSED, size=len(texts))
+        return pa.array(_parsed(texts, stock_phrase_chars), _PARSED, size=len(texts))
 
     rows = messages.select("message_id", "sent", "role", F.ifnull("text", F.lit("")).alias("raw"))
-    node = F.struct("sent", "message_id", F.xxhash64("role", "raw").alias("content")).alias("node")
-    parsed = materialize(
-        rows.distinct().select(node, "role", parse("raw").alias("x")).select("node", "role", "x.*")
-    )
-    parents = materialize(_parents(parsed))
-
-    threads = find_roots(parents).selectExpr("node", "root AS thread")
-    first_answers = parents.groupBy("parent").agg(F.min("node").alias("node"))
-    turns = find_roots(first_answers).selectExpr("node", "root AS opening", "depth AS turn")
-    return (
-        parsed.join(parents, "node", "left")
-        .join(threads, "node", "left")
-        .join(turns, "node", "left")
-        .selectExpr(
-            "node.message_id",
-            "node.sent",
-            "role",
-            "text",
-            "quote_depth",
-            "parent.message_id AS parent_id",
-            "coalesce(thread, node).message_id AS thread_id",
-            "coalesce(opening, node).message_id AS conversation_id",
-            "coalesce(turn, 0) AS turn",
-        )
-    )
+    # Messages are parsed where they lie. Until the last join a number stands for each of them.
+    marks = F.xxhash64("role", "raw").alias("content"), F.monotonically_increasing_id().alias("row")
+    parsed = rows.withColumn("x", parse("raw")).select("message_id", "sent", "role", "x.*", *marks)
+    parsed = materialize(parsed)
+    places = broadcast_if_small(stored_result(lambda: _places(parsed)))
+    return parsed.join(places, "row").drop("row", "content", "passages")
 
 
 def build_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFrame:
@@ -79,11 +66,12 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFra
     turns = F.sort_array(F.collect_list(turn))
     return (
         linked.withColumn("part", F.expr(f"turn div {turns_per_part}"))
-        .groupBy("thread_id", "conversation_id", "part")
+        .groupBy("thread_id", "conversation_id", "conversation_no", "part")
         .agg(turns.alias("turns"))
         .selectExpr(
             "thread_id",
             "conversation_id",
+            "conversation_no",
             "part",
             "turns[0].parent_id AS answers",
             "bigint(size(turns)) AS n_turns",
@@ -92,6 +80,32 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFra
     )
 
 
+def _places(parsed: DataFrame) -> DataFrame:
+    """For one ``row`` of each distinct message: its parent, thread, conversation and turn."""
+    identity = ["sent", "message_id", "content"]
+    distinct = materialize(parsed.groupBy(*identity).agg(F.min("row").alias("row")))
+    in_time_order = with_positions(distinct, [], identity).withColumnRenamed("position", "node")
+    numbered = materialize(in_time_order.select("row", "node", "message_id"))
+    nodes = broadcast_if_small(numbered)
+    passages = parsed.select("row", "passages").join(nodes, "row").select("node", "passages")
+    parents = materialize(_parents(materialize(passages)))
+
+    threads = find_roots(parents).selectExpr("node", "root AS thread")
+    first_answers = parents.groupBy("parent").agg(F.min("node").alias("node"))
+    turns = find_roots(first_answers).selectExpr("node", "root AS conversation", "depth AS turn")
+    places = numbered.drop("message_id")
+    for known in (parents, threads, turns):
+        places = places.join(known, "node", "left")
+    places = places.withColumns({x: F.coalesce(x, "node") for x in ("thread", "conversation")})
+    for name in ("parent", "thread", "conversation"):
+        ids = nodes.selectExpr(f"node AS {name}", f"message_id AS {name}_id")
+        places = places.join(ids, name, "left")
+    return places.selectExpr(
+        "row", "parent_id", "thread_id", "conversation_id", "conversation AS conversation_no",
+        "coalesce(turn, 0) AS turn",
+    )
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """The ``parent`` of each ``node`` that quotes an earlier message.
 
@@ -110,7 +124,7 @@ def _parents(parsed: DataFrame) -> DataFrame:
     quoted = materialize(
         passages.where("level > 0")
         .join(originals, "hash")
-        .where(F.col("first") < F.col("node"))
+        .where("first < node AND NOT (is_short AND is_shared)")
         .groupBy("node", "level", "writers", "first", "is_shared")
         .agg(F.sum("n_chars").alias("n_chars"))
         .withColumn("shallowest", F.min("level").over(Window.partitionBy("node")))
@@ -160,8 +174,8 @@ def _parsed(texts: pa.Array, min_chars: int) -> Iterator[tuple]:
     for text in texts:
         own, quotes = split_quotes(text.as_py())
         passages = [
-            (code, level, length)
+            (code, level, *size)
             for level, block in [(0, own), *quotes]
-            for code, length in passage_hashes(block, min_chars).items()
+            for code, size in passage_hashes(block, min_chars).items()
         ]
         yield own, max((level for level, _ in quotes), default=0), passages

@@ -43,8 +43,8 @@ def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
     return own, [(level, block) for level, block in blocks if level > 0]
 
 
-def passage_hashes(block: str, min_chars: int) -> dict[int, int]:
-    """The hash and length of a whole block, and of its paragraphs and sentences of ``min_chars``.
+def passage_hashes(block: str, min_chars: int) -> dict[int, tuple[int, bool]]:
+    """By hash: the length of a block and of each paragraph and sentence, and if it is a short part.
 
     Only the case-folded words count, so a quote may be wrapped and punctuated differently.
     """
@@ -53,8 +53,9 @@ def passage_hashes(block: str, min_chars: int) -> dict[int, int]:
         for paragraph in _PARAGRAPH_BREAK.split(block.casefold())
     ]
     sentences = [sentence for paragraph in paragraphs for sentence in paragraph]
-    parts = {part for part in (*sentences, *map(" ".join, paragraphs)) if len(part) >= min_chars}
-    return {_hash(part): len(part) for part in parts | {" ".join(sentences)} if part}
+    whole = " ".join(sentences)
+    parts = filter(None, {*sentences, *map(" ".join, paragraphs), whole})
+    return {_hash(part): (len(part), len(part) < min(min_chars, len(whole))) for part in parts}
 
 
 def _drop_attribution(lines: list[tuple[int, str]]) -> None:

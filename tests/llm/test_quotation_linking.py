@@ -131,5 +131,32 @@ def test_odd_messages_have_defined_places(spark):
     assert {row["message_id"]: row["parent_id"] for row in found} == expected
 
 
+def test_openers_with_equal_or_null_ids_stay_apart(spark):
+    rows = []
+    for n, message_id in enumerate([7, 7, None, None]):
+        rows += [(message_id, 0, "user", f"Item {n}?"), (n, 1, "agent", f"> Item {n}?\nYes, {n}")]
+    found = rows_of(build_conversations(link_messages(messages(spark, rows))))
+    talks = sorted([turn["content"] for turn in row["messages"]] for row in found)
+    assert talks == [[f"Item {n}?", f"Yes, {n}"] for n in range(4)]
+
+
+def test_quoted_sentences_of_any_length_link_as_by_trying_all_pairs(spark):
+    draw = random.Random(28)
+    written = [[f"n{n}s{k}" + " word" * draw.randrange(8) for k in range(4)] for n in range(80)]
+    rows, expected = [], []
+    for n, own in enumerate(written):
+        levels = {draw.choice(draw.choice(written)): draw.randint(1, 2) for _ in range(3)}
+        lines = [f"{'>' * level} Hello. {sentence}. Lost.\n" for sentence, level in levels.items()]
+        rows.append((n, n, "user", "\n".join([*lines, ". ".join([*own, "Hello"])])))
+        claims = [
+            (-level, sum(len(x) for x in written[earlier] if levels.get(x) == level), earlier)
+            for earlier in range(n)
+            for level in (1, 2)
+        ]
+        expected.append(max((claim for claim in claims if claim[1]), default=[None])[-1])
+    linked = rows_of(link_messages(messages(spark, rows)).orderBy("sent"))
+    assert [row["parent_id"] for row in linked] == expected
+
+
 def test_no_messages_give_no_conversations(spark):
     assert build_conversations(link_messages(messages(spark, []))).isEmpty()
