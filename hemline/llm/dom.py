@@ -10,6 +10,9 @@ from typing import NamedTuple
 
 TEXT = "#text"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LANDMARKS = ("main", "article")
+# The roles that a page can declare for a part of it that isn't its text.
+ASIDE, FRAME, HEADER = "aside", "frame", "header"
 
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -24,21 +27,29 @@ _INVISIBLE = frozenset(
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th"})
-# Tags, roles and words of class names by which a page declares a part to be no part of its text.
-_ASIDE = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies dialog disqus gdpr modal
-    newsletter notice popup promo related replies share social sponsor sponsored
-    subscribe""".split()
-)
-# The same, but also used for frames around the whole page.
-_FRAME = frozenset(
-    "banner footer form header masthead menu nav navbar navigation search sidebar widget".split()
+# The tags and words of names that declare each role. A frame may also hold the whole page.
+_ADVERTS = frozenset("ad ads adsbygoogle advert advertisement adverts sponsored".split())
+_ROLE_WORDS = {
+    ASIDE: _ADVERTS.union(
+        """advertising aside breadcrumb breadcrumbs comment comments complementary consent
+        contentinfo cookie cookies dialog disqus footer gdpr modal nav navbar navigation newsletter
+        notice popup promo related replies share social sponsor subscribe""".split()
+    ),
+    HEADER: frozenset("banner header masthead".split()),
+    FRAME: frozenset("form menu search sidebar widget".split()),
+}
+# Words that say where or in what a thing is, and leave open what it is.
+_NEUTRAL_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container content entry global inner left
+    links list main page panel post posts primary right secondary section site top user wrap
+    wrapper""".split()
 )
+_KNOWN_WORDS = _NEUTRAL_WORDS.union(*_ROLE_WORDS.values())
+_ROLES_OF_TAGS = {word: role for role, words in _ROLE_WORDS.items() for word in words}
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # As in browsers, elements nested deeper than this become siblings. No text is lost.
-_MAX_DEPTH = 100
+_MAX_DEPTH = 200
 
 
 class Node(NamedTuple):
@@ -46,6 +57,7 @@ class Node(NamedTuple):
 
     tag: str
     name: str
+    role: str
     text: str
     link_chars: int
     children: list[Node]
@@ -58,31 +70,22 @@ class Node(NamedTuple):
             yield node
             pending.extend(reversed(node.children))
 
-    def n_chars(self) -> int:
-        return sum(len(node.text) for node in self.walk())
-
 
 def parse_html(html: str) -> tuple[str, Node]:
-    """A page's title and its tree, less what is invisible or declared to be beside its text."""
+    """A page's title and its tree, less what is invisible."""
     builder = _TreeBuilder()
     # The standard parser rejects some marked sections. Browsers skip them as it does declarations.
     builder.feed(html.replace("<![", "<! ["))
     builder.close()
     root = builder.open[0][1]
-    return " ".join(builder.title), root._replace(children=_pruned(root, builder, root.n_chars()))
-
-
-def rebuild(plain: list) -> Node:
-    """A tree from the nested lists that JSON makes of it."""
-    return Node(*plain[:-1], [rebuild(child) for child in plain[-1]])
+    return " ".join("".join(builder.title).split()), root._replace(children=_simplified(root))
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         # The open elements. One that is skipped, or lies in one that is, has no node.
-        self.open: list[tuple[str, Node | None]] = [("", Node("body", "", "", 0, []))]
-        self.marks: dict[int, tuple[Node, set[str]]] = {}
+        self.open: list[tuple[str, Node | None]] = [("", Node("body", "", "", "", 0, []))]
         self.title: list[str] = []
         self._n_open: Counter = Counter()
         self._pieces: list[str] = []
@@ -98,19 +101,17 @@ class _TreeBuilder(HTMLParser):
 
         given = dict(attrs)
         is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style") or "")
-        names = " ".join(given[x] or "" for x in ("class", "id", "role") if x in given).lower()
-        words = re.findall("[a-z]+", _STATE_CLASS.sub("", names)) if names else []
+        names = " ".join(given[x] or "" for x in ("class", "id", "role") if x in given)
+        name, role = _name_and_role(tag, names) if names else ("", _ROLES_OF_TAGS.get(tag, ""))
         if self.open[-1][1] is None or tag in _INVISIBLE or is_hidden:
             self._push(tag, None)
         elif tag in _BLOCKS:
             self._end_block()
-            node = Node(tag, "-".join(words), "", 0, [])
-            if marks := {tag, *words} & (_ASIDE | _FRAME):
-                self.marks[id(node)] = node, marks
+            node = Node(tag, name, role, "", 0, [])
             self._close_down_to(_MAX_DEPTH)
             self.open[-1][1].children.append(node)
             self._push(tag, node)
-        elif not _ASIDE.isdisjoint(words) and not self._n_open["pre"]:
+        elif role == ASIDE and not self._n_open["pre"]:
             self._push(tag, None)
         elif tag == "a" and "href" in given:
             self._link_depth = len(self.open)
@@ -151,32 +152,28 @@ class _TreeBuilder(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            block = Node(TEXT, "", text, min(self._link_chars, len(text)), [])
+            block = Node(TEXT, "", "", text, min(self._link_chars, len(text)), [])
             self.open[-1][1].children.append(block)
         self._pieces, self._link_chars = [], 0
 
 
-def _pruned(parent: Node, page: _TreeBuilder, page_chars: int, in_text: bool = False) -> list[Node]:
-    """The children that aren't empty or set aside. An element with only text becomes that text."""
+def _name_and_role(tag: str, names: str) -> tuple[str, str]:
+    """A name declares a role only if it says nothing else, as "related-work" does."""
+    tokens = [re.findall("[a-z]+", token) for token in _STATE_CLASS.sub("", names.lower()).split()]
+    telling = (x for x in tokens if _KNOWN_WORDS.issuperset(x) or not _ADVERTS.isdisjoint(x))
+    words = set() if tag in HEADINGS else {tag}.union(*telling)
+    roles = (role for role, declaring in _ROLE_WORDS.items() if words & declaring)
+    return "-".join(word for token in tokens for word in token), next(roles, "")
+
+
+def _simplified(parent: Node) -> list[Node]:
+    """The children that aren't empty. An element with only text becomes that text."""
     kept = []
     for node in parent.children:
-        marks = page.marks[id(node)][1] if id(node) in page.marks else None
-        if marks and not _frames_the_text(node, marks, page_chars):
-            if in_text and marks == {"header"}:
-                headlines = [inner for inner in node.walk() if inner.tag == "h1"]
-                kept += [x._replace(tag="h1") for h1 in headlines for x in h1.walk() if x.text]
-            continue
-        children = _pruned(node, page, page_chars, in_text or node.tag in ("article", "main"))
-        if [child.tag for child in children] == [TEXT]:
-            kept.append(children[0]._replace(tag=node.tag, name=node.name))
+        children = _simplified(node) if node.children else []
+        if len(children) == 1 and children[0].tag == TEXT:
+            kept.append(Node(*node[:3], *children[0][3:]))
         elif children or node.text:
-            kept.append(node._replace(children=children))
+            node.children[:] = children
+            kept.append(node)
     return kept
-
-
-def _frames_the_text(node: Node, marks: set[str], page_chars: int) -> bool:
-    """Whether a marked element, such as a form or a "sidebar-layout", holds the page's text."""
-    tags = {inner.tag for inner in node.walk()}
-    # Comments and teasers are often marked up as articles, but hardly ever have the headline.
-    has_text = "h1" in tags or ("article" in tags and marks <= _FRAME)
-    return "main" in tags or (has_text and 2 * node.n_chars() > page_chars)

@@ -1,71 +1,182 @@
 """Extracting the main text of web pages by inducing a wrapper from the pages of their host.
 
-Pages are parsed where they lie, and only their compressed trees are shuffled. A host's pages are
-dealt into small cohorts, each of which induces its own wrapper. So every page takes part, and a
-host with a third of all pages is spread over as many tasks as any other third.
+1. Pages are parsed where they lie, and each is reduced to its layout.
+2. A host's distinct layouts are aligned by simple tree matching. Bounded sets of them are merged
+   into wrappers, and those wrappers again, so a host with any number of layouts spans many tasks.
+3. Aggregates over all pages say what each slot of a wrapper holds, and which of that is constant.
+4. Each page meets the profiles of its slots, and gives up its template.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from hemline.llm.dom import parse_html, rebuild
-from hemline.llm.frames import join_side, text_or_empty
-from hemline.llm.main_text import main_texts
+from hemline.llm.dom import HEADINGS, parse_html
+from hemline.llm.frames import broadcast_if_small, text_or_empty, with_positions
+from hemline.llm.main_text import Profile, main_blocks, text_hash
+from hemline.llm.page_layout import layout_of, rebuild
+from hemline.llm.tree_matching import merge, wrapper_of
+from hemline.llm.union_find import find_roots, with_root
+from hemline.operators.relational import hot_keys, lookup_join, union_all
+from hemline.sources.workspace import materialize, stored_result
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+_SURVEY = """page binary, shape string, n_parts int, body long, findings array<struct<place: int,
+    is_block: boolean, hash: long, n_chars: int, link_chars: int, records: int>>"""
+_MERGED = "wrappers array<string>, links array<struct<node: long, parent: long>>"
+# A slot's whole content, or one block of it, is template if its share of the slot's pages is above
+# this. One page without it is always imagined, so that a few pages are weak evidence.
+_CONTENT_SHARE, _BLOCK_SHARE = 0.5, 0.75
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
+def extract_main_text(pages: DataFrame, wrappers_per_merge: int = 64) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with the ``text`` of its ``html`` and ``n_chars``.
 
     The text is the article's blocks in page order, with character references decoded and white
     space made single. A null or empty page, or one without an article, gives the empty text. Long
     and broken pages are read whole. A page that is alone on its host is judged by its own markup
-    and link density, and pages without an address count as one host. Copies of a page don't make
-    its text template. Each row gets a result, repeated ones and those with a null id too. Of two
-    equally likely regions the first is taken. No rows give no rows; other columns are ignored.
+    and link density, and pages without an address count as one host. Pages with one body count
+    once, whatever their titles. Each row gets a result, repeated ones and those with a null id too.
+    Of two equally likely regions the first is taken. No rows give no rows; other columns are
+    ignored.
     """
+    survey_type = StructType.fromDDL(_SURVEY)
 
-    @F.arrow_udf("binary")
-    def tree_of(htmls: pa.Array) -> pa.Array:
-        trees = (json.dumps(parse_html(html.as_py()), ensure_ascii=False) for html in htmls)
-        return pa.array([zlib.compress(tree.encode(), 1) for tree in trees], pa.binary())
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, members in groupby(rows, itemgetter("host", "cohort")):
-            # Copies of a row all fall in one cohort, which is therefore taken in bounded parts.
-            while cohort := list(islice(members, 4 * cohort_pages)):
-                stored = (json.loads(zlib.decompress(row["tree"])) for row in cohort)
-                texts = main_texts([(title, rebuild(tree)) for title, tree in stored])
-                found = [row | {"text": text} for row, text in zip(cohort, texts)]
-                yield pa.RecordBatch.from_pylist(found, _TEXTS)
+    @F.arrow_udf(survey_type)
+    def survey(htmls: pa.Array) -> pa.Array:
+        return pa.array([_surveyed(html.as_py()) for html in htmls], to_arrow_type(survey_type))
+
+    @F.arrow_udf("string")
+    def text_of(stored: pa.Array, wrappers: pa.Array) -> pa.Array:
+        return pa.array(map(_main_text, stored.to_pylist(), wrappers.to_pylist()), pa.string())
 
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1).alias("host")
-    hosted = pages.select(F.col("page_id").cast("long"), "url", host, text_or_empty("html"))
-    large_hosts = (
-        hosted.groupBy("host")
-        .agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-        .where("n_cohorts > 1")
+    found = survey(text_or_empty("html")).alias("found")
+    parsed = materialize(
+        pages.select(F.col("page_id").cast("long"), "url", host, found)
+        .select("page_id", "url", "host", "found.*")
+        .withColumn("layout", F.xxhash64("host", "shape"))
     )
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("n_cohorts", F.lit(1))).alias("cohort")
+    wrappers = stored_result(lambda: _wrappers(parsed, wrappers_per_merge))
+    wrappers = broadcast_if_small(wrappers, F.length("wrapper"))
     return (
-        hosted.select("page_id", "url", "host", tree_of("html").alias("tree"))
-        .join(join_side(large_hosts, F.length("host")), "host", "left")
-        .select("page_id", "url", "host", cohort, "tree")
-        .repartition("host", "cohort")
-        .sortWithinPartitions("host", "cohort", "page_id", "url", "tree")
-        .mapInArrow(extract, from_arrow_schema(_TEXTS))
+        lookup_join(parsed, wrappers, "layout", hot=hot_keys(parsed, "layout"))
+        .select("page_id", "url", text_of("page", "wrapper").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
+
+
+def _wrappers(parsed: DataFrame, wrappers_per_merge: int) -> DataFrame:
+    """Per ``layout``: its ``wrapper``, as JSON of the profile of the slot at each of its places."""
+    layouts = materialize(parsed.select("host", "layout", "shape", "n_parts").distinct())
+    slots = broadcast_if_small(find_roots(_slot_links(layouts, wrappers_per_merge)))
+
+    def in_slots(places: DataFrame) -> DataFrame:
+        return with_root(places.withColumn("slot", F.expr("layout ^ place")), "slot", slots)
+
+    witnesses = parsed.groupBy("host", "body").agg(F.min(F.struct("layout", "findings")).alias("x"))
+    findings = in_slots(witnesses.select("x.layout", F.inline("x.findings")))
+    places = in_slots(layouts.selectExpr("layout", "explode(sequence(0, n_parts - 1)) AS place"))
+    described = F.to_json(F.collect_list(F.struct("place", *Profile._fields))).alias("wrapper")
+    profiled = lookup_join(places, _profiles(findings), "slot", how="inner")
+    return profiled.groupBy("layout").agg(described)
+
+
+def _slot_links(layouts: DataFrame, wrappers_per_merge: int) -> DataFrame:
+    """The slot, ``parent``, into which each slot, ``node``, has been merged.
+
+    Wrappers are sorted, so that similar ones meet. A host is finished once all of its have met in
+    one merge, or no more of them can be merged.
+    """
+    merged_type = StructType.fromDDL(_MERGED)
+
+    @F.arrow_udf(merged_type)
+    def merged(sets: pa.Array) -> pa.Array:
+        return pa.array([_merged(given.as_py()) for given in sets], to_arrow_type(merged_type))
+
+    members = F.sort_array(F.collect_list(F.struct("shape", "layout")))
+    wrappers, links = layouts.select("host", "shape", "layout"), []
+    while not links or not wrappers.isEmpty():
+        merges = materialize(
+            with_positions(wrappers, ["host"], ["shape"])
+            .groupBy("host", F.expr(f"position div {wrappers_per_merge}"))
+            .agg(merged(members).alias("x"))
+            .select("host", "x.*")
+        )
+        links.append(merges.select(F.inline("links")))
+        goes_on = (F.count("*") > 1) & (F.sum(F.size("links")) > 0)
+        unfinished = merges.groupBy("host").agg(goes_on.alias("goes_on")).where("goes_on")
+        left = lookup_join(merges, unfinished, "host", how="left_semi")
+        wrappers = materialize(left.selectExpr("host", "explode(wrappers) shape", "0L layout"))
+    return union_all(links)
+
+
+def _profiles(findings: DataFrame) -> DataFrame:
+    """The fields of ``Profile`` for each ``slot``."""
+    is_block, n_pages = F.col("is_block"), F.col("n_pages")
+    totals = (
+        findings.where(~is_block)
+        .groupBy("slot")
+        .agg(
+            F.count("*").alias("n_pages"),
+            *(F.avg(name).alias(name) for name in ("n_chars", "link_chars")),
+            (F.sum("records") > 0).alias("is_records"),
+        )
+    )
+    repeated = (
+        findings.groupBy("slot", "is_block", "hash")
+        .agg(F.count("*").alias("n_same"), F.sum("n_chars").alias("same_chars"))
+        .where("n_same > 1")
+    )
+    share = F.when(is_block, _BLOCK_SHARE).otherwise(_CONTENT_SHARE)
+    kinds = {"constant_contents": ~is_block, "constant_blocks": is_block}
+    chars = (F.sum(F.when(kind, F.col("same_chars") / n_pages)) for kind in kinds.values())
+    templates = (
+        lookup_join(repeated, totals, "slot", how="inner")
+        .where(F.col("n_same") > share * (n_pages + 1))
+        .groupBy("slot")
+        .agg(
+            F.greatest(*chars).alias("constant_chars"),
+            *(F.collect_list(F.when(kind, F.col("hash"))).alias(x) for x, kind in kinds.items()),
+        )
+    )
+    return totals.join(templates, "slot", "left")
+
+
+def _surveyed(html: str) -> tuple:
+    """The fields of ``_SURVEY``. ``body`` hashes the text that the page gives on its own."""
+    title, tree = parse_html(html)
+    layout, findings = layout_of(tree), []
+    parts = list(layout.walk())
+    for place, part in enumerate(parts):
+        if blocks := part.blocks:
+            sizes = sum(len(x.text) for x in blocks), sum(x.link_chars for x in blocks)
+            findings.append((place, False, text_hash(blocks), *sizes, part.records))
+            distinct = {text_hash([block]): len(block.text) for block in blocks}
+            findings += [(place, True, *block, 0, 0) for block in distinct.items()]
+    body = text_hash(x for x in main_blocks(title, layout, {}) if x.tag not in HEADINGS)
+    page = zlib.compress(json.dumps([title, layout], ensure_ascii=False).encode(), 1)
+    return page, json.dumps(layout.shape()), len(parts), body, findings
+
+
+def _merged(given: list[dict]) -> tuple[list[str], list[tuple[int, int]]]:
+    wrappers = [
+        wrapper_of(json.loads(member["shape"]), (member["layout"] ^ place for place in count()))
+        for member in given
+    ]
+    kept, taken_by = merge(sorted(wrappers, key=lambda wrapper: -wrapper.size()))
+    return [json.dumps(wrapper) for wrapper in kept], list(taken_by.items())
+
+
+def _main_text(page: bytes, wrapper: str | None) -> str:
+    title, layout = json.loads(zlib.decompress(page))
+    profiles = {slot.pop("place"): Profile(**slot) for slot in json.loads(wrapper or "[]")}
+    return " ".join(block.text for block in main_blocks(title, rebuild(layout), profiles))

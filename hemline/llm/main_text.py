@@ -1,114 +1,200 @@
-"""Choosing the main text of pages whose layouts have been aligned.
+"""Choosing the main text of a page by what its wrapper has seen in each slot.
 
 What is constant across pages is template, and what mostly links elsewhere is navigation. The rest
-varies, but so do adverts and comments; the main text is the region where most of it gathers.
+varies, but so do adverts and comments; the main text is the region where most of it gathers. The
+role that a page declares for a part counts only where the wrapper doesn't contradict it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
-from hemline.llm.dom import HEADINGS, Node
-from hemline.llm.tree_matching import PROSE, Part, align, layout_of
+from hemline.llm.dom import ASIDE, HEADER, HEADINGS, LANDMARKS
+from hemline.llm.page_layout import PROSE, Block, Part
 
-# In a varying slot, a block is template only if this many pages have it, and this share of them.
-_MIN_BLOCK_PAGES, _MIN_BLOCK_SHARE = 4, 0.8
-# Lists of like records are more often comments or teasers than sections of the text.
+# Records with bylines are more often comments or teasers than the text.
 _RECORDS_WEIGHT = 0.3
-# How much a region gains by holding one of these.
-_LANDMARK_WEIGHTS = {"main": 5, "article": 5, "h1": 2}
-# Siblings of the heaviest region's kind continue it, if they have this share of its text.
-_MIN_SIBLING_SHARE = 0.15
-
-
-def main_texts(pages: list[tuple[str, Node]]) -> list[str]:
-    """The main text of each (title, tree) of one host."""
-    layouts = [layout_of(tree) for _, tree in pages]
-    align(layouts)
-    witnesses = [layouts[number] for number in _different_pages(pages)]
-    for layout in witnesses:
-        _observe(layout)
-    for layout in layouts:
-        _weigh(layout)
-    return [" ".join(_main_blocks(layout)) for layout in layouts]
-
-
-def _different_pages(pages: list[tuple[str, Node]]) -> Iterator[int]:
-    """Leave out further copies of an article, which would make it look like template."""
-    seen = {}
-    for number, (title, tree) in enumerate(pages):
-        texts = {node.text for node in tree.walk()}
-        headings = tuple(node.text for node in tree.walk() if node.tag in HEADINGS)
-        namesakes = seen.setdefault((title, headings), [])
-        most = (0.5 if title or headings else 0.95) * sum(map(len, texts))
-        if all(sum(map(len, texts & other)) < most for other in namesakes):
-            namesakes.append(texts)
-            yield number
-
-
-def _observe(layout: Part) -> None:
-    for part in layout.walk():
-        slot, texts = part.slot, tuple(block.text for block in part.blocks)
-        slot.n_pages += 1
-        slot.contents[texts] += 1
-        slot.blocks.update(set(texts))
-        slot.n_chars += sum(map(len, texts))
-        slot.link_chars += sum(block.link_chars for block in part.blocks)
-
-
-def _varying(part: Part) -> list[Node]:
-    """The blocks of a leaf that are neither template nor navigation."""
-    slot = part.slot
-    n_same = slot.contents[tuple(block.text for block in part.blocks)]
-    is_constant = n_same > max(1, slot.n_pages / 2)
-    if is_constant or (2 * slot.link_chars > slot.n_chars and part.kind != "h1"):
+# What a region can hold, and how much it gains by that.
+_LANDMARK, _HEADLINE, _HEADING, _PARAGRAPHS = range(4)
+_GAINS = {_LANDMARK: 5, _HEADLINE: 5, _HEADING: 1, _PARAGRAPHS: 1}
+
+
+class Profile(NamedTuple):
+    """What a slot has held: mean characters a page, and the hashes of its template."""
+
+    n_chars: float
+    link_chars: float
+    is_records: bool
+    constant_chars: float = 0.0
+    constant_contents: Sequence[int] = ()
+    constant_blocks: Sequence[int] = ()
+
+
+class _Region(NamedTuple):
+    """A part in the light of its wrapper. ``weight`` is the varying text that is usual for it."""
+
+    part: Part
+    children: list[_Region]
+    blocks: list[Block]
+    weight: float
+    is_records: bool
+    holds: set[int]
+
+    def leaves(self) -> Iterator[_Region]:
+        for child in self.children:
+            yield from child.leaves()
+        if not self.children:
+            yield self
+
+
+def text_hash(blocks: Iterable[Block]) -> int:
+    joined = "\n".join(block.text for block in blocks).encode()
+    return int.from_bytes(hashlib.blake2b(joined, digest_size=8).digest(), signed=True)
+
+
+def main_blocks(title: str, layout: Part, profiles: Mapping[int, Profile]) -> list[Block]:
+    """The blocks of a page's main text. A place without a profile is judged by this page alone."""
+    headline = _headline(title, layout)
+    page = _weighed(layout, count(), profiles, headline)
+    chosen = list(_content(page, page.weight, in_article=False))
+    if chosen and not any(_HEADLINE in leaf.holds for leaf in chosen):
+        chosen[:0] = _heading_above(page, chosen[0])
+    return [block for leaf in chosen for block in leaf.blocks]
+
+
+def _headline(title: str, layout: Part) -> Block | None:
+    """The longest heading that the title repeats, or else the last ``h1``."""
+    headings = [block for part in layout.walk() for block in part.blocks if block.tag in HEADINGS]
+    titled = sorted((x for x in headings if x.text in title), key=lambda block: len(block.text))
+    return next(reversed(titled or [block for block in headings if block.tag == "h1"]), None)
+
+
+def _weighed(
+    part: Part, places: Iterator[int], profiles: Mapping[int, Profile], headline: Block | None
+) -> _Region:
+    own_chars = sum(len(block.text) for block in part.blocks)
+    alone = Profile(own_chars, sum(block.link_chars for block in part.blocks), part.records > 0)
+    profile = profiles.get(next(places), alone)
+    children = [_weighed(child, places, profiles, headline) for child in part.children]
+    blocks = part.blocks
+    if template := set(profile.constant_blocks):
+        blocks = [x for x in blocks if x is headline or text_hash([x]) not in template]
+
+    if children:
+        weight = sum(child.weight for child in children if child.part.role != ASIDE or child.holds)
+        holds = {mark for child in children for mark in child.holds}
+    else:
+        contents = profile.constant_contents
+        is_template = contents and text_hash(part.blocks) in contents
+        is_menu = 2 * profile.link_chars > profile.n_chars and part.kind != "h1"
+        varying = max(profile.n_chars - profile.link_chars - profile.constant_chars, 1)
+        weight = 0 if is_template or is_menu or not blocks else varying
+        holds = {_mark(block, part) for block in blocks if weight} - {None}
+        holds |= {_HEADLINE for block in blocks if weight and block is headline}
+    if profile.is_records:
+        weight, holds = weight * _RECORDS_WEIGHT, set()
+    if part.role == ASIDE and _HEADLINE not in holds:
+        holds = set()
+    elif part.kind in LANDMARKS and not part.records:
+        holds.add(_LANDMARK)
+    return _Region(part, children, blocks, weight, profile.is_records, holds)
+
+
+def _mark(block: Block, part: Part) -> int | None:
+    if block.tag in HEADINGS:
+        return _HEADING
+    return _PARAGRAPHS if part.kind == PROSE or block.tag == "p" else None
+
+
+def _content(region: _Region, page_weight: float, in_article: bool) -> Iterator[_Region]:
+    """The leaves of the text: all of an article, or else what has most varying text and its kin."""
+    if not region.children:
+        if in_article or region.weight:
+            yield region
+        return
+    if region.part.role == HEADER and _LANDMARK not in region.holds:
+        yield from map(_only_headings, region.leaves())
+        return
+    in_article |= region.part.kind == "article"
+    children = [x for x in region.children if not _is_beside_text(x, page_weight, in_article)]
+    if in_article:
+        children = _without_closing_records(children)
+    elif children:
+        best = max(children, key=_appeal)
+        kin = [n for n, child in enumerate(children) if child is best or _continues(child, best)]
+        children = children[kin[0] : kin[-1] + 1]
+    for child in children:
+        yield from _content(child, page_weight, in_article)
+
+
+def _is_beside_text(region: _Region, page_weight: float, in_article: bool) -> bool:
+    """Whether a part's declared role stands. A form or a "sidebar" may frame the whole page."""
+    role = region.part.role
+    if not role or (role == HEADER and in_article) or region.holds & {_HEADLINE, _LANDMARK}:
+        return False
+    return role == ASIDE or _PARAGRAPHS not in region.holds or 2 * region.weight <= page_weight
+
+
+def _appeal(region: _Region) -> tuple[bool, float]:
+    gain = max(map(_GAINS.get, region.holds), default=1)
+    is_body = any(block.tag not in HEADINGS for leaf in region.leaves() for block in leaf.blocks)
+    weight = region.weight * gain if is_body and region.part.role != HEADER else 0.5
+    return {_LANDMARK, _HEADLINE} <= region.holds, weight if region.weight else 0
+
+
+def _continues(sibling: _Region, best: _Region) -> bool:
+    """Whether a varying neighbour is more of the same text.
+
+    Beside a region that has both headline and body, its paragraphs must be of a like length.
+    """
+    if _LANDMARK in best.holds or sibling.part.role or not sibling.weight:
+        return False
+    if not (sibling.children or best.children) and sibling.part[:2] == best.part[:2]:
+        return True
+    if _PARAGRAPHS not in sibling.holds:
+        return False
+    is_complete = best.children and _HEADLINE in best.holds
+    return not is_complete or 2 * _paragraph_chars(sibling) >= _paragraph_chars(best)
+
+
+def _paragraph_chars(region: _Region) -> float:
+    blocks = [x for leaf in region.leaves() for x in leaf.blocks if x.tag not in HEADINGS]
+    return sum(len(block.text) for block in blocks) / max(len(blocks), 1)
+
+
+def _without_closing_records(children: list[_Region]) -> list[_Region]:
+    """Leave out what follows an article's last paragraphs and holds records: its comments."""
+    with_text = [n for n, child in enumerate(children) if _PARAGRAPHS in child.holds]
+    end = with_text[-1] + 1 if with_text else len(children)
+    return children[:end] + [child for child in children[end:] if not _has_records(child)]
+
+
+def _has_records(region: _Region) -> bool:
+    return region.is_records or any(map(_has_records, region.children))
+
+
+def _heading_above(page: _Region, first: _Region) -> list[_Region]:
+    """The headline, if it comes before the text, or else a heading right above the text."""
+    before = []
+    for leaf in page.leaves():
+        if leaf.part is first.part:
+            break
+        before.append(leaf)
+    found = [leaf for leaf in before if _HEADLINE in leaf.holds]
+    found = found or [leaf for leaf in before[-1:] if leaf.holds == {_HEADING}]
+    starts_with_heading = first.blocks and first.blocks[0].tag in HEADINGS
+    if starts_with_heading and any(_in_page_header(page, leaf) for leaf in found):
         return []
-    return _not_on_every_page(part)
-
-
-def _not_on_every_page(part: Part) -> list[Node]:
-    often = max(_MIN_BLOCK_PAGES, _MIN_BLOCK_SHARE * part.slot.n_pages)
-    return [block for block in part.blocks if part.slot.blocks[block.text] < often]
-
-
-def _weigh(part: Part) -> float:
-    """Add a page's varying text to the slots that it lies in."""
-    own = sum(len(block.text) - block.link_chars for block in _varying(part))
-    weight = own * (_RECORDS_WEIGHT if part.is_records else 1) + sum(map(_weigh, part.children))
-    part.slot.varying_chars += weight
-    return weight
-
-
-def _main_region(part: Part) -> list[Part]:
-    """Descend to where the wrapper has most varying text, as long as that is in one child."""
-
-    def appeal(child: Part) -> float:
-        kinds = (inner.kind for inner in child.walk() if inner.slot.varying_chars)
-        bonus = max((_LANDMARK_WEIGHTS.get(kind, 1) for kind in kinds), default=1)
-        return 0.5 if child.kind == "h1" else child.slot.varying_chars * bonus
-
-    while part.children and part.kind != "article":
-        best = max(part.children, key=appeal)
-        kinds = {(PROSE, "")}
-        if best.name or not best.children:
-            kinds.add((best.kind, best.name))
-        kin = [n for n, x in enumerate(part.children) if x is best or (x.kind, x.name) in kinds]
-        together = sum(part.children[n].slot.varying_chars for n in kin)
-        if best.kind == PROSE or together > (1 + _MIN_SIBLING_SHARE) * best.slot.varying_chars:
-            return part.children[kin[0] : kin[-1] + 1]
-        part = best
-    return [part]
-
-
-def _main_blocks(layout: Part) -> Iterator[str]:
-    """The varying text of the main region, after the nearest headline if it has none itself."""
-    chosen = [part for top in _main_region(layout) for part in top.walk()]
-    # What a page declares to be its article's text is given up only on strong evidence.
-    declared = (PROSE, "h1") if chosen[0].kind == "article" else ()
-    if not any(part.kind == "h1" for part in chosen):
-        parts = list(layout.walk())
-        before = parts[: parts.index(chosen[0])]
-        chosen[:0] = [part for part in before if part.kind == "h1" and _varying(part)][-1:]
-    for part in chosen:
-        blocks = _not_on_every_page(part) if part.kind in declared else _varying(part)
-        yield from (block.text for block in blocks)
+    return list(map(_only_headings, found))
+
+
+def _only_headings(leaf: _Region) -> _Region:
+    return leaf._replace(blocks=[block for block in leaf.blocks if block.tag in HEADINGS])
+
+
+def _in_page_header(page: _Region, leaf: _Region) -> bool:
+    headers = (child for child in page.children if child.part.role)
+    return any(leaf is inner for header in headers for inner in header.leaves())

@@ -1,87 +1,58 @@
-"""Aligning the trees of similar pages into one wrapper, by simple tree matching (Yang, 1991)."""
+"""Aligning the layouts of similar pages into one wrapper, by simple tree matching (Yang, 1991)."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-from hemline.llm.dom import HEADINGS, TEXT, Node
+# A wrapper joins another if their matching has this share of the weight of a perfect one.
+_MIN_SHARE = 0.7
 
-PROSE = "#prose"
 
-_PROSE_TAGS = HEADINGS - {"h1"} | {TEXT, "p", "blockquote", "pre", "figure", "ul", "ol", "dl"}
-_LISTS = ("ul", "ol", "dl")
-# An element with more kinds of children than this is running text rather than layout.
-_MAX_LAYOUT_WIDTH = 100
-
-
-@dataclass(eq=False)
-class Slot:
-    """A node of a wrapper: one place in a layout, and what the pages have had there."""
+class Slot(NamedTuple):
+    """A node of a wrapper: one place in a layout, by whose ``id`` its contents are counted."""
 
     kind: str
     name: str
-    children: list[Slot] = field(default_factory=list)
-    n_pages: int = 0
-    # In how many pages each whole content, and each single block of text, was found here.
-    contents: Counter = field(default_factory=Counter)
-    blocks: Counter = field(default_factory=Counter)
-    n_chars: int = 0
-    link_chars: int = 0
-    varying_chars: float = 0.0
+    children: list[Slot]
+    id: int
 
+    def size(self) -> int:
+        return 1 + sum(map(Slot.size, self.children))
 
-@dataclass(eq=False)
-class Part:
-    """A node of a page's layout. A run of paragraphs or of like records is a single leaf."""
 
-    kind: str
-    name: str
-    children: list[Part]
-    blocks: list[Node]
-    is_records: bool = False
-    slot: Slot | None = None
-
-    def walk(self) -> Iterator[Part]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-
-def layout_of(node: Node) -> Part:
-    """The layout of an element, which is the same however long its lists and texts are."""
-    parts = []
-    for key, run in groupby(node.children, _run_key):
-        first, *others = members = list(run)
-        if key == PROSE:
-            parts.append(Part(PROSE, "", [], _blocks(members)))
-        elif others:
-            parts.append(Part(first.tag, first.name, [], _blocks(members), bool(first.children)))
-        else:
-            parts.append(layout_of(first))
-    if not parts or len(parts) > _MAX_LAYOUT_WIDTH:
-        return Part(node.tag, node.name, [], _blocks([node]))
-    return Part(node.tag, node.name, parts, [])
+def wrapper_of(plain: list, new_ids: Iterator[int]) -> Slot:
+    """A wrapper from the nested lists of a shape or of a wrapper. A shape's nodes get new ids."""
+    kind, name, children, *known = plain
+    own_id = known[0] if known else next(new_ids)
+    return Slot(kind, name, [wrapper_of(child, new_ids) for child in children], own_id)
 
 
-def match(slot: Slot, part: Part) -> tuple[int, list[tuple[Slot, Part]]]:
+def match(one: Slot, other: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
     """The heaviest matching of two trees that keeps ancestry and order, and its pairs.
 
     Only nodes of one kind match. A pair weighs one, or two if the names agree as well.
     """
-    if slot.kind != part.kind:
+    if one.kind != other.kind:
         return 0, []
-    below = [[match(one, other) for other in part.children] for one in slot.children]
-    best = [[0] * (len(part.children) + 1)]
+    total, pairs, n_equal = 1 + (one.name == other.name), [(one, other)], 0
+    # Equal leading children belong together, which leaves little of two long, regular lists.
+    for left, right in zip(one.children, other.children):
+        if not _is_equal(left, right):
+            break
+        weight, found = match(left, right)
+        total, n_equal = total + weight, n_equal + 1
+        pairs += found
+    lefts, rights = one.children[n_equal:], other.children[n_equal:]
+    below = [[match(left, right) for right in rights] for left in lefts]
+    best = [[0] * (len(rights) + 1)]
     for row in below:
         above, current = best[-1], [0]
         for j, (weight, _) in enumerate(row):
             current.append(max(current[j], above[j + 1], above[j] + weight))
         best.append(current)
 
-    pairs, i, j = [(slot, part)], len(slot.children), len(part.children)
+    i, j = len(lefts), len(rights)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -90,47 +61,37 @@ def match(slot: Slot, part: Part) -> tuple[int, list[tuple[Slot, Part]]]:
         else:
             i, j = i - 1, j - 1
             pairs += below[i][j][1]
-    return best[-1][-1] + 1 + (slot.name == part.name), pairs
+    return total + best[-1][-1], pairs
 
 
-def align(pages: list[Part], min_share: float = 0.7) -> list[Slot]:
-    """Give every part of every page its slot, and return the wrappers, one for each layout.
+def merge(wrappers: Iterable[Slot]) -> tuple[list[Slot], dict[int, int]]:
+    """Fewer wrappers, and for each slot that has been merged away the id of the one that took it.
 
-    A page joins the wrapper that it matches best, if that match has ``min_share`` of the weight
-    of a perfect one, and adds slots for its other parts.
+    A wrapper joins the earlier one that it matches best, and adds its other slots to that.
     """
-    wrappers = []
-    for page in pages:
-        matches = (match(wrapper, page) for wrapper in wrappers)
+    kept, taken_by = [], {}
+    for wrapper in wrappers:
+        matches = (match(earlier, wrapper) for earlier in kept)
         weight, pairs = max(matches, key=lambda found: found[0], default=(0, []))
-        if weight < min_share * sum(2 for _ in page.walk()):
-            wrappers.append(Slot(page.kind, page.name))
-            pairs = [(wrappers[-1], page)]
-        for slot, part in pairs:
-            part.slot = slot
-        for parent in page.walk():
-            _add_missing_slots(parent)
-    return wrappers
-
-
-def _add_missing_slots(parent: Part) -> None:
-    slots, place = parent.slot.children, 0
-    for part in parent.children:
-        if part.slot is None:
-            part.slot = Slot(part.kind, part.name)
-            slots.insert(place, part.slot)
-        place = slots.index(part.slot, place) + 1
-
-
-def _blocks(nodes: list[Node]) -> list[Node]:
-    return [inner for node in nodes for inner in node.walk() if inner.text]
-
-
-def _run_key(node: Node) -> object:
-    """Neighbours with equal keys form a run. Unnamed containers never do: they may be layout."""
-    is_menu = node.tag in _LISTS and 2 * sum(x.link_chars for x in node.walk()) > node.n_chars()
-    if node.tag in _PROSE_TAGS and not is_menu:
-        return PROSE
-    if node.name or node.tag in ("li", "section", "article"):
-        return node.tag, node.name, frozenset((child.tag, child.name) for child in node.children)
-    return id(node)
+        if weight < _MIN_SHARE * 2 * wrapper.size():
+            kept.append(wrapper)
+            continue
+        taken_by |= {own.id: taker.id for taker, own in pairs}
+        for taker, own in pairs:
+            _add_unmatched(taker.children, own.children, taken_by)
+    return kept, taken_by
+
+
+def _add_unmatched(slots: list[Slot], others: list[Slot], taken_by: dict[int, int]) -> None:
+    place = 0
+    for other in others:
+        if other.id not in taken_by:
+            slots.insert(place, other)
+        while slots[place].id != taken_by.get(other.id, other.id):
+            place += 1
+        place += 1
+
+
+def _is_equal(one: Slot, other: Slot) -> bool:
+    alike = one[:2] == other[:2] and len(one.children) == len(other.children)
+    return alike and all(map(_is_equal, one.children, other.children))

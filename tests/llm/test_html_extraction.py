@@ -3,16 +3,15 @@
 import html
 import random
 import re
+from itertools import combinations, count
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from hemline.llm.dom import parse_html
 from hemline.llm.html_extraction import extract_main_text
-from hemline.llm.main_text import main_texts
+from hemline.llm.page_layout import layout_of
 from hemline.llm.queries import page_texts
-from hemline.llm.tree_matching import align, layout_of
+from hemline.llm.tree_matching import match, merge, wrapper_of
 from tests.llm.support import prose, with_clutter
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 
@@ -35,6 +34,20 @@ LAYOUTS = {
     "tables": """<form><table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<td>{notice}
         <tr><td>{teaser}</table></form>""",
 }
+# Made-up sites whose markup misleads. On these the teaser is the end of the text.
+MISLEADING = {
+    "open comments": '<article class="post comments-open"><h2>{title}</h2>{paragraphs}</article>',
+    "sidebar frame": '<div class="content-sidebar-wrap"><h2>{title}</h2>{paragraphs}</div>',
+    "page-wide form": "<form><div>{links}</div><div><h2>{title}</h2>{paragraphs}</div></form>",
+    "section ids": """<article><h1>{title}</h1><section id=related-work>{paragraphs}</section>
+        <section id=binary-search><h2 id=social-history>{teaser}</h2></section></article>""",
+    "two divs": "<h1>{title}</h1><div class=a>{paragraphs}</div><div class=b><p>{teaser}</div>",
+    "closing table": "<div><h1>{title}</h1>{paragraphs}<table><tr><td>{teaser}</table></div>",
+    "comments within": "<article><h1>{title}</h1>{paragraphs}<div>{comments}</div></article>",
+}
+SITES = LAYOUTS | {
+    name: f"<div>{{links}}</div>{body}<div>{{notice}}</div>" for name, body in MISLEADING.items()
+}
 TAGS = re.split("(?=<)", "".join(LAYOUTS.values()) + "<&#<!<a")
 
 
@@ -43,70 +56,107 @@ def page(draw, layout):
     title, *paragraphs = [prose(draw, n) for n in [5, *[40] * draw.randint(1, 5)]]
     comment = "<div class=y><div class=u>{}</div><p>{}</p></div>"
     comments = [comment.format(prose(draw, 1), prose(draw, 30)) for _ in range(draw.randrange(8))]
-    body = LAYOUTS[layout].format(
+    teaser = prose(draw, 12)
+    body = SITES[layout].format(
         title=title,
         paragraphs="".join(f"<p>{text}" for text in paragraphs),
         links="".join(f"<a href=/>{prose(draw, 2)}</a> " for _ in range(draw.randint(3, 60))),
         comments="".join(comments),
-        teaser=prose(draw, 12),
+        teaser=teaser,
         notice=NOTICE,
     )
+    paragraphs += [teaser] * ("{teaser}" in MISLEADING.get(layout, ""))
     return f"<html><head><title>{title}</title><body>{body}", " ".join([title, *paragraphs])
 
 
-def extracted(*pages):
-    return main_texts([parse_html(markup) for markup in pages])
+def extracted(spark, *hosts, **options):
+    """The texts of each host's pages."""
+    urls = [f"//{n}.example" for n, pages in enumerate(hosts) for _ in pages]
+    markups = (markup for pages in hosts for markup in pages)
+    rows = [dict(zip(("page_id", "url", "html"), x)) for x in zip(count(), urls, markups)]
+    found = extract_main_text(frame(spark, SCHEMA, rows), **options).orderBy("page_id")
+    texts = (row["text"] for row in rows_of(found))
+    return [[next(texts) for _ in pages] for pages in hosts]
 
 
-@pytest.mark.parametrize("layouts", [*([name] for name in LAYOUTS), list(LAYOUTS)], ids="+".join)
-def test_a_wrapper_separates_the_article_from_its_site(layouts):
+@pytest.mark.parametrize("wrappers_per_merge", [4, 64])
+def test_a_wrapper_separates_the_article_from_its_site(spark, wrappers_per_merge):
     draw = random.Random(16)
-    pages, texts = zip(*(page(draw, layout) for layout in layouts * 8))
-    assert extracted(*pages) == list(texts)
-
+    sites = {name: [name] * 8 for name in SITES}
+    sites |= {"mixed": [*LAYOUTS] * 8, "rare layout": ["semantic"] * 594 + ["unnamed"] * 6}
+    made = {name: [page(draw, layout) for layout in layouts] for name, layouts in sites.items()}
+    hosts = ([markup for markup, _ in pages] for pages in made.values())
+    found = extracted(spark, *hosts, wrappers_per_merge=wrappers_per_merge)
+    assert [name for name, texts in zip(made, found) if texts != [x for _, x in made[name]]] == []
 
-def test_unnamed_template_is_known_only_from_other_pages():
-    markup, _ = page(random.Random(17), "unnamed")
-    assert "Thank you" in extracted(markup)[0] or NOTICE in extracted(markup)[0]
 
-
-def test_copies_of_an_article_do_not_make_it_template():
+def test_template_is_known_only_from_other_articles_and_not_from_copies(spark):
+    lone, _ = page(random.Random(17), "unnamed")
     markup, text = page(random.Random(18), "semantic")
-    assert extracted(*(f"{markup}<div>visit {n}</div>" for n in range(6))) == [text] * 6
+    visits = [f"{markup}<div>visit {n}</div>" for n in range(6)]
+    retitled = [f"<title>{title}</title><div><h1>{title}</h1><p>{NOTICE}" for title in "AB"]
+    (alone,), copies, renamed = extracted(spark, [lone], visits, retitled)
+    assert "Thank you" in alone or NOTICE in alone
+    assert copies == [text] * 6
+    assert renamed == [f"A {NOTICE}", f"B {NOTICE}"]
 
 
 def test_trees_are_aligned_around_optional_parts():
+    ids = count()
     short, long = (
-        layout_of(parse_html(f"<div class=a>1</div>{extra}<div class=c><h1>3</h1><p>4</div>")[1])
+        wrapper_of(layout_of(parse_html(markup)[1]).shape(), ids)
         for extra in ("", "<div class=b>2</div>")
+        for markup in [f"<div class=a>1</div>{extra}<div class=c><h1>3</h1><p>4</div>"]
     )
-    (wrapper,) = align([short, long])
+    (wrapper,), taken_by = merge([short, long])
     assert [slot.name for slot in wrapper.children] == ["a", "b", "c"]
-    assert [part.slot for part in short.children] == wrapper.children[::2]
-
-
-@pytest.mark.parametrize(
-    ("markup", "text"),
-    [
-        ("<p>a&amp;b &#233;&eacute; &lt;p&gt;\n\t c<b>d</b><br>e</p><p> f ", "a&b éé <p> cd e f"),
-        ('<script>x="</p>"</script><style>p{}</style><!-- no --><p>a<![x]><p hidden>no<p>b', "a b"),
-        ("<article>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</article>", "a b c d e f"),
-        ("<article><p>a <span class=ad>no <span>no</span> no</span>b<p>a b</article>", "a b a b"),
-        ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
-        ("<div class='post comments-open'><h1>a</h1>b c d e</div><p class=ad>no", "a b c d e"),
-        ("only words", "only words"),
-        ("<div>" * 5000 + "deep", "deep"),
-    ],
-    ids=["references", "unseen", "blocks", "advert", "no article", "misnamed", "no tags", "deep"],
-)
-def test_markup_is_read_as_a_browser_reads_it(markup, text):
-    assert extracted(markup) == [text]
-
-
-@settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(TAGS)), max_size=4))
-def test_any_tag_soup_gives_a_text(soups):
-    assert all(text == " ".join(text.split()) for text in extracted(*map("".join, soups)))
+    assert [taken_by.get(x.id, x.id) for x in long.children] == [x.id for x in wrapper.children]
+
+
+def test_the_matching_is_the_heaviest_of_all():
+    draw = random.Random(30)
+
+    def shape(depth):
+        children = [shape(depth - 1) for _ in range(draw.randint(0, 4) if depth else 0)]
+        return [draw.choice("ddp"), draw.choice("ab"), children]
+
+    def heaviest(one, other):
+        pairings = (
+            zip(lefts, rights)
+            for size in range(len(one.children) + 1)
+            for lefts in combinations(one.children, size)
+            for rights in combinations(other.children, size)
+        )
+        if one.kind != other.kind:
+            return 0
+        below = max(sum(heaviest(*pair) for pair in pairs) for pairs in pairings)
+        return 1 + (one.name == other.name) + below
+
+    for _ in range(200):
+        one, other = (wrapper_of(shape(2), count()) for _ in range(2))
+        weight, pairs = match(one, other)
+        assert weight == heaviest(one, other) == sum(1 + (a.name == b.name) for a, b in pairs)
+
+
+LONE_PAGES = [
+    ("<p>a&amp;b &#233;&eacute; &lt;p&gt;\n\t c<b>d</b><br>e</p><p> f ", "a&b éé <p> cd e f"),
+    ('<script>x="</p>"</script><style>p{}</style><!-- no --><p>a<![x]><p hidden>no<p>b', "a b"),
+    ("<article>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>f</article>", "a b c d e f"),
+    ("<article><p>a <span class=ad>no <span>no</span> no</span>b<p>a b</article>", "a b a b"),
+    ("<nav>menu</nav><article></article><footer>small print</footer>", ""),
+    ("<div class='post comments-open'><h1>a</h1>b c d e</div><p class=ad>no", "a b c d e"),
+    ("only words", "only words"),
+    ("<div>" * 5000 + "deep", "deep"),
+    ("<div class=a>tie one</div><div class=b>tie two</div>", "tie one"),
+]
+
+
+def test_markup_is_read_as_a_browser_reads_it_and_any_tag_soup_gives_a_text(spark):
+    draw = random.Random(31)
+    soups = [["".join(draw.choices(TAGS, k=draw.randrange(40))) for _ in "abc"] for _ in range(300)]
+    found = extracted(spark, *([markup] for markup, _ in LONE_PAGES), *soups)
+    assert found[: len(LONE_PAGES)] == [[text] for _, text in LONE_PAGES]
+    assert all(text == " ".join(text.split()) for texts in found for text in texts)
 
 
 def test_every_row_gets_its_text_when_a_host_is_split(spark):
@@ -134,3 +184,8 @@ def test_the_text_of_each_given_page_is_its_article(spark, typical_dir):
 
     expected = {row["page_id"]: article(row["html"]) for row in table_rows(typical_dir, "pages")}
     assert {x["page_id"]: x["text"] for x in rows_of(page_texts(spark, typical_dir))} == expected
+
+    pages = table_rows(typical_dir, "pages")
+    unnamed = [row | {"html": re.sub(r'class="\w+"', 'class="xq"', row["html"])} for row in pages]
+    found = rows_of(extract_main_text(frame(spark, SCHEMA, unnamed)))
+    assert {row["page_id"]: row["text"] for row in found} == expected
