@@ -59,7 +59,8 @@ def estimate_prior(
 
     A linear discriminant of the two kinds in one half ranks the other half. Above a high enough
     rank nearly all examples are positive, so there the ratio of the two kinds' shares is the prior.
-    The rank is chosen by the ratio's upper confidence bound.
+    The rank is chosen by the ratio's upper confidence bound in the other half, since choosing and
+    measuring on the same examples would favour a ratio that is low by chance.
     """
     halves, size = _halves(np.asarray(positives, float)), positives.shape[1]
     if not all(map(len, halves)):
@@ -79,14 +80,16 @@ def estimate_prior(
             counts += [[len(half)], len(half) - np.searchsorted(np.sort(half @ direction), ranks)]
         return np.concatenate(counts)
 
-    ratios, counts = [], np.split(unlabelled(counts_from_each_rank), [1 + len(halves[0])])
+    ratios, best_shares = [], []
+    counts = np.split(unlabelled(counts_from_each_rank), [1 + len(halves[0])])
     for (_, ranks), found in zip(rankings, counts):
         n_others = max(found[0], 1)
         above, others_above = 1 - np.searchsorted(ranks, ranks) / len(ranks), found[1:] / n_others
         doubt = _CONFIDENCE_WIDTH * (len(ranks) ** -0.5 + n_others**-0.5)
-        best = np.argmin((others_above + doubt) / above)
-        ratios.append(others_above[best] / above[best])
-    return min(float(np.mean(ratios)), 1.0)
+        best_shares.append(np.argmin((others_above + doubt) / above) / len(ranks))
+        ratios.append(others_above / above)
+    measured = [ratio[int(share * len(ratio))] for ratio, share in zip(ratios, best_shares[::-1])]
+    return min(float(np.mean(measured)), 1.0)
 
 
 def fit_non_negative(

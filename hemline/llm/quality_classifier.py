@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.llm.arrays import text_slices
 from hemline.llm.frames import ids_and_texts, text_or_empty
@@ -21,6 +22,8 @@ MIN_SCORE = 0.3
 _LEAST_STYLE_VARIANCE = 0.02**2
 _SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 2000
+_PIECES = 64
+_SUMS = pa.schema([("piece", pa.int32()), ("sums", pa.list_(pa.float64()))])
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ def fit_quality_model(positives: np.ndarray, unlabelled: SumOver, penalty: float
 
 
 def _sum_over(examples: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Each task adds up ``statistic`` of its own examples, and Spark adds up the tasks' vectors."""
+    """Each task adds up ``statistic`` of its own examples, and the sums are added up in pieces."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -114,10 +117,19 @@ def _sum_over(examples: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]
                 part = statistic(unpacked(batch["features"].slice(start, _SLICE_ROWS)))
                 total = part if total is None else total + part
         if total is not None:
-            yield pa.record_batch({"place": np.arange(len(total)), "value": total.astype(float)})
-
-    parts = examples.select("features").mapInArrow(of_task, "place long, value double")
-    return parts.groupBy("place").sum("value").toArrow().sort_by("place").column(1).to_numpy()
+            pieces = np.array_split(total.astype(float), _PIECES)
+            yield pa.record_batch([range(_PIECES), pieces], schema=_SUMS)
+
+    def of_piece(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        total = sum(part.values.to_numpy() for batch in batches for part in batch["sums"])
+        yield pa.record_batch([[key[0].as_py()], [total]], schema=_SUMS)
+
+    schema = from_arrow_schema(_SUMS)
+    pieces = examples.select("features").mapInArrow(of_task, schema).groupBy("piece")
+    totals = pieces.applyInArrow(of_piece, schema).toArrow().sort_by("piece")
+    return np.concatenate(totals["sums"].to_numpy())
 
 
 def _features_in_slices(texts: pa.Array) -> map:

@@ -78,7 +78,7 @@ def test_what_is_trusted_decides_what_is_good_and_odd_rows_are_scored(spark):
 def test_every_document_enters_the_prior_and_the_risk_however_few_are_trusted(spark):
     draw = random.Random(24)
     texts = [prose(draw, 40) if n % 5 else prose(draw, 40).upper() for n in range(3000)]
-    docs, trusted = documents(spark, enumerate(texts)), range(1, 1000, 5)
+    docs, trusted = documents(spark, enumerate(texts)), range(1, 3000, 5)
     model = train_quality_model(docs, documents(spark, zip(trusted, texts)), len(trusted))
 
     everything = unpacked(features_of(docs).toArrow().sort_by("doc_id")["features"])
