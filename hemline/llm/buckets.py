@@ -1,7 +1,8 @@
 """Aggregating by 64-bit hash with one row per bucket of hashes, instead of one row per hash.
 
 A corpus has about as many n-grams as words. As packed arrays they cross a shuffle at a fraction of
-the size and time of single rows.
+the size and time of single rows. That holds only while a row has many keys, so entries never fan
+out into more than ``MAX_FAN_OUT`` rows at once. They reach a greater number of buckets by relays.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.llm.arrays import run_starts, text_slices
@@ -22,6 +24,7 @@ Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # Buckets should be numerous enough for each to get about this many entries.
 BUCKET_ENTRIES = 1 << 19
+MAX_FAN_OUT = 2048
 PACKED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
 _SLICE_BYTES = 2 << 20
 
@@ -38,18 +41,22 @@ def scatter_texts(
 
     A key that occurs in every document thus costs one entry per slice.
     """
+    stride = 1
+    while n_buckets > stride * MAX_FAN_OUT:
+        stride *= MAX_FAN_OUT
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             entries = _combined([entries_of(batch["text"])], combine)
-            yield pa.record_batch(scatter(*entries, n_buckets), schema=PACKED)
+            yield pa.record_batch(scatter(*entries, n_buckets, stride), schema=PACKED)
 
-    return docs.select("text").mapInArrow(send, from_arrow_schema(PACKED))
+    sent = docs.select("text").mapInArrow(send, from_arrow_schema(PACKED))
+    return _relayed(sent, n_buckets, stride, combine)
 
 
-def scatter(keys: np.ndarray, values: np.ndarray, n_buckets: int) -> list:
-    """Entries in order of key, as the columns of ``PACKED``."""
-    buckets = bucket_of(keys, n_buckets)
+def scatter(keys: np.ndarray, values: np.ndarray, n_buckets: int, stride: int = 1) -> list:
+    """Entries in order of key, as the columns of ``PACKED``, with ``stride`` buckets to a row."""
+    buckets = bucket_of(keys, n_buckets) // stride
     starts = run_starts(buckets)
     parts = [_pack(keys[a:b], values[a:b]) for a, b in zip(starts, [*starts[1:], len(keys)])]
     return [buckets[starts], [part[0] for part in parts], [part[1] for part in parts]]
@@ -66,18 +73,44 @@ def gather(
     def receive(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [], 0
-        for batch in batches:
-            for keys, values in zip(batch["keys"], batch["values"]):
-                parts.append(_unpack(keys.as_py(), values.as_py()))
-                waiting += len(parts[-1][0])
-                if waiting > 2 * BUCKET_ENTRIES:
-                    parts, waiting = [_combined(parts, combine)], 0
-        yield pa.record_batch(finish(key[0].as_py(), *_combined(parts, combine)), schema=schema)
+        so_far = []
+        for load in _loads(batches):
+            so_far = [_combined(so_far + load, combine)]
+        yield pa.record_batch(finish(key[0].as_py(), *so_far[0]), schema=schema)
 
     return packed.groupBy("bucket").applyInArrow(receive, from_arrow_schema(schema))
 
 
+def _relayed(packed: DataFrame, n_buckets: int, stride: int, combine: Combine) -> DataFrame:
+    """Split rows of ``stride`` buckets until each holds one. A relay gets a bucket's worth."""
+    if stride == 1:
+        return packed
+    finer = stride // MAX_FAN_OUT
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load in _loads(batches):
+            entries = _combined(load, combine)
+            yield pa.record_batch(scatter(*entries, n_buckets, finer), schema=PACKED)
+
+    dealt = packed.withColumn("relay", F.pmod(F.xxhash64("keys"), F.lit(stride)))
+    passed = dealt.groupBy("bucket", "relay").applyInArrow(relay, from_arrow_schema(PACKED))
+    return _relayed(passed, n_buckets, finer, combine)
+
+
+def _loads(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Entries]]:
+    """The entries of packed rows, in lists of a bounded size."""
+    load, size = [], 0
+    for batch in batches:
+        for keys, values in zip(batch["keys"], batch["values"]):
+            load.append(_unpack(keys.as_py(), values.as_py()))
+            size += len(load[-1][0])
+            if size > 2 * BUCKET_ENTRIES:
+                yield load
+                load, size = [], 0
+    if load:
+        yield load
+
+
 def _combined(parts: list[Entries], combine: Combine) -> Entries:
     keys, values = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)

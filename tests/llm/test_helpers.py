@@ -1,16 +1,18 @@
-"""Word hashes, slices of text, measured broadcasts and union-find."""
+"""Word hashes, slices of text, packed shuffles, measured broadcasts and union-find."""
 
 import random
 
+import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hemline.llm import frames
+from hemline.llm import buckets, frames
 from hemline.llm.arrays import text_slices, word_hashes
 from hemline.llm.union_find import connected_components, find_roots
-from tests.llm.support import smallest_reachable, words_of
-from tests.support import configured, frame, plan_of
+from tests.llm.support import documents, prose, smallest_reachable, words_of
+from tests.support import configured, frame, plan_of, shuffled_rows
 
 
 @settings(deadline=None)
@@ -55,3 +57,28 @@ def test_components_grow_from_an_earlier_result(spark):
     assert {row.node: row.root for row in found.collect()} == {
         node: root for node, root in expected.items() if node != root
     }
+
+
+@pytest.mark.parametrize("n_buckets", [30, 1_000_000])
+def test_a_slice_fans_out_into_few_rows_however_many_buckets_there_are(
+    spark, monkeypatch, n_buckets
+):
+    monkeypatch.setattr(buckets, "MAX_FAN_OUT", 16)
+    texts = [prose(random.Random(n), 300) for n in range(6)]
+
+    def occurrences(batch):
+        keys = word_hashes(batch)[0]
+        return keys, np.ones(len(keys), np.int64)
+
+    def listed(bucket, keys, counts):
+        return [[bucket] * len(keys), keys.view(np.int64), counts]
+
+    docs = documents(spark, enumerate(texts))
+    packed = buckets.scatter_texts(docs, n_buckets, occurrences, np.add.reduceat)
+    schema = pa.schema(dict.fromkeys(("bucket", "key", "n"), pa.int64()))
+    with shuffled_rows(spark) as stages:
+        found = buckets.gather(packed, np.add.reduceat, listed, schema).collect()
+    keys, counts = np.unique(word_hashes(pa.array(texts))[0], return_counts=True)
+    assert set(found) == {*zip(buckets.bucket_of(keys, n_buckets), keys.view(np.int64), counts)}
+    _, from_three_slices, *_ = filter(None, map(sum, stages.values()))
+    assert from_three_slices <= 3 * 16
