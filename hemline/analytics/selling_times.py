@@ -1,4 +1,4 @@
-"""How long units wait before they sell, with the units that are still waiting taken into account."""
+"""How long units wait before they sell, allowing for those that are still waiting."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ _MICROS_PER_WEEK = 168 * 3_600_000_000
 
 
 def unit_ages(moves: DataFrame, cutoff: Column) -> DataFrame:
-    """Runs of ``n_units`` of a ``sku`` that share their ``age_weeks`` and whether they are ``sold``.
+    """Runs of ``n_units`` of a ``sku`` that have one ``age_weeks``, and are ``sold`` or not.
 
     A SKU's nth unit in is its nth unit sold, and an unsold one ages until ``cutoff``. Arrivals and
     sales each cut the units into lots. Wherever a lot of either kind ends, so does a run, and the

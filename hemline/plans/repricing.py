@@ -97,9 +97,9 @@ def promoted_margins(
     """
     tables.check(*feeds_of(cohorts), "promos")
     terms = promotion_terms(tables["promos"], promo_exclusions)
-    if outgrows_broadcast(terms):
-        screened = screened_promotions(materialize(terms))
-        return margins(tables, rules, cohorts, step_percents, screened)
+    # Terms that seem large, as all from a database do, are stored to learn their real size.
+    if outgrows_broadcast(terms) and outgrows_broadcast(terms := materialize(terms)):
+        return margins(tables, rules, cohorts, step_percents, screened_promotions(terms))
     return with_promotions(margins(tables, rules, cohorts, step_percents), terms)
 
 

@@ -3,7 +3,7 @@
 A bundle has two sides, ``blue`` and ``green``. A new version is written to the side that isn't
 live, and goes live when a numbered manifest for it appears under ``_releases``. A reader takes the
 manifest with the highest number and reads the side that it names. Nothing live is moved or changed,
-so this holds on object stores too, and a reader has until the next release but one to finish.
+so this holds on object stores too, and a reader may finish until the next write after a switch.
 """
 
 from __future__ import annotations
