@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.llm.arrays import FOLD, mix, offsets_of, ranges, run_starts, text_slices, word_hashes
 from hemline.llm.bloom import build_filter, expected_counts, read_levels
-from hemline.llm.buckets import BUCKET_ENTRIES, bucket_of, gather, scatter_texts
+from hemline.llm.buckets import BUCKET_ENTRIES, MAX_FAN_OUT, bucket_of, gather, scatter_texts
 from hemline.llm.frames import ids_and_texts, text_or_empty
 from hemline.sources.workspace import materialize
 
@@ -33,6 +33,8 @@ _END = np.uint64(0x5851F42D4C957F2D)
 _BYTES_PER_WORD = 7
 _SLICE_BYTES = 1 << 19
 _BLOCK_BYTES = 2 << 20
+_RACK_BYTES = 128 << 20
+_SHARDS_PER_DESK = 16
 _SHARDS = pa.schema(
     [("shard", pa.int32()), ("n_tokens", pa.int64())]
     + [(name, pa.binary()) for name in ("bits", "words", "counts")]
@@ -68,6 +70,10 @@ class Summary:
     n_words: int
     filter_bytes: int
 
+    @property
+    def n_bytes(self) -> int:
+        return self.filter_bytes + 16 * self.n_words
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -83,8 +89,7 @@ class LanguageModel:
         just that end. Each row is scored by itself, whatever its id and however often it repeats.
         No rows give no rows, and other columns are ignored.
         """
-        is_small = self.summary.filter_bytes + 16 * self.summary.n_words <= max_broadcast_bytes
-        way = _score_in_place if is_small else _score_by_routing
+        way = _score_in_place if self.summary.n_bytes <= max_broadcast_bytes else _score_by_routing
         scores = way(ids_and_texts(docs), self.shards, self.summary)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -212,7 +217,14 @@ def _fetch(shards: DataFrame, summary: Summary) -> _Store:
 
 
 def _score_by_routing(texts: DataFrame, shards: DataFrame, summary: Summary) -> DataFrame:
-    """Each block of texts sends its distinct keys to their shards and gets the answers back."""
+    """Each block of texts sends its distinct keys to their shards and gets the answers back.
+
+    Where shards are many, a row for each would hold a key or two. They are then asked in racks of
+    neighbours, and a rack is copied to several desks, which share the blocks between them.
+    """
+    fitting = max(1, _RACK_BYTES * summary.n_shards // max(summary.n_bytes, 1))
+    rack_shards = min(math.ceil(summary.n_shards / MAX_FAN_OUT), fitting)
+    n_desks = math.ceil(rack_shards / _SHARDS_PER_DESK)
     n_blocks = math.ceil(_total_bytes(texts) / _BLOCK_BYTES)
     # Equal rows would share a block, however many they are, so one stands for all.
     blocks = materialize(texts.groupBy("doc_id", "text").count())
@@ -222,39 +234,49 @@ def _score_by_routing(texts: DataFrame, shards: DataFrame, summary: Summary) ->
         return _Questions(docs.combine_chunks().to_batches()[0], summary)
 
     def ask(docs: pa.Table) -> pa.Table:
-        asked = questions_of(docs)
-        starts = run_starts(asked.shards)
+        asked, block = questions_of(docs), docs["block"][0]
+        desks = asked.shards // rack_shards * n_desks + block.as_py() % n_desks
+        starts = run_starts(desks)
         keys = pa.ListArray.from_arrays([*starts, len(asked.keys)], asked.keys.view(np.int64))
-        shard, block = asked.shards[starts].astype(np.int32), pa.repeat(docs["block"][0], len(keys))
-        return pa.table({"shard": shard, "block": block, "keys": keys})
+        return pa.table({"desk": desks[starts], "block": pa.repeat(block, len(keys)), "keys": keys})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in order of shard, the shard's own row ahead of the questions to it."""
+        """Rows come in order of desk, its shards ahead of the questions to it."""
+        desk = None
         for batch in batches:
-            starts = run_starts(batch["shard"].to_numpy())
+            starts = run_starts(batch["desk"].to_numpy())
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 rows = batch.slice(start, end - start)
-                if not rows["block"][0].is_valid:
-                    store, rows = _single_shard(rows), rows.slice(1)
+                if rows["desk"][0].as_py() != desk:
+                    desk, rack, store = rows["desk"][0].as_py(), [], None
+                n_shards = rows["block"].null_count
+                rack += rows.slice(0, n_shards).to_pylist()
+                if not len(rows := rows.slice(n_shards)):
+                    continue
+                store = store or _store_of(rack)
                 keys = rows["keys"].flatten().to_numpy().view(np.uint64)
-                found = store.look_up(keys, np.zeros(len(keys), int), summary.smoothing.n_probes)
+                places = bucket_of(keys, summary.n_shards) % rack_shards
+                found = store.look_up(keys, places, summary.smoothing.n_probes)
                 offsets = offsets_of(rows["keys"].value_lengths().to_numpy())
                 levels, counts = (pa.ListArray.from_arrays(offsets, x.astype(int)) for x in found)
-                reply = rows.select(["shard", "block"])
+                reply = rows.select(["desk", "block"])
                 yield reply.append_column("levels", levels).append_column("counts", counts)
 
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
+        answers = answers.sort_by("desk")
         found = (pc.list_flatten(answers[name]).to_numpy() for name in ("levels", "counts"))
         return pa.table(questions_of(docs).scores(*found)).append_column("count", docs["count"])
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "shard int, block long, keys array<long>")
+    asked = blocks.groupBy("block").applyInArrow(ask, "desk long, block long, keys array<long>")
     numbers = texts.sparkSession.range(summary.n_shards).selectExpr("int(id) AS shard")
+    first_desk = F.expr(f"shard div {rack_shards} * {n_desks}")
+    own_desks = F.explode(F.sequence(first_desk, first_desk + n_desks - 1))
+    stocked = numbers.join(shards, "shard", "left").withColumn("desk", own_desks)
     answers = (
-        asked.unionByName(numbers.join(shards, "shard", "left"), allowMissingColumns=True)
-        .repartition("shard")
-        .sortWithinPartitions("shard", "block")
-        .mapInArrow(answer, "shard int, block long, levels array<long>, counts array<long>")
+        asked.unionByName(stocked, allowMissingColumns=True)
+        .repartition("desk")
+        .sortWithinPartitions("desk", "block", "shard")
+        .mapInArrow(answer, "desk long, block long, levels array<long>, counts array<long>")
     )
     together = blocks.groupBy("block").cogroup(materialize(answers).groupBy("block"))
     scores = together.applyInArrow(score, from_arrow_schema(_SCORES).add("count", "long"))
@@ -262,9 +284,13 @@ def _score_by_routing(texts: DataFrame, shards: DataFrame, summary: Summary) ->
     return scores.withColumn("count", copies).drop("count")
 
 
-def _single_shard(rows: pa.RecordBatch) -> _Store:
-    """The shard in the first row. One that got no key in training is a filter of unset bits."""
-    bits, words, counts = (rows[name][0].as_py() or b"" for name in ("bits", "words", "counts"))
-    bits = np.frombuffer(bits or bytes(1), np.uint8)
-    span = np.array([[0], [len(bits)]])
-    return _Store(bits, *span, np.frombuffer(words, np.uint64), np.frombuffer(counts, np.int64))
+def _store_of(shards: list[dict]) -> _Store:
+    """Consecutive shards. One that got no key in training is a filter of unset bits."""
+    filters = [shard["bits"] or bytes(1) for shard in shards]
+    bounds = offsets_of(list(map(len, filters)))
+    words, counts = (
+        np.frombuffer(b"".join(shard[name] or b"" for shard in shards), kind)
+        for name, kind in (("words", np.uint64), ("counts", np.int64))
+    )
+    bits = np.frombuffer(b"".join(filters), np.uint8)
+    return _Store(bits, bounds[:-1], bounds[1:], words, counts)

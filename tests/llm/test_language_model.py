@@ -13,7 +13,7 @@ from hemline.llm.bloom import build_filter, read_levels
 from hemline.llm.language_model import Smoothing, train_language_model
 from hemline.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of
 
 # With this many probes the filter makes no mistake on so few n-grams.
 TRIGRAMS = Smoothing(order=3, n_probes=30)
@@ -81,6 +81,14 @@ def test_scores_equal_those_from_exact_counts(spark, model, max_broadcast_bytes)
     assert fluent["score"] > fluent["base_score"] > jumbled["score"]
 
 
+def test_racks_of_shards_at_several_desks_give_the_same_scores(spark, model, monkeypatch):
+    monkeypatch.setattr(language_model, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 200)
+    docs = documents(spark, SCORED)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(rows_of(model.score(docs, 0)), rows_of(model.score(docs)), tolerance=1e-9)
+
+
 def test_the_filter_never_undercounts_and_seldom_overcounts():
     numbers = np.arange(1, 40_001)
     keys, counts = mix(numbers.view(np.uint64)), numbers % 2 * numbers
