@@ -10,8 +10,10 @@
 
 from __future__ import annotations
 
-import hashlib
+import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +21,16 @@ from pyspark.sql import functions as F
 from hemline.functions.iteration import pipe
 from hemline.llm.frames import broadcast_if_small, join_side
 from hemline.llm.union_find import connected_components, with_root
-from hemline.operators.relational import lookup_join
-from hemline.sources.workspace import materialize
+from hemline.operators.barriers import keep_where
+from hemline.operators.relational import union_all
+from hemline.sources.workspace import materialize, stored_result
 
-# Shingles are hashed this many to a row, which spares most updates of the aggregation buffer.
+# Shingles are hashed this power of two to a row, which spares most updates of the aggregate.
 _SHINGLES_PER_ROW = 16
+# An outline keeps two bits of each of this many places of a signature.
+_OUTLINED = 32
 _BITMAP_WORDS = 32
+_PADDING = " \t\r"
 
 
 @dataclass(frozen=True)
@@ -44,7 +50,9 @@ class LineSimilarity:
     tile_lines: int = 4096
 
 
-def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), drop_remnants: bool = False
+) -> DataFrame:
     """``docs`` with the repeated lines taken out of ``text``, and their number in ``n_removed``.
 
     Lines end at ``\\n``. Of each component of similar lines the first stays, in order of
@@ -52,11 +60,17 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     Blank lines always stay. A null text stays null, an empty one empty, and a long one is read
     whole. Rows equal in id and text are one document, and each gets its result. No rows give no
     rows. Other columns are passed on, except that one named ``n_removed`` is replaced.
+
+    A near copy is left with just its changed lines, by which no later step could know it. With
+    ``drop_remnants``, a document goes whole if what it loses to one other document makes up
+    ``min_percent`` of the bytes of both.
     """
-    numbers = F.collect_set("line_no").alias("line_nos")
-    repeats = repeated_lines(docs, similarity).groupBy("document").agg(numbers)
-    repeats = join_side(repeats, 4 * F.size("line_nos"))
-    rows = docs.select(F.struct("*").alias("row"), _document()).join(repeats, "document", "left")
+    repeats = stored_result(lambda: repeated_lines(docs, similarity))
+    losses = repeats.groupBy("document").agg(F.collect_set("line_no").alias("line_nos"))
+    rows = docs.select(F.struct("*").alias("row"), _document())
+    if drop_remnants:
+        rows = rows.join(join_side(_remnants(repeats, similarity)), "document", "left_anti")
+    rows = rows.join(join_side(losses, 4 * F.size("line_nos")), "document", "left")
 
     def without_repeats(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "line_nos")
@@ -71,108 +85,165 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """``document`` and ``line_no`` of each line that goes, with the ``first`` one that stays."""
+    """``document``, ``line_no`` and ``n_bytes`` of each line that goes, and the ``first`` like it.
+
+    The search knows a line by a 64-bit ``key``. Should two lines share one, the second is left out
+    of the search; it can't be removed by mistake, since a second hash, ``check``, must agree too.
+    """
     lines = (
         docs.select(_document(), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
+        .where((F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S"))
+        .withColumn("key", F.xxhash64("line"))
     )
-    components = join_side(similar_lines(lines.select("line"), similarity))
+    distinct = lines.groupBy("key").agg(F.min("line").alias("line"), F.count("*").alias("n_copies"))
+    banded = materialize(_band_buckets(distinct, similarity))
+    entries = banded.select("key", "outline", F.explode("buckets").alias("bucket"))
+    shared = join_side(entries.groupBy("bucket").count().where("count > 1"))
+    members = materialize(entries.join(shared, "bucket"))
+    # A line that lies in many large buckets is close to many others.
+    suspects = union_all([members, banded.where("n_copies > 1").select("key")])
+    suspects = join_side(suspects.groupBy("key").agg(F.sum("count").alias("centrality")))
     places = materialize(
-        lines.select("document", "line_no", _digest("line").alias("digest"))
-        .join(components, "digest", "left")
-        .select("document", "line_no", F.coalesce("component", "digest").alias("component"))
+        lines.join(suspects, "key").select(
+            "document",
+            "line_no",
+            F.octet_length("line").alias("n_bytes"),
+            "key",
+            F.xxhash64(F.lit(1), "line").alias("check"),
+            F.when(F.col("centrality").isNotNull(), _wide("line")).alias("wide"),
+        )
     )
+    searched = places.where("wide IS NOT NULL").groupBy("key")
+    searched = searched.agg(F.min(F.struct("check", "wide")).alias("text"))
+    texts = materialize(searched.select("key", "text.*"))
+    roots = _roots(members.join(suspects, "key"), texts, similarity)
+    roots = roots.select(F.explode(F.array("node", "root")).alias("key"), "root").distinct()
+    roots = join_side(roots.join(texts.select("key", "check"), "key"))
+
+    component = {"key": F.coalesce("root", "key"), "check": F.nvl2("root", F.lit(0), "check")}
+    places = places.join(roots, list(component), "left").withColumns(component)
     place = F.struct("document", "line_no")
     firsts = (
-        places.groupBy("component")
+        places.groupBy(*component)
         .agg(F.min(place).alias("first"), F.count("*").alias("n_places"))
         .where("n_places > 1")
     )
-    repeats = places.join(join_side(firsts, 32), "component").where(place != F.col("first"))
-    return repeats.select("document", "line_no", "first")
-
+    repeats = places.join(join_side(firsts, 48), list(component)).where(place != F.col("first"))
+    return repeats.select("document", "line_no", "n_bytes", "first")
 
-def similar_lines(lines: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """The ``digest`` of each ``line`` that joins the ``component`` named by another's digest.
 
-    The search knows a line by a 64-bit ``key``. Should two lines share one, the second is left out
-    of the search; it can't be removed by mistake, since the result holds 128-bit digests.
-    """
-    lines = lines.select(F.xxhash64("line").alias("key"), "line")
-    banded = materialize(_band_buckets(lines, similarity))
-    entries = banded.select("key", F.explode("buckets").alias("bucket"))
-    shared = join_side(entries.groupBy("bucket").count().where("count > 1"))
-    members = materialize(entries.join(shared, "bucket"))
-    # A line that lies in many large buckets is close to many others.
-    centrality = join_side(members.groupBy("key").agg(F.sum("count").alias("centrality")))
-    involved = lookup_join(lines, centrality, "key", how="left_semi")
-    texts = materialize(involved.groupBy("key").agg(F.min("line").alias("line")))
-    most_central = F.max(F.struct("centrality", "key"))["key"].alias("leader")
-    leaders = join_side(members.join(centrality, "key").groupBy("bucket").agg(most_central))
-    members = members.join(leaders, "bucket").where("key != leader")
-
-    roots = connected_components(_verified(members.select("key", "leader"), texts, similarity))
-    others = _unsettled_pairs(members, broadcast_if_small(roots), texts, similarity)
-    roots = connected_components(_verified(others, texts, similarity), roots)
-    digests = broadcast_if_small(texts.select("key", _digest("line")))
+def _remnants(repeats: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each ``document`` that loses so much to one other that it was a near copy of it."""
+    longer = F.greatest("document.n_bytes", "original.n_bytes").cast("long")
     return (
-        roots.join(digests.toDF("node", "digest"), "node")
-        .join(digests.toDF("root", "component"), "root")
-        .select("digest", "component")
+        repeats.select("document", "line_no", "n_bytes", F.col("first.document").alias("original"))
+        .distinct()
+        .where("document != original")
+        .groupBy("document", "original")
+        .agg(F.sum(F.col("n_bytes") + 1).alias("n_lost"))
+        .where(100 * F.col("n_lost") >= similarity.min_percent * longer)
+        .select("document")
     )
 
 
+def _roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The components of the verified links among the members of each bucket."""
+    most_central = F.max(F.struct("centrality", "key", "outline"))
+    leaders = members.groupBy("bucket").agg(
+        most_central["key"].alias("leader"), most_central["outline"].alias("leader_outline")
+    )
+    members = members.join(join_side(leaders), "bucket").where("key != leader")
+    led = members.where(_agree("outline", "leader_outline", similarity)).select("key", "leader")
+    roots = connected_components(_verified(led, texts, similarity))
+    # In a bucket of two, the only pair has been compared.
+    members = members.where("count > 2")
+    others = _unsettled_pairs(members, broadcast_if_small(roots), texts, similarity)
+    return connected_components(_verified(others, texts, similarity), roots)
+
+
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line: one bucket for each band of its signature.
+    """Per distinct line: a bucket for each band of its signature, and an ``outline`` of it.
 
-    A shingle is hashed once. Each permutation multiplies the hash by its own odd number modulo
-    2**32, so that the permutations order even a few shingles independently of each other.
+    A 64-bit hash of a shingle serves eight permutations, each of which rotates another byte to the
+    front. The bytes are independent, so even a few shingles are ordered independently by each.
+    Rotations also spare the overflow checks that Spark wraps around every sum and product. The
+    lines come partitioned by key, so the signatures need no shuffle of their own.
     """
-    width, n_hashes = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
-    starts = F.sequence(F.lit(1), F.col("last"), F.lit(2 * _SHINGLES_PER_ROW))
-    hashes = {
-        f"hash_{n}": f"bigint(hash(substring(wide, least(start + {2 * n}, last), {width})))"
-        for n in range(_SHINGLES_PER_ROW)
-    }
+    width, n_permutations = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
+    places = range(_SHINGLES_PER_ROW)
+    offsets = F.sequence(F.lit(0), F.col("last"), F.lit(2 * _SHINGLES_PER_ROW))
+    # Twelve of a line's values are expected under its ceiling, so that all but one minimum in
+    # 160,000 are. Starting from there, few comparisons go the way that a processor doesn't expect.
+    share = "least(24D / last, 0.999999)"
     shingles = (
-        lines.select("key", _wide("line").alias("wide"))
+        lines.select("key", "n_copies", _wide("line").alias("wide"))
         .withColumn("last", _last_start("wide", width))
-        .withColumn("start", F.explode(starts))
-        .selectExpr("key", *(f"{value} AS {name}" for name, value in hashes.items()))
+        .withColumn("ceiling", F.expr(f"ifnull(bigint(({share} - 0.5) * {2.0**64}), 0)"))
+        .withColumn("offset", F.explode(offsets))
     )
+    hashed = [f"substring(wide, least(offset | {2 * n + 1}, last), {width})" for n in places]
+    for number in range(math.ceil(n_permutations / 8)):
+        names = [f"hash_{number}_{n}" for n in places]
+        hashes = (f"xxhash64({value}) AS {name}" for value, name in zip(hashed, names))
+        shingles, hashed = shingles.selectExpr("*", *hashes), names
 
     def minimum(permutation: int) -> str:
-        # A factor of 31 bits can't overflow the product.
-        factor = int.from_bytes(hashlib.sha256(b"%d" % permutation).digest()[:4]) >> 1 | 1
-        permuted = (f"({name} * {factor}L) & {(1 << 32) - 1}L" for name in hashes)
-        return "min(least({}))".format(", ".join(permuted))
-
-    buckets = (
-        "xxhash64({})".format(", ".join(map(minimum, range(band, n_hashes, similarity.bands))))
-        for band in range(similarity.bands)
+        number, byte = divmod(permutation, 8)
+        rotated = (
+            f"shiftleft({name}, {8 * byte}) | shiftrightunsigned({name}, {64 - 8 * byte})"
+            for name in (f"hash_{number}_{n}" for n in places)
+        )
+        return "min(least(ceiling, {}))".format(", ".join(rotated))
+
+    bands = (range(band, n_permutations, similarity.bands) for band in range(similarity.bands))
+    buckets = ("xxhash64({})".format(", ".join(map(minimum, band))) for band in bands)
+    outline = (
+        f"shiftleft(xxhash64({minimum(permutation)}) & 3, {2 * permutation})"
+        for permutation in range(min(n_permutations, _OUTLINED))
     )
-    return shingles.groupBy("key").agg(F.array(*map(F.expr, buckets)).alias("buckets"))
+    return shingles.groupBy("key", "n_copies").agg(
+        F.array(*map(F.expr, buckets)).alias("buckets"),
+        F.expr(" | ".join(outline)).alias("outline"),
+    )
+
+
+def _agree(outline: str, other: str, similarity: LineSimilarity) -> str:
+    """Whether two signatures agree in as many places as those of similar lines all but always do.
+
+    Unrelated lines share a bucket by chance, and ever more of them as the corpus grows.
+    """
+    n, chance = _OUTLINED, 0.75 * (1 - similarity.min_percent / 100)
+    odds = [math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1)]
+    most = next(k for k in range(n + 1) if sum(odds[k + 1 :]) < 1e-5)
+    differing = f"({outline} ^ {other})"
+    return f"bit_count(({differing} | shiftright({differing}, 1)) & {int('01' * n, 2)}L) <= {most}"
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of keys whose lines have the required Jaccard similarity."""
-    wide = texts.select("key", _wide("line"))
+    """The pairs of keys whose lines have the required Jaccard similarity.
+
+    It is ``(size - lost) / (size + gained)``. Each term starts at its most hopeful bound, and is
+    counted exactly only for the pairs that are still alike.
+    """
+    wide = texts.select("key", "wide")
     candidates = (
         pairs.toDF("one", "other")
         .distinct()
-        .join(wide.toDF("one", "one_line"), "one")
-        .join(wide.toDF("other", "other_line"), "other")
+        .join(wide.toDF("one", "before"), "one")
+        .join(wide.toDF("other", "after"), "other")
+        .withColumns({name: _shingles(name, similarity) for name in ("before", "after")})
+        .withColumns({"size": F.size("before").cast("long"), "gained": F.lit(0)})
     )
-    sets = F.array(_shingles("one_line", similarity), _shingles("other_line", similarity))
-
-    def alike(pair: Column) -> Column:
-        common = F.size(F.array_intersect(pair[0], pair[1])).cast("long")
-        total = F.size(pair[0]).cast("long") + F.size(pair[1])
-        return (100 + similarity.min_percent) * common >= similarity.min_percent * total
-
-    # As the argument of a function the sets are built once, wherever the optimizer puts the test.
-    return candidates.where(F.exists(F.array(sets), alike)).select("one", "other")
+    sets = {
+        "lost": F.array_except("before", "after"),
+        "gained": F.array_except("after", "before"),
+        "size": F.array_distinct("before"),
+    }
+    alike = F.expr(f"100 * (size - lost) >= {similarity.min_percent} * (size + gained)")
+    for term, shingles in sets.items():
+        candidates = keep_where(candidates.withColumn(term, F.size(shingles).cast("long")), alike)
+    return candidates.select("one", "other")
 
 
 def _unsettled_pairs(
@@ -199,6 +270,8 @@ def _unsettled_pairs(
     buckets = join_side(buckets, 8 * similarity.bands)
     sketches = _sketches(texts.join(buckets, "key", "left_semi"), similarity)
     sketched = members.join(join_side(sketches, 8 * _BITMAP_WORDS), "key").join(buckets, "key")
+    # No number is null, and a join that knows so skips those tests for every pair.
+    sketched = sketched.fillna(0)
 
     differing = " + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(_BITMAP_WORDS))
     may_link = F.expr(
@@ -220,8 +293,9 @@ def _unsettled_pairs(
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per line: the ``size`` of its set of shingles, and its bitmap as one column per word."""
     words = (
-        texts.withColumn("wide", F.explode(F.array(_wide("line"))))
-        .select("key", F.explode(_shingles("wide", similarity)).alias("shingle"))
+        texts.repartition("key")
+        .withColumn("shingles", F.array_distinct(_shingles("wide", similarity)))
+        .select("key", F.explode_outer("shingles").alias("shingle"))
         .groupBy("key", F.expr(f"shiftright(shingle, 6) & {_BITMAP_WORDS - 1} AS word"))
         .agg(F.count("*").alias("n"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"))
     )
@@ -230,16 +304,16 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _document() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
-
-
-def _digest(line: str) -> Column:
-    return F.unhex(F.md5(line))
+    text = F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("n_bytes")
+    return F.struct("doc_id", *text).alias("document")
 
 
 def _wide(line: str) -> Column:
     """A normalised line at two bytes a character, so that a shingle is found without counting."""
-    return F.encode(F.lower(F.btrim(line, F.lit(" \t\r"))), "UTF-16LE")
+    # Trimming reads a whole line, so it is left to the few that need it.
+    ends = (test(x) for x in _PADDING for test in (F.col(line).startswith, F.col(line).endswith))
+    trimmed = F.when(reduce(or_, ends), F.btrim(line, F.lit(_PADDING))).otherwise(F.col(line))
+    return F.encode(F.lower(trimmed), "UTF-16LE")
 
 
 def _last_start(wide: str, width: int) -> Column:
@@ -247,7 +321,10 @@ def _last_start(wide: str, width: int) -> Column:
 
 
 def _shingles(wide: str, similarity: LineSimilarity) -> Column:
-    """The distinct shingles of a wide line, as 64-bit hashes."""
+    """The shingles of a wide line, as 64-bit hashes.
+
+    Set functions should get them as a column. Within a higher-order function they are interpreted.
+    """
     width = 2 * similarity.shingle_chars
     starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(2))
 
@@ -255,4 +332,4 @@ def _shingles(wide: str, similarity: LineSimilarity) -> Column:
     def hashes(line: Column) -> Column:
         return F.transform(starts, lambda start: F.xxhash64(F.substring(line, start, width)))
 
-    return F.array_distinct(pipe(F.col(wide), hashes))
+    return pipe(F.col(wide), hashes)

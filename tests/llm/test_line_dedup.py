@@ -99,5 +99,18 @@ def test_short_lines_are_found_as_often_as_the_bands_promise(spark):
     assert all(recall >= least for recall, least in zip(recalls, kinds.values())), recalls
 
 
+def test_the_remnant_of_a_near_copy_goes_and_a_short_text_with_a_long_footer_stays(spark):
+    draw = random.Random(32)
+    lines, footer = [prose(draw, 20) for _ in range(12)], prose(draw, 60)
+    texts = [
+        [*lines, footer],
+        [*lines[:5], prose(draw, 20), *lines[6:], footer],
+        ["A short note.", footer],
+        [prose(draw, 20)] * 10,
+    ]
+    cleaned = dedup_lines(documents(spark, enumerate(map("\n".join, texts))), drop_remnants=True)
+    assert {row["doc_id"]: row["n_removed"] for row in rows_of(cleaned)} == {0: 0, 2: 1, 3: 9}
+
+
 def test_no_documents_give_none(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
