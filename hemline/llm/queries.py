@@ -82,9 +82,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, by a model that has seen nothing of the ``held_out`` fifth."""
-    docs = read_table(spark, folder, "documents")
-    model = labelled_quality_model(docs, read_table(spark, folder, "labels"))
-    scored = docs.select("doc_id", in_fold(0, 5).alias("held_out"), model.score().alias("score"))
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    model = labelled_quality_model(docs.where(~held_out), read_table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
@@ -101,9 +101,8 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """A model that trusts the documents labelled as good, and leaves out a fifth for testing."""
-    trusted = labels.where("quality = 1").select("doc_id")
-    return train_quality_model(docs.where(~in_fold(0, 5)), trusted)
+    """A model of ``docs`` that trusts those labelled as good."""
+    return train_quality_model(docs, labels.where("quality = 1").select("doc_id"))
 
 
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:

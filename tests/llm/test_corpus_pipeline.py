@@ -5,14 +5,14 @@ import random
 import pytest
 
 import corpus_pipeline
-from hemline.sources.workspace import materialize
-from tests.llm.support import ODD_TEXTS, prose, with_clutter
+from hemline.sources.workspace import materialize, shared_folder
+from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
 from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "All rights reserved by the owner of this made-up site."
 CLEAN, JUNK = range(300), range(300, 360)
-COPY, REWRAPPED, LEAKING, LONG = range(400, 404)
+COPY, REWRAPPED, LEAKING, LONG, ONE_NEW_LINE = range(400, 405)
 
 
 def write_inputs(spark, folder, texts, trusted, items):
@@ -40,6 +40,7 @@ def stages(spark, tmp_path_factory):
     texts[COPY] = texts[0]
     texts[REWRAPPED] = "\n".join(" ".join(words[n : n + 7]) for n in range(0, len(words), 7))
     texts[LEAKING] = f"{prose(draw, 60)} {item} {prose(draw, 60)}"
+    texts[ONE_NEW_LINE] = f"{texts[2]}\n{prose(draw, 6)}"
     texts[LONG] = prose(draw, 20_000)
     rows = [*texts.items(), *enumerate(ODD_TEXTS, 500), (None, prose(draw, 90)), (7, texts[7])]
     trusted = [*CLEAN[::2], LONG]
@@ -56,7 +57,7 @@ def stages(spark, tmp_path_factory):
 def test_each_stage_removes_what_was_planted_for_it(stages):
     ids = [{row["doc_id"] for row in rows} - {*range(500, 600)} for rows in stages.values()]
     removed = [before - after for before, after in zip(ids, ids[1:])]
-    assert removed == [set(JUNK), {COPY}, {REWRAPPED}, {LEAKING}, set()]
+    assert removed == [set(JUNK), {COPY, ONE_NEW_LINE}, {REWRAPPED}, {LEAKING}, set()]
 
 
 def test_a_repeated_line_stays_only_in_its_first_document(stages):
@@ -72,5 +73,24 @@ def test_all_stages_but_the_last_keep_the_columns(stages):
     assert sum(piece["start"] == 0 for piece in pieces) == len(tables[-1])
 
 
-def test_empty_tables_give_no_pieces(spark, tmp_path):
+def test_wordless_texts_and_ties_in_each_stage(spark, tmp_path):
+    text = prose(random.Random(29), 40)
+    folder = write_inputs(spark, tmp_path, [], [], [text])
+    wordless = [(1, None), (2, ""), (3, " \n")]
+    docs = documents(spark, [*wordless, (5, text), (4, text)])
+    results = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    *kept, pieces = (rows.orderBy("doc_id") for rows in results)
+    assert [rows.collect() for rows in kept] == [
+        [*wordless, (4, text), (5, text)],
+        [*wordless, (4, text)],
+        [*wordless, (4, text)],
+        wordless,
+    ]
+    of_null, of_empty, of_spaces, one, other = pieces.select("length", "ids_crc32").collect()
+    assert 1 == of_null.length == of_empty.length < of_spaces.length and one == other
+
+
+def test_empty_tables_give_no_pieces_and_only_the_result_stays_stored(spark, tmp_path):
+    before = shared_folder(spark).names_starting("hemline-work-")
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], [])).isEmpty()
+    assert len(shared_folder(spark).names_starting("hemline-work-")) == len(before) + 1
