@@ -7,6 +7,8 @@ Nulls, empty and long texts, ties, repeated rows and empty tables go as each ope
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from hemline.llm.line_dedup import dedup_lines
 from hemline.llm.packing import pack_documents
 from hemline.llm.queries import labelled_quality_model, tokenizer_path, with_checksums
 from hemline.operators.barriers import keep_where
-from hemline.sources.workspace import materialize
+from hemline.sources.workspace import release, stored_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +33,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar lines, and bring ``n_chars`` up to date.
 
-    A document that loses all its words goes. One that had none stays as it is.
+    A document that loses all its words goes, and so does the remnant of a near copy, which the
+    next stage could no longer recognise. A document that had no words stays as it is.
     """
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    whole_rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cleaned = dedup_lines(whole_rows, drop_remnants=True)
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return keep_where(cleaned, (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(
         *(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
@@ -65,8 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
+    """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
+
+    A stage's working tables, and the result that it read, are released once its own is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, stored_result(partial(stage, spark, docs, sf_dir))
+        release(previous)
     return docs
