@@ -29,7 +29,7 @@ from hemline.operators.relational import hot_keys, lookup_join, union_all
 from hemline.sources.workspace import materialize, stored_result
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_SURVEY = """page binary, shape string, n_parts int, body long, findings array<struct<place: int,
+_EXAMINED = """page binary, shape string, n_parts int, body long, findings array<struct<place: int,
     is_block: boolean, hash: long, n_chars: int, link_chars: int, records: int>>"""
 _MERGED = "wrappers array<string>, links array<struct<node: long, parent: long>>"
 # A slot's whole content, or one block of it, is template if its share of the slot's pages is above
@@ -48,18 +48,18 @@ def extract_main_text(pages: DataFrame, wrappers_per_merge: int = 64) -> DataFra
     Of two equally likely regions the first is taken. No rows give no rows; other columns are
     ignored.
     """
-    survey_type = StructType.fromDDL(_SURVEY)
+    found_type = StructType.fromDDL(_EXAMINED)
 
-    @F.arrow_udf(survey_type)
-    def survey(htmls: pa.Array) -> pa.Array:
-        return pa.array([_surveyed(html.as_py()) for html in htmls], to_arrow_type(survey_type))
+    @F.arrow_udf(found_type)
+    def examine(htmls: pa.Array) -> pa.Array:
+        return pa.array([_examined(html.as_py()) for html in htmls], to_arrow_type(found_type))
 
     @F.arrow_udf("string")
     def text_of(stored: pa.Array, wrappers: pa.Array) -> pa.Array:
         return pa.array(map(_main_text, stored.to_pylist(), wrappers.to_pylist()), pa.string())
 
     host = F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1).alias("host")
-    found = survey(text_or_empty("html")).alias("found")
+    found = examine(text_or_empty("html")).alias("found")
     parsed = materialize(
         pages.select(F.col("page_id").cast("long"), "url", host, found)
         .select("page_id", "url", "host", "found.*")
@@ -151,8 +151,8 @@ def _profiles(findings: DataFrame) -> DataFrame:
     return totals.join(templates, "slot", "left")
 
 
-def _surveyed(html: str) -> tuple:
-    """The fields of ``_SURVEY``. ``body`` hashes the text that the page gives on its own."""
+def _examined(html: str) -> tuple:
+    """The fields of ``_EXAMINED``. ``body`` hashes the text that the page gives on its own."""
     title, tree = parse_html(html)
     layout, findings = layout_of(tree), []
     parts = list(layout.walk())
