@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hemline.llm.frames import broadcast_if_small, with_positions
+from hemline.llm.frames import broadcast_if_small, join_side, with_positions
 from hemline.llm.quotes import passage_hashes, split_quotes
 from hemline.llm.union_find import find_roots
 from hemline.sources.workspace import materialize, stored_result
@@ -131,7 +131,9 @@ def _parents(parsed: DataFrame) -> DataFrame:
         .where("level = shallowest")
     )
 
-    rivals = written.join(originals.where("is_shared"), "hash").select("node", "level", "writers")
+    in_doubt = quoted.where("is_shared").select("writers").distinct()
+    contested = originals.where("is_shared").join(in_doubt, "writers", "left_semi")
+    rivals = written.join(join_side(contested), "hash").select("node", "level", "writers")
     known = _clues(rivals.distinct(), parsed).groupBy("clue").agg(F.min("node").alias("writer"))
     # Each writer before the latest of the clues' first writers lacks one of the clues.
     identified = (
