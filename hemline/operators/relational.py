@@ -33,12 +33,15 @@ def estimated_bytes(rows: DataFrame) -> int:
 def tasks_for(*tables: DataFrame) -> int:
     """How many tasks suit these tables, where adaptive execution can't or shouldn't choose.
 
-    There are enough to keep the cores busy, and no more than the session shuffles into.
+    There are enough to keep the cores busy, unless they would be tiny by the session's measure,
+    and no more than it shuffles into.
     """
-    spark = tables[0].sparkSession
-    by_size = math.ceil(sum(map(estimated_bytes, tables)) / _BYTES_PER_TASK)
+    spark, size = tables[0].sparkSession, sum(map(estimated_bytes, tables))
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    tiny = in_bytes(spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize"))
+    busy = min(spark.sparkContext.defaultParallelism, size // tiny)
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(by_size, spark.sparkContext.defaultParallelism), most)
+    return min(max(math.ceil(size / _BYTES_PER_TASK), busy, 1), most)
 
 
 def lookup_join(

@@ -152,7 +152,7 @@ def test_the_history_of_a_sku_skips_most_row_groups(spark, output_dir, monkeypat
         "if(id % 3 = 0, 'TBC', md5(string(id))) AS sku",
         *(f"double(id) AS pb_{channel}_arc" for channel in ("im", "ce", "xsln1")),
     )
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         dated = listed.withColumn("calc_date", F.explode(F.lit(runs)))
         outputs.archive.replace_dates(dated, runs[:2])
         outputs.archive.on(runs[2]).replace(listed)
