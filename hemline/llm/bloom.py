@@ -8,6 +8,7 @@ is never too low, and too high by ``d`` levels with probability ``2 ** (-d * n_p
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -21,8 +22,8 @@ def build_filter(keys: np.ndarray, counts: np.ndarray, n_probes: int) -> bytes:
     levels = np.frexp(counts)[1]
     events = _events(np.repeat(keys, levels), ranges(1, levels))
     bits = np.zeros(8 * math.ceil(len(events) * n_probes / math.log(2) / 8 + 8), bool)
-    for probe in range(n_probes):
-        bits[_positions(events, probe, np.uint64(len(bits)))] = True
+    for positions in _positions(events, range(n_probes), np.uint64(len(bits))):
+        bits[positions] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -30,14 +31,18 @@ def read_levels(
     bits: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, n_probes: int
 ) -> np.ndarray:
     """The level of each key, whose shard is bytes ``starts`` to ``ends`` of ``bits``."""
-    n_bits = (8 * (ends - starts)).view(np.uint64)
+    n_bits, first_bits = (8 * (ends - starts)).view(np.uint64), 8 * starts
     levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(1, _MAX_LEVEL + 1):
-        events = _events(keys[alive], np.array([level]))
-        for probe in range(n_probes):
-            positions = _positions(events, probe, n_bits[alive])
-            present = np.flatnonzero(bits[starts[alive] + (positions >> 3)] >> (positions & 7) & 1)
-            alive, events = alive[present], events[present]
+        events = _events(keys.take(alive), np.array([level]))
+        # Two probes settle most absent events. Setting those aside costs more than a probe does.
+        for probes in (range(n_probes)[:2], range(2, n_probes)):
+            first, all_set = first_bits.take(alive), np.ones(len(alive), np.uint8)
+            for positions in _positions(events, probes, n_bits.take(alive)):
+                positions += first
+                all_set &= bits.take(positions >> 3) >> (positions.astype(np.uint8) & 7)
+            present = np.flatnonzero(all_set.view(bool))
+            alive, events = alive.take(present), events.take(present)
         if not len(alive):
             break
         levels[alive] = level
@@ -53,6 +58,12 @@ def _events(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return mix(keys + levels.view(np.uint64) * FOLD)
 
 
-def _positions(events: np.ndarray, probe: int, n_bits: np.ndarray) -> np.ndarray:
+def _positions(events: np.ndarray, probes: range, n_bits: np.ndarray) -> Iterator[np.ndarray]:
     """Double hashing: the two halves of an event give all of its positions."""
-    return (((events + (events << 32) * np.uint64(probe)) >> 32) * n_bits >> 32).view(np.int64)
+    step = events.astype(np.uint32)
+    hashes = (events >> 32).astype(np.uint32) + step * np.uint32(probes.start)
+    for _ in probes:
+        positions = hashes * n_bits
+        positions >>= 32
+        yield positions.view(np.int64)
+        hashes += step
