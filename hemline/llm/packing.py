@@ -76,13 +76,12 @@ def pack_documents(
     lengths go in order of id. No rows give no pieces. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
-    tokenizer = TokenizerFile.read(tokenizer_path)
-    vocabulary, by_word = context.broadcast(tokenizer.content), tokenizer.encodes_by_word
+    tokenizer = context.broadcast(TokenizerFile.read(tokenizer_path))
     pools = max(1, math.ceil(docs.count() / packing.pool_docs))
     waves = math.ceil(pools / _POOLS_PER_TASK / context.defaultParallelism)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachingEncoder(vocabulary.value, by_word)
+        encoder = CachingEncoder(tokenizer.value)
         for pool, members in groupby(_encoded(batches, encoder, packing.end_id), itemgetter(0)):
             pieces = _pack_pool(members, count(pool << 32), packing)
             while rows := list(islice(pieces, _PIECES_PER_BATCH)):

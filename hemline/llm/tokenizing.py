@@ -1,4 +1,4 @@
-"""Token ids for many texts, with each distinct word sent through the tokenizer only once."""
+"""Token ids for many texts, with each distinct word of a batch encoded only once."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ import json
 import os
 import re
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from hemline.llm.arrays import offsets_of, ranges, utf8
@@ -19,6 +22,12 @@ _MAX_CACHE_BYTES = 16 << 20
 _WORDS_PER_CALL = 10_000
 # The first bytes of the UTF-8 forms of all white space characters.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Latin, Greek, Cyrillic, kana and Han characters that every version of Unicode counts as letters.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-Ωα-ωЁА-яёぁ-んァ-ン一-龥]+$"
+# Merging by ranks takes time quadratic in a word's length.
+_MAX_PLAIN_BYTES = 256
+# The bytes that a byte-level vocabulary spells as themselves. The others count up from U+0100.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 
 @dataclass(frozen=True)
@@ -27,6 +36,8 @@ class TokenizerFile:
 
     content: str
     encodes_by_word: bool
+    # The id of each token's bytes, if ids give the order of merging.
+    ranks: dict[bytes, int] | None
 
     @classmethod
     def read(cls, path: str | os.PathLike) -> TokenizerFile:
@@ -40,44 +51,80 @@ class TokenizerFile:
             and not splitter["add_prefix_space"]
         )
         spans_words = any(
-            token["lstrip"] or token["rstrip"] or re.search("[ .,]", token["content"])
+            token["lstrip"] or token["rstrip"] or re.search("[ .,\n]", token["content"])
             for token in spec["added_tokens"]
         )
-        return cls(content, plain_byte_level and not spans_words)
+        by_word = plain_byte_level and not spans_words
+        return cls(content, by_word, _merge_ranks(content, spec) if by_word else None)
+
+
+class _Runs(NamedTuple):
+    """Where in ``ids`` the tokens of each of some parts lie."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
 
 
 class CachingEncoder:
     """Gives the same ids as the tokenizer does for whole texts, without added special tokens.
 
-    A byte-level tokenizer never merges across the start of a word, so texts are cut there and the
-    ids of the parts are remembered. Texts for any other kind of tokenizer stay whole.
+    A byte-level tokenizer never merges across the start of a word, so texts are cut there. Parts
+    of letters alone are merged in bulk. The others go through the tokenizer, and their ids are
+    remembered. Texts for any other kind of tokenizer stay whole.
     """
 
-    def __init__(self, content: str, by_word: bool) -> None:
+    def __init__(self, file: TokenizerFile) -> None:
         # A task has one core, and every further thread would keep a cache of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(content)
+        self._tokenizer = Tokenizer.from_str(file.content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
+        self._by_word = file.encodes_by_word
+        # White space before an added token leads no word, since the text is split there first.
+        self._may_start_word = ~_MAY_START_SPACE
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            self._may_start_word[token.content.encode()[0]] = False
+        self._merger = _WordMerger(file.ranks) if file.ranks else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts."""
-        if self._known.nbytes > _MAX_CACHE_BYTES:
-            self._forget()
         data, text_offsets = utf8(texts)
-        is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._by_word:
+            is_cut[_word_bounds(data, self._may_start_word)] = True
+        # White space that ends a text doesn't lead the first word of the next.
+        is_cut[text_offsets[text_offsets > 0] - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
 
+        coded = parts.dictionary_encode()
+        ids, starts, lengths = self._encode_distinct(coded.dictionary)
+        entries = coded.indices.to_numpy()
+        starts, lengths = starts[entries], lengths[entries]
+        offsets = offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        return ids[ranges(starts, lengths)], offsets
+
+    def _encode_distinct(self, parts: pa.Array) -> _Runs:
+        if self._merger is None:
+            return self._recall(parts)
+        plain = np.asarray(pc.match_substring_regex(parts, _PLAIN_WORD))
+        plain = plain & (np.diff(utf8(parts)[1]) <= _MAX_PLAIN_BYTES)
+        merged, others = self._merger.merge(parts.filter(plain)), self._recall(parts.filter(~plain))
+        starts, lengths = np.empty((2, len(parts)), np.int64)
+        starts[plain], starts[~plain] = merged.starts, len(merged.ids) + others.starts
+        lengths[plain], lengths[~plain] = merged.lengths, others.lengths
+        return _Runs(np.concatenate([merged.ids, others.ids]), starts, lengths)
+
+    def _recall(self, parts: pa.Array) -> _Runs:
+        if self._known.nbytes > _MAX_CACHE_BYTES:
+            self._forget()
         coded = pa.concat_arrays([self._known, parts]).dictionary_encode()
         entries = coded.indices.to_numpy()[len(self._known) :]
         self._learn(coded.dictionary)
-        lengths = self._lengths[entries]
-        ids = self._ids[ranges(offsets_of(self._lengths)[entries], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        return _Runs(self._ids, offsets_of(self._lengths)[entries], self._lengths[entries])
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
@@ -95,12 +142,56 @@ class CachingEncoder:
         self._known, self._ids, self._lengths = parts, np.concatenate(ids), np.concatenate(lengths)
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark each space that leads a word, and each full stop or comma right after a letter a-z."""
-    is_cut = np.zeros(len(data) + 1, bool)
+class _WordMerger:
+    """Byte pair merges for words that need no splitting, with no object made for a word."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._lines = tiktoken.Encoding(
+            "words", pat_str=r"[^\n]+", mergeable_ranks=ranks, special_tokens={}
+        )
+        self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def merge(self, words: pa.Array) -> _Runs:
+        data, offsets = utf8(words)
+        lines = np.insert(data, offsets[1:], ord("\n")).tobytes().decode()
+        ids = self._lines.encode_to_numpy(lines, disallowed_special=())
+        starts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return _Runs(ids, starts[:-1], np.diff(starts))
+
+
+def _merge_ranks(content: str, spec: dict) -> dict[bytes, int] | None:
+    """The ids of a byte-level vocabulary, if merging into the lowest id first is what it does.
+
+    That holds if its merges make tokens in order of id, and turn each token's bytes into it.
+    """
+    model = spec["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if model.get("type", "BPE") != "BPE" or "merges" not in model or any(map(model.get, options)):
+        return None
+    if any(token["content"].isalpha() for token in spec["added_tokens"]):
+        return None
+    unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(unprintable, 0x100))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokens, ids = [*map(chr, byte_of), *merged], model["vocab"]
+    if not ids.keys() >= set(tokens) or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    tokenize = Tokenizer.from_str(content).model.tokenize
+    if any(len(tokenize(token)) > 1 for token in merged):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
+
+
+def _word_bounds(data: np.ndarray, may_start_word: np.ndarray) -> np.ndarray:
+    """Where texts may be cut, in no order.
+
+    That is before a space that leads a word, around a line feed that does, and before a full stop
+    or comma right after a letter a-z.
+    """
     before, after = data[:-1], data[1:]
-    spaces = np.flatnonzero(before == ord(" "))
-    is_cut[spaces] = ~_MAY_START_SPACE[after[spaces]]
+    blanks = np.flatnonzero((before == ord(" ")) | (before == ord("\n")))
+    blanks = blanks[may_start_word[after[blanks]]]
     marks = np.flatnonzero((after == ord(".")) | (after == ord(",")))
-    is_cut[marks + 1] = (before[marks] >= ord("a")) & (before[marks] <= ord("z"))
-    return is_cut
+    marks = marks[(before[marks] >= ord("a")) & (before[marks] <= ord("z"))]
+    return np.concatenate([blanks, blanks[before[blanks] == ord("\n")] + 1, marks + 1])

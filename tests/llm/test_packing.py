@@ -1,5 +1,6 @@
 """Every token id lies in exactly one piece, and sequences are full and about equally costly."""
 
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -30,8 +31,14 @@ def ids_of():
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     file = TokenizerFile.read(Path(tokenizer_path()).with_name(request.param))
-    assert file.encodes_by_word == request.param.startswith("byte")
-    return CachingEncoder(file.content, file.encodes_by_word), Tokenizer.from_str(file.content)
+    assert file.encodes_by_word == bool(file.ranks) == request.param.startswith("byte")
+    return CachingEncoder(file), Tokenizer.from_str(file.content)
+
+
+def assert_same_ids(encoder, tokenizer, texts):
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [list(part) for part in np.split(ids, offsets[1:-1])] == expected
 
 
 def sequence_lengths(pieces):
@@ -45,10 +52,26 @@ def sequence_lengths(pieces):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
 def test_cached_words_give_the_ids_of_whole_texts(encoders, texts):
-    cached, tokenizer = encoders
-    ids, offsets = cached.encode(pa.array(texts))
-    expected = [x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [list(part) for part in np.split(ids, offsets[1:-1])] == expected
+    assert_same_ids(*encoders, texts)
+
+
+def test_line_feeds_and_long_words_give_the_ids_of_whole_texts(encoders):
+    feeds = ["a\n\n", "b", "a\n\n\nb", "a \n'll", ".\n", "", "\n", "c\r\nd", "\n\n<|endoftext|>"]
+    assert_same_ids(*encoders, [*feeds, *("a" * n for n in (255, 256, 257, 20_000))])
+
+
+def test_words_with_any_character_give_the_ids_of_whole_texts(encoders):
+    assert_same_ids(*encoders, [f"the{chr(code)} {chr(code) * 2}s" for code in range(0xA000)])
+
+
+def test_a_vocabulary_with_ids_in_another_order_is_left_to_its_tokenizer(tmp_path):
+    spec = json.loads(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    ids = spec["model"]["vocab"]
+    ids["in"], ids["ing"] = ids["ing"], ids["in"]
+    (tmp_path / "swapped.json").write_text(json.dumps(spec))
+    file = TokenizerFile.read(tmp_path / "swapped.json")
+    assert file.encodes_by_word and file.ranks is None
+    assert_same_ids(CachingEncoder(file), Tokenizer.from_str(file.content), ["ing in xinging"])
 
 
 @settings(deadline=None)
