@@ -52,6 +52,23 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["unwanted_id"]), "left_anti")
 
 
+def merge_frequent_copies(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """``rows`` with ``n_copies``. Equal rows are merged if over ``max_rows`` share their ``key``.
+
+    Only the keys are counted and each task merges its own copies first, so ordinary rows aren't
+    shuffled and a flood of one row never meets in one task. Null is a key like any other.
+    """
+    counts = rows.groupBy(F.col(key).alias("frequent")).count()
+    frequent = materialize(counts.where(F.col("count") > max_rows).select("frequent"))
+    single = F.lit(1).cast("long")
+    if frequent.isEmpty():
+        return rows.withColumn("n_copies", single)
+    frequent, matches = broadcast_if_small(frequent), F.col(key).eqNullSafe(F.col("frequent"))
+    merged = rows.join(frequent, matches, "left_semi").groupBy(rows.columns)
+    others = rows.join(frequent, matches, "left_anti").withColumn("n_copies", single)
+    return others.unionByName(merged.agg(F.count("*").alias("n_copies")))
+
+
 def with_positions(stored: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the rows of each group from 0 as ``position``. A large group spans many tasks.
 

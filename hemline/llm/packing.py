@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.llm.arrays import text_slices
-from hemline.llm.frames import ids_and_texts
+from hemline.llm.frames import ids_and_texts, merge_frequent_copies
 from hemline.llm.tokenizing import CachingEncoder, TokenizerFile
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -32,6 +32,7 @@ _SLICE_BYTES = 3 << 20
 _PIECES_PER_BATCH = 1000
 # A task takes several pools, so that its cache of encoded words pays off.
 _POOLS_PER_TASK = 12
+_COPIES_PER_RUN = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,9 @@ def pack_documents(
                 yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
     return (
-        ids_and_texts(docs)
-        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
+        _with_copy_numbers(ids_and_texts(docs), packing)
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "text", "copy"), F.lit(pools)).cast("int"))
+        .drop("copy")
         .repartitionById(min(pools, waves * context.defaultParallelism), "pool")
         .sortWithinPartitions("pool", "doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
@@ -146,6 +148,21 @@ def balance(lengths: Sequence[int], packing: Packing) -> list[Placement]:
     return placements
 
 
+def _with_copy_numbers(docs: DataFrame, packing: Packing) -> DataFrame:
+    """Tell the copies of a frequent row apart by ``copy``, so that they spread over all pools."""
+    merged = merge_frequent_copies(docs, "doc_id", packing.pool_docs)
+    firsts = f"explode(sequence(0, n_copies - 1, {_COPIES_PER_RUN})) AS first"
+    copies = f"explode(sequence(first, least(first + {_COPIES_PER_RUN}, n_copies) - 1)) AS copy"
+    numbered = (
+        merged.where("n_copies > 1")
+        .selectExpr("*", firsts)
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id", "text", "first")
+        .selectExpr("doc_id", "text", copies)
+    )
+    singles = merged.where("n_copies = 1").drop("n_copies")
+    return singles.unionByName(numbered, allowMissingColumns=True)
+
+
 def _encoded(
     batches: Iterator[pa.RecordBatch], encoder: CachingEncoder, end_id: int
 ) -> Iterator[tuple[int, int | None, np.ndarray]]:
@@ -158,7 +175,7 @@ def _encoded(
 
 
 def _pack_pool(members: Iterator[tuple], new_ids: Iterator[int], packing: Packing) -> Iterator:
-    """The pieces of one pool. Copies of a row share a pool, so it is taken in bounded parts."""
+    """The pieces of one pool. Its size is left to chance, so it is taken in bounded parts."""
     size = packing.capacity
     while True:
         rests, taken = [], 0

@@ -16,8 +16,9 @@ from tokenizers import Tokenizer
 from hemline.llm.packing import Packing, assemble_sequences, balance, pack_documents
 from hemline.llm.queries import packed_pieces, tokenizer_path
 from hemline.llm.tokenizing import CachingEncoder, TokenizerFile
+from hemline.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
-from tests.support import assert_same_rows, rows_of, table_rows
+from tests.support import assert_same_rows, rows_of, shuffled_rows, table_rows
 
 FRAGMENTS = [*"aZé1.,'s!😀\n\t\x1c\x85  　", " ", " ", "'ll", " the", "<|endoftext|>"]
 
@@ -122,6 +123,18 @@ def test_documents_can_be_put_together_again(spark, ids_of):
         assert list(ids[n_tokens:]) == [9] * (0 if n_tokens.bit_count() == 1 else 64 - n_tokens)
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_flood_of_one_row_spreads_over_the_tasks(spark, monkeypatch, hot_id):
+    monkeypatch.setattr("hemline.llm.packing._COPIES_PER_RUN", 700)
+    rows = [(n, f"text {n}") for n in range(500)] + [(hot_id, "the same again")] * 5000
+    docs = materialize(documents(spark, rows))
+    with shuffled_rows(spark) as stages:
+        pieces = rows_of(pack_documents(docs, tokenizer_path(), Packing(capacity=64, pool_docs=50)))
+    assert max(map(max, stages.values())) < len(rows) / 5
+    begun = Counter(piece["doc_id"] for piece in pieces if piece["start"] == 0)
+    assert begun == Counter(doc_id for doc_id, _ in rows)
+
+
 def test_checksums_are_those_of_the_tokenizers_ids(spark, small_dir, ids_of):
     pieces = rows_of(packed_pieces(spark, small_dir).orderBy("start"))
     by_document = defaultdict(list)
