@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hemline.llm import warc_records as records
-from hemline.llm.frames import join_side, text_or_empty
+from hemline.llm.frames import join_side, merge_frequent_copies, text_or_empty
 from hemline.llm.warc_records import DamagedArchive
 from hemline.sources.files import SUCCESS, Location
 from hemline.sources.workspace import materialize
@@ -39,6 +39,8 @@ _SORTED_URL_CHARS = 200
 _HEADER_BYTES = 500
 _SAMPLES_PER_SHARD = 32
 _READ_BATCH_BYTES = 8 << 20
+# Up to this many copies of a row are left for the task that writes it to skip.
+_MAX_SHUFFLED_COPIES = 256
 _FILES = pa.schema(
     [(name, pa.string()) for name in ("file", "sha256", "first_key", "last_key")]
     + [(name, pa.int64()) for name in ("shard", "n_pages", "n_bytes")]
@@ -81,9 +83,9 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
         raise FileExistsError(f"{folder} already holds an archive")
 
     payload = text_or_empty("html").cast("binary").alias("payload")
-    keyed = pages.select(F.col("page_id").cast("long"), "url", payload).withColumns(
-        {"key": _sort_key(), "payload_bytes": F.length("payload")}
-    )
+    pages = pages.select(F.col("page_id").cast("long"), "url", payload)
+    pages = merge_frequent_copies(pages, "page_id", _MAX_SHUFFLED_COPIES).drop("n_copies")
+    keyed = pages.withColumns({"key": _sort_key(), "payload_bytes": F.length("payload")})
     content = F.unhex(F.sha2("payload", 256))
     index = materialize(keyed.withColumn("content", content).drop("payload"))
     bounds = _range_bounds(index, layout)

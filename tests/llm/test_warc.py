@@ -10,8 +10,9 @@ import pytest
 
 from hemline.llm.queries import warc_round_trip
 from hemline.llm.warc import ArchiveLayout, read_manifest, read_warc, write_warc
+from hemline.sources.workspace import materialize
 from tests.llm.support import prose, with_clutter
-from tests.support import assert_same_rows, frame, rows_of, stated
+from tests.support import assert_same_rows, frame, rows_of, shuffled_rows, stated
 
 SMALL_FILES = ArchiveLayout(max_file_bytes=8_000, shard_bytes=60_000)
 
@@ -64,6 +65,15 @@ def test_every_page_comes_back_once(spark, archive):
     assert_same_rows(found, expected)
 
 
+def test_a_flood_of_one_page_is_merged_before_the_shuffle(spark, archive, tmp_path):
+    flooded = materialize(pages(spark, PAGES + [PAGES[0], PAGES[-1]] * 3000))
+    with shuffled_rows(spark) as stages:
+        write_warc(flooded, str(tmp_path), SMALL_FILES)
+    assert max(map(max, stages.values())) < 1000
+    found, expected = (read_warc(spark, folder).drop("file") for folder in (str(tmp_path), archive))
+    assert_same_rows(rows_of(found), rows_of(expected))
+
+
 def test_files_are_sorted_ranges_rolled_by_compressed_size(spark, archive):
     manifest, files = rows_of(read_manifest(spark, archive).orderBy("file")), files_of(archive)
     assert [entry["file"] for entry in manifest] == sorted(files)
