@@ -30,6 +30,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting of the session such as ``64MB``, in bytes."""
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return in_bytes(spark.conf.get(name))
+
+
 def tasks_for(*tables: DataFrame) -> int:
     """How many tasks suit these tables, where adaptive execution can't or shouldn't choose.
 
@@ -37,8 +43,7 @@ def tasks_for(*tables: DataFrame) -> int:
     and no more than it shuffles into.
     """
     spark, size = tables[0].sparkSession, sum(map(estimated_bytes, tables))
-    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    tiny = in_bytes(spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize"))
+    tiny = size_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
     busy = min(spark.sparkContext.defaultParallelism, size // tiny)
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(max(math.ceil(size / _BYTES_PER_TASK), busy, 1), most)

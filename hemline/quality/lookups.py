@@ -12,6 +12,7 @@ from hemline.functions.text import loose
 from hemline.operators.channels import CHANNELS
 from hemline.operators.exclusions import exclusion_key, with_exclusion_key
 from hemline.operators.relational import lookup_join, union_all
+from hemline.operators.spreading import aggregate_by
 from hemline.plans import repricing
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.sources.tables import Inputs, Tables
@@ -33,8 +34,9 @@ def repeated_keys(entries: DataFrame, *keys: str) -> DataFrame:
     """The keys that ``entries`` hold more than once, and whether their ``value`` differs."""
     value, n_values = F.col("value"), F.col("n_values")
     return (
-        entries.groupBy(*keys)
-        .agg(
+        aggregate_by(
+            entries.select(*keys, value),
+            keys,
             F.count("*").alias("n_rows"),
             F.count_if(value.isNull()).alias("n_missing"),
             F.count_distinct(value).alias("n_values"),
