@@ -85,9 +85,11 @@ def late_bookings(ledger: DataFrame) -> DataFrame:
     """Per pricing week and kind, the units and SKUs that were booked only after the week's end."""
     week = pricing_week(F.col("moved_at"))
     late = F.datediff(utc_day(F.col("booked_at")), week) >= 7
+    columns = ("sku", "kind", "qty", week.alias("week_start"), late.alias("late"))
+    keys = ("week_start", "kind", "sku")
     return (
-        counted_moves(ledger, "sku", "kind", "qty", week.alias("week_start"), late.alias("late"))
-        .groupBy("week_start", "kind", "sku")
+        counted_moves(ledger, *columns, together=keys)
+        .groupBy(*keys)
         .agg(F.sum("qty").alias("all"), sum_where(F.col("late"), F.col("qty")).alias("late"))
         .groupBy("week_start", "kind")
         .agg(

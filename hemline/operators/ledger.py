@@ -12,6 +12,7 @@ from hemline.functions.dates import utc_day, utc_midnight
 from hemline.functions.numeric import sum_where
 from hemline.operators.cover import MOVEMENT_DAYS
 from hemline.operators.relational import first_arrivals, lookup_join
+from hemline.operators.spreading import distinct_rows
 
 SALE = "sale"
 RETURN = "return"
@@ -32,15 +33,21 @@ def valid_moves(ledger: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
 
 
 def counted_moves(
-    ledger: DataFrame, *columns: str | Column, kinds: Sequence[str] = KINDS
+    ledger: DataFrame,
+    *columns: str | Column,
+    kinds: Sequence[str] = KINDS,
+    together: Sequence[str] = ("sku",),
 ) -> DataFrame:
     """``move_id`` and ``columns`` of each valid move, once.
 
     This is the one shuffle that carries every move, so it takes only what the caller asks for.
-    Each task drops the copies among its own rows first. A stream must be run in update mode.
+    Its tasks don't grow with the ledger, and keep ``together`` the moves that the caller will sum,
+    as far as they fit. A stream must be run in update mode.
     """
     moves = valid_moves(ledger, kinds).select("move_id", *columns)
-    return first_arrivals(moves) if ledger.isStreaming else moves.distinct()
+    if ledger.isStreaming:
+        return first_arrivals(moves)
+    return distinct_rows(moves, [name for name in together if name in moves.columns] or ["move_id"])
 
 
 def counted_sales(ledger: DataFrame, *columns: str | Column) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemline import Tables
+from hemline.analytics.trading import late_move_restatement
 from hemline.quality.lookups import lookup_key_conflicts
 from tests.support import (
     assert_same_rows,
@@ -76,3 +77,9 @@ def test_lookup_keys_are_counted_in_small_tasks(spark, large_dir):
     rows, most = run_outgrown(spark, lookup_key_conflicts, large_dir)
     assert_same_rows(rows, stated(large_dir, "lookup_key_conflicts"))
     assert most < N_ROWS / 10
+
+
+def test_late_moves_are_counted_once_in_small_tasks(spark, large_dir):
+    rows, most = run_outgrown(spark, late_move_restatement, large_dir)
+    assert_same_rows(rows, rows_of(late_move_restatement(spark, large_dir)))
+    assert most < N_ROWS / 10
