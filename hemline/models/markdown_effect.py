@@ -17,6 +17,7 @@ from hemline.functions.text import loose
 from hemline.operators.archive import near_runs, weekly_price_steps
 from hemline.operators.ledger import counted_sales
 from hemline.operators.relational import lookup_join
+from hemline.operators.spreading import spread_by
 from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import materialize
 
@@ -66,6 +67,7 @@ def weekly_panel(archive: DataFrame, ledger: DataFrame, feeds: DataFrame) -> Dat
         weekly_price_steps(archive.where(is_positive(F.col("pb_im_arc"))))
         .where(F.col("new_price") <= F.col("old_price"))
         .join(articles, "sku", "left")
+        .transform(spread_by, ["sku", "calc_date"], archive)
         .join(sales, ["sku", "calc_date"], "left")
         .fillna({"baseline_units": 0, "units": 0, "category": UNKNOWN_CATEGORY})
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hemline import Tables
 from hemline.analytics.trading import late_move_restatement
+from hemline.models.markdown_effect import markdown_causal_effect, weekly_panel
 from hemline.quality.lookups import lookup_key_conflicts
 from tests.support import (
     assert_same_rows,
@@ -83,3 +84,18 @@ def test_late_moves_are_counted_once_in_small_tasks(spark, large_dir):
     rows, most = run_outgrown(spark, late_move_restatement, large_dir)
     assert_same_rows(rows, rows_of(late_move_restatement(spark, large_dir)))
     assert most < N_ROWS / 10
+
+
+def test_markdown_effects_are_measured_in_small_tasks(spark, large_dir):
+    rows, most = run_outgrown(spark, markdown_causal_effect, large_dir)
+    assert_same_rows(rows, rows_of(markdown_causal_effect(spark, large_dir)), 1e-9)
+    assert most < N_ROWS / 4
+
+
+def test_prices_meet_their_sales_in_small_tasks(spark, large_dir):
+    tables = Tables(spark, large_dir)
+    with configured(spark, OUTGROWN):
+        panel = weekly_panel(tables["price_archive"], tables["stock_moves"], tables.feeds())
+        sizes = [row["count"] for row in panel.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 1000
