@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hemline import Tables
 from hemline.analytics.trading import late_move_restatement
 from hemline.models.markdown_effect import markdown_causal_effect, weekly_panel
+from hemline.models.markdown_plan import optimal_markdown_plan
 from hemline.quality.lookups import lookup_key_conflicts
 from tests.support import (
     assert_same_rows,
@@ -99,3 +100,9 @@ def test_prices_meet_their_sales_in_small_tasks(spark, large_dir):
         sizes = [row["count"] for row in panel.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000
     assert max(sizes) < 1000
+
+
+def test_markdowns_are_planned_in_small_tasks(spark, large_dir):
+    rows, most = run_outgrown(spark, optimal_markdown_plan, large_dir)
+    assert_same_rows(rows, rows_of(optimal_markdown_plan(spark, large_dir)), 1e-9)
+    assert most < N_ROWS / 4
