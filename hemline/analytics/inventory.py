@@ -162,4 +162,5 @@ def stockout_periods(
     """When each SKU was out of stock, so that its lost sales aren't taken for weak demand."""
     cutoff = utc_midnight(rules.calendar.run_date)
     ledger = Tables(spark, inputs)["stock_moves"].where(F.col("moved_at") < cutoff)
-    return empty_stretches(counted_moves(ledger, "sku", "kind", "qty", "moved_at"), cutoff)
+    moves = counted_moves(ledger, "sku", "kind", "qty", "moved_at", together=["sku", "moved_at"])
+    return empty_stretches(moves, cutoff)

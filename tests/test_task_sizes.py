@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemline import Tables
+from hemline.analytics.inventory import stockout_periods
 from hemline.analytics.trading import late_move_restatement
 from hemline.models.markdown_effect import markdown_causal_effect, weekly_panel
 from hemline.models.markdown_plan import optimal_markdown_plan
@@ -87,6 +88,12 @@ def test_late_moves_are_counted_once_in_small_tasks(spark, large_dir):
     assert most < N_ROWS / 10
 
 
+def test_stockouts_are_found_in_small_tasks(spark, large_dir):
+    rows, most = run_outgrown(spark, stockout_periods, large_dir)
+    assert_same_rows(rows, rows_of(stockout_periods(spark, large_dir)))
+    assert most < N_ROWS / 5
+
+
 def test_markdown_effects_are_measured_in_small_tasks(spark, large_dir):
     rows, most = run_outgrown(spark, markdown_causal_effect, large_dir)
     assert_same_rows(rows, rows_of(markdown_causal_effect(spark, large_dir)), 1e-9)
