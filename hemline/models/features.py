@@ -16,6 +16,7 @@ from hemline.functions.dates import utc_day, utc_midnight
 from hemline.functions.numeric import is_positive, sum_where
 from hemline.operators.archive import archived_prices
 from hemline.operators.ledger import RECEIPT, SALE, counted_moves, is_kind, stock_change
+from hemline.operators.spreading import spread_by
 from hemline.sources.workspace import materialize
 
 # The recent past, and the longest stretch over which a rate of sale is measured, in days.
@@ -75,6 +76,7 @@ def _pricing(archive: DataFrame, as_of: Column) -> DataFrame:
     log_price = F.log("pb_im_arc")
     return (
         archived_prices(archive.where(is_positive(F.col("pb_im_arc"))))
+        .transform(spread_by, ["sku"], archive)
         .withColumn("as_of", as_of)
         .where(F.datediff("as_of", "calc_date").between(0, _LOOKBACK_DAYS))
         .groupBy("sku", "as_of")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hemline import Tables
 from hemline.analytics.inventory import stockout_periods
 from hemline.analytics.trading import late_move_restatement
+from hemline.models.demand import demand_forecast
 from hemline.models.markdown_effect import markdown_causal_effect, weekly_panel
 from hemline.models.markdown_plan import optimal_markdown_plan
 from hemline.quality.lookups import lookup_key_conflicts
@@ -113,3 +114,9 @@ def test_markdowns_are_planned_in_small_tasks(spark, large_dir):
     rows, most = run_outgrown(spark, optimal_markdown_plan, large_dir)
     assert_same_rows(rows, rows_of(optimal_markdown_plan(spark, large_dir)), 1e-9)
     assert most < N_ROWS / 4
+
+
+def test_demand_is_forecast_in_small_tasks(spark, large_dir):
+    rows, most = run_outgrown(spark, demand_forecast, large_dir)
+    assert_same_rows(rows, rows_of(demand_forecast(spark, large_dir)), 1e-5)
+    assert most < N_ROWS / 4
