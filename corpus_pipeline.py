@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.llm.decontamination import decontaminate
-from hemline.llm.frames import read_table
+from hemline.llm.frames import read_table, small_batches
 from hemline.llm.jaccard_join import drop_near_duplicates
 from hemline.llm.line_dedup import dedup_lines
 from hemline.llm.packing import pack_documents
 from hemline.llm.queries import labelled_quality_model, tokenizer_path, with_checksums
 from hemline.operators.barriers import keep_where
-from hemline.sources.workspace import release, stored_result
+from hemline.sources.workspace import materialize, release, stored_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,17 +46,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a passage of the benchmark."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into the pieces of 1,024-token sequences, with their token ids."""
-    return with_checksums(pack_documents(docs, tokenizer_path()))
+    with small_batches(spark):
+        return with_checksums(materialize(pack_documents(docs, tokenizer_path())))
 
 
 STAGES = [

@@ -28,7 +28,8 @@ from hemline.llm.tokenizing import CachingEncoder, TokenizerFile
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
-_SLICE_BYTES = 3 << 20
+# Encoding a slice takes many times its size in working arrays.
+_SLICE_BYTES = 1 << 20
 _PIECES_PER_BATCH = 1000
 # A task takes several pools, so that its cache of encoded words pays off.
 _POOLS_PER_TASK = 12

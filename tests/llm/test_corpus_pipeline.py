@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from hemline.llm.arrays import text_slices
 from hemline.sources.workspace import materialize, shared_folder
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
 from tests.support import frame, rows_of
@@ -94,3 +95,18 @@ def test_empty_tables_give_no_pieces_and_only_the_result_stays_stored(spark, tmp
     before = shared_folder(spark).names_starting("hemline-work-")
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [], [])).isEmpty()
     assert len(shared_folder(spark).names_starting("hemline-work-")) == len(before) + 1
+
+
+def test_packing_holds_only_a_few_megabytes_of_text_at_a_time(spark, monkeypatch, tmp_path):
+    def checked_slices(batches, max_bytes):
+        for batch in batches:
+            if batch.nbytes > 5 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from text_slices([batch], max_bytes)
+
+    monkeypatch.setattr("hemline.llm.packing.text_slices", checked_slices)
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat(' word', 5000) AS text")
+    settings = spark.conf.getAll
+    pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert pieces.selectExpr("sum(length)").first()[0] == 400 * 5001
+    assert spark.conf.getAll == settings
