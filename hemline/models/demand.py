@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -92,8 +92,7 @@ def risk_of_no_sale(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Scor
         estimator, rated = UNFITTED, current.withColumn("risk", F.exp(-F.col("sale_rate")))
     else:
         model = LogisticRegression(regParam=1e-2, maxIter=25).fit(training)
-        rated = model.transform(current).withColumn("risk", vector_to_array("probability")[1])
-        estimator = "logistic regression"
+        estimator, rated = "logistic regression", current.withColumn("risk", _probability(model))
     rated = rated.withColumn("risk", F.round("risk", _DECIMALS))
 
     errors = rated.agg(
@@ -107,6 +106,18 @@ def risk_of_no_sale(ledger: DataFrame, archive: DataFrame, cutoff: date) -> Scor
     return Scored(risks, {"estimator": estimator, **errors.asDict(), "area_under_roc": area})
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's probability of label 1, from its coefficients.
+
+    ``transform`` would send the training summary to the tasks, and with it the session, which can't
+    be serialized once any job has observed metrics in it.
+    """
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+    margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept
+    return 1.0 / (1.0 + F.exp(-margin))
+
+
 def slow_seller_risk(
     spark: SparkSession,
     inputs: Inputs,

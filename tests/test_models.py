@@ -7,6 +7,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from hemline.models.demand import UNFITTED, demand_forecast, slow_seller_risk
 from hemline.models.retail_prices import retail_price_imputation
@@ -124,6 +126,13 @@ def test_any_number_of_training_rows_is_fitted(spark, inputs, output_dir, n_skus
     assert stored_scores(output_dir, "demand_forecast")["estimator"] == "ridge regression"
 
 
+def test_the_risk_is_rated_in_a_session_that_has_observed_metrics(spark, small_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    risks = rows_of(slow_seller_risk(session, small_dir))
+    assert risks and all(0 <= row["risk"] <= 1 for row in risks)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "typical_dir", "awkward_dir"])
 def test_segments_are_tight_and_hold_their_nearest_rows(spark, request, tables):
     result = sku_segments(spark, request.getfixturevalue(tables)).toPandas()
