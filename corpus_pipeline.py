@@ -27,7 +27,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     If none of the documents is labelled as good there is nothing to learn from, and all stay.
     """
-    return labelled_quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
+    with small_batches(spark):
+        model = labelled_quality_model(docs, read_table(spark, sf_dir, "labels"))
+        return materialize(model.keep_good(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

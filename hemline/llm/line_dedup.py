@@ -6,6 +6,10 @@
 3. A line that this leaves outside the central line's component is held against the bucket's other
    lines, in tiles. A bitmap rules out most such pairs inside the join, and never a similar one.
 4. Union-find makes components of the verified links, and each keeps its first occurrence.
+
+A table with a row for each repeated line or shared bucket is never marked for broadcast, since one
+process would have to hold it. The corpus passes a Bloom filter of its keys instead, so that only
+the rows that may match are stored and shuffled.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from hemline.llm.frames import broadcast_if_small, join_side
 from hemline.llm.union_find import connected_components, with_root
 from hemline.operators.barriers import keep_where
 from hemline.operators.relational import union_all
+from hemline.operators.screens import mark_possible
 from hemline.sources.workspace import materialize, stored_result
 
 # Shingles are hashed this power of two to a row, which spares most updates of the aggregate.
@@ -99,27 +104,30 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     distinct = lines.groupBy("key").agg(F.min("line").alias("line"), F.count("*").alias("n_copies"))
     banded = materialize(_band_buckets(distinct, similarity))
     entries = banded.select("key", "outline", F.explode("buckets").alias("bucket"))
-    shared = join_side(entries.groupBy("bucket").count().where("count > 1"))
+    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    entries = mark_possible(entries, shared, "bucket", "shared").where("shared").drop("shared")
     members = materialize(entries.join(shared, "bucket"))
     # A line that lies in many large buckets is close to many others.
-    suspects = union_all([members, banded.where("n_copies > 1").select("key")])
-    suspects = join_side(suspects.groupBy("key").agg(F.sum("count").alias("centrality")))
+    centralities = materialize(members.groupBy("key").agg(F.sum("count").alias("centrality")))
+    suspects = union_all([centralities, banded.where("n_copies > 1").select("key")])
+    # A line that passes by chance has one place and no link, so it stays.
+    lines = mark_possible(lines, suspects, "key", "suspect").where("suspect")
     places = materialize(
-        lines.join(suspects, "key").select(
+        mark_possible(lines, centralities, "key", "member").select(
             "document",
             "line_no",
             F.octet_length("line").alias("n_bytes"),
             "key",
             F.xxhash64(F.lit(1), "line").alias("check"),
-            F.when(F.col("centrality").isNotNull(), _wide("line")).alias("wide"),
+            F.when(F.col("member"), _wide("line")).alias("wide"),
         )
     )
     searched = places.where("wide IS NOT NULL").groupBy("key")
     searched = searched.agg(F.min(F.struct("check", "wide")).alias("text"))
     texts = materialize(searched.select("key", "text.*"))
-    roots = _roots(members.join(suspects, "key"), texts, similarity)
+    roots = _roots(members, centralities, texts, similarity)
     roots = roots.select(F.explode(F.array("node", "root")).alias("key"), "root").distinct()
-    roots = join_side(roots.join(texts.select("key", "check"), "key"))
+    roots = materialize(roots.join(texts.select("key", "check"), "key"))
 
     component = {"key": F.coalesce("root", "key"), "check": F.nvl2("root", F.lit(0), "check")}
     places = places.join(roots, list(component), "left").withColumns(component)
@@ -129,7 +137,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         .agg(F.min(place).alias("first"), F.count("*").alias("n_places"))
         .where("n_places > 1")
     )
-    repeats = places.join(join_side(firsts, 48), list(component)).where(place != F.col("first"))
+    repeats = places.join(materialize(firsts), list(component)).where(place != F.col("first"))
     return repeats.select("document", "line_no", "n_bytes", "first")
 
 
@@ -147,13 +155,16 @@ def _remnants(repeats: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _roots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _roots(
+    members: DataFrame, centralities: DataFrame, texts: DataFrame, similarity: LineSimilarity
+) -> DataFrame:
     """The components of the verified links among the members of each bucket."""
     most_central = F.max(F.struct("centrality", "key", "outline"))
-    leaders = members.groupBy("bucket").agg(
+    ranked = members.join(centralities, "key")
+    leaders = ranked.groupBy("bucket").agg(
         most_central["key"].alias("leader"), most_central["outline"].alias("leader_outline")
     )
-    members = members.join(join_side(leaders), "bucket").where("key != leader")
+    members = members.join(materialize(leaders), "bucket").where("key != leader")
     led = members.where(_agree("outline", "leader_outline", similarity)).select("key", "leader")
     roots = connected_components(_verified(led, texts, similarity))
     # In a bucket of two, the only pair has been compared.

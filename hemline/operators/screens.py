@@ -44,12 +44,17 @@ class KeyScreen:
         blocks = _located(keys, key, n_blocks).groupBy("_block").agg(*words)
         return cls(key, n_blocks, materialize(blocks))
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that pass, and the others. Neither is shuffled."""
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether each row passes as ``name``, without a shuffle."""
         all_set = " AND ".join(f"_word_{word} & {_bit(word)} != 0" for word in range(_WORDS))
         passes = F.col(self.key).isNotNull() & F.expr(f"coalesce({all_set}, false)")
         located = _located(rows, self.key, self.n_blocks)
         probed = located.join(F.broadcast(self.blocks), "_block", "left")
+        return probed.select(*rows.columns, passes.alias(name))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass, and the others. Neither is shuffled."""
+        probed, passes = self.mark(rows, "_passes"), F.col("_passes")
         return probed.where(passes).select(rows.columns), probed.where(~passes).select(rows.columns)
 
     def left_join(self, rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -61,6 +66,17 @@ class KeyScreen:
         return union_all([lookup_join(possible, lookup, self.key), unmatched])
 
 
+def mark_possible(rows: DataFrame, stored: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``, true for each row whose ``key`` is in ``stored`` and perhaps for a few others.
+
+    Keys that are too many for a screen are joined by a shuffle.
+    """
+    if screen := KeyScreen.of(stored, key):
+        return screen.mark(rows, name)
+    listed = stored.select(key).distinct().withColumn(name, F.lit(True))
+    return lookup_join(rows, listed, key).fillna({name: False})
+
+
 def outgrows_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark expects ``lookup`` to be too large to broadcast, and would plan a shuffle."""
     settings = lookup.sparkSession._jsparkSession.sessionState().conf()

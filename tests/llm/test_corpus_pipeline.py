@@ -110,3 +110,16 @@ def test_packing_holds_only_a_few_megabytes_of_text_at_a_time(spark, monkeypatch
     pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
     assert pieces.selectExpr("sum(length)").first()[0] == 400 * 5001
     assert spark.conf.getAll == settings
+
+
+def test_the_classifier_holds_only_a_few_megabytes_of_text_at_a_time(spark, monkeypatch, tmp_path):
+    def checked_slices(batches, max_bytes):
+        if (n_bytes := sum(batch.nbytes for batch in batches)) > 5 << 20:
+            raise MemoryError(f"a batch of {n_bytes} bytes")
+        return text_slices(batches, max_bytes)
+
+    monkeypatch.setattr("hemline.llm.quality_classifier.text_slices", checked_slices)
+    ids = spark.range(400, numPartitions=1)
+    docs = ids.selectExpr("id AS doc_id", "repeat(' word', 5000) || id AS text")
+    folder = write_inputs(spark, tmp_path, [], [], [])
+    assert corpus_pipeline.keep_good_documents(spark, docs, folder).count() == 400

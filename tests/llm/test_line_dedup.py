@@ -8,6 +8,7 @@ import pytest
 
 from hemline.llm import frames
 from hemline.llm.line_dedup import LineSimilarity, dedup_lines
+from hemline.operators import screens
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -16,7 +17,14 @@ from tests.llm.support import (
     with_clutter,
     with_new_words,
 )
-from tests.support import assert_native, assert_same_rows, configured, executed_operators, rows_of
+from tests.support import (
+    assert_native,
+    assert_same_rows,
+    broadcast_rows,
+    configured,
+    executed_operators,
+    rows_of,
+)
 
 
 def shingles(line):
@@ -112,5 +120,24 @@ def test_the_remnant_of_a_near_copy_goes_and_a_short_text_with_a_long_footer_sta
     assert {row["doc_id"]: row["n_removed"] for row in rows_of(cleaned)} == {0: 0, 2: 1, 3: 9}
 
 
+@pytest.mark.parametrize("screen_bytes", [screens.MAX_SCREEN_BYTES, 0])
+def test_repeated_lines_and_their_buckets_are_not_broadcast(spark, monkeypatch, screen_bytes):
+    """Each document has 200 lines of its own, a copy of 100 of them and a near copy of 10."""
+    draw, n_docs = random.Random(41), 20
+    own = [
+        ["".join(draw.choices(ascii_lowercase, k=60)) for _ in range(200)] for _ in range(n_docs)
+    ]
+    texts = ([*lines, *lines[:100], *(line[:-1] for line in lines[-10:])] for lines in own)
+    docs = documents(spark, enumerate(map("\n".join, texts)))
+
+    monkeypatch.setattr(screens, "MAX_SCREEN_BYTES", screen_bytes)
+    only_if_marked = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, only_if_marked), broadcast_rows(spark) as sizes:
+        found = rows_of(dedup_lines(docs))
+    left = enumerate(map("\n".join, own))
+    assert_same_rows(found, [{"doc_id": n, "text": text, "n_removed": 110} for n, text in left])
+    assert max(sizes) <= 10 * n_docs
+
+
 def test_no_documents_give_none(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()

@@ -151,6 +151,28 @@ def shuffled_rows(spark: SparkSession) -> Iterator[dict[int, list[int]]]:
         yield stages
 
 
+@contextmanager
+def broadcast_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that ends up with the number of rows of each table that the block has broadcast."""
+    counters, sizes = set(), []
+
+    def find_counters(node: dict) -> None:
+        if node["nodeName"] == "BroadcastExchange":
+            metrics = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+            counters.add(metrics["number of output rows"])
+        for child in node["children"]:
+            find_counters(child)
+
+    def read_line(line: str) -> None:
+        event = json.loads(line)
+        if "sparkPlanInfo" in event:
+            find_counters(event["sparkPlanInfo"])
+        sizes.extend(n for counter, n in event.get("accumUpdates", ()) if counter in counters)
+
+    with _event_log(spark, read_line):
+        yield sizes
+
+
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
     """A counter that ends up with the block's ``jobs``, and its tasks' ``rows_read`` from files."""
