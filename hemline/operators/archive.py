@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hemline.operators.barriers import keep_where
 from hemline.operators.channels import ARCHIVED_PRICES, CHANNELS, IM
+from hemline.operators.spreading import aggregate_by, spread_by
 
 
 def to_archive(catalog: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def to_archive(catalog: DataFrame) -> DataFrame:
 def archived_prices(archive: DataFrame) -> DataFrame:
     """One row per SKU and run, with the greatest of any repeated prices."""
     greatest = [F.max(price).alias(price) for price in ARCHIVED_PRICES]
-    return archive.where(F.col("sku").isNotNull()).groupBy("sku", "calc_date").agg(*greatest)
+    return aggregate_by(archive.where(F.col("sku").isNotNull()), ["sku", "calc_date"], *greatest)
 
 
 def weekly_price_steps(archive: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def weekly_price_steps(archive: DataFrame) -> DataFrame:
     price = F.col(IM.archived_price)
     return (
         archived_prices(archive.where(price > 0))
+        .transform(spread_by, ["sku"], archive)
         .withColumn("old_price", F.max(price).over(week_before))
         .where(F.col("old_price").isNotNull())
         .select("sku", "calc_date", "old_price", price.alias("new_price"))

@@ -9,6 +9,7 @@ from hemline.analytics.trading import late_move_restatement
 from hemline.models.demand import demand_forecast
 from hemline.models.markdown_effect import markdown_causal_effect, weekly_panel
 from hemline.models.markdown_plan import optimal_markdown_plan
+from hemline.operators.archive import weekly_price_steps
 from hemline.quality.lookups import lookup_key_conflicts
 from tests.support import (
     assert_same_rows,
@@ -110,6 +111,23 @@ def test_prices_meet_their_sales_in_small_tasks(spark, large_dir):
     assert max(sizes) < 1000
 
 
+def test_price_steps_are_found_in_small_tasks(spark, empty_dir):
+    """Every SKU is cut by 10 twice. Half of the archive are lower repeats of one price."""
+    numbers = spark.range(N_ROWS, numPartitions=4)
+    prices = numbers.selectExpr(
+        "string(id div 3) AS sku",
+        "date_add(date'2026-01-06', int(id % 3 * 7)) AS calc_date",
+        "double(100 - id % 3 * 10) AS pb_im_arc",
+    ).union(numbers.selectExpr("'0'", "date'2026-01-06'", "double(id % 50)"))
+    archive = Tables(spark, empty_dir)["price_archive"].unionByName(prices, True)
+    with configured(spark, OUTGROWN), shuffled_rows(spark) as stages:
+        rows = rows_of(weekly_price_steps(archive))
+    steps = sorted((int(row["sku"]), row["old_price"], row["new_price"]) for row in rows)
+    assert steps == [(sku, old, old - 10) for sku in range(N_ROWS // 3) for old in (90, 100)]
+    # With tasks this small, a tenth of the rows is drawn to look for frequent keys.
+    assert max(map(max, stages.values())) < N_ROWS / 8
+
+
 def test_markdowns_are_planned_in_small_tasks(spark, large_dir):
     rows, most = run_outgrown(spark, optimal_markdown_plan, large_dir)
     assert_same_rows(rows, rows_of(optimal_markdown_plan(spark, large_dir)), 1e-9)
