@@ -15,6 +15,7 @@ from hemline.sources.workspace import materialize
 MAX_BROADCAST_BYTES = 48 << 20
 # What a row of a few numbers takes in a broadcast hash table.
 _ROW_BYTES = 96
+_HASHES_PER_PART = 1 << 15
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
@@ -90,6 +91,29 @@ def merge_frequent_copies(rows: DataFrame, key: str, max_rows: int) -> DataFrame
     return others.unionByName(merged.agg(F.count("*").alias("n_copies")))
 
 
+def repeated_hashes(stored: DataFrame, name: str, n_rows: int) -> DataFrame:
+    """Each hash in the column ``name`` that occurs more than once in ``n_rows``, and its ``count``.
+
+    Hashes that rarely repeat don't shrink before a shuffle, so they cross it as arrays, one for
+    each part of their range. In a sorted part, repeats are neighbours. A part that frequent hashes
+    overfill is counted by rows instead, which combines them where they are read. Nulls don't count.
+    """
+    hashes = stored.select(name, F.pmod(name, n_rows // _HASHES_PER_PART + 1).alias("part"))
+    sizes = hashes.groupBy("part").agg(F.count(name).alias("size"))
+    overfull = sizes.where(F.col("size") > 2 * _HASHES_PER_PART).collect()
+    is_overfull = F.col("part").isin([row["part"] for row in overfull])
+    repeated = (
+        hashes.where(~is_overfull)
+        .groupBy("part")
+        .agg(F.sort_array(F.collect_list(name)).alias("in_order"))
+        .select("in_order", F.posexplode("in_order").alias("place", name))
+        .where(F.col(name) == F.get("in_order", F.col("place") + 1))
+        .groupBy(name)
+        .agg((F.count("*") + 1).alias("count"))
+    )
+    return repeated.union(hashes.where(is_overfull).groupBy(name).count().where("count > 1"))
+
+
 def with_positions(stored: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the rows of each group from 0 as ``position``. A large group spans many tasks.
 

@@ -15,6 +15,7 @@ the rows that may match are stored and shuffled.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemline.functions.iteration import pipe
-from hemline.llm.frames import broadcast_if_small, join_side
+from hemline.llm.frames import broadcast_if_small, join_side, repeated_hashes
 from hemline.llm.union_find import connected_components, with_root
 from hemline.operators.barriers import keep_where
 from hemline.operators.relational import union_all
@@ -31,10 +32,10 @@ from hemline.operators.screens import mark_possible
 from hemline.sources.workspace import materialize, stored_result
 
 # Shingles are hashed this power of two to a row, which spares most updates of the aggregate.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 # An outline keeps two bits of each of this many places of a signature.
 _OUTLINED = 32
-_BITMAP_WORDS = 32
+_BITMAP_WORDS, _FOLDED_WORDS = 32, 4
 _PADDING = " \t\r"
 
 
@@ -102,32 +103,33 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         .withColumn("key", F.xxhash64("line"))
     )
     distinct = lines.groupBy("key").agg(F.min("line").alias("line"), F.count("*").alias("n_copies"))
-    banded = materialize(_band_buckets(distinct, similarity))
-    entries = banded.select("key", "outline", F.explode("buckets").alias("bucket"))
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    banded = _store(_band_buckets(distinct, similarity))
+    buckets = F.array(*(f"bucket_{band}" for band in range(similarity.bands)))
+    entries = banded.select("key", "outline", F.explode(buckets).alias("bucket"))
+    shared = _store(repeated_hashes(entries, "bucket", similarity.bands * banded.count()))
     entries = mark_possible(entries, shared, "bucket", "shared").where("shared").drop("shared")
-    members = materialize(entries.join(shared, "bucket"))
+    members = _store(entries.join(shared, "bucket"))
     # A line that lies in many large buckets is close to many others.
-    centralities = materialize(members.groupBy("key").agg(F.sum("count").alias("centrality")))
+    centralities = _store(members.groupBy("key").agg(F.sum("count").alias("centrality")))
     suspects = union_all([centralities, banded.where("n_copies > 1").select("key")])
     # A line that passes by chance has one place and no link, so it stays.
     lines = mark_possible(lines, suspects, "key", "suspect").where("suspect")
-    places = materialize(
+    places = _store(
         mark_possible(lines, centralities, "key", "member").select(
             "document",
             "line_no",
             F.octet_length("line").alias("n_bytes"),
             "key",
             F.xxhash64(F.lit(1), "line").alias("check"),
-            F.when(F.col("member"), _wide("line")).alias("wide"),
+            F.when(F.col("member"), F.col("line")).alias("line"),
         )
     )
-    searched = places.where("wide IS NOT NULL").groupBy("key")
-    searched = searched.agg(F.min(F.struct("check", "wide")).alias("text"))
-    texts = materialize(searched.select("key", "text.*"))
+    searched = places.where("line IS NOT NULL").groupBy("key")
+    searched = searched.agg(F.min(F.struct("check", "line")).alias("text"))
+    texts = _store(searched.select("key", "text.check", _wide("text.line").alias("wide")))
     roots = _roots(members, centralities, texts, similarity)
     roots = roots.select(F.explode(F.array("node", "root")).alias("key"), "root").distinct()
-    roots = materialize(roots.join(texts.select("key", "check"), "key"))
+    roots = _store(roots.join(texts.select("key", "check"), "key"))
 
     component = {"key": F.coalesce("root", "key"), "check": F.nvl2("root", F.lit(0), "check")}
     places = places.join(roots, list(component), "left").withColumns(component)
@@ -137,7 +139,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
         .agg(F.min(place).alias("first"), F.count("*").alias("n_places"))
         .where("n_places > 1")
     )
-    repeats = places.join(materialize(firsts), list(component)).where(place != F.col("first"))
+    repeats = places.join(_store(firsts), list(component)).where(place != F.col("first"))
     return repeats.select("document", "line_no", "n_bytes", "first")
 
 
@@ -164,13 +166,13 @@ def _roots(
     leaders = ranked.groupBy("bucket").agg(
         most_central["key"].alias("leader"), most_central["outline"].alias("leader_outline")
     )
-    members = members.join(materialize(leaders), "bucket").where("key != leader")
+    members = members.join(_store(leaders), "bucket").where("key != leader")
     led = members.where(_agree("outline", "leader_outline", similarity)).select("key", "leader")
     roots = connected_components(_verified(led, texts, similarity))
     # In a bucket of two, the only pair has been compared.
     members = members.where("count > 2")
-    others = _unsettled_pairs(members, broadcast_if_small(roots), texts, similarity)
-    return connected_components(_verified(others, texts, similarity), roots)
+    further = _further_links(members, broadcast_if_small(roots), texts, similarity)
+    return connected_components(further, roots)
 
 
 def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -180,6 +182,9 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     front. The bytes are independent, so even a few shingles are ordered independently by each.
     Rotations also spare the overflow checks that Spark wraps around every sum and product. The
     lines come partitioned by key, so the signatures need no shuffle of their own.
+
+    The shingles are columns that can't be null, and the aggregate hashes them itself. Columns and
+    null flags become arguments of generated methods, which the JVM doesn't optimise beyond fifty.
     """
     width, n_permutations = 2 * similarity.shingle_chars, similarity.bands * similarity.band_rows
     places = range(_SHINGLES_PER_ROW)
@@ -188,35 +193,30 @@ def _band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # 160,000 are. Starting from there, few comparisons go the way that a processor doesn't expect.
     share = "least(24D / last, 0.999999)"
     shingles = (
-        lines.select("key", "n_copies", _wide("line").alias("wide"))
+        lines.select("key", "n_copies", F.coalesce(_wide("line"), F.lit(b"")).alias("wide"))
         .withColumn("last", _last_start("wide", width))
         .withColumn("ceiling", F.expr(f"ifnull(bigint(({share} - 0.5) * {2.0**64}), 0)"))
         .withColumn("offset", F.explode(offsets))
     )
-    hashed = [f"substring(wide, least(offset | {2 * n + 1}, last), {width})" for n in places]
-    for number in range(math.ceil(n_permutations / 8)):
-        names = [f"hash_{number}_{n}" for n in places]
-        hashes = (f"xxhash64({value}) AS {name}" for value, name in zip(hashed, names))
-        shingles, hashed = shingles.selectExpr("*", *hashes), names
+    cuts = (f"substring(wide, least(offset | {2 * n + 1}, last), {width})" for n in places)
+    shingles = shingles.selectExpr("*", *(f"{cut} AS shingle_{n}" for n, cut in enumerate(cuts)))
 
-    def minimum(permutation: int) -> str:
+    def minimum(permutation: int) -> Column:
         number, byte = divmod(permutation, 8)
-        rotated = (
-            f"shiftleft({name}, {8 * byte}) | shiftrightunsigned({name}, {64 - 8 * byte})"
-            for name in (f"hash_{number}_{n}" for n in places)
-        )
-        return "min(least(ceiling, {}))".format(", ".join(rotated))
-
-    bands = (range(band, n_permutations, similarity.bands) for band in range(similarity.bands))
-    buckets = ("xxhash64({})".format(", ".join(map(minimum, band))) for band in bands)
-    outline = (
-        f"shiftleft(xxhash64({minimum(permutation)}) & 3, {2 * permutation})"
-        for permutation in range(min(n_permutations, _OUTLINED))
-    )
-    return shingles.groupBy("key", "n_copies").agg(
-        F.array(*map(F.expr, buckets)).alias("buckets"),
-        F.expr(" | ".join(outline)).alias("outline"),
+        hashes = ["xxhash64(" * number + f"xxhash64(shingle_{n})" + ")" * number for n in places]
+        left, right = 8 * byte, 64 - 8 * byte
+        rotated = (f"shiftleft({x}, {left}) | shiftrightunsigned({x}, {right})" for x in hashes)
+        return F.expr("min(least(ceiling, {}))".format(", ".join(rotated if byte else hashes)))
+
+    names = [f"minimum_{permutation}" for permutation in range(n_permutations)]
+    minima = (minimum(permutation).alias(name) for permutation, name in enumerate(names))
+    signatures = shingles.groupBy("key", "n_copies").agg(*minima)
+    buckets = (
+        F.xxhash64(*names[band :: similarity.bands]).alias(f"bucket_{band}")
+        for band in range(similarity.bands)
     )
+    bits = (f"shiftleft(xxhash64({name}) & 3, {2 * n})" for n, name in enumerate(names[:_OUTLINED]))
+    return signatures.select("key", "n_copies", *buckets, F.expr(" | ".join(bits)).alias("outline"))
 
 
 def _agree(outline: str, other: str, similarity: LineSimilarity) -> str:
@@ -234,8 +234,8 @@ def _agree(outline: str, other: str, similarity: LineSimilarity) -> str:
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs of keys whose lines have the required Jaccard similarity.
 
-    It is ``(size - lost) / (size + gained)``. Each term starts at its most hopeful bound, and is
-    counted exactly only for the pairs that are still alike.
+    A union keeps its order, so a mark behind the first line's shingles shows how many they are.
+    The second line's are taken to be distinct, and counted only for the pairs that are still alike.
     """
     wide = texts.select("key", "wide")
     candidates = (
@@ -244,27 +244,25 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
         .join(wide.toDF("one", "before"), "one")
         .join(wide.toDF("other", "after"), "other")
         .withColumns({name: _shingles(name, similarity) for name in ("before", "after")})
-        .withColumns({"size": F.size("before").cast("long"), "gained": F.lit(0)})
+        .withColumn("united", F.expr("array_union(array_append(before, 0L), after)"))
+        .withColumn("n_united", F.size("united").cast("long") - 1)
+        .withColumn("n_before", F.array_position("united", 0) - 1)
     )
-    sets = {
-        "lost": F.array_except("before", "after"),
-        "gained": F.array_except("after", "before"),
-        "size": F.array_distinct("before"),
-    }
-    alike = F.expr(f"100 * (size - lost) >= {similarity.min_percent} * (size + gained)")
-    for term, shingles in sets.items():
-        candidates = keep_where(candidates.withColumn(term, F.size(shingles).cast("long")), alike)
+    alike = F.expr(f"100 * (n_before + n_after - n_united) >= {similarity.min_percent} * n_united")
+    for shingles in (F.col("after"), F.array_distinct("after")):
+        candidates = keep_where(candidates.withColumn("n_after", F.size(shingles)), alike)
     return candidates.select("one", "other")
 
 
-def _unsettled_pairs(
+def _further_links(
     members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """The pairs within a bucket that could still join two components.
+    """The verified pairs within a bucket that join two components.
 
     Each shingle flips one bit of its line's bitmap. Two lines then differ in at least as many
-    shingles as their bitmaps differ in bits, which bounds their similarity from above. A pair that
-    shares several buckets is taken from the first of them only.
+    shingles as their bitmaps differ in bits, which bounds their similarity from above. That also
+    holds for bitmaps folded into a few words, which are compared first. A pair that shares several
+    buckets is taken from the first of them only.
 
     A crowded bucket is a grid of tiles, with its strays dealt over the rows and all its lines over
     the columns. Each pair meets in one tile, and no task gets the whole bucket.
@@ -276,20 +274,28 @@ def _unsettled_pairs(
     )
     mixed = members.where("stray").groupBy("bucket").count()
     mixed = join_side(mixed.select("bucket", n_tiles.alias("n_rows")))
-    members = materialize(members.join(mixed, "bucket"))
+    members = _store(members.join(mixed, "bucket"))
     buckets = members.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
     buckets = join_side(buckets, 8 * similarity.bands)
-    sketches = _sketches(texts.join(buckets, "key", "left_semi"), similarity)
+    texts = _store(texts.join(buckets, "key", "left_semi"))
+    sketches = _sketches(texts, similarity)
     sketched = members.join(join_side(sketches, 8 * _BITMAP_WORDS), "key").join(buckets, "key")
     # No number is null, and a join that knows so skips those tests for every pair.
     sketched = sketched.fillna(0)
+    words = [f"word_{n}" for n in range(_BITMAP_WORDS)]
+    folds = {f"fold_{n}": F.expr(" ^ ".join(words[n::_FOLDED_WORDS])) for n in range(_FOLDED_WORDS)}
+    # The join reads every column for every pair, but a struct's fields only when it needs them.
+    sketched = sketched.withColumns({**folds, "bitmap": F.struct(*words)}).drop(*words)
+
+    def close_in(names: Iterable[str]) -> str:
+        differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in names)
+        return f"""{100 + similarity.min_percent} * greatest(abs(a.size - b.size), {differing})
+            <= {100 - similarity.min_percent} * (a.size + b.size)"""
 
-    differing = " + ".join(f"bit_count(a.word_{n} ^ b.word_{n})" for n in range(_BITMAP_WORDS))
     may_link = F.expr(
         f"""a.bucket = b.bucket AND a.tile = b.tile
         AND a.root != b.root AND (NOT b.stray OR a.key < b.key)
-        AND {100 + similarity.min_percent} * greatest(abs(a.size - b.size), {differing})
-            <= {100 - similarity.min_percent} * (a.size + b.size)
+        AND {close_in(folds)} AND {close_in(f"bitmap.{word}" for word in words)}
         AND a.bucket <= array_min(array_intersect(a.buckets, b.buckets))"""
     )
     n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
@@ -298,7 +304,7 @@ def _unsettled_pairs(
     own_column = F.sequence(F.pmod("key", n_columns), n_rows * n_columns - 1, n_columns)
     strays = sketched.where("stray").withColumn("tile", F.explode(own_row)).alias("a")
     others = sketched.withColumn("tile", F.explode(own_column)).alias("b")
-    return strays.join(others, may_link).select("a.key", "b.key")
+    return _verified(strays.join(others, may_link).select("a.key", "b.key"), texts, similarity)
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -314,6 +320,11 @@ def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return words.groupBy("key").agg(F.sum("n").alias("size"), *map(F.expr, columns))
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    """Materialize a table that is mostly hashes, which no dictionary makes smaller."""
+    return materialize(rows, dictionary=False)
+
+
 def _document() -> Column:
     text = F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("n_bytes")
     return F.struct("doc_id", *text).alias("document")

@@ -65,11 +65,12 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return shared_folder(spark) / f"hemline-output-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
+def materialize(rows: DataFrame, *partitions: str, dictionary: bool = True) -> DataFrame:
     """Compute ``rows`` now and return them from a table that survives the loss of any executor.
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the optimizer its
-    size. It lasts until it is released, or else until the application ends.
+    size. It lasts until it is released, or else until the application ends. Values that rarely
+    repeat are written faster without a ``dictionary``.
     """
     spark = rows.sparkSession
     location = shared_folder(spark) / f"hemline-work-{uuid4().hex}"
@@ -77,7 +78,8 @@ def materialize(rows: DataFrame, *partitions: str) -> DataFrame:
     folder.remove_at_exit()
     _WORKING_FOLDERS.get([]).append(folder)
     table = (location / "rows").path
-    rows.write.options(**FILE_LIMIT).partitionBy(*partitions).parquet(table)
+    encoding = {} if dictionary else {"parquet.enable.dictionary": "false"}
+    rows.write.options(**FILE_LIMIT, **encoding).partitionBy(*partitions).parquet(table)
     stored = spark.read.schema(rows.schema).parquet(table)
     _TABLE_FOLDERS[stored] = folder
     return stored

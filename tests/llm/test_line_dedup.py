@@ -1,6 +1,7 @@
 """Line deduplication removes what comparing every pair of lines would remove."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -24,6 +25,7 @@ from tests.support import (
     configured,
     executed_operators,
     rows_of,
+    shuffled_rows,
 )
 
 
@@ -139,5 +141,45 @@ def test_repeated_lines_and_their_buckets_are_not_broadcast(spark, monkeypatch,
     assert max(sizes) <= 10 * n_docs
 
 
+def test_unrelated_lines_are_not_shuffled_again_for_each_band(spark):
+    draw, n_docs, n_lines = random.Random(50), 20, 200
+    lines = ["".join(draw.choices(ascii_lowercase, k=40)) for _ in range(n_docs * n_lines)]
+    docs = documents(spark, [(n, "\n".join(lines[n::n_docs])) for n in range(n_docs)])
+    with shuffled_rows(spark) as stages:
+        found = rows_of(dedup_lines(docs))
+    assert [row["n_removed"] for row in found] == [0] * n_docs
+    assert sum(map(sum, stages.values())) < 2 * len(lines)
+
+
+def test_repeated_hashes_are_counted_exactly_beside_a_flood_of_one(spark, monkeypatch):
+    draw = random.Random(51)
+    hashes = [draw.getrandbits(64) - (1 << 63) for _ in range(1000)]
+    hashes += [*draw.choices(hashes, k=300), *[hashes[0]] * 2000, None, None]
+    stored = spark.createDataFrame([(value,) for value in hashes], "bucket long")
+
+    monkeypatch.setattr(frames, "_HASHES_PER_PART", 200)
+    repeated = frames.repeated_hashes(stored, "bucket", len(hashes))
+    counts = Counter(value for value in hashes if value is not None)
+    expected = [{"bucket": value, "count": n} for value, n in counts.items() if n > 1]
+    assert_same_rows(rows_of(repeated), expected)
+
+
+def test_lines_with_common_ends_are_judged_by_all_their_shingles(spark):
+    """Lines of a few letters repeat their shingles, so a middle shares some with the ends."""
+    draw, pairs = random.Random(52), []
+    for n in range(600):
+        letters = [chr(0x4E00 + 4 * n + k) for k in range(draw.choice([2, 2, 4]))]
+        head, tail, old, new = (
+            "".join(draw.choices(letters, k=draw.choice(lengths)))
+            for lengths in [(0, 5, 15, 16, 17, 32, 70)] * 2 + [(1, 2, 7, 16)] * 2
+        )
+        pairs.append((head + old + tail, head + draw.choice([new, new, old, old * 2]) + tail + " "))
+    docs = documents(spark, enumerate(map("\n".join, pairs)))
+    found = rows_of(dedup_lines(docs, LineSimilarity(bands=16, band_rows=1)))
+    similar = {n for n, pair in enumerate(pairs) if similarity(*map(shingles, pair)) >= 0.8}
+    assert {row["doc_id"] for row in found if row["n_removed"]} == similar
+    assert 150 < len(similar) < 450
+
+
 def test_no_documents_give_none(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
