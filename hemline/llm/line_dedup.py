@@ -31,8 +31,9 @@ from hemline.operators.relational import union_all
 from hemline.operators.screens import mark_possible
 from hemline.sources.workspace import materialize, stored_result
 
-# Shingles are hashed this power of two to a row, which spares most updates of the aggregate.
-_SHINGLES_PER_ROW = 32
+# Shingles are hashed this power of two to a row, which spares most updates of the aggregate. Its
+# plan has a formula for each of them in each permutation, so wider rows take more memory to plan.
+_SHINGLES_PER_ROW = 16
 # An outline keeps two bits of each of this many places of a signature.
 _OUTLINED = 32
 _BITMAP_WORDS, _FOLDED_WORDS = 32, 4
@@ -278,10 +279,9 @@ def _further_links(
     buckets = members.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
     buckets = join_side(buckets, 8 * similarity.bands)
     texts = _store(texts.join(buckets, "key", "left_semi"))
-    sketches = _sketches(texts, similarity)
-    sketched = members.join(join_side(sketches, 8 * _BITMAP_WORDS), "key").join(buckets, "key")
+    sketches = _store(_sketches(texts, similarity).join(buckets, "key"))
     # No number is null, and a join that knows so skips those tests for every pair.
-    sketched = sketched.fillna(0)
+    sketched = members.join(sketches, "key").fillna(0)
     words = [f"word_{n}" for n in range(_BITMAP_WORDS)]
     folds = {f"fold_{n}": F.expr(" ^ ".join(words[n::_FOLDED_WORDS])) for n in range(_FOLDED_WORDS)}
     # The join reads every column for every pair, but a struct's fields only when it needs them.

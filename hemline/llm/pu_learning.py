@@ -5,13 +5,14 @@ risk as negatives, less that share of the positives' risk as negatives, estimate
 true negatives without bias. A model that overfits drives this estimate below zero, so it is pushed
 back to zero (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The positives are a matrix. The unlabelled examples are only ever summed over, so there may be any
-number of them. The first feature is always 1, and its weight isn't penalised.
+The positives are a matrix of any precision, which is never copied whole. The unlabelled examples
+are only ever summed over, so there may be any number of them. The first feature is always 1, and
+its weight isn't penalised.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ SumOver = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 # The fit ends once a step promises to lower the risk by less than this.
 _TOLERANCE = 2e-5
 _DAMPING = 1e-7
+_BLOCK_ROWS = 500
 # Over the root of its size, this bounds the error of either kind's shares 99 times in 100.
 _CONFIDENCE_WIDTH = (np.log(4 / 0.01) / 2) ** 0.5
 
@@ -42,7 +44,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def in_memory(examples: np.ndarray) -> SumOver:
-    return lambda statistic: statistic(np.asarray(examples, float))
+    return lambda statistic: sum(map(statistic, _blocks(examples)))
 
 
 def risk_as_negatives(examples: SumOver, weights: np.ndarray) -> Risk:
@@ -62,17 +64,17 @@ def estimate_prior(
     The rank is chosen by the ratio's upper confidence bound in the other half, since choosing and
     measuring on the same examples would favour a ratio that is low by chance.
     """
-    halves, size = _halves(np.asarray(positives, float)), positives.shape[1]
-    if not all(map(len, halves)):
+    halves, size = np.split(in_memory(positives)(_products_by_half), 2), positives.shape[1]
+    if not all(triangle[0] for triangle in halves):
         return float(len(positives) > 0)
-    moments = unlabelled(lambda block: np.concatenate([_products(x) for x in _halves(block)]))
     rankings = []
-    for known, triangle, tested in zip(halves, np.split(moments, 2), halves[::-1]):
-        unknown = _symmetric(triangle / max(triangle[0], 1), size)
-        spread = known.T @ known / len(known) + unknown + np.diag(8 * _ridge(penalty, size))
-        direction = np.linalg.solve(spread, known.mean(axis=0) - unknown[0])
+    for side, triangles in enumerate(zip(halves, np.split(unlabelled(_products_by_half), 2))):
+        known, unknown = (_symmetric(sums / max(sums[0], 1), size) for sums in triangles)
+        spread = known + unknown + np.diag(8 * _ridge(penalty, size))
+        direction = np.linalg.solve(spread, known[0] - unknown[0])
+        tested = [_halves(block)[1 - side] @ direction for block in _blocks(positives)]
         # A positive is among the unlabelled too, where rounding mustn't rank it below itself.
-        rankings.insert(0, (direction, np.sort(tested @ direction) - 1e-7))
+        rankings.insert(0, (direction, np.sort(np.concatenate(tested)) - 1e-7))
 
     def counts_from_each_rank(block: np.ndarray) -> np.ndarray:
         counts = []
@@ -81,7 +83,7 @@ def estimate_prior(
         return np.concatenate(counts)
 
     ratios, best_shares = [], []
-    counts = np.split(unlabelled(counts_from_each_rank), [1 + len(halves[0])])
+    counts = np.split(unlabelled(counts_from_each_rank), [1 + len(rankings[0][1])])
     for (_, ranks), found in zip(rankings, counts):
         n_others = max(found[0], 1)
         above, others_above = 1 - np.searchsorted(ranks, ranks) / len(ranks), found[1:] / n_others
@@ -135,6 +137,16 @@ def _risk_sums(weights: np.ndarray, examples: np.ndarray) -> np.ndarray:
     return np.concatenate([[len(examples), losses.sum()], _products(weighted)])
 
 
+def _blocks(examples: np.ndarray) -> Iterator[np.ndarray]:
+    """The examples in double precision, a few at a time. No examples are one empty block."""
+    for start in range(0, max(len(examples), 1), _BLOCK_ROWS):
+        yield np.asarray(examples[start : start + _BLOCK_ROWS], float)
+
+
+def _products_by_half(examples: np.ndarray) -> np.ndarray:
+    return np.concatenate([_products(half) for half in _halves(examples)])
+
+
 def _halves(examples: np.ndarray) -> list[np.ndarray]:
     """Split examples by a hash of their features, so that equal ones are always on one side."""
     side = mix(np.ascontiguousarray(examples).view(np.uint64).sum(axis=1)) % 2

@@ -70,7 +70,7 @@ def train_quality_model(
         return QualityModel(np.zeros(N_FEATURES), 0.0, 0.0)
     examples = materialize(features_of(docs))
     known = examples.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("features"))
-    positives = unpacked(known.toArrow().column(1))
+    positives = unpacked(known.toArrow().column(1), np.float16)
     model = fit_quality_model(positives, partial(_sum_over, examples), penalty)
     release(chosen, examples)
     return model
@@ -87,11 +87,13 @@ def features_of(docs: DataFrame) -> DataFrame:
     return ids_and_texts(docs).select("doc_id", packed("text").alias("features"))
 
 
-def unpacked(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def unpacked(features: pa.Array | pa.ChunkedArray, precision: type = float) -> np.ndarray:
     """Packed features as a matrix, after a column of ones for the intercept."""
-    design = np.ones((len(features), 1 + N_FEATURES))
-    numbers = np.frombuffer(b"".join(features.to_pylist()), np.float16)
-    design[:, 1:] = numbers.reshape(-1, N_FEATURES)
+    design = np.ones((len(features), 1 + N_FEATURES), precision)
+    for start in range(0, len(features), _SLICE_ROWS):
+        rows = slice(start, start + _SLICE_ROWS)
+        numbers = np.frombuffer(b"".join(features[rows].to_pylist()), np.float16)
+        design[rows, 1:] = numbers.reshape(-1, N_FEATURES)
     return design
 
 

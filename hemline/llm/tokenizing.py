@@ -28,11 +28,16 @@ _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ſΑ-ΡΣ-Ωα-ωЁА-яёぁ-んァ-ン
 _MAX_PLAIN_BYTES = 256
 # The bytes that a byte-level vocabulary spells as themselves. The others count up from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE_BYTES = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+_BYTE_OF = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(_UNPRINTABLE_BYTES, 0x100))
 
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """The content of a ``tokenizers`` JSON file, and whether it encodes words independently."""
+    """The content of a ``tokenizers`` JSON file, and whether it encodes words independently.
+
+    Only tasks build the tokenizer itself, since a process never gets back the memory of that.
+    """
 
     content: str
     encodes_by_word: bool
@@ -55,7 +60,7 @@ class TokenizerFile:
             for token in spec["added_tokens"]
         )
         by_word = plain_byte_level and not spans_words
-        return cls(content, by_word, _merge_ranks(content, spec) if by_word else None)
+        return cls(content, by_word, _merge_ranks(spec) if by_word else None)
 
 
 class _Runs(NamedTuple):
@@ -85,7 +90,8 @@ class CachingEncoder:
         self._may_start_word = ~_MAY_START_SPACE
         for token in self._tokenizer.get_added_tokens_decoder().values():
             self._may_start_word[token.content.encode()[0]] = False
-        self._merger = _WordMerger(file.ranks) if file.ranks else None
+        merges_by_rank = file.ranks and _makes_each_token(self._tokenizer, file.ranks)
+        self._merger = _WordMerger(file.ranks) if merges_by_rank else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -160,27 +166,25 @@ class _WordMerger:
         return _Runs(ids, starts[:-1], np.diff(starts))
 
 
-def _merge_ranks(content: str, spec: dict) -> dict[bytes, int] | None:
-    """The ids of a byte-level vocabulary, if merging into the lowest id first is what it does.
-
-    That holds if its merges make tokens in order of id, and turn each token's bytes into it.
-    """
+def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
+    """The ids of a byte-level vocabulary, if its merges make tokens in order of id."""
     model = spec["model"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if model.get("type", "BPE") != "BPE" or "merges" not in model or any(map(model.get, options)):
         return None
     if any(token["content"].isalpha() for token in spec["added_tokens"]):
         return None
-    unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | dict(enumerate(unprintable, 0x100))
     merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
-    tokens, ids = [*map(chr, byte_of), *merged], model["vocab"]
+    tokens, ids = [*map(chr, _BYTE_OF), *merged], model["vocab"]
     if not ids.keys() >= set(tokens) or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
         return None
-    tokenize = Tokenizer.from_str(content).model.tokenize
-    if any(len(tokenize(token)) > 1 for token in merged):
-        return None
-    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in tokens}
+    return {token.translate(_BYTE_OF).encode("latin-1"): ids[token] for token in tokens}
+
+
+def _makes_each_token(tokenizer: Tokenizer, ranks: dict[bytes, int]) -> bool:
+    """Whether the merges turn each token's bytes into it. If so, the lowest id is merged first."""
+    spelling, tokenize = {byte: char for char, byte in _BYTE_OF.items()}, tokenizer.model.tokenize
+    return all(len(tokenize(token.decode("latin-1").translate(spelling))) == 1 for token in ranks)
 
 
 def _word_bounds(data: np.ndarray, may_start_word: np.ndarray) -> np.ndarray:

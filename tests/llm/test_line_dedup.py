@@ -141,6 +141,21 @@ def test_repeated_lines_and_their_buckets_are_not_broadcast(spark, monkeypatch,
     assert max(sizes) <= 10 * n_docs
 
 
+def test_the_bitmaps_of_lines_are_not_broadcast(spark, monkeypatch):
+    widths = []
+
+    def noted(rows):
+        widths.append(len(rows.columns))
+        return rows.hint("broadcast")
+
+    monkeypatch.setattr("pyspark.sql.functions.broadcast", noted)
+    line = prose(random.Random(42), 30)
+    found = rows_of(dedup_lines(documents(spark, [(1, f"{line}\n{line[:-1]}\n{line[1:]}")])))
+    assert found == [{"doc_id": 1, "text": line, "n_removed": 2}]
+    # The widest is a Bloom filter, with the number of a block and its eight words.
+    assert max(widths) == 9
+
+
 def test_unrelated_lines_are_not_shuffled_again_for_each_band(spark):
     draw, n_docs, n_lines = random.Random(50), 20, 200
     lines = ["".join(draw.choices(ascii_lowercase, k=40)) for _ in range(n_docs * n_lines)]

@@ -75,6 +75,21 @@ def test_a_vocabulary_with_ids_in_another_order_is_left_to_its_tokenizer(tmp_pat
     assert_same_ids(CachingEncoder(file), Tokenizer.from_str(file.content), ["ing in xinging"])
 
 
+def test_a_vocabulary_with_a_token_that_is_never_made_is_left_to_its_tokenizer(tmp_path):
+    spec = json.loads(Path(tokenizer_path()).read_text(encoding="utf-8"))
+    letters = [token for token in spec["model"]["vocab"] if len(token) == 1]
+    spec["model"]["vocab"] = {token: n for n, token in enumerate([*letters, "bc", "ab", "abc"])}
+    spec["model"]["merges"], spec["added_tokens"] = ["b c", "a b", "ab c"], []
+    (tmp_path / "unreachable.json").write_text(json.dumps(spec))
+    file = TokenizerFile.read(tmp_path / "unreachable.json")
+    assert_same_ids(CachingEncoder(file), Tokenizer.from_str(file.content), ["abc", "ab bc abc"])
+
+
+def test_a_vocabulary_is_read_without_building_its_tokenizer(monkeypatch):
+    monkeypatch.delattr("hemline.llm.tokenizing.Tokenizer")
+    assert TokenizerFile.read(tokenizer_path()).ranks
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 16)))
 def test_each_piece_goes_to_the_cheapest_sequence_with_room(lengths):

@@ -1,6 +1,7 @@
 """The classifier finds junk without having been shown any, and its prior is near the truth."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from hemline.llm.quality_classifier import (
     unpacked,
 )
 from hemline.llm.queries import quality_scores
+from hemline.llm.text_features import N_FEATURES
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 
@@ -89,6 +91,19 @@ def test_every_document_enters_the_prior_and_the_risk_however_few_are_trusted(sp
     assert model.prior != pytest.approx(without_one.prior)
 
 
+def test_training_takes_little_memory_beside_the_trusted_examples(spark):
+    draw, n_docs = random.Random(25), 10_000
+    docs = documents(spark, [(n, prose(draw, 8)) for n in range(n_docs)])
+    tracemalloc.start()
+    try:
+        model = train_quality_model(docs, docs)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.prior == pytest.approx(1)
+    assert peak < 1.5 * n_docs * N_FEATURES * np.dtype(float).itemsize
+
+
 def test_without_trusted_documents_all_are_kept(spark):
     nothing = documents(spark, [])
     model = train_quality_model(nothing, nothing)
