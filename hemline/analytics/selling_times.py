time_to_sell_curves: match sales to arrivals in place

Symptom: Every SKU's moves were stored three times and read back seven times, although only a best seller needs to be cut into ranges.
Evidence: On a ledger of 3.7 million moves the job read 32,443,518 rows in ten scans, nine of them of ledger size, and stored 10.7 million rows on the way. Both running totals sampled, stored and rescanned all lots, and a self-join read them once more.
Fix: counted_moves can say which SKUs it had to spread, and with_totals_before leaves the others in the task that dropped their copies. It also carries running minima, so a lot finds its partner without the self-join. Best sellers still go through ranges, and take one more scan of the ledger.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1488 -> 768 s, shuffle 6.54 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 1.81 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 5670 -> 2696 s, shuffle 41.19 -> 10.14 GB, spill 0.06 -> 0.00 GB, read 21.38 -> 10.12 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 1476 -> 836 s, shuffle 6.13 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.00 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hemline.functions.dates import utc_midnight
 from hemline.functions.numeric import sum_where
 from hemline.operators.ledger import SALE, counted_moves, is_kind
-from hemline.operators.relational import lookup_join
 from hemline.operators.running_totals import with_totals_before
 from hemline.rules import DEFAULT_RULES, Rules
 from hemline.sources.tables import Inputs, Tables
@@ -17,42 +18,68 @@ from hemline.sources.workspace import stored_result
 _MICROS_PER_WEEK = 168 * 3_600_000_000
 
 
-def unit_ages(moves: DataFrame, cutoff: Column) -> DataFrame:
+def unit_ages(moves: DataFrame, cutoff: Column, salt: str | None = None) -> DataFrame:
     """Runs of ``n_units`` of a ``sku`` that have one ``age_weeks``, and are ``sold`` or not.
 
-    A SKU's nth unit in is its nth unit sold, and an unsold one ages until ``cutoff``. Arrivals and
-    sales each cut the units into lots. Wherever a lot of either kind ends, so does a run, and the
-    number of lots of the other kind that ended earlier names its partner. So the work grows with
-    the moves and not with the units, and a best seller is spread over many tasks.
+    A SKU's nth unit in is its nth unit sold, and an unsold one ages until ``cutoff``. SKUs whose
+    ``salt`` from ``counted_moves`` is null are worked out in the task that holds their moves. Any
+    other may be a best seller, and is spread over many tasks.
+    """
+    moves = moves.withColumn("is_sale", is_kind(SALE))
+    large = moves.where(F.col(salt).isNotNull()) if salt else moves
+    instants = large.groupBy("sku", "is_sale", "moved_at").agg(F.sum("qty").alias("qty"))
+    runs = _runs(stored_result(lambda: _lots(instants, ["sku"], spread=True)), ["sku"], spread=True)
+    if salt:
+        small, keys = moves.where(F.col(salt).isNull()), ["sku", salt]
+        runs = runs.union(_runs(_lots(small, keys, spread=False), keys, spread=False))
+    sold_at = F.col("sold_at")
+    waited = F.unix_micros(F.coalesce(sold_at, cutoff)) - F.unix_micros("arrived_at")
+    age_weeks = F.floor(F.greatest(waited, F.lit(0)) / _MICROS_PER_WEEK).cast("int")
+    sold = sold_at.isNotNull()
+    return runs.select("sku", age_weeks.alias("age_weeks"), sold.alias("sold"), "n_units")
+
+
+def _lots(moves: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame:
+    """Number the units: a lot has those after ``start`` up to ``end``, among those of its kind.
+
+    Sales are counted first, so an arrival's ``sold_ahead`` is all that its SKU has sold.
     """
     is_sale, qty = F.col("is_sale"), F.col("qty")
-    instants = moves.groupBy("sku", is_kind(SALE).alias("is_sale"), "moved_at").agg(
-        F.sum(qty).alias("qty"), F.lit(1).alias("one")
+    units = moves.withColumn("sold", F.when(is_sale, qty))
+    order = [is_sale.desc(), F.col("moved_at")]
+    ahead = {"sold_ahead": "sold", "units_ahead": "qty"}
+    start = F.col("units_ahead") - F.when(is_sale, 0).otherwise(F.col("sold_ahead"))
+    return with_totals_before(units, keys, order, ahead, spread=spread).select(
+        *keys, "is_sale", "moved_at", "sold_ahead", start.alias("start"), (start + qty).alias("end")
     )
-    numbers = {"lot": "one", "units_ahead": "qty"}
-    lots = stored_result(
-        lambda: with_totals_before(instants, ["sku", "is_sale"], [F.col("moved_at")], numbers)
-    )
-    end = F.col("units_ahead") + qty
-    ended = {"lots_ended": "one", "units_ended": "qty"}
-    other_units_ended = F.col("units_ended") - F.col("units_ahead")
-    runs = with_totals_before(lots, ["sku"], [end, is_sale], ended).select(
+
+
+def _runs(lots: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame:
+    """Runs of ``n_units`` that have one ``arrived_at``, and one ``sold_at`` or none.
+
+    Wherever a lot of either kind ends, so does a run. Going from the last unit back, its partner is
+    the lot of the other kind that was passed last, and it reaches back to the later of their
+    starts. So the work grows with the moves and not with the units.
+    """
+    is_sale, moved_at, start = F.col("is_sale"), F.col("moved_at"), F.col("start")
+    by_kind = {
+        "sale_at": F.when(is_sale, moved_at),
+        "sale_start": F.when(is_sale, start),
+        "arrival_at": F.when(~is_sale, moved_at),
+        "arrival_start": F.when(~is_sale, start),
+    }
+    passed = {f"next_{name}": name for name in by_kind}
+    backwards = [F.desc("end"), is_sale]
+    met = with_totals_before(lots.withColumns(by_kind), keys, backwards, {}, passed, spread)
+    # Units that no sale reaches begin after all that were sold.
+    sale_start = F.coalesce("next_sale_start", "sold_ahead")
+    partner_start = F.when(is_sale, F.col("next_arrival_start")).otherwise(sale_start)
+    return met.select(
         "sku",
-        "is_sale",
-        "moved_at",
-        (F.col("lots_ended") - F.col("lot")).alias("lot"),
-        (end - F.greatest("units_ahead", other_units_ended)).alias("n_units"),
-    )
-    partners = lots.selectExpr("sku", "NOT is_sale AS is_sale", "lot", "moved_at AS partner_at")
-    arrived_at = F.when(is_sale, F.col("partner_at")).otherwise(F.col("moved_at"))
-    sold_at = F.when(is_sale, F.col("moved_at")).otherwise(F.col("partner_at"))
-    waited = F.unix_micros(F.coalesce(sold_at, cutoff)) - F.unix_micros(arrived_at)
-    age_weeks = F.floor(F.greatest(waited, F.lit(0)) / _MICROS_PER_WEEK).cast("int")
-    return (
-        lookup_join(runs.where("n_units > 0"), partners, "sku", "is_sale", "lot")
-        .where(arrived_at.isNotNull())
-        .select("sku", age_weeks.alias("age_weeks"), sold_at.isNotNull().alias("sold"), "n_units")
-    )
+        F.coalesce("arrival_at", "next_arrival_at").alias("arrived_at"),
+        F.coalesce("sale_at", "next_sale_at").alias("sold_at"),
+        (F.col("end") - F.greatest(start, partner_start)).alias("n_units"),
+    ).where("n_units > 0 AND arrived_at IS NOT NULL")
 
 
 def selling_curves(ages: DataFrame, group: str) -> DataFrame:
@@ -82,8 +109,9 @@ def time_to_sell_curves(
     """
     tables, cutoff = Tables(spark, inputs), utc_midnight(rules.calendar.run_date)
     ledger = tables["stock_moves"].where(F.col("moved_at") < cutoff)
+    moves = counted_moves(ledger, "sku", "kind", "qty", "moved_at", salt="salt")
     ages = (
-        unit_ages(counted_moves(ledger, "sku", "kind", "qty", "moved_at"), cutoff)
+        unit_ages(moves, cutoff, salt="salt")
         .groupBy("sku", "age_weeks", "sold")
         .agg(F.sum("n_units").alias("n_units"))
     )

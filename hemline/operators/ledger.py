@@ -37,17 +37,20 @@ def counted_moves(
     *columns: str | Column,
     kinds: Sequence[str] = KINDS,
     together: Sequence[str] = ("sku",),
+    salt: str | None = None,
 ) -> DataFrame:
     """``move_id`` and ``columns`` of each valid move, once.
 
     This is the one shuffle that carries every move, so it takes only what the caller asks for.
     Its tasks don't grow with the ledger, and keep ``together`` the moves that the caller will sum,
-    as far as they fit. A stream must be run in update mode.
+    as far as they fit; in a table, a ``salt`` column is null where they do. A stream must be run in
+    update mode.
     """
     moves = valid_moves(ledger, kinds).select("move_id", *columns)
     if ledger.isStreaming:
         return first_arrivals(moves)
-    return distinct_rows(moves, [name for name in together if name in moves.columns] or ["move_id"])
+    keys = [name for name in together if name in moves.columns] or ["move_id"]
+    return distinct_rows(moves, keys, salt)
 
 
 def counted_sales(ledger: DataFrame, *columns: str | Column) -> DataFrame:

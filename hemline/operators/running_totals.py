@@ -12,47 +12,65 @@ from hemline.sources.workspace import materialize
 
 
 def with_totals_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    totals: Mapping[str, str],
+    minima: Mapping[str, str] | None = None,
+    spread: bool = True,
 ) -> DataFrame:
     """Add sums over the earlier rows of each row's group. ``order`` must have no ties in a group.
 
-    ``totals`` maps each new column to the column that it sums. Without ``keys`` all rows are one
-    group.
+    ``totals`` maps each new column to the column that it sums, and ``minima`` to the one whose
+    least earlier value it takes, if there is any. Without ``keys`` all rows are one group.
 
     A window would sort a whole group in one task. Here the rows are cut into ranges of similar
     size, so a large group spans many; each range is summed on its own and starts from the total of
     the ranges before it. Range bounds are sampled, so the rows are stored to fix them.
+
+    Groups that are known to fit a task need not be ``spread``. Then nothing is sampled or stored,
+    and rows that tie are taken in any order.
     """
+    minima = minima or {}
+    if not spread:
+        return rows.withColumns(_running(_preceding(keys, order), totals, minima))
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     if not keys:
         ranges, keys = ranges.withColumn("_group", F.lit(0)), ["_group"]
     ranged = materialize(ranges)
     earlier_ranges = _preceding(keys, [F.col("_range")])
-    carried = {name: f"_carried_{name}" for name in totals}
+    sources = {**totals, **minima}
+    carried = {name: f"_carried_{name}" for name in sources}
+    fold = {name: F.sum if name in totals else F.min for name in sources}
     # Only the first group of a range can have begun before it, so this has one row per range.
     carry = (
         ranged.groupBy("_range", *keys)
-        .agg(*(F.sum(source).alias(carried[name]) for name, source in totals.items()))
+        .agg(*(fold[name](source).alias(carried[name]) for name, source in sources.items()))
         .select(
             "_range",
             *keys,
             F.count("*").over(earlier_ranges).alias("_ranges_before"),
-            *(F.sum(name).over(earlier_ranges).alias(name) for name in carried.values()),
+            *(fold[name](part).over(earlier_ranges).alias(part) for name, part in carried.items()),
         )
         .where(F.col("_ranges_before") > 0)
         .drop("_ranges_before")
     )
-    earlier_rows = _preceding(["_range", *keys], order)
-    sums = {
-        name: F.zeroifnull(F.sum(source).over(earlier_rows)) + F.zeroifnull(carried[name])
-        for name, source in totals.items()
-    }
+    in_range = _running(_preceding(["_range", *keys], order), totals, minima)
+    sums = {name: in_range[name] + F.zeroifnull(carried[name]) for name in totals}
+    least = {name: F.least(in_range[name], carried[name]) for name in minima}
     return (
         lookup_join(ranged, F.broadcast(carry), "_range", *keys, nulls_match=True)
-        .withColumns(sums)
+        .withColumns(sums | least)
         .drop("_range", "_group", *carried.values())
     )
 
 
+def _running(
+    earlier: WindowSpec, totals: Mapping[str, str], minima: Mapping[str, str]
+) -> dict[str, Column]:
+    sums = {name: F.zeroifnull(F.sum(source).over(earlier)) for name, source in totals.items()}
+    return sums | {name: F.min(source).over(earlier) for name, source in minima.items()}
+
+
 def _preceding(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

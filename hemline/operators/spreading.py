@@ -22,23 +22,28 @@ _LEAST_TASK_ROWS = 1000
 _DRAWS_PER_TASK = 100
 
 
-def distinct_rows(rows: DataFrame, together: Sequence[str]) -> DataFrame:
+def distinct_rows(rows: DataFrame, together: Sequence[str], salt: str | None = None) -> DataFrame:
     """``rows.distinct()`` in tasks of a bounded size.
 
     Rows that agree in ``together`` come out in one task, so sums by those columns shrink before any
     further shuffle. The rows of a frequent key are spread over all tasks instead, and a flood of
     copies of one row is merged where it is read.
+
+    If a ``salt`` column is asked for, it is null unless the row's key was spread. Windows by
+    ``together`` and that column need no further shuffle.
     """
     key, whole = F.xxhash64(*together), F.xxhash64(*rows.columns)
     n_tasks, (hot, floods) = _measure(rows, key, whole)
+    unsalted = {salt: F.lit(None).cast("long")} if salt else {}
     if not n_tasks:
-        return rows.distinct()
+        return rows.distinct().withColumns(unsalted)
     if floods:
         rows = rows.where(~whole.isin(floods)).union(rows.where(whole.isin(floods)).distinct())
-    if hot:
-        rows = rows.withColumn("_salt", F.when(key.isin(hot), whole))
-        together = [*together, "_salt"]
-    return rows.repartition(n_tasks, *together).distinct().drop("_salt")
+    if not hot:
+        return rows.repartition(n_tasks, *together).distinct().withColumns(unsalted)
+    rows = rows.withColumn("_salt", F.when(key.isin(hot), whole))
+    rows = rows.repartition(n_tasks, *together, "_salt").distinct()
+    return rows.withColumnRenamed("_salt", salt) if salt else rows.drop("_salt")
 
 
 def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -29,6 +29,33 @@ def test_units_leave_in_the_order_they_came_and_unsold_ones_stay_at_risk(spark,
     ]
 
 
+def test_odd_moves_and_lots_that_end_together_keep_their_units(spark, inputs):
+    moves = [
+        move(1, "receipt", "2026-01-06", qty=2),
+        move(2, "return", "2026-01-06", qty=1),
+        # One id with two quantities is two moves, since they aren't copies.
+        move(3, "sale", "2026-01-13", qty=1),
+        move(3, "sale", "2026-01-13", qty=2),
+        move(4, "receipt", "2026-01-20", qty=4),
+        move(5, "receipt", "2026-01-06", sku="oversold"),
+        move(6, "sale", "2026-01-27", sku="oversold", qty=9),
+        move(7, "receipt", "2026-01-06", sku=""),
+        move(8, "receipt", "2026-01-06", sku=None),
+        move(9, "sale", "2026-01-21", qty=None),
+        move(10, None, "2026-01-21"),
+        move(11, "sale", "2026-01-21", moved_at=None),
+    ]
+    products = [product(), product(sku="oversold", subcat=None), product(sku=None)]
+    curves = time_to_sell_curves(spark, inputs(stock_moves=moves, products=products))
+    assert {tuple(row.values())[:5] for row in rows_of(curves)} == {
+        ("bags", 1, 7, 3, 0),
+        ("bags", 2, 4, 0, 4),
+        (None, 3, 2, 1, 0),
+        (None, 4, 1, 0, 1),
+    }
+    assert time_to_sell_curves(spark, inputs()).isEmpty()
+
+
 def test_a_change_in_margin_is_split_into_its_five_effects(spark, inputs):
     before = [("a", 2, 200.0), ("b", 2, 120.0), ("stopped", 1, 130.0)]
     after = [("a", 1, 190.0), ("b", 7, 120.0), ("started", 2, 105.0), ("no cost", 9, 50.0)]

@@ -1,10 +1,13 @@
 """Larger tables make more tasks instead of larger ones, and give the same rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from hemline import Tables
 from hemline.analytics.inventory import stockout_periods
+from hemline.analytics.selling_times import time_to_sell_curves
 from hemline.analytics.trading import late_move_restatement
 from hemline.models.demand import demand_forecast
 from hemline.models.markdown_effect import markdown_causal_effect, weekly_panel
@@ -19,6 +22,7 @@ from tests.support import (
     rows_of,
     shuffled_rows,
     stated,
+    work_done,
     write_tables,
 )
 
@@ -96,6 +100,25 @@ def test_stockouts_are_found_in_small_tasks(spark, large_dir):
     assert most < N_ROWS / 5
 
 
+@pytest.mark.parametrize("best_seller_share", [0, 0.2])
+def test_selling_times_store_and_reread_only_best_sellers(spark, inputs, best_seller_share):
+    draw, moves = random.Random(3), []
+    for n in range(12_000):
+        sku = "best" if draw.random() < best_seller_share else str(draw.randrange(300))
+        kind = draw.choice(["sale", "sale", "receipt", "return"])
+        when = f"2026-01-{draw.randint(1, 31):02d} {draw.randrange(24):02d}:00"
+        moves.append(move(n, kind, when, sku=sku, qty=draw.randint(1, 4)))
+    moves += moves[:100] + [move(-1, "sale", "2026-01-01", sku=None)]
+    products = [product(sku=str(n), subcat=f"kind {n % 3}") for n in range(200)]
+    folder = inputs(stock_moves=moves, products=products)
+    settings = OUTGROWN | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    with configured(spark, settings | {"spark.sql.shuffle.partitions": "8"}):
+        with work_done(spark) as work:
+            rows = rows_of(time_to_sell_curves(spark, folder))
+    assert_same_rows(rows, stated(folder, "time_to_sell_curves"), tolerance=1e-9)
+    assert work["rows_read"] < (4.5 if best_seller_share else 2.5) * len(moves)
+
+
 def test_markdown_effects_are_measured_in_small_tasks(spark, large_dir):
     rows, most = run_outgrown(spark, markdown_causal_effect, large_dir)
     assert_same_rows(rows, rows_of(markdown_causal_effect(spark, large_dir)), 1e-9)
