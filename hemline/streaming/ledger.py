@@ -32,7 +32,7 @@ from hemline.operators.stock import sku_brands
 from hemline.sources.keyed_log import KeyedLog
 from hemline.sources.tables import Inputs, Tables
 from hemline.sources.workspace import cached, materialize, output_folder
-from hemline.streaming.runner import CATCH_UP, Pace, keep_merged, run_stream
+from hemline.streaming.runner import CATCH_UP, Pace, adaptive_joins, keep_merged, run_stream
 
 
 def balances(moves: DataFrame) -> DataFrame:
@@ -70,15 +70,19 @@ def stream_stock_balances(
 
 
 def daily_trading(moves: DataFrame, brands: DataFrame) -> DataFrame:
-    """Units and money per day, brand and channel. A best seller is summed before the join."""
-    sale, qty = is_kind(SALE), F.col("qty")
-    per_sku = moves.groupBy("trade_date", "sku", "channel").agg(
+    """Units and money per day, brand and channel.
+
+    Few moves share a SKU, day and channel, so summing them before the join would shuffle most of
+    them twice. Adaptive execution splits a best seller's moves instead.
+    """
+    sale, qty = F.col("is_sale"), F.col("qty")
+    branded = moves.withColumn("is_sale", is_kind(SALE)).join(brands, "sku", "left")
+    return branded.groupBy("trade_date", "brand", "channel").agg(
         sum_where(sale, qty).alias("sold"),
         sum_where(~sale, qty).alias("returned"),
         sum_where(sale, move_value()).alias("revenue"),
         sum_where(~sale, move_value()).alias("refunds"),
     )
-    return merge_trading(per_sku.join(brands, "sku", "left"))
 
 
 def merge_trading(parts: DataFrame) -> DataFrame:
@@ -101,7 +105,8 @@ def stream_daily_trading(
     columns = ("sku", "kind", "channel", "qty", "unit_price", day)
     moves = counted_moves(ledger, *columns, kinds=[SALE, RETURN])
     folder = output_folder(spark, output_dir) / "daily_trading"
-    return keep_merged(moves, partial(daily_trading, brands=brands), merge_trading, folder, pace)
+    summarize = partial(daily_trading, brands=brands)
+    return keep_merged(moves, summarize, merge_trading, folder, pace, adaptive_joins(spark))
 
 
 def guarded_costs(feeds: DataFrame, promos: DataFrame) -> DataFrame:

@@ -59,19 +59,46 @@ def run_stream(writer: DataStreamWriter, folder: Location, pace: Pace) -> None:
 
 
 def keep_merged(
-    stream: DataFrame, summarize: Transform, merge: Transform, folder: Location, pace: Pace
+    stream: DataFrame,
+    summarize: Transform,
+    merge: Transform,
+    folder: Location,
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Merge each batch's summary into the table in ``folder``, exactly once, and return it."""
+    """Merge each batch's summary into the table in ``folder``, exactly once, and return it.
+
+    ``settings`` apply to the summaries, and not to the stream that feeds them.
+    """
     schema = summarize(no_rows(folder.spark, stream.schema)).schema
     table = MergedTable(folder / "table", schema, merge)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        table.add(summarize(batch), version=batch_id)
+        with _overridden(batch.sparkSession, settings or {}):
+            table.add(summarize(batch), version=batch_id)
 
     run_stream(stream.writeStream.outputMode("update").foreachBatch(add), folder, pace)
     return table.read()
 
 
+def adaptive_joins(spark: SparkSession) -> dict[str, str]:
+    """Settings under which the summary of a stateful stream can join on a very frequent key.
+
+    Such a stream turns adaptive execution off, though only its state needs fixed partitions. With
+    it a hot key is split over many tasks, and no rows are sorted if every partition of the lookup
+    measures small enough to hash. Partitions aren't merged, since that would make tasks larger.
+    """
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": advised,
+        # Skew is judged by compressed size, and the rows of one key compress better than the rest.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": advised,
+    }
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """Each shuffle partition opens state stores of its own, so one machine gets one per core."""
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
@@ -89,3 +116,16 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for a while, whatever the session had."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

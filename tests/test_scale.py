@@ -27,6 +27,7 @@ from hemline.streaming.ledger import (
     stream_stock_balances,
 )
 from tests.support import (
+    assert_same_rows,
     change,
     configured,
     frame,
@@ -35,6 +36,7 @@ from tests.support import (
     product,
     rows_of,
     shuffled_rows,
+    stated,
     write_tables,
 )
 
@@ -183,6 +185,22 @@ def test_a_flood_of_copies_of_one_move_is_combined_before_the_shuffle(
     assert max(tasks) < 0.2 * sum(tasks)
 
 
+@pytest.mark.parametrize("sku", ["string(id % 5000)", "if(id % 3 = 0, '0', string(id % 5000))"])
+def test_daily_trading_shuffles_a_move_twice_and_splits_a_best_seller(spark, inputs, sku):
+    products = [product(sku=str(n), brand=f"brand {n % 2}") for n in range(5000)]
+    folder = inputs(products=products, stock_moves=[move(-1, "sale", "2026-01-01")])
+    first = F.broadcast(Tables(spark, folder)["stock_moves"])
+    columns = {"move_id": "id", "sku": sku, "moved_at": "timestampadd(DAY, id div 5000, moved_at)"}
+    rows = spark.range(SKEWED_ROWS, numPartitions=16).join(first)
+    rows = rows.withColumns({name: F.expr(value) for name, value in columns.items()})
+    rows.drop("id").write.mode("append").parquet(f"{folder}/stock_moves.parquet")
+    with configured(spark, AS_IF_LARGE), shuffled_rows(spark) as stages:
+        table = rows_of(stream_daily_trading(spark, folder))
+    assert_same_rows(table, stated(folder, "stream_daily_trading"))
+    assert sum(map(sum, stages.values())) < 2.5 * SKEWED_ROWS
+    assert max(map(max, stages.values())) < 0.2 * SKEWED_ROWS
+
+
 @pytest.mark.parametrize("keys", [["sku"], []])
 def test_running_totals_carry_across_the_ranges_of_a_large_group(spark, keys):
     draw = random.Random(1)

@@ -12,8 +12,10 @@ from tests.support import (
     add_file,
     assert_same_rows,
     change,
+    configured,
     move,
     only,
+    product,
     rows_of,
     stated,
     table_rows,
@@ -66,6 +68,33 @@ def test_a_move_sent_again_in_later_batches_counts_once(spark, inputs, output_di
     assert only(job(spark, data_dir, output_dir, pace=ONE_FILE_AT_A_TIME))["sold"] == 7
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_daily_trading_keeps_odd_moves_in_their_groups(spark, inputs, broadcast_limit):
+    day = "2026-01-01"
+    moves = [
+        *[move(1, "sale", day)] * 2,
+        # One id with two quantities is two moves, since they aren't copies.
+        move(1, "sale", day, qty=2),
+        move(2, "return", day, unit_price=None),
+        move(3, "sale", day, channel=None, unit_price=None),
+        move(4, "return", day, sku="unknown"),
+        move(5, "sale", day, sku=""),
+        move(6, "sale", day, sku=None),
+        move(7, "sale", day, qty=None),
+        move(8, None, day),
+        move(9, "receipt", day),
+    ]
+    products = [product(brand="B"), product(brand="a"), product(sku=None, brand="c")]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        table = ledger.stream_daily_trading(spark, inputs(stock_moves=moves, products=products))
+        assert ledger.stream_daily_trading(spark, inputs()).isEmpty()
+    assert {tuple(row.values())[1:] for row in rows_of(table)} == {
+        ("b", "IM", 3, 1, 600.0, 0.0),
+        ("b", None, 1, 0, 0.0, 0.0),
+        (None, "IM", 1, 1, 200.0, 200.0),
+    }
+
+
 def test_a_return_waits_for_its_sale(spark, inputs, output_dir):
     returned = move(2, "return", "2025-12-31", sale_id=1)
     data_dir = inputs(stock_moves=[returned, move(3, "sale", "2026-06-01")])
