stream_return_matching: stop rereading each batch

Symptom: A batch was scanned four times, its sales were read back right after being stored, and the id ranges of its sales and of its returns were each found twice.
Evidence: On a ledger of 3.7 million moves the job read 17,780,547 rows in 44 stages. Four of its five range searches served only to prune tables that were still empty.
Fix: The returns are picked out in one scan, each range is found once and handed to KeyedLog.append_new, and an empty log needs no range. The first batch pairs the sales it already holds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 895 -> 763 s, shuffle 3.01 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 5.95 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3309 -> 2525 s, shuffle 19.98 -> 12.66 GB, spill 0.00 -> 0.00 GB, read 68.79 -> 35.98 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 832 -> 759 s, shuffle 2.92 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 5.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 312 -> 312 MB.

@@ -37,17 +37,25 @@ class KeyedLog:
     fan_in: int = 8
     _own: dict[int, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
+    def exists(self) -> bool:
+        return bool(self._parts())
+
     def read(self) -> DataFrame:
         return self._scan(self._live(self._latest()))
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add the distinct ``rows`` whose key isn't stored yet. A stopped append adds nothing."""
-        within = self.range_of(rows)
-        if within is None:
-            return
+    def append_new(self, rows: DataFrame, within: Column | None = None) -> None:
+        """Add the distinct ``rows`` whose key isn't stored yet. A stopped append adds nothing.
+
+        A caller that already has the ``range_of`` these rows passes it as ``within``.
+        """
         number = self._latest() + 1
-        live = self._live(number - 1)
-        rows = rows.join(self._scan(live).where(within), self.key, "left_anti")
+        if live := self._live(number - 1):
+            within = self.range_of(rows) if within is None else within
+            if within is None:
+                return
+            rows = rows.join(self._scan(live).where(within), self.key, "left_anti")
+        elif within is None and rows.where(F.col(self.order).isNotNull()).isEmpty():
+            return
         if taken_in := [part for part in live if part > number - self._span(number)]:
             rows = self._scan(taken_in).unionByName(rows).repartitionByRange(self.order, self.key)
         folder = self._folder(number)

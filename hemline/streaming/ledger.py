@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemline.functions.dates import utc_day
@@ -173,18 +173,28 @@ def stream_return_matching(
     schema = refunds(no_returns, no_sales).schema
     pairs = KeyedLog(folder / "table", schema, key="return_id", order="return_id")
 
-    def near(log: KeyedLog, rows: DataFrame) -> DataFrame:
-        within = log.range_of(rows)
-        return log.read().where(F.lit(False) if within is None else within)
+    def near(rows: DataFrame, within: Column | None) -> DataFrame:
+        return rows.where(F.lit(False) if within is None else within)
 
     def match(batch: DataFrame, _: int) -> None:
-        with cached(returnable_sales(batch)) as sold, cached(referring_returns(batch)) as returned:
-            sales.append_new(sold)
-            of_new_returns = refunds(returned, near(sales, returned))
-            of_new_sales = refunds(near(returns, sold), sold)
+        # Dropping copies takes two passes, so the few returns are picked out of the batch first.
+        needed = batch.select("move_id", "kind", "sale_id", "sku", "qty", "moved_at")
+        with (
+            cached(valid_moves(needed, [RETURN])) as sent_back,
+            cached(referring_returns(sent_back)) as returned,
+            cached(returnable_sales(batch)) as sold,
+        ):
+            named_ids = returns.range_of(returned)
+            sent_back.unpersist()
+            # With nothing stored yet, there is nothing to look up and no need to read sales back.
+            is_first = not (sales.exists() or returns.exists())
+            sold_ids = None if is_first else sales.range_of(sold)
+            sales.append_new(sold, sold_ids)
+            of_new_returns = refunds(returned, near(sold if is_first else sales.read(), named_ids))
+            of_new_sales = refunds(near(returns.read(), sold_ids), sold)
             with cached(of_new_returns.union(of_new_sales).distinct()) as new_pairs:
                 pairs.append_new(new_pairs)
-            returns.append_new(returned)
+            returns.append_new(returned, named_ids)
 
     run_stream(ledger.writeStream.foreachBatch(match), folder, pace)
     return pairs.read()

@@ -1,11 +1,13 @@
 """Streams end at the same table whatever the arrival order, batch boundaries and restarts."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from hemline import Tables
 from hemline.schemas import SchemaError
+from hemline.sources.keyed_log import KeyedLog
 from hemline.streaming import ledger, prices
 from hemline.streaming.runner import Pace
 from tests.support import (
@@ -19,6 +21,7 @@ from tests.support import (
     rows_of,
     stated,
     table_rows,
+    work_done,
 )
 
 ONE_FILE_AT_A_TIME = Pace(max_files=1)
@@ -104,6 +107,86 @@ def test_a_return_waits_for_its_sale(spark, inputs, output_dir):
     assert (pair["return_id"], pair["sale_id"], pair["refund"]) == (2, 1, 80)
 
 
+def test_return_matching_scans_a_first_batch_three_times_and_reads_nothing_back(spark, inputs):
+    moves = [move(n, "sale", "2026-01-01", sku=str(n)) for n in range(4000)]
+    moves += [move(4000 + n, "return", "2026-01-02", sku=str(n), sale_id=n) for n in range(2000)]
+    data_dir = inputs(stock_moves=moves)
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    with configured(spark, small_tasks), work_done(spark) as work:
+        pairs = ledger.stream_return_matching(spark, data_dir)
+    assert_same_rows(rows_of(pairs), stated(data_dir, "stream_return_matching"))
+    assert work["rows_read"] < 3.1 * len(moves)
+
+
+def test_return_matching_finds_each_range_once_and_only_if_needed(spark, inputs, monkeypatch):
+    searched, range_of = [], KeyedLog.range_of
+
+    def recording(log, rows):
+        searched.append(Path(log.location.path).name)
+        return range_of(log, rows)
+
+    monkeypatch.setattr(KeyedLog, "range_of", recording)
+    day = "2026-01-01"
+    data_dir = inputs(stock_moves=[move(1, "sale", day), move(2, "return", day, sale_id=1)])
+    add_file(data_dir, "stock_moves", [move(3, "sale", day), move(4, "return", day, sale_id=1)])
+    assert ledger.stream_return_matching(spark, data_dir, pace=ONE_FILE_AT_A_TIME).count() == 2
+    first_batch, second_batch = ["returns"], ["returns", "sales", "table"]
+    assert searched == first_batch + second_batch
+
+
+def test_return_matching_pairs_odd_moves_in_first_and_later_batches(spark, inputs, output_dir):
+    def pairs():
+        stored = ledger.stream_return_matching(spark, data_dir, output_dir)
+        return Counter(map(tuple, stored.select("return_id", "channel", "refund").collect()))
+
+    day = "2026-01-01"
+    moves = [
+        # Moves that differ only in what pairing ignores are one; others with one id are two.
+        move(1, "sale", day),
+        move(1, "sale", day, qty=2, sale_id=3),
+        move(2, "sale", day, unit_price=10.0),
+        move(2, "sale", day, unit_price=20.0),
+        move(3, "sale", day, sku="", channel=None, unit_price=None, sale_id=1),
+        move(4, "sale", day, sku=None),
+        move(5, "sale", day, qty=None),
+        move(6, None, day, sale_id=1),
+        move(7, "receipt", day, sale_id=1),
+        move(8, "return", day),
+        move(11, "return", day, sale_id=1, channel=None, unit_price=1.0),
+        move(20, "return", day, sale_id=3, sku=""),
+        move(21, "return", day, sale_id=4, sku=None),
+        *(move(10 + n, "return", day, sale_id=n) for n in range(1, 10)),
+    ]
+    data_dir = inputs()
+    assert not pairs()
+    add_file(data_dir, "stock_moves", moves * 2)
+    first = Counter([(11, "IM", 200.0), (12, "IM", 10.0), (12, "IM", 20.0), (20, None, None)])
+    assert pairs() == first
+
+    # A stored sale stands against a later one with its id.
+    later = [move(1, "sale", day, unit_price=5.0), move(22, "return", day, sale_id=1)]
+    add_file(data_dir, "stock_moves", [*later, move(9, "sale", day)])
+    assert pairs() == first + Counter([(19, "IM", 200.0), (22, "IM", 200.0)])
+
+
+def test_a_first_batch_that_stops_before_its_pairs_loses_none(
+    spark, inputs, output_dir, monkeypatch
+):
+    append_new = KeyedLog.append_new
+
+    def stopping(log, *args):
+        if Path(log.location.path).name == "table":
+            raise RuntimeError("stopped")
+        append_new(log, *args)
+
+    day = "2026-01-01"
+    data_dir = inputs(stock_moves=[move(1, "sale", day), move(2, "return", day, sale_id=1)])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(KeyedLog, "append_new", stopping)
+        ledger.stream_return_matching(spark, data_dir, output_dir)
+    assert only(ledger.stream_return_matching(spark, data_dir, output_dir))["return_id"] == 2
+
+
 def test_an_edit_out_of_scope_withdraws_the_price_for_good(spark, inputs, output_dir):
     data_dir = inputs(product_changes=[change(1, "09:00"), change(3, "11:00", season="AW26")])
     add_file(data_dir, "product_changes", [change(2, "10:00")])
